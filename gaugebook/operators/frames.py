@@ -1,0 +1,23 @@
+"""Small DataFrame helpers that the operators share."""
+
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def compute_once(frame: DataFrame, **columns: Column) -> DataFrame:
+    """Like `withColumns`, for columns that are costly to compute.
+
+    Catalyst may copy an ordinary column's expression into later filters and lambdas, where it runs
+    again per use or per array element. It never does that with the output of a generator.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    others = [name for name in frame.columns if name not in columns]
+    return frame.select(*others, F.inline(F.array(values)))
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more frames with the same column names."""
+    return reduce(DataFrame.unionByName, frames)
