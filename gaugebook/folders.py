@@ -21,6 +21,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def exists(self) -> bool:
+        filesystem, path = self._resolve()
+        return filesystem.exists(path)
+
     def names(self) -> list[str]:
         """The sorted names directly inside the folder; none if it does not exist."""
         filesystem, path = self._resolve()

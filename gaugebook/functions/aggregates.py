@@ -8,34 +8,34 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def all_equal(value: Column | str) -> Column:
+def all_equal(name: str) -> Column:
     """Whether a group's values are all the same; null if it has none."""
-    return F.min(value) == F.max(value)
+    return F.expr(f"min({name}) = max({name})")
 
 
-def mean(value: Column | str) -> Column:
+def mean(name: str) -> Column:
     """A group's mean."""
-    return F.when(all_equal(value), F.min(value)).otherwise(F.avg(value))
+    return F.expr(f"if(min({name}) = max({name}), min({name}), avg({name}))")
 
 
-def variance(value: Column | str) -> Column:
+def variance(name: str) -> Column:
     """A group's sample variance; null below two values."""
-    return F.when((F.count(value) > 1) & all_equal(value), 0.0).otherwise(F.var_samp(value))
+    return F.expr(f"if(count({name}) > 1 AND min({name}) = max({name}), 0, var_samp({name}))")
 
 
-def sd(value: Column | str) -> Column:
+def sd(name: str) -> Column:
     """A group's sample standard deviation; null below two values."""
-    return F.sqrt(variance(value))
+    return F.sqrt(variance(name))
 
 
-def summary(value: Column | str) -> list[Column]:
+def summary(name: str) -> list[Column]:
     """The statistics of a report's footer: n, mean, sd, min_value and max_value."""
     return [
-        F.count(value).alias("n"),
-        mean(value).alias("mean"),
-        sd(value).alias("sd"),
-        F.min(value).alias("min_value"),
-        F.max(value).alias("max_value"),
+        F.count(name).alias("n"),
+        mean(name).alias("mean"),
+        sd(name).alias("sd"),
+        F.min(name).alias("min_value"),
+        F.max(name).alias("max_value"),
     ]
 
 

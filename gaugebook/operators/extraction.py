@@ -2,11 +2,16 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from gaugebook.layout import DEFAULT_LAYOUT, DateMode, ReportLayout
 from gaugebook.operators import conversion, parsing, validation
 
+# All that a validated report needs, beside its error_code, to be turned into specimens.
+_RECORD_ARRAYS = ("body", "samples", "test_times")
+SPECIMEN_SOURCES = ("positions", *_RECORD_ARRAYS)
+
 
 def check_reports(
     files: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT, date_mode: DateMode = DateMode.STRICT
@@ -24,6 +29,15 @@ def check_reports(
     )
 
 
+def select_records(reports: DataFrame, record_nos: Column) -> DataFrame:
+    """Narrow the body of each validated report to the records with these numbers."""
+
+    def narrowed(array: str) -> Column:
+        return F.transform(record_nos, lambda number: F.element_at(array, number.cast("int")))
+
+    return reports.withColumns({array: narrowed(array) for array in _RECORD_ARRAYS})
+
+
 def specimen_cells(reports: DataFrame) -> DataFrame:
     """One row per specimen of the accepted reports, with its measurements still as text."""
     return (

@@ -1,21 +1,40 @@
 """Small DataFrame helpers that the operators share."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def named_struct(**fields: Column) -> Column:
+    """A struct with these fields."""
+    return F.struct(*(column.alias(name) for name, column in fields.items()))
+
+
 def compute_once(frame: DataFrame, **columns: Column) -> DataFrame:
     """Like `withColumns`, for columns that are costly to compute.
 
     Catalyst may copy an ordinary column's expression into later filters and lambdas, where it runs
     again per use or per array element. It never does that with the output of a generator.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
     others = [name for name in frame.columns if name not in columns]
-    return frame.select(*others, F.inline(F.array(values)))
+    return frame.select(*others, F.inline(F.array(named_struct(**columns))))
+
+
+def aggregate_columns(
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    aggregates: Callable[[str], list[Column]],
+) -> DataFrame:
+    """The same aggregates of several columns, as one row per group and `column_name`.
+
+    The columns become rows only after aggregation, so the input is not multiplied.
+    """
+    results = (F.struct(F.lit(name).alias("column_name"), *aggregates(name)) for name in columns)
+    grouped = rows.groupBy(*keys).agg(F.array(*results).alias("_results"))
+    return grouped.select(*keys, F.inline_outer("_results"))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -39,7 +39,9 @@ def keep_accepted(reports: DataFrame) -> DataFrame:
 
 def specimen_count() -> Column:
     """How many specimens a validated report yields; 0 if it is rejected."""
-    return F.expr("bigint(if(error_code IS NULL, size(array_compact(samples)), 0))")
+    return F.expr(
+        "bigint(if(error_code IS NULL AND samples IS NOT NULL, size(array_compact(samples)), 0))"
+    )
 
 
 def _syntax_gates(layout: ReportLayout) -> dict[str, str]:

@@ -69,6 +69,9 @@ LOAD_KEY = ("source_file", "processed_at")
 
 REPORT_COLUMNS = tuple(name for name in SPECIMEN_RESULTS.names if name not in LOAD_KEY)
 
+# What identifies a specimen across loads that may have read its test time differently.
+UNDATED_COLUMNS = tuple(name for name in REPORT_COLUMNS if name != "timestamp_start")
+
 # What the rig measures. The two further measurements are typed in by the operator.
 PROPERTIES = (
     "youngs_modulus_mpa",

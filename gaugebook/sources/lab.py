@@ -63,4 +63,6 @@ def _files(spark: SparkSession, data_dir: str, wanted: Column) -> DataFrame:
     # Parsing costs far more than scanning, so a snapshot with fewer splits than there are cores is
     # worth one small shuffle. A larger one is parsed where it is read.
     cores = spark.sparkContext.defaultParallelism
-    return files.repartition(cores, "source_file") if files.rdd.getNumPartitions() < cores else files
+    if files.rdd.getNumPartitions() < cores:
+        return files.repartition(cores, "source_file")
+    return files
