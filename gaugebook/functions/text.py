@@ -43,6 +43,18 @@ def decode_utf8(content: Column) -> Column:
     return F.make_valid_utf8(content.cast("string"))
 
 
+def decode_utf16(content: Column, little_endian: bool) -> Column:
+    """Bytes as text, without the lone surrogates or odd last byte on which Spark's decode fails."""
+
+    def unit(high_byte: str) -> str:
+        return f".{high_byte}" if little_endian else f"{high_byte}."
+
+    character = unit(r"[^\xD8-\xDF]") + "|" + unit(r"[\xD8-\xDB]") + unit(r"[\xDC-\xDF]")
+    one_per_byte = F.decode(content, "ISO-8859-1")
+    valid = F.regexp_replace(one_per_byte, rf"(?s)\G((?:{character})*+).{{0,2}}", "$1")
+    return F.decode(F.encode(valid, "ISO-8859-1"), "UTF-16LE" if little_endian else "UTF-16BE")
+
+
 def unify_line_breaks(text: Column | str) -> Column:
     """`text` with LF for every kind of line break."""
     return F.regexp_replace(text, _OTHER_LINE_BREAK, "\n")

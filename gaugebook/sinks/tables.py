@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugebook.folders import Folder
+from gaugebook.folders import Folder, scratch_folder
 from gaugebook.schema import SPECIMEN_RESULTS
 from gaugebook.sinks.parts import Parts
 
@@ -91,6 +91,11 @@ class CatalogTable:
             rows.write.format(self._provider).saveAsTable(self._name)
 
 
+def scratch_table(spark: SparkSession, purpose: str) -> ParquetTable:
+    """A new table on shared storage that lasts until the application ends."""
+    return ParquetTable(spark, scratch_folder(spark, purpose).path)
+
+
 def append_results(specimens: DataFrame, table: Table, retry_of: datetime | None = None) -> int:
     """Append specimens to the results table and return how many rows that added.
 

@@ -53,6 +53,13 @@ def archived_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return _files(spark, data_dir, name.startswith(DEFAULT_ZONES.processed) & is_csv(name))
 
 
+def unarchived_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files in the inbox and the quarantine of the bucket snapshot."""
+    name = F.col("name")
+    wanted = is_report(name, DEFAULT_ZONES) & ~name.startswith(DEFAULT_ZONES.processed)
+    return _files(spark, data_dir, wanted)
+
+
 def all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files in the inbox, the archive and the quarantine of the bucket snapshot."""
     return _files(spark, data_dir, is_report(F.col("name"), DEFAULT_ZONES))

@@ -1,0 +1,55 @@
+"""The Spark session and the data folders that tests share."""
+
+import os
+from pathlib import Path
+
+import pytest
+
+from gaugebook.session import build_session
+from gaugebook.sources.lab import SCHEMAS
+from tests.support import odd_lab
+from tests.support.lab_data import LabData
+
+
+def pytest_addoption(parser):
+    parser.addoption("--scale", default="sf0.001", help="the folder of TEST_DATA_DIR to test on")
+
+
+@pytest.fixture(scope="session")
+def spark():
+    session = build_session(
+        {
+            "spark.master": "local[4]",
+            "spark.sql.shuffle.partitions": "3",
+            "spark.ui.showConsoleProgress": "false",
+            # A zone with daylight saving shows up any result that depends on the session's zone.
+            "spark.sql.session.timeZone": "America/New_York",
+            # Small inputs still get several partitions, so that work is merged across them.
+            "spark.sql.files.openCostInBytes": "16k",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def sample_data(request) -> LabData:
+    return LabData(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--scale"))
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> LabData:
+    tables = {name: getattr(odd_lab, name)() for name in SCHEMAS}
+    return LabData.write(tmp_path_factory.mktemp("odd"), tables)
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> LabData:
+    return LabData.write(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample_data", "odd_data"])
+def data(request) -> LabData:
+    return request.getfixturevalue(request.param)
