@@ -1,20 +1,19 @@
 """Learn to fill in what reports leave blank.
 
-A quarter of the labelled rows, chosen by a hash, get the role `test` and are never learned from, so
+Both models are linear and are fitted from moments, so learning takes one pass instead of dozens. A
+quarter of the labelled rows, chosen by a hash, get the role `test` and are never learned from, so
 the output itself shows how good the predictions are.
 """
 
 import math
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugebook.analytics.profiles import PROFILE
 from gaugebook.analytics.specimens import STRENGTH, direction
-from gaugebook.distributed.joins import Salting
+from gaugebook.distributed.joins import salted_join
+from gaugebook.distributed.moments import LinearFit, Moments, regress_last_column, sum_moments
 from gaugebook.folders import materialize
 from gaugebook.functions.numbers import all_positive, positive
 from gaugebook.sources import lab
@@ -27,37 +26,43 @@ _USUAL_FULLNESS = 0.7
 # The exponential of a number within this bound is finite and above zero.
 _LOG_BOUND = 700.0
 
-# Beyond this, the log ratio of a specimen to its group is a slip or a typo rather than direction.
+# Beyond this, the log ratio of a specimen to its film is a slip or a typo rather than direction.
 _PLAUSIBLE_CONTRAST = 0.5
 
 
 def predict_toughness(results: DataFrame) -> DataFrame:
-    """Add a `role` and `predicted_mpa` to every specimen that has a strength and an elongation.
+    """Give every specimen that has a strength and an elongation a `role` and `predicted_mpa`.
 
-    Toughness is the area under the stress-strain curve: strength times strain times a fullness that
-    depends on the curve's shape. A linear model learns the log fullness from the other measurements.
+    Toughness is the area under the stress-strain curve: strength times strain times a fullness
+    that depends on the curve's shape. The log fullness is regressed on the other measurements.
     Whole extrusions are held out.
     """
     log_strength, log_strain = F.log(STRENGTH), F.log("break_pct") - math.log(100)
     log_rectangle = log_strength + log_strain
-    yield_ratio = F.log(positive("offset_yield_mpa")) - log_strength
-    elastic_share = log_strength - log_strain - F.log(positive("youngs_modulus_mpa"))
-    features = [log_strength, log_strain]
-    for ratio in (yield_ratio, elastic_share):
-        features += [F.least(F.exp(ratio), F.lit(1.0)), ratio.isNull().cast("double")]
-
-    specimens = results.where(all_positive(STRENGTH, "break_pct")).withColumn(
-        "role", _role(positive("toughness_mpa"), "extrusion_id", unlabelled="impute")
+    log_shares = {
+        "yield_share": F.log(positive("offset_yield_mpa")) - log_strength,
+        "elastic_share": log_strength - log_strain - F.log(positive("youngs_modulus_mpa")),
+    }
+    features = {"log_strength": log_strength, "log_strain": log_strain}
+    for name, log_share in log_shares.items():
+        features[name] = F.least(F.exp(log_share), F.lit(1.0))
+        features[f"{name}_unusable"] = F.when(log_share < 0, 0.0).otherwise(1.0)
+
+    specimens = results.where(all_positive(STRENGTH, "break_pct")).withColumns(
+        {
+            "role": _role(positive("toughness_mpa"), "extrusion_id", unlabelled="impute"),
+            "label": F.log("toughness_mpa") - log_rectangle,
+            **features,
+        }
     )
-    train = _training_rows(specimens, features, F.log("toughness_mpa") - log_rectangle)
+    train = specimens.where("role = 'train'")
     log_fullness = F.lit(math.log(_USUAL_FULLNESS))
     if quartiles := train.agg(F.percentile_approx("label", [0.25, 0.75])).first()[0]:
         # Wrongly scaled measurements lie far outside these fences, and would tilt the fit.
         reach = 3 * (quartiles[1] - quartiles[0])
         low, high = quartiles[0] - reach, quartiles[1] + reach
-        regression = LinearRegression(solver="normal", regParam=1e-6)
-        model = regression.fit(train.where(F.col("label").between(low, high)))
-        log_fullness = _clamp(_linear(model, features), low, high)
+        moments = sum_moments(train.where(F.col("label").between(low, high)), [*features, "label"])
+        log_fullness = _clamp(_predicted(regress_last_column(moments), [*features]), low, high)
 
     predicted = F.exp(_clamp(log_rectangle + log_fullness, -_LOG_BOUND, _LOG_BOUND))
     return specimens.select(*_SPECIMEN, "toughness_mpa", "role", predicted.alias("predicted_mpa"))
@@ -69,40 +74,41 @@ def impute_toughness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_direction(results: DataFrame) -> DataFrame:
-    """Add a `role` and `md_probability` to every specimen with stiffness, strength and elongation.
+    """Give every specimen with stiffness, strength and elongation a `role` and `md_probability`.
 
-    Materials differ far more than directions do, so a logistic regression is given each specimen's
-    log ratios to the means of its extrusion and of its pellet. Whole reports are held out.
+    Materials differ far more than directions do, so a linear discriminant is given each specimen's
+    differences from the mean of its film. Humidity is among them because it softens the film, and
+    a film is known by both ids so that one mistyped id does not mix two materials. Whole reports
+    are held out.
     """
+    film = ["extrusion_id", "pellet_id"]
+    humidity = F.col("relative_humidity_pct")
+    readings = {name: F.log(positive(name)) for name in (*PROFILE, "offset_yield_mpa")}
+    readings["humidity"] = F.when(humidity.between(0, 100), humidity / 100)
     specimens = results.where(all_positive(*PROFILE)).select(
         *_SPECIMEN,
-        "extrusion_id",
-        "pellet_id",
+        *film,
         direction().alias("direction"),
-        *(F.log(name).alias(name) for name in PROFILE),
+        *(reading.alias(name) for name, reading in readings.items()),
     )
-    compared, contrasts = specimens, []
-    for group in ("extrusion_id", "pellet_id"):
-        means = specimens.where(F.col(group) != "").groupBy(group)
-        means = means.agg(*(F.avg(name).alias(f"{group}_{name}") for name in PROFILE))
-        compared = Salting.measure(specimens, [group]).join(compared, means, "left")
-        contrasts += [F.expr(f"coalesce({name} - {group}_{name}, 0)") for name in PROFILE]
-    clamped = [_clamp(value, -_PLAUSIBLE_CONTRAST, _PLAUSIBLE_CONTRAST) for value in contrasts]
-    examples = materialize(
-        compared.select(
-            *_SPECIMEN,
-            "direction",
-            _role(F.col("direction"), "source_file", unlabelled="fill").alias("role"),
-            F.array(*clamped).alias("contrasts"),
-        )
+    means = materialize(
+        specimens.groupBy(*film).agg(*(F.avg(name).alias(f"mean_{name}") for name in readings))
     )
 
-    features = [F.expr(f"contrasts[{index}]") for index in range(len(contrasts))]
-    train = _training_rows(examples, features, F.expr("double(direction = 'MD')"))
-    log_odds = F.lit(0.0)
-    if not train.isEmpty():
-        log_odds = _linear(LogisticRegression(regParam=1e-3, tol=1e-4).fit(train), features)
-    return examples.withColumn("md_probability", 1 / (1 + F.exp(-log_odds))).drop("contrasts")
+    def contrast(name: str) -> Column:
+        difference = F.expr(f"coalesce({name} - mean_{name}, 0)")
+        return _clamp(difference, -_PLAUSIBLE_CONTRAST, _PLAUSIBLE_CONTRAST)
+
+    examples = salted_join(specimens, means, film).withColumns(
+        {
+            "role": _role(F.col("direction"), "source_file", unlabelled="fill"),
+            "label": F.expr("double(direction = 'MD')"),
+            **{name: contrast(name) for name in readings},
+        }
+    )
+    moments = sum_moments(examples.where("role = 'train'"), [*readings, "label"])
+    probability = _discriminant(moments, [*readings]).alias("md_probability")
+    return examples.select(*_SPECIMEN, "direction", "role", probability)
 
 
 def predict_test_direction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,16 +121,24 @@ def _role(label: Column, unit: str, unlabelled: str) -> Column:
     return F.when(label.isNull(), unlabelled).when(held_out, "test").otherwise("train")
 
 
-def _training_rows(specimens: DataFrame, features: list[Column], label: Column) -> DataFrame:
-    return specimens.where("role = 'train'").select(
-        array_to_vector(F.array(*features)).alias("features"), label.alias("label")
-    )
+def _predicted(fit: LinearFit, features: list[str]) -> Column:
+    terms = (weight * F.col(name) for weight, name in zip(fit.weights, features))
+    return sum(terms, F.lit(fit.intercept))
 
 
-def _linear(model, features: list[Column]) -> Column:
-    """A fitted linear model as a plain expression, which Spark compiles with the rest."""
-    terms = (float(weight) * feature for weight, feature in zip(model.coefficients, features))
-    return sum(terms, F.lit(model.intercept))
+def _discriminant(moments: Moments, features: list[str]) -> Column:
+    """The chance of label 1 if both labels are normal with one covariance.
+
+    Its log odds are a rescaled least-squares fit of the label (Haggstrom, "Logistic Regression and
+    Discriminant Analysis by Ordinary Least Squares", 1983).
+    """
+    share = float(moments.means[-1])
+    if share in (0, 1):
+        return F.lit((share * moments.n + 1) / (moments.n + 2))
+    fit = regress_last_column(moments)
+    offset = math.log(share / (1 - share)) + (1 / share - 1 / (1 - share)) / 2
+    log_odds = (_predicted(fit, features) - 0.5) / max(fit.residual_variance, 1e-9) + offset
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def _clamp(value: Column, low: float, high: float) -> Column:

@@ -10,7 +10,7 @@ from gaugebook.analytics.specimens import FILM, STRENGTH, direction
 from gaugebook.distributed.joins import salted_join
 from gaugebook.distributed.quantiles import exact_median
 from gaugebook.functions.numbers import positive
-from gaugebook.functions.text import tidy
+from gaugebook.functions.text import is_blank, tidy
 from gaugebook.operators.frames import named_struct
 from gaugebook.sources import lab
 
@@ -25,26 +25,30 @@ class Topic(NamedTuple):
 
 TOPICS = (
     Topic("handling fault", "slipped in the grips", "slid|slip|pulled out|regrip|jaw pressure"),
-    Topic("handling fault", "broke at the grips", "(?:broke|break|tore) (?:at|in) (?:the )?(?:jaw|grip)"),
+    Topic("handling fault", "broke at the grips", "(broke|break|tore) (at|in) (the )?(jaw|grip)"),
     Topic("handling fault", "misaligned", "not straight|misalign|skew|crooked|twist"),
     Topic("handling fault", "several layers", "strips stuck|stuck together|double layer"),
-    Topic("cutting defect", "damaged edge", "nick|notch|ragged|jagged|burr|chipped"),
+    Topic("handling fault", "spoiled test", "abort|invalid|discard|échec"),
+    Topic("cutting defect", "damaged edge", "nick|notch|ragged|burr|chipped|am rand|端が欠け"),
     Topic("cutting defect", "uneven width", "uneven width|too narrow|too wide|taper"),
     Topic("film defect", "gel or inclusion", r"gels?\b|speck|inclusion|contamina|fish ?eye"),
     Topic("film defect", "hole or bubble", r"pinhole|holes?\b|bubble|blister"),
     Topic("film defect", "die line or scratch", "die line|streak|scratch"),
     Topic("film defect", "haze", "haz[ey]|milky|cloudy"),
     Topic("film defect", "tacky surface", "tacky|sticky|greasy|oily"),
-    Topic("film defect", "curl or wrinkle", "curl|wrinkl|creas|fold"),
+    Topic("film defect", "curl or wrinkle", "curl|wrinkl|creas|fold|plié"),
     Topic("film defect", "delamination", "peel|delamina"),
     Topic("failure mode", "early necking", "neck"),
     Topic("failure mode", "stress whitening", "whiten"),
     Topic("failure mode", "tearing", "tore|tear|torn"),
     Topic("procedure", "conditioning", "condition|dried|oven|desiccat"),
-    Topic("procedure", "place on the roll", "roll (?:start|end|middle)"),
+    Topic("procedure", "room climate", r"in room|humid|[0-9]+ ?°c"),
+    Topic("procedure", "thickness", r"thickness|[0-9]+ ?[µμu]m\b"),
+    Topic("procedure", "place on the roll", "roll (start|end|middle)"),
     Topic("procedure", "new blade", "new blade"),
-    Topic("procedure", "repeated", "retest|repeat|again"),
-    Topic("no fault", "good test", r"clean break|(?<!not )(?:ok|good|fine)\b"),
+    Topic("procedure", "repeated", "retest|repeat"),
+    Topic("no fault", "good test", r"clean break|(?<!not )(ok|good|fine)\b"),
+    Topic("no fault", "placeholder", "^(n/?a|none|null)$"),
 )
 
 # With this many counters the sketch miscounts a note by under 0.03% of all notes.
@@ -59,8 +63,8 @@ def find_frequent_notes(results: DataFrame, min_share: float = 0.005) -> DataFra
     cut = 0.9 * min_share
     commonest = F.expr(f"approx_top_k(note, {int(2 / cut)}, {max(_TRACKED_NOTES, int(40 / cut))})")
     return (
-        results.where("notes != ''")
-        .select(F.nullif(tidy("notes"), F.lit("")).alias("note"))
+        results.where(~is_blank("notes"))
+        .select(tidy("notes").alias("note"))
         .agg(F.count("note").alias("all_notes"), commonest.alias("commonest"))
         .select("all_notes", F.inline("commonest").alias("note", "occurrences"))
         .where(F.col("occurrences") >= cut * F.col("all_notes"))

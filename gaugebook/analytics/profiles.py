@@ -1,14 +1,14 @@
 """How films resemble each other. Properties are compared by their logarithms, so units drop out."""
 
-from itertools import combinations_with_replacement
-
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugebook.distributed.kmeans import kmeans
+from gaugebook.distributed.moments import sum_moments
 from gaugebook.distributed.neighbours import nearest_neighbours
-from gaugebook.functions.aggregates import all_equal, mean
+from gaugebook.functions.aggregates import mean
 from gaugebook.functions.numbers import all_positive
 from gaugebook.schema import PROPERTIES
 from gaugebook.sources import lab
@@ -16,6 +16,16 @@ from gaugebook.sources import lab
 # Stiffness, strength and elongation.
 PROFILE = ("youngs_modulus_mpa", "max_stress_mpa", "break_pct")
 
+_LOADING = pa.struct(
+    {
+        "component_no": pa.int64(),
+        "column_name": pa.string(),
+        "loading": pa.float64(),
+        "variance_share": pa.float64(),
+        "n": pa.int64(),
+    }
+)
+
 
 def profile_extrusions(results: DataFrame, min_rows: int = 5) -> DataFrame:
     """Per extrusion, `n` and the mean logarithm of each profile property, under its own name."""
@@ -55,32 +65,20 @@ def find_principal_components(results: DataFrame, components: int = 3) -> DataFr
     Spark sums the covariances in one pass; only the 6 x 6 matrix is decomposed locally. There are
     no rows if a property is constant.
     """
-    size = len(PROPERTIES)
-    n, constant, covariances = (
-        results.where(all_positive(*PROPERTIES))
-        .select(*(F.log(name).alias(name) for name in PROPERTIES))
-        .agg(
-            F.count("*"),
-            F.array(*map(all_equal, PROPERTIES)),
-            F.array(*(F.covar_pop(*two) for two in combinations_with_replacement(PROPERTIES, 2))),
-        )
-        .first()
+    logs = results.where(all_positive(*PROPERTIES)).withColumns(
+        {name: F.log(name) for name in PROPERTIES}
     )
+    n, _, covariances = sum_moments(logs, PROPERTIES)
+    deviations = np.sqrt(np.diag(covariances))
     rows = []
-    if n and not any(constant):
-        matrix = np.zeros((size, size))
-        matrix[np.triu_indices(size)] = covariances
-        deviations = np.sqrt(np.diag(matrix))
-        values, vectors = np.linalg.eigh(matrix / np.outer(deviations, deviations), UPLO="U")
+    if deviations.all():
+        values, vectors = np.linalg.eigh(covariances / np.outer(deviations, deviations))
         for number in range(1, components + 1):
-            vector = vectors[:, -number]
+            vector, share = vectors[:, -number], values[-number] / len(PROPERTIES)
             loadings = vector * np.sign(vector[np.abs(vector).argmax()])
-            share = float(values[-number] / size)
-            rows += [(number, *entry, share, n) for entry in zip(PROPERTIES, loadings.tolist())]
-    return results.sparkSession.createDataFrame(
-        rows,
-        "component_no bigint, column_name string, loading double, variance_share double, n bigint",
-    )
+            rows += [(number, *entry, share, n) for entry in zip(PROPERTIES, loadings)]
+    table = pa.Table.from_struct_array(pa.array(rows, _LOADING))
+    return results.sparkSession.createDataFrame(table)
 
 
 def property_components(spark: SparkSession, data_dir: str) -> DataFrame:

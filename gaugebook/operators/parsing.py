@@ -19,9 +19,10 @@ def strip_title(reports: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> Da
 
     The title goes whatever it holds, and takes a byte order mark with it.
     """
-    after_title = F.get(F.split("text", "\n", layout.title_lines + 1), layout.title_lines)
+    pieces = layout.title_lines + 1
+    after_title = F.array_join(F.slice(F.split("text", "\n", pieces), pieces, 1), "")
     return compute_once(reports, text=unify_line_breaks("text")).withColumns(
-        {"line_count": count_lines(F.col("text")), "text": F.coalesce(after_title, F.lit(""))}
+        {"line_count": count_lines(F.col("text")), "text": after_title}
     )
 
 
@@ -37,14 +38,11 @@ def parse_reports(reports: DataFrame) -> DataFrame:
         records=F.transform("records", lambda record: split_cells(record)),
         malformed=(F.size("records") == 0) | has_open_quote("records"),
     )
-    header = F.get("records", 0)
-    too_wide = F.exists("records", lambda record: F.size(record) > F.size(header))
-    return cells.withColumns(
-        {
-            "header": header,
-            "records": F.slice("records", 2, F.size("records")),
-            "malformed": F.col("malformed") | too_wide,
-        }
+    too_wide = F.exists("records", lambda record: F.size(record) > F.size("header"))
+    return (
+        cells.withColumn("header", F.get("records", 0))
+        .withColumn("malformed", F.col("malformed") | too_wide)
+        .withColumn("records", F.slice("records", 2, F.size("records")))
     )
 
 

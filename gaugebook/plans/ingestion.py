@@ -70,7 +70,9 @@ class Ingestion:
 
         Uploads that belong to a batch which is still open are left to that batch.
         """
-        processed_at = datetime.now(UTC)
+        # A retry finds the batch's rows by this time, and some tables compare only milliseconds.
+        now = datetime.now(UTC)
+        processed_at = now.replace(microsecond=now.microsecond // 1_000 * 1_000)
         batch = (self.journal / "batches").make_workspace(processed_at.strftime(_BATCH_TIME))
         columns = ("bucket", "version", "read_error", *SPECIMEN_SOURCES, *keep)
         plan = add_lineage(self._unclaimed(file_outcomes(reports, *columns)), processed_at)

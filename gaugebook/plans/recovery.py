@@ -15,7 +15,7 @@ from gaugebook.operators.extraction import (
 from gaugebook.operators.validation import specimen_count
 from gaugebook.plans.ingestion import Ingestion
 from gaugebook.schema import UNDATED_COLUMNS
-from gaugebook.sources.reports import fetch_reports, list_quarantined, list_waiting
+from gaugebook.sources.reports import fetch_reports, list_waiting, list_zone
 
 
 def resume_interrupted(ingestion: Ingestion, inventory: DataFrame | None = None) -> DataFrame:
@@ -65,7 +65,8 @@ def retry_quarantined(ingestion: Ingestion) -> DataFrame:
     are. Returns each file's `error_code`, `specimens`, `rows_inserted` and `location`.
     """
     ingestion.recover()
-    files = fetch_reports(list_quarantined(ingestion.spark, ingestion.bucket), ingestion.bucket)
+    bucket = ingestion.bucket
+    files = fetch_reports(list_zone(ingestion.spark, bucket, bucket.zones.failed), bucket)
     reports = materialize(
         check_reports(files, ingestion.layout).select(
             *files.drop("content").columns,

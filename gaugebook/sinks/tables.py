@@ -44,7 +44,8 @@ class ParquetTable:
         return Folder(self._folder.spark, versions[-1]) if versions else self._folder
 
     def read(self) -> DataFrame:
-        location, reader = self.location, self._folder.spark.read
+        # After compaction, the files of later appends lie beside the month folders.
+        location, reader = self.location, self._folder.spark.read.option("recursiveFileLookup", True)
         if self._schema is not None:
             reader = reader.schema(self._schema)
         return reader.parquet(location.path) if location.exists() else reader.parquet()

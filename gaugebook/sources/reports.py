@@ -43,14 +43,15 @@ def list_waiting(
     table (name, updated_at), and nothing is listed.
     """
     if inventory is None:
-        return list_reports(start_folder(spark, bucket.zones.watch), bucket, bucket.zones.watch)
+        return list_zone(spark, bucket, bucket.zones.watch)
     waiting = inventory.where(is_waiting(F.col("name"), bucket.zones))
     return _as_listing(waiting.withColumn("version", F.lit(ANY_VERSION)), bucket)
 
 
-def list_quarantined(spark: SparkSession, bucket: Bucket) -> DataFrame:
-    """The quarantined reports (bucket, source_file, updated_at, version)."""
-    return list_reports(start_folder(spark, bucket.zones.failed), bucket, bucket.zones.failed)
+def list_zone(spark: SparkSession, bucket: Bucket, prefix: str) -> DataFrame:
+    """The reports (bucket, source_file, updated_at, version) under one of the three prefixes."""
+    top_folder = spark.range(1, numPartitions=1).select(F.lit(folder_of(prefix)).alias("name"))
+    return list_reports(top_folder, bucket, prefix)
 
 
 def list_reports(folders: DataFrame, bucket: Bucket, prefix: str) -> DataFrame:
@@ -101,11 +102,6 @@ def folder_of(prefix: str) -> str:
     return prefix[: prefix.rfind("/") + 1]
 
 
-def start_folder(spark: SparkSession, prefix: str) -> DataFrame:
-    """One row that names the folder in which the listing of a zone starts."""
-    return spark.range(1, numPartitions=1).select(F.lit(folder_of(prefix)).alias("name"))
-
-
 def walk(
     client: BucketClient, bucket: Bucket, prefix: str, folders: list[str], levels: float
 ) -> Iterator[Entry]:

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import os
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -69,12 +70,17 @@ def files_frame(spark: SparkSession, files: Mapping[str, bytes | None]) -> DataF
     return spark.createDataFrame(pa.table({"source_file": list(files), "content": contents}))
 
 
-def put_files(root: Path, files: Mapping[str, bytes]) -> None:
+def put_files(root: Path, files: Mapping[str, bytes], updated_at: datetime | None = None) -> None:
     for name, content in files.items():
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_bytes(content)
+        if updated_at:
+            os.utime(root / name, (updated_at.timestamp(), updated_at.timestamp()))
+
+
+def names_under(root: Path) -> set[str]:
+    return {path.relative_to(root).as_posix() for path in root.rglob("*") if path.is_file()}
 
 
 def files_under(root: Path) -> dict[str, bytes]:
-    files = (path for path in root.rglob("*") if path.is_file())
-    return {path.relative_to(root).as_posix(): path.read_bytes() for path in files}
+    return {name: (root / name).read_bytes() for name in names_under(root)}
