@@ -7,11 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugebook.analytics.specimens import FILM, STRENGTH, direction
-from gaugebook.distributed.joins import salted_join
-from gaugebook.distributed.quantiles import exact_median
+from gaugebook.distributed.quantiles import with_medians
 from gaugebook.functions.numbers import positive
 from gaugebook.functions.text import is_blank, tidy
-from gaugebook.operators.frames import named_struct
+from gaugebook.operators.frames import compute_once, named_struct
 from gaugebook.sources import lab
 
 
@@ -101,7 +100,7 @@ def relate_notes_to_strength(
     # This window sees one row per topic.
     usual_share = F.max(F.expr("if(topic = 'no note', weak_share, NULL)")).over(Window.partitionBy())
     return (
-        per_note.select("*", F.inline(_topics_of(F.col("note"), topics)))
+        _with_topics(per_note, topics)
         .groupBy("family", "topic")
         .agg(
             F.expr("min(struct(-specimens, note)).note").alias("commonest_note"),
@@ -124,22 +123,29 @@ def _with_log_ratio(results: DataFrame) -> DataFrame:
     specimens = results.select(
         "extrusion_id", direction().alias("direction"), "notes", positive(STRENGTH).alias(STRENGTH)
     )
-    known = specimens.where("extrusion_id != '' AND direction IS NOT NULL")
-    medians = exact_median(known, FILM, STRENGTH, "median").where("n >= 5")
-    compared = salted_join(specimens, medians, FILM, "left")
-    return compared.withColumn("log_ratio", F.log(STRENGTH) - F.log("median"))
+    comparable = F.expr(f"extrusion_id != '' AND direction IS NOT NULL AND {STRENGTH} IS NOT NULL")
+    log_ratio = F.expr(f"if(n >= 5, ln({STRENGTH}) - ln(median), NULL)")
+    return (
+        with_medians(specimens.where(comparable), FILM, {"median": F.col(STRENGTH)})
+        .select("notes", log_ratio.alias("log_ratio"))
+        .unionByName(specimens.where(~comparable).select("notes"), allowMissingColumns=True)
+    )
+
 
+def _with_topics(notes: DataFrame, topics: Sequence[Topic]) -> DataFrame:
+    """One row per `note` and topic that it mentions."""
 
-def _topics_of(note: Column, topics: Sequence[Topic]) -> Column:
     def label(family: str, name: str) -> Column:
         return named_struct(family=F.lit(family), topic=F.lit(name))
 
     def mentioned(topic: Topic) -> Column:
-        return F.when(note.rlike(rf"\b(?<!\bno )(?:{topic.words})"), label(*topic[:2]))
+        pattern = rf"(?<![\p{{L}}0-9])(?=(?:{topic.words}))(?<!\bno )"
+        return F.when(F.col("note").rlike(pattern), label(topic.family, topic.name))
 
-    found = F.array_compact(F.array(*map(mentioned, topics)))
-    return (
-        F.when(note == "", F.array(label("none", "no note")))
-        .when(F.size(found) == 0, F.array(label("none", "unclassified")))
-        .otherwise(found)
+    labels = (
+        F.when(F.col("note") == "", F.array(label("none", "no note")))
+        .when(F.size("found") == 0, F.array(label("none", "unclassified")))
+        .otherwise(F.col("found"))
     )
+    found = F.array_compact(F.array(*map(mentioned, topics)))
+    return compute_once(notes, found=found).select("*", F.inline(labels))

@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from gaugebook.analytics.specimens import FILM, MATERIAL, STRENGTH, strengths
-from gaugebook.distributed.joins import Salting
-from gaugebook.distributed.quantiles import exact_median
-from gaugebook.folders import materialize
+from gaugebook.distributed.quantiles import with_medians
 from gaugebook.functions.aggregates import mean, variance
 from gaugebook.sources import lab
 
@@ -23,15 +21,11 @@ def score_outliers(results: DataFrame, limit: float = 3.5, min_rows: int = 5) ->
     specimens = strengths(results, "extrusion_id").select(
         "source_file", "processed_at", "sample", *FILM, STRENGTH
     )
-    by_film = Salting.measure(specimens, FILM)
-    medians = exact_median(specimens, FILM, STRENGTH, "group_median")
-    deviations = by_film.join(
-        specimens, materialize(medians.where(F.col("n") >= min_rows).drop("n"))
-    ).withColumn("distance", F.abs(F.col(STRENGTH) - F.col("group_median")))
-    spreads = exact_median(deviations, FILM, "distance", "mad").where("mad > 0")
-    score = F.try_divide(_NORMAL_MAD * (F.col(STRENGTH) - F.col("group_median")), F.col("mad"))
+    deviation = F.col(STRENGTH) - F.col("group_median")
+    score = F.try_divide(_NORMAL_MAD * deviation, F.col("mad"))
     return (
-        by_film.join(deviations, spreads)
+        with_medians(specimens, FILM, {"group_median": F.col(STRENGTH), "mad": F.abs(deviation)})
+        .where(F.col("n") >= min_rows)
         .select(*specimens.columns, "group_median", score.alias("score"))
         .where(F.abs("score") > limit)
     )

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugebook.analytics.specimens import FILM, STRENGTH, directed
-from gaugebook.distributed.quantiles import exact_percentile
+from gaugebook.analytics.specimens import STRENGTH, directed
+from gaugebook.distributed.quantiles import Percentile, exact_percentiles
 from gaugebook.distributed.running import with_running
 from gaugebook.functions.clock import rig_month
 from gaugebook.functions.numbers import all_finite
@@ -18,16 +18,15 @@ def rank_by_toughness(results: DataFrame, places: int = 10, min_rows: int = 5) -
     ).withColumn("test_month", rig_month("timestamp_start"))
     # Spark applies the limit on places in every task before it shuffles by month.
     place = F.row_number().over(
-        Window.partitionBy("test_month").orderBy(F.desc("lower"), "pellet_id")
+        Window.partitionBy("test_month").orderBy(F.desc("median_toughness"), "pellet_id")
     )
+    median = {"median_toughness": Percentile("toughness_mpa", 50)}
     return (
-        exact_percentile(tested, ["test_month", "pellet_id"], "toughness_mpa", 50)
+        exact_percentiles(tested, ["test_month", "pellet_id"], median)
         .where(F.col("n") >= min_rows)
         .withColumn("place", place)
         .where(F.col("place") <= places)
-        .selectExpr(
-            "test_month", "bigint(place) AS place", "pellet_id", "n", "lower AS median_toughness"
-        )
+        .selectExpr("test_month", "bigint(place) AS place", "pellet_id", "n", "median_toughness")
     )
 
 
@@ -38,20 +37,10 @@ def toughest_pellets_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_unbeaten_films(results: DataFrame, min_rows: int = 5) -> DataFrame:
     """The Pareto frontier of lower-median strength and elongation, for each direction."""
-    values = (
-        directed(results, "extrusion_id")
-        .where(all_finite(STRENGTH, "break_pct"))
-        .selectExpr(*FILM, f"stack(2, true, {STRENGTH}, false, break_pct) AS (is_strength, value)")
-    )
-    candidates = (
-        exact_percentile(values, [*FILM, "is_strength"], "value", 50)
-        .where(F.col("n") >= min_rows)
-        .groupBy("direction", "extrusion_id", "n")
-        .agg(
-            F.expr("max(lower) FILTER (WHERE is_strength)").alias("strength"),
-            F.expr("max(lower) FILTER (WHERE NOT is_strength)").alias("elongation"),
-        )
-    )
+    specimens = directed(results, "extrusion_id").where(all_finite(STRENGTH, "break_pct"))
+    medians = {"strength": Percentile(STRENGTH, 50), "elongation": Percentile("break_pct", 50)}
+    films = exact_percentiles(specimens, ["direction", "extrusion_id"], medians)
+    candidates = films.where(F.col("n") >= min_rows)
     # From the strongest film down, a film is beaten exactly if an earlier one stretches further, or
     # as far while being stronger.
     merit = F.struct("elongation", "strength")

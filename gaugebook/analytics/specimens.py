@@ -16,9 +16,11 @@ FILM = ("extrusion_id", "direction")
 
 def direction() -> Column:
     """MD or TD if `test_direction` says so, whatever its case and outer white space; else null."""
-    typed = strip("test_direction")
-    return F.when(typed.isin("MD", "Md", "mD", "md"), "MD").when(
-        typed.isin("TD", "Td", "tD", "td"), "TD"
+    typed, stripped = F.col("test_direction"), strip("test_direction")
+    return (
+        F.when(typed.isin("MD", "TD"), typed)
+        .when(stripped.isin("MD", "Md", "mD", "md"), "MD")
+        .when(stripped.isin("TD", "Td", "tD", "td"), "TD")
     )
 
 

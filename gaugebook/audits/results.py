@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugebook.distributed.quantiles import exact_percentile
+from gaugebook.distributed.quantiles import Percentile, exact_percentiles
 from gaugebook.folders import materialize
 from gaugebook.functions.aggregates import total
 from gaugebook.functions.clock import MICROS_PER_SECOND, floor_div, rig_micros, utc_month
@@ -61,11 +61,10 @@ def profile_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_sample_gaps(results: DataFrame) -> DataFrame:
     """The runs of sample numbers that are missing between the first and last of each load.
 
-    Gaps are found inside blocks of numbers, and then between the spans that the blocks cover. So no
-    window sees more than a few million rows, however large a load is.
+    Gaps are found between the unbroken runs inside blocks of numbers, and then between the spans
+    that the blocks cover. So no window sees more than a few million rows, however large a load is.
     """
-    spans = results.selectExpr(*LOAD_KEY, "sample AS low", "sample AS high").distinct()
-    gaps = []
+    spans, gaps = materialize(_unbroken_runs(results)), []
     for block in (*(F.shiftright("low", bits) for bits in _BLOCK_BITS), F.lit(0)):
         blocked = spans.withColumn("block", block)
         before = F.lag("high").over(Window.partitionBy(*LOAD_KEY, "block").orderBy("low"))
@@ -76,6 +75,25 @@ def find_sample_gaps(results: DataFrame) -> DataFrame:
     return union_all(gaps).selectExpr(*LOAD_KEY, "gap_from", "low - 1 AS gap_to")
 
 
+def _unbroken_runs(results: DataFrame) -> DataFrame:
+    """Each load's samples as runs from `low` to `high`, gathered in bitmaps of 64 numbers."""
+
+    def run_ends(shift: str) -> str:
+        lonely = f"present & ~{shift}(present, 1)"
+        return f"filter(sequence(least, greatest), x -> getbit({lonely}, int(x & 63)) = 1)"
+
+    runs = f"arrays_zip({run_ends('shiftleft')}, {run_ends('shiftrightunsigned')})"
+    return (
+        results.groupBy(*LOAD_KEY, F.shiftright("sample", 6))
+        .agg(
+            F.expr("bit_or(shiftleft(1L, int(sample & 63)))").alias("present"),
+            F.min("sample").alias("least"),
+            F.max("sample").alias("greatest"),
+        )
+        .selectExpr(*LOAD_KEY, f"inline({runs}) AS (low, high)")
+    )
+
+
 def sample_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sample numbers missing from each load, which point to deleted or dropped specimens."""
     return find_sample_gaps(lab.specimen_results(spark, data_dir))
@@ -131,13 +149,14 @@ def measure_load_delays(results: DataFrame) -> DataFrame:
         F.count("*").alias("files"),
         F.expr("count_if(delay IS NULL)").alias("undated"),
         F.expr("count_if(delay < 0)").alias("negative"),
-        F.expr("max(delay) FILTER (WHERE delay >= 0)").alias("max_seconds"),
     )
-    percentiles = {"median_seconds": 50, "p95_seconds": 95}
-    for name, percent in percentiles.items():
-        values = exact_percentile(files.where("delay >= 0"), ["load_month"], "delay", percent)
-        months = months.join(values.selectExpr("load_month", f"lower AS {name}"), "load_month", "left")
-    return months.select("load_month", "files", "undated", "negative", *percentiles, "max_seconds")
+    wanted = {
+        "median_seconds": Percentile("delay", 50),
+        "p95_seconds": Percentile("delay", 95),
+        "max_seconds": Percentile("delay", 100),
+    }
+    percentiles = exact_percentiles(files.where("delay >= 0"), ["load_month"], wanted)
+    return months.join(percentiles, "load_month", "left")
 
 
 def test_to_load_delay(spark: SparkSession, data_dir: str) -> DataFrame:

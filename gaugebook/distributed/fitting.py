@@ -13,6 +13,7 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugebook.distributed.groups import by_group_size
 from gaugebook.distributed.joins import Salting
 from gaugebook.folders import materialize
 from gaugebook.operators.frames import named_struct
@@ -60,15 +61,14 @@ def fit_groups(
     array_values: int = ARRAY_VALUES,
 ) -> DataFrame:
     """One row per group, with its keys and the fields of the model's final state."""
-    counts = materialize(rows.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("weight")))
-    large = counts.groupBy(*keys).count().where(F.col("count") > array_values).select(*keys)
-    if large.isEmpty():
-        states = _fit_in_arrays(counts, keys, model)
-    else:
-        large, salting = materialize(large), Salting.measure(counts, keys)
-        states = _fit_in_arrays(salting.join(counts, large, "left_anti"), keys, model).unionByName(
-            _fit_in_passes(materialize(salting.join(counts, large, "left_semi")), keys, model)
-        )
+    counts = rows.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("weight"))
+    states = by_group_size(
+        materialize(counts),
+        keys,
+        array_values,
+        small=lambda values: _fit_in_arrays(values, keys, model),
+        large=lambda values: _fit_in_passes(values, keys, model),
+    )
     return states.select(*keys, F.inline(F.array("state")))
 
 

@@ -28,19 +28,23 @@ class LinearFit(NamedTuple):
 def sum_moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
     """The moments of columns without nulls. A constant column has covariances of exactly 0."""
     size = len(columns)
+    products = np.zeros((size, size))
+    # Sums are taken about one of the rows, which keeps them as small as the scatter.
+    if (origin := rows.select(*columns).first()) is None:
+        return Moments(0, np.zeros(size), products)
     pairs = combinations_with_replacement(columns, 2)
-    n, means, varies, upper = rows.agg(
-        F.count("*"),
-        F.array(*map(F.avg, columns)),
-        F.array(*(F.expr(f"min({name}) < max({name})") for name in columns)),
-        F.array(*(F.covar_pop(*pair) for pair in pairs)),
-    ).first()
-    covariances = np.zeros((size, size))
-    if not n:
-        return Moments(0, np.zeros(size), covariances)
-    covariances[np.triu_indices(size)] = upper
-    covariances += np.triu(covariances, 1).T
-    return Moments(n, np.array(means), covariances * np.outer(varies, varies))
+    n, sums, products[np.triu_indices(size)] = (
+        rows.select(*((F.col(name) - origin[name]).alias(name) for name in columns))
+        .agg(
+            F.count("*"),
+            F.array(*map(F.sum, columns)),
+            F.array(*(F.expr(f"sum({first} * {second})") for first, second in pairs)),
+        )
+        .first()
+    )
+    shifts = np.array(sums) / n
+    covariances = (products + np.triu(products, 1).T) / n - np.outer(shifts, shifts)
+    return Moments(n, shifts + tuple(origin), covariances)
 
 
 def regress_last_column(moments: Moments) -> LinearFit:

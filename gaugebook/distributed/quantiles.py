@@ -1,72 +1,126 @@
 """Exact percentiles per group, without sorting a large group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugebook.distributed.groups import by_group_size
 from gaugebook.distributed.joins import Salting
 from gaugebook.folders import materialize
 
-# A group of up to this many values is simply sorted.
-SORTABLE_VALUES = 100_000
+# A group of up to this many rows is simply sorted.
+SORTABLE_ROWS = 100_000
 
 # The sketch of a larger group misplaces a value by at most one part in this many.
 _SKETCH_ACCURACY = 10_000
 
 
-def exact_percentile(
+class Percentile(NamedTuple):
+    """The value at ascending position ceil(q), counted from 1, where q = n * percent / 100.
+
+    With `upper` it is the one at floor(q) + 1, which differs only if q is whole.
+    """
+
+    column: str
+    percent: int
+    upper: bool = False
+
+    def position(self) -> Column:
+        return F.expr(f"(n * {self.percent} + {100 if self.upper else 99}) div 100")
+
+
+def exact_percentiles(
     rows: DataFrame,
     keys: Sequence[str],
-    column: str,
-    percent: int,
-    sortable: int = SORTABLE_VALUES,
+    wanted: Mapping[str, Percentile],
+    sortable: int = SORTABLE_ROWS,
 ) -> DataFrame:
-    """Per group: `n`, the count of its non-null values, and those on either side of the percentile.
+    """One row per group, with its size `n` and each wanted percentile of a column without nulls."""
+    columns = sorted({percentile.column for percentile in wanted.values()})
 
-    With q = n * percent / 100, `lower` stands at ascending position ceil(q), counted from 1, and
-    `upper` at floor(q) + 1. They are the same value unless q is whole.
-    """
-    values = rows.select(*keys, F.col(column).alias("_value")).dropna(subset="_value")
-    group = Window.partitionBy(*keys)
-    return (
-        _narrow_large_groups(values, keys, percent / 100, sortable)
-        .groupBy(*keys, "_value")
-        .count()
-        .withColumn("_up_to", F.sum("count").over(group.orderBy("_value")))
-        .withColumn("n", F.sum("count").over(group))
-        .where(f"100 * _up_to >= {percent} * n")
-        .groupBy(*keys, "n")
-        .agg(
-            F.min("_value").alias("lower"),
-            F.expr(f"min(_value) FILTER (WHERE 100 * _up_to > {percent} * n)").alias("upper"),
+    def by_sorting(small: DataFrame) -> DataFrame:
+        lists = (F.sort_array(F.collect_list(column)).alias(column) for column in columns)
+        picks = (
+            F.element_at(percentile.column, percentile.position().cast("int")).alias(name)
+            for name, percentile in wanted.items()
         )
-    )
+        return small.groupBy(*keys).agg(F.count("*").alias("n"), *lists).select(*keys, "n", *picks)
+
+    def by_narrowing(large: DataFrame) -> DataFrame:
+        return _narrow_down(large, Salting.measure(large, keys), wanted, sortable)
+
+    return by_group_size(rows.select(*keys, *columns), keys, sortable, by_sorting, by_narrowing)
+
+
+def with_medians(
+    rows: DataFrame,
+    keys: Sequence[str],
+    values: Mapping[str, Column],
+    sortable: int = SORTABLE_ROWS,
+) -> DataFrame:
+    """Add to each row its group's size `n`, and the group's median of each of the `values`.
+
+    A value must not be null, and may use the medians before it. An even count averages the two
+    middle values.
+    """
+
+    def by_sorting(small: DataFrame) -> DataFrame:
+        group = Window.partitionBy(*keys)
+        small = small.withColumn("n", F.count("*").over(group))
+        for name, value in values.items():
+            small = small.withColumn(name, F.median(value).over(group))
+        return small
 
+    def by_narrowing(large: DataFrame) -> DataFrame:
+        salting = Salting.measure(large, keys)
+        middle = {"lower": Percentile("_value", 50), "upper": Percentile("_value", 50, upper=True)}
+        for name, value in values.items():
+            middles = _narrow_down(large.withColumn("_value", value), salting, middle, sortable)
+            medians = materialize(middles.selectExpr(*keys, "n", f"lower / 2 + upper / 2 AS {name}"))
+            large = salting.join(large.drop("n"), medians)
+        return large
 
-def exact_median(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
-    """Per group: `n` and, as `name`, the median. An even count averages the two middle values."""
-    middle = exact_percentile(rows, keys, column, 50)
-    return middle.select(*keys, "n", F.expr("lower / 2 + upper / 2").alias(name))
+    return by_group_size(rows, keys, sortable, by_sorting, by_narrowing)
 
 
-def _narrow_large_groups(
-    values: DataFrame, keys: Sequence[str], fraction: float, sortable: int
+def _narrow_down(
+    rows: DataFrame, salting: Salting, wanted: Mapping[str, Percentile], min_size: int
 ) -> DataFrame:
-    """Clamp the values of each large group to a narrow band that surely holds the percentile.
+    """The percentiles of large groups, in two passes.
 
-    No value inside the band changes its position, and all others collapse into the band's two ends.
+    A sketch gives a narrow band that surely holds the percentile. Clamping all values to the band
+    moves none inside it, and collapses the others into its two ends. What is left is easily sorted.
     """
-    large = values.groupBy(*keys).count().where(F.col("count") > sortable).select(*keys)
-    if large.isEmpty():
-        return values
-    margin = 2 / _SKETCH_ACCURACY + 2 / sortable
-    ends = [max(0.0, fraction - margin), min(1.0, fraction + margin)]
-    salting = Salting.measure(values, keys)
+    keys, margin = salting.keys, 2 / _SKETCH_ACCURACY + 2 / min_size
+
+    def band(percentile: Percentile) -> Column:
+        fraction = percentile.percent / 100
+        ends = [max(0.0, fraction - margin), min(1.0, fraction + margin)]
+        return F.percentile_approx(percentile.column, ends, _SKETCH_ACCURACY)
+
     bands = materialize(
-        salting.join(values, materialize(large), "left_semi")
-        .groupBy(*keys)
-        .agg(F.percentile_approx("_value", ends, _SKETCH_ACCURACY).alias("_band"))
+        rows.groupBy(*keys).agg(
+            F.count("*").alias("n"), *(band(wanted[name]).alias(f"_{name}") for name in wanted)
+        )
+    )
+    clamped = (
+        F.struct(
+            F.lit(name).alias("_name"),
+            percentile.position().alias("_position"),
+            F.expr(f"least(greatest({percentile.column}, _{name}[0]), _{name}[1]) AS _clamped"),
+        )
+        for name, percentile in wanted.items()
+    )
+    ascending = Window.partitionBy(*keys, "_name").orderBy("_clamped")
+    return (
+        salting.join(rows.drop("n"), bands)
+        .select(*keys, "n", F.inline(F.array(*clamped)))
+        .groupBy(*keys, "n", "_name", "_position", "_clamped")
+        .count()
+        .withColumn("_up_to", F.sum("count").over(ascending))
+        .where("_up_to >= _position")
+        .groupBy(*keys, "n")
+        .agg(*(F.expr(f"min(_clamped) FILTER (WHERE _name = '{name}') AS {name}") for name in wanted))
     )
-    clamped = F.expr("least(greatest(_value, _band[0]), _band[1])")
-    return salting.join(values, bands, "left").select(*keys, clamped.alias("_value"))

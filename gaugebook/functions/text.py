@@ -10,17 +10,19 @@ WHITE_SPACE = (
 )
 
 # Every line break but LF: CRLF, CR, VT, FF, FS, GS, RS, NEL, and the line and paragraph separators.
-_OTHER_LINE_BREAK = r"[\r\x0B\f\x1C-\x1E\x85\u2028\u2029](?:(?<=\r)\n)?"
+_OTHER_LINE_BREAK = r"[\r\x0B\f\x1C\x1D\x1E\x85\x{2028}-\x{2029}](?:(?<=\r)\n)?"
 
 
 def strip(text: Column | str) -> Column:
     """`text` without its outer white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = _column(text)
+    untouched = _starts_visibly(text) & _starts_visibly(F.substring(text, -1, 1))
+    return F.when(untouched, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def is_blank(text: Column | str) -> Column:
     """Whether `text` is empty or only white space."""
-    return F.ltrim(text, F.lit(WHITE_SPACE)) == ""
+    return ~_starts_visibly(_column(text)) & (F.ltrim(text, F.lit(WHITE_SPACE)) == "")
 
 
 def canonical(text: Column | str) -> Column:
@@ -70,3 +72,12 @@ def count_lines(text: Column) -> Column:
     """The lines of a text whose breaks are all LF. Blank lines count; a final break adds none."""
     has_open_line = (text != "") & ~text.endswith("\n")
     return occurrences(text, "\n") + has_open_line.cast("long")
+
+
+def _starts_visibly(text: Column) -> Column:
+    """A cheap comparison that spares most values from being trimmed, which is slow."""
+    return text.between("!", "~")
+
+
+def _column(text: Column | str) -> Column:
+    return F.col(text) if isinstance(text, str) else text

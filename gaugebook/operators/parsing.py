@@ -87,7 +87,9 @@ def normalize_blanks(reports: DataFrame) -> DataFrame:
     """Empty the cells of `body` that hold only white space. Other cells are not trimmed."""
 
     def emptied(record: Column) -> Column:
-        return F.transform(record, lambda cell: F.when(is_blank(cell), "").otherwise(cell))
+        rebuilt = F.transform(record, lambda cell: F.when(is_blank(cell), "").otherwise(cell))
+        has_spaces = F.exists(record, lambda cell: is_blank(cell) & (cell != ""))
+        return F.when(has_spaces, rebuilt).otherwise(record)
 
     return reports.withColumn("body", F.transform("body", emptied))
 

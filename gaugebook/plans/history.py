@@ -14,17 +14,21 @@ from gaugebook.sources import lab
 _SPECIMEN = ("source_file", "sample")
 
 
+def reloaded_files(results: DataFrame) -> DataFrame:
+    """The few files that were loaded more than once, each with the time of its `last_load`."""
+    loads = results.groupBy("source_file").agg(
+        F.min("processed_at").alias("first_load"), F.max("processed_at").alias("last_load")
+    )
+    return materialize(loads.where("first_load < last_load").drop("first_load"))
+
+
 def write_revision_history(results: DataFrame, target: ParquetTable) -> DataFrame:
     """Write one row per version of each sample of each file, and return it as read back.
 
     A version lasts through consecutive loads in which the sample has the same set of rows. It is
     valid up to the load in which the sample was changed or removed.
     """
-    reloaded = materialize(
-        results.groupBy("source_file")
-        .agg(F.expr("min(processed_at) < max(processed_at)").alias("reloaded"))
-        .where("reloaded")
-    )
+    reloaded = reloaded_files(results)
     by_file = Salting.measure(results, ["source_file"])
     # Most files are loaded once. Their samples have one version, and their rows are not compared.
     only_versions = (
