@@ -1,5 +1,5 @@
 """What the results table says about materials (pellets), films (extrusions) and operators.
 
 Each analysis is a function on DataFrames. Below it stands the query of the same purpose, which
-takes `(spark, data_dir)` and runs it on the tables of a data folder. Repeated rows count throughout.
+takes `(spark, data_dir)` and runs it on the tables of a data folder. Repeated rows count.
 """

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gaugebook.distributed.sketches import for_sketching
 from gaugebook.functions.clock import utc_month
 from gaugebook.functions.numbers import finite
 from gaugebook.operators.frames import aggregate_columns
@@ -16,7 +17,7 @@ _COVERED_IDS = {"pellets": "pellet_id", "extrusions": "extrusion_id", "reports":
 _REGISTER_BITS = 15
 
 
-def estimate_percentiles(results: DataFrame, accuracy: int = 1_000) -> DataFrame:
+def estimate_percentiles(results: DataFrame, accuracy: int = 500) -> DataFrame:
     """Percentiles of each pellet's properties: real values, at most n / accuracy ranks off."""
 
     def percentiles(name: str) -> list[Column]:
@@ -24,7 +25,7 @@ def estimate_percentiles(results: DataFrame, accuracy: int = 1_000) -> DataFrame
         named = (values[index].alias(alias) for index, alias in enumerate(_PERCENTILES))
         return [F.count(name).alias("n"), *named]
 
-    values = results.where("pellet_id != ''").withColumns(
+    values = for_sketching(results.where("pellet_id != ''")).withColumns(
         {name: finite(name) for name in PROPERTIES}
     )
     return aggregate_columns(values, ["pellet_id"], PROPERTIES, percentiles).where("n > 0")
@@ -37,7 +38,8 @@ def approx_property_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def estimate_coverage(results: DataFrame) -> DataFrame:
     """The distinct pellets, extrusions and reports of each load month, and extrusions so far."""
-    monthly = results.groupBy(utc_month("processed_at").alias("load_month")).agg(
+    months = for_sketching(results).groupBy(utc_month("processed_at").alias("load_month"))
+    monthly = months.agg(
         F.count("*").alias("specimens"),
         *(
             F.hll_sketch_agg(F.nullif(F.col(name), F.lit("")), _REGISTER_BITS).alias(alias)

@@ -14,6 +14,7 @@ from gaugebook.analytics.profiles import PROFILE
 from gaugebook.analytics.specimens import STRENGTH, direction
 from gaugebook.distributed.joins import salted_join
 from gaugebook.distributed.moments import LinearFit, Moments, regress_last_column, sum_moments
+from gaugebook.distributed.sketches import for_sketching
 from gaugebook.folders import materialize
 from gaugebook.functions.numbers import all_positive, positive
 from gaugebook.sources import lab
@@ -57,7 +58,8 @@ def predict_toughness(results: DataFrame) -> DataFrame:
     )
     train = specimens.where("role = 'train'")
     log_fullness = F.lit(math.log(_USUAL_FULLNESS))
-    if quartiles := train.agg(F.percentile_approx("label", [0.25, 0.75])).first()[0]:
+    (quartiles,) = for_sketching(train).agg(F.percentile_approx("label", [0.25, 0.75], 500)).first()
+    if quartiles:
         # Wrongly scaled measurements lie far outside these fences, and would tilt the fit.
         reach = 3 * (quartiles[1] - quartiles[0])
         low, high = quartiles[0] - reach, quartiles[1] + reach

@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugebook.analytics.specimens import FILM, STRENGTH, direction
 from gaugebook.distributed.quantiles import with_medians
+from gaugebook.distributed.sketches import for_sketching
 from gaugebook.functions.numbers import positive
 from gaugebook.functions.text import is_blank, tidy
 from gaugebook.operators.frames import compute_once, named_struct
@@ -50,19 +51,17 @@ TOPICS = (
     Topic("no fault", "placeholder", "^(n/?a|none|null)$"),
 )
 
-# With this many counters the sketch miscounts a note by under 0.03% of all notes.
-_TRACKED_NOTES = 10_000
-
 
 def find_frequent_notes(results: DataFrame, min_share: float = 0.005) -> DataFrame:
     """The notes that make up `min_share` of all notes, ignoring case and spacing, in one pass.
 
-    The cut lies a tenth below that share, so that the sketch's error cannot lose one of them.
+    The sketch has enough counters to err by less than a tenth of that share, and the cut lies a
+    tenth below it, so that no such note is lost.
     """
     cut = 0.9 * min_share
-    commonest = F.expr(f"approx_top_k(note, {int(2 / cut)}, {max(_TRACKED_NOTES, int(40 / cut))})")
+    commonest = F.expr(f"approx_top_k(note, {int(2 / cut)}, {int(50 / min_share)})")
     return (
-        results.where(~is_blank("notes"))
+        for_sketching(results.where(~is_blank("notes")))
         .select(tidy("notes").alias("note"))
         .agg(F.count("note").alias("all_notes"), commonest.alias("commonest"))
         .select("all_notes", F.inline("commonest").alias("note", "occurrences"))
@@ -98,7 +97,7 @@ def relate_notes_to_strength(
         )
     )
     # This window sees one row per topic.
-    usual_share = F.max(F.expr("if(topic = 'no note', weak_share, NULL)")).over(Window.partitionBy())
+    usual_share = F.expr("max(if(topic = 'no note', weak_share, NULL)) OVER ()")
     return (
         _with_topics(per_note, topics)
         .groupBy("family", "topic")

@@ -14,7 +14,8 @@ centred AS (
 ),
 spread AS (
     SELECT *,
-        median(abs(max_stress_mpa - group_median)) OVER (PARTITION BY extrusion_id, direction) AS mad
+        median(abs(max_stress_mpa - group_median)) OVER (PARTITION BY extrusion_id, direction)
+            AS mad
     FROM centred
 )
 SELECT source_file, processed_at, sample, extrusion_id, direction, max_stress_mpa, group_median,

@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugebook.functions.names import base_name, is_waiting
+from gaugebook.functions.aggregates import total
+from gaugebook.functions.names import base_name, is_waiting, rig_folder
 from gaugebook.functions.text import count_lines, occurrences, unify_line_breaks
-from gaugebook.layout import DEFAULT_LAYOUT, DEFAULT_ZONES, ReportLayout
+from gaugebook.layout import DEFAULT_LAYOUT, DEFAULT_ZONES, ReportLayout, Zones
 from gaugebook.operators.events import triage_events
 from gaugebook.operators.extraction import check_reports
 from gaugebook.operators.parsing import decode_reports
-from gaugebook.operators.validation import error_code
+from gaugebook.operators.validation import error_code, specimen_count
 from gaugebook.sources import lab
 
 
 def describe_files(files: DataFrame) -> DataFrame:
-    """The base name, upload time, size and SHA-256 of each file; the last two null if unreadable."""
+    """The base name and upload time of each file, and its size and SHA-256 if it is readable."""
     return files.select(
         "source_file",
         base_name("source_file").alias("base_name"),
@@ -31,7 +32,7 @@ def scan_waiting_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_errors(files: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """The first gate that each file fails with strict dates and with inferred ones, from one parse."""
+    """The first gate that each file fails with strict and with inferred dates, from one parse."""
     return check_reports(files, layout).select(
         "source_file",
         F.col("error_code").alias("strict_error"),
@@ -44,6 +45,35 @@ def validate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview_errors(lab.waiting_reports(spark, data_dir))
 
 
+def summarise_by_rig(
+    files: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT, zones: Zones = DEFAULT_ZONES
+) -> DataFrame:
+    """Per rig folder: how much is waiting and since when, and what would be rejected."""
+    commonest = "min(struct(-files, error_code)) FILTER (WHERE error_code IS NOT NULL)"
+    return (
+        check_reports(files.withColumn("size_bytes", F.octet_length("content")), layout)
+        .groupBy(rig_folder(F.col("source_file"), zones).alias("folder"), "error_code")
+        .agg(
+            F.count("*").alias("files"),
+            total("size_bytes").alias("size_bytes"),
+            F.min("updated_at").alias("oldest_upload"),
+            F.sum(specimen_count()).alias("specimens"),
+        )
+        .groupBy("folder")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("files", "size_bytes", "specimens")),
+            F.min("oldest_upload").alias("oldest_upload"),
+            F.expr("sum(if(error_code IS NULL, 0, files))").alias("rejected_files"),
+            F.expr(commonest)["error_code"].alias("commonest_error"),
+        )
+    )
+
+
+def backlog_by_rig(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size, age and health of each rig's backlog, to see which rig needs attention."""
+    return summarise_by_rig(lab.waiting_reports(spark, data_dir))
+
+
 def describe_encoding(files: DataFrame) -> DataFrame:
     """For each readable file: its byte order mark, damage from UTF-8 decoding and line endings."""
     bom = F.expr(

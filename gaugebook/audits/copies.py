@@ -71,7 +71,7 @@ def archive_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_overlapping_reports(results: DataFrame) -> DataFrame:
-    """For each file that shares a specimen with another: the smallest file and size of its group."""
+    """For each file that shares a specimen: the smallest name in its group, and the size of it."""
     sightings = results.where(all_finite(*_READINGS)).select(*_FINGERPRINT, "source_file")
     shared = (
         sightings.groupBy(*_FINGERPRINT)

@@ -40,7 +40,7 @@ def extrusion_pellet_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggest_pellet_ids(results: DataFrame, min_ratio: int = 3) -> DataFrame:
-    """For each pellet id, the commonest id one edit away that is in `min_ratio` times as many files.
+    """For each pellet id, the commonest one a single edit away with `min_ratio` times its files.
 
     An id is cut at every place, with and without the character there. Two ids are at most one edit
     apart exactly if some cut leaves them the same head and tail. Only the commonest id of each cut

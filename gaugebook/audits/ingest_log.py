@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gaugebook.distributed.joins import Salting
 from gaugebook.distributed.running import with_running
 from gaugebook.functions.clock import utc_date
 from gaugebook.sources import lab
@@ -18,8 +19,10 @@ def distinct_records(log: DataFrame, *columns: str) -> DataFrame:
 def summarise_days(log: DataFrame) -> DataFrame:
     """Outcomes and failure rates per UTC day and entry point."""
     kinds = ("processed", "failed", "skipped")
-    outcomes = log.where(F.col("kind").isin(*kinds)).withColumns(
-        {"log_date": utc_date("logged_at"), "unmoved": F.expr("kind = 'failed' AND moved_to IS NULL")}
+    outcomes = (
+        log.where(F.col("kind").isin(*kinds))
+        .withColumn("log_date", utc_date("logged_at"))
+        .withColumn("unmoved", F.expr("kind = 'failed' AND moved_to IS NULL"))
     )
     # This window sees one row per day.
     week = Window.partitionBy("entry_point").orderBy(F.unix_date("log_date")).rangeBetween(-6, 0)
@@ -67,7 +70,7 @@ def backfill_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_failure_streaks(log: DataFrame, min_length: int = 3) -> DataFrame:
-    """The unbroken runs of failures in the sequence of all outcomes, across runs and entry points."""
+    """The unbroken series of failures among all outcomes, across runs and entry points."""
     outcomes = distinct_records(
         log.where("kind IN ('processed', 'failed')"), "logged_at", "kind", "source_file"
     )
@@ -94,3 +97,45 @@ def find_failure_streaks(log: DataFrame, min_length: int = 3) -> DataFrame:
 def ingest_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outages, in which file after file failed and good reports were quarantined."""
     return find_failure_streaks(lab.ingest_log(spark, data_dir))
+
+
+def group_failures(log: DataFrame) -> DataFrame:
+    """One row per `cause`: the first line of an error text, with # for each number.
+
+    `unresolved_files` were not processed at any time after they last failed for that cause.
+    """
+    first_line = F.substring_index(F.coalesce("error_text", F.lit("")), "\n", 1)
+    failed = log.where("kind = 'failed'").withColumn(
+        "cause", F.regexp_replace(first_line, "[0-9]+", "#")
+    )
+    per_file = (
+        distinct_records(failed, "cause", "source_file", "logged_at")
+        .groupBy("cause", "source_file")
+        .agg(
+            F.count("*").alias("failures"),
+            F.min("logged_at").alias("first_seen"),
+            F.max("logged_at").alias("last_seen"),
+        )
+    )
+    successes = (
+        log.where("kind = 'processed'")
+        .groupBy("source_file")
+        .agg(F.max("logged_at").alias("last_success"))
+    )
+    return (
+        Salting.measure(failed, ["source_file"])
+        .join(per_file, successes, "left")
+        .groupBy("cause")
+        .agg(
+            F.sum("failures").alias("failures"),
+            F.count("source_file").alias("files"),
+            F.expr("count(if(last_success > last_seen, NULL, source_file)) AS unresolved_files"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
+    )
+
+
+def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why past ingestion failed, and how many files each cause has kept out of the table."""
+    return group_failures(lab.ingest_log(spark, data_dir))

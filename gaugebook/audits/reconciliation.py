@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugebook.audits.ingest_log import distinct_records
-from gaugebook.distributed.joins import Salting
+from gaugebook.distributed.joins import Salting, salted_join
+from gaugebook.folders import materialize
 from gaugebook.functions.aggregates import total
 from gaugebook.functions.names import base_name
 from gaugebook.layout import DEFAULT_LAYOUT, DateMode, ReportLayout
-from gaugebook.operators.extraction import check_reports
+from gaugebook.operators.extraction import check_reports, extract_specimens
 from gaugebook.operators.validation import specimen_count
-from gaugebook.schema import LOAD_KEY
+from gaugebook.schema import LOAD_KEY, UNDATED_COLUMNS
 from gaugebook.sources import lab
 
 
@@ -28,7 +29,9 @@ def reconcile_archive(
         .groupBy(base_name("source_file").alias("base_name"), "processed_at")
         .agg(F.count("*").alias("loads"), F.sum("count").alias("row_count"))
         .groupBy("base_name")
-        .agg(F.sum("loads").alias("loads"), F.max_by("row_count", "processed_at").alias("table_rows"))
+        .agg(
+            F.sum("loads").alias("loads"), F.max_by("row_count", "processed_at").alias("table_rows")
+        )
     )
     named = archived.withColumn("base_name", base_name("source_file"))
     counted = check_reports(named, layout, DateMode.INFERRED).select(
@@ -75,3 +78,42 @@ def reconcile_log(log: DataFrame, results: DataFrame) -> DataFrame:
 def reconcile_log_with_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files whose rows were lost, or were loaded despite a logged failure."""
     return reconcile_log(lab.ingest_log(spark, data_dir), lab.specimen_results(spark, data_dir))
+
+
+def compare_with_stored(
+    files: DataFrame, results: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT
+) -> DataFrame:
+    """For each accepted file whose name was loaded before: what it changes in its latest load.
+
+    Samples are counted as unchanged, changed, added or removed. Test times are not compared, since
+    the stored ones may have been read in the other date mode.
+    """
+    incoming = materialize(extract_specimens(files, layout).select("source_file", *UNDATED_COLUMNS))
+    latest_loads = materialize(
+        results.groupBy("source_file")
+        .agg(F.max("processed_at").alias("processed_at"))
+        .join(incoming.select("source_file").distinct(), "source_file")
+    )
+    stored = salted_join(results, latest_loads, LOAD_KEY, "left_semi").select(*incoming.columns)
+    amended = salted_join(incoming, latest_loads, ["source_file"], "left_semi")
+    change = F.expr(
+        "CASE WHEN NOT any(is_stored) THEN 'added' WHEN NOT any(is_incoming) THEN 'removed' "
+        "WHEN every(is_stored AND is_incoming) THEN 'unchanged' ELSE 'changed' END"
+    )
+    kinds = ("unchanged", "changed", "added", "removed")
+    return (
+        stored.withColumn("stored", F.lit(True))
+        .unionByName(amended.withColumn("stored", F.lit(False)))
+        .groupBy(*incoming.columns)
+        .agg(F.expr("any(stored) AS is_stored"), F.expr("any(NOT stored) AS is_incoming"))
+        .groupBy("source_file", "sample")
+        .agg(change.alias("change"))
+        .groupBy("source_file")
+        .agg(*(F.count_if(F.col("change") == kind).alias(kind) for kind in kinds))
+    )
+
+
+def preview_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an upsert would change for each waiting report that was loaded before."""
+    files, results = lab.waiting_reports(spark, data_dir), lab.specimen_results(spark, data_dir)
+    return compare_with_stored(files, results)

@@ -16,7 +16,7 @@ from gaugebook.sources import lab
 # Each footer statistic, from a report's finite `readings` of one property, their `n` and `mean`.
 _FOOTER_STATISTICS = {
     "mean": "mean",
-    "sd": "sqrt(try_divide(aggregate(readings, 0D, (total, x) -> total + pow(x - mean, 2)), n - 1))",
+    "sd": "sqrt(try_divide(aggregate(readings, 0D, (acc, x) -> acc + pow(x - mean, 2)), n - 1))",
     "min": "array_min(readings)",
     "max": "array_max(readings)",
 }
@@ -45,8 +45,8 @@ def parse_report_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_records(files: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
     """The `role` of every record of the well-formed files that have a sample column.
 
-    Above the footer a record is a specimen, blank or has no_sample. From the footer on it is footer,
-    a lost_specimen or a trailer.
+    Above the footer a record is a specimen, blank or has no_sample. From the footer on it is
+    footer, a lost_specimen or a trailer.
     """
     cell = F.col("sample_cell")
     in_body = (
@@ -131,7 +131,7 @@ def compare_footers(
         .transform(compute_once, readings=readings)
         .withColumn("n", F.size("readings").cast("long"))
         .where("n > 0")
-        .withColumn("mean", F.expr("aggregate(readings, 0D, (total, x) -> total + x) / n"))
+        .withColumn("mean", F.expr("aggregate(readings, 0D, (acc, x) -> acc + x) / n"))
         .select("source_file", "column_name", F.inline(F.array(*comparisons)), "n")
         .where(all_finite("reported") & (F.expr("abs(reported - computed)") > tolerance))
     )

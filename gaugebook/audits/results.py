@@ -156,7 +156,7 @@ def measure_load_delays(results: DataFrame) -> DataFrame:
         "max_seconds": Percentile("delay", 100),
     }
     percentiles = exact_percentiles(files.where("delay >= 0"), ["load_month"], wanted)
-    return months.join(percentiles, "load_month", "left")
+    return months.join(percentiles.drop("n"), "load_month", "left")
 
 
 def test_to_load_delay(spark: SparkSession, data_dir: str) -> DataFrame:

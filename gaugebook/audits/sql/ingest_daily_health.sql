@@ -13,5 +13,6 @@ SELECT *, failed / nullif(processed + failed, 0) AS failure_rate,
     sum(failed) OVER week / nullif(sum(processed + failed) OVER week, 0) AS failure_rate_7d
 FROM days
 WINDOW week AS (
-    PARTITION BY entry_point ORDER BY log_date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW
+    PARTITION BY entry_point ORDER BY log_date
+    RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW
 )

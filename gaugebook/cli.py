@@ -38,7 +38,7 @@ _OPTIONS = {
     "--results": dict(required=True, help="the results table: a folder, or table:NAME"),
     "--journal": dict(required=True, help="a folder that all jobs on this inbox share"),
     "--dates": dict(type=DateMode, choices=list(DateMode), default=DateMode.STRICT),
-    "--inventory": dict(help="a Parquet table (name, updated_at) to use instead of listing"),
+    "--inventory": dict(help="a Parquet table of object names, to use instead of listing"),
     "--source": dict(required=True, help="the folder in which notices or records arrive"),
     "--format": dict(default="parquet", help="the format of the files in that folder"),
     "--every": dict(help='keep running at this interval, such as "1 minute"'),

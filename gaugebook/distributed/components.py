@@ -2,7 +2,7 @@
 
 Each pass applies the large-star and small-star steps of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014), which shorten chains geometrically and never add edges. Tasks also
-contract the edges they happen to hold, and finished components are set aside, so later passes work
+condense the edges they happen to hold, and finished components are set aside, so later passes work
 only on the few long chains.
 """
 
@@ -25,7 +25,7 @@ def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     edges = materialize(_edges(links.selectExpr("greatest(a, b)", "least(a, b)")))
     finished = []
     while True:
-        edges = materialize(_contract_in_tasks(edges, edges_per_task))
+        edges = materialize(_condense_in_tasks(edges, edges_per_task))
         tangled = _tangled_nodes(edges)
         if tangled.isEmpty():
             break
@@ -69,7 +69,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _edges(salted_join(edges, smallest, ["node"]).drop("node").union(smallest))
 
 
-def _contract_in_tasks(edges: DataFrame, edges_per_task: int) -> DataFrame:
+def _condense_in_tasks(edges: DataFrame, edges_per_task: int) -> DataFrame:
     tasks = max(1, math.ceil(edges.count() / edges_per_task))
     return edges.repartition(tasks, "node", "parent").mapInArrow(_as_stars, edges.schema)
 

@@ -68,11 +68,12 @@ def _solve_with_matrix(
             counts = batch["counts"].flatten().to_numpy()
             widths = batch["counts"].value_lengths().to_numpy()
             # Items with equally many raters are handled together, as the rows of one matrix.
-            for width in np.unique(widths):
-                chosen = np.repeat(widths == width, widths)
-                at, n = index[chosen].reshape(-1, width), counts[chosen].reshape(-1, width)
-                shares = n / n.sum(axis=1, keepdims=True)
-                np.add.at(coupling, (at[:, :, None], at[:, None]), n[:, :, None] * shares[:, None])
+            for width in np.unique(widths).tolist():
+                items = np.flatnonzero(np.repeat(widths == width, widths)).reshape(-1, width)
+                for some in np.array_split(items, 1 + items.size * width // MATRIX_RATERS**2):
+                    at, n = index[some], counts[some]
+                    products = n[:, :, None] * (n / n.sum(axis=1, keepdims=True))[:, None]
+                    np.add.at(coupling, (at[:, :, None], at[:, None]), products)
         filled = np.flatnonzero(coupling)
         yield pa.record_batch({"entry": filled, "value": coupling.flat[filled]})
 
@@ -112,7 +113,9 @@ def _solve_with_gradients(
         joined = state.join(pulls, "rater")
         return joined.withColumn("product", diagonal * direction - F.col("pull")).drop("pull")
 
-    state = materialize(raters.withColumns({"effect": F.lit(0.0), "_direction": residual / diagonal}))
+    state = materialize(
+        raters.withColumns({"effect": F.lit(0.0), "_direction": residual / diagonal})
+    )
     error = summed(state, residual * residual / diagonal)
     goal = error * _TOLERANCE**2
     while error > goal:

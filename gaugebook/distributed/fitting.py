@@ -79,7 +79,9 @@ def _fit_in_arrays(counts: DataFrame, keys: Sequence[str], model: Model) -> Data
         def add(totals: Column, item: Column) -> Column:
             terms = model.terms(state, item["value"], item["weight"])
             return named_struct(
-                **{name: how.of_two(totals[name], terms[name]) for name, how in model.totals.items()}
+                **{
+                    name: how.of_two(totals[name], terms[name]) for name, how in model.totals.items()
+                }
             )
 
         advanced = F.aggregate("items", nothing, add, lambda totals: model.advance(state, totals))
@@ -99,7 +101,9 @@ def _fit_in_arrays(counts: DataFrame, keys: Sequence[str], model: Model) -> Data
 def _fit_in_passes(counts: DataFrame, keys: Sequence[str], model: Model) -> DataFrame:
     state, value, weight = F.col("state"), F.col("value"), F.col("weight")
     terms = model.terms(state, value, weight)
-    totals = named_struct(**{name: how.over_rows(terms[name]) for name, how in model.totals.items()})
+    totals = named_struct(
+        **{name: how.over_rows(terms[name]) for name, how in model.totals.items()}
+    )
     advanced = F.when(state["done"], state).otherwise(model.advance(state, F.col("totals")))
 
     salting = Salting.measure(counts, keys)

@@ -9,13 +9,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugebook.distributed.sketches import for_sketching
 from gaugebook.session import task_count
 
 # A key is split when it would fill more than this share of an average task.
 _TASK_SHARE = 0.25
 
 # The sketch tracks this many keys and reports the hottest. Adaptive execution splits any others.
-_TRACKED_KEYS = 10_000
+_TRACKED_KEYS = 2_000
 _REPORTED_KEYS = 64
 
 
@@ -30,7 +31,7 @@ class Salting:
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Salting:
         """Find the hot keys in one pass over the key columns, with a sketch of fixed size."""
         hottest = F.expr(f"approx_top_k({_hash(keys)}, {_REPORTED_KEYS}, {_TRACKED_KEYS})")
-        row_count, counts = rows.agg(F.count("*"), hottest).first()
+        row_count, counts = for_sketching(rows).agg(F.count("*"), hottest).first()
         piece_size = max(1.0, _TASK_SHARE * row_count / task_count(rows.sparkSession))
         pieces = {key: math.ceil(count / piece_size) for key, count in counts if count > piece_size}
         return cls(tuple(keys), pieces)

@@ -105,7 +105,8 @@ def _descend(
         )
         if count / box_size <= _BROADCAST_BOXES:
             boxes = F.broadcast(boxes)
-        searches = searches.join(boxes, in_reach).selectExpr(key, *axes, "radius", "child AS number")
+        reached = searches.join(boxes, in_reach)
+        searches = reached.selectExpr(key, *axes, "radius", "child AS number")
         box_size //= _CHILDREN
 
     leaves = points.selectExpr(

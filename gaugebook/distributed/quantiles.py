@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gaugebook.distributed.groups import by_group_size
 from gaugebook.distributed.joins import Salting
+from gaugebook.distributed.sketches import for_sketching
 from gaugebook.folders import materialize
 
 # A group of up to this many rows is simply sorted.
@@ -78,7 +79,9 @@ def with_medians(
         middle = {"lower": Percentile("_value", 50), "upper": Percentile("_value", 50, upper=True)}
         for name, value in values.items():
             middles = _narrow_down(large.withColumn("_value", value), salting, middle, sortable)
-            medians = materialize(middles.selectExpr(*keys, "n", f"lower / 2 + upper / 2 AS {name}"))
+            medians = materialize(
+                middles.selectExpr(*keys, "n", f"lower / 2 + upper / 2 AS {name}")
+            )
             large = salting.join(large.drop("n"), medians)
         return large
 
@@ -101,9 +104,9 @@ def _narrow_down(
         return F.percentile_approx(percentile.column, ends, _SKETCH_ACCURACY)
 
     bands = materialize(
-        rows.groupBy(*keys).agg(
-            F.count("*").alias("n"), *(band(wanted[name]).alias(f"_{name}") for name in wanted)
-        )
+        for_sketching(rows)
+        .groupBy(*keys)
+        .agg(F.count("*").alias("n"), *(band(wanted[name]).alias(f"_{name}") for name in wanted))
     )
     clamped = (
         F.struct(
@@ -122,5 +125,7 @@ def _narrow_down(
         .withColumn("_up_to", F.sum("count").over(ascending))
         .where("_up_to >= _position")
         .groupBy(*keys, "n")
-        .agg(*(F.expr(f"min(_clamped) FILTER (WHERE _name = '{name}') AS {name}") for name in wanted))
+        .agg(
+            *(F.expr(f"min(_clamped) FILTER (WHERE _name = '{name}') AS {name}") for name in wanted)
+        )
     )

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import secrets
 import tempfile
-import uuid
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +26,18 @@ class Folder:
         filesystem, path = self._resolve()
         return filesystem.exists(path)
 
-    def names(self) -> list[str]:
-        """The sorted names directly inside the folder; none if it does not exist."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names directly inside the folder that match; none if it does not exist."""
         filesystem, path = self._resolve()
         if not filesystem.exists(path):
             return []
-        return sorted(entry.getPath().getName() for entry in filesystem.listStatus(path))
+        matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return sorted(entry.getPath().getName() for entry in filesystem.listStatus(path, matching))
+
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        filesystem, path = self._resolve()
+        return filesystem.getContentSummary(path).getLength()
 
     def touch(self, name: str) -> None:
         """Create an empty marker file, which must not exist yet."""
@@ -46,8 +53,9 @@ class Folder:
                 raise OSError(f"could not move {name} from {self.path} to {target.path}")
 
     def make_workspace(self, prefix: str) -> Workspace:
-        """Create a subfolder with a name that nothing else has."""
-        workspace = Workspace(self.spark, (self / f"{prefix}-{uuid.uuid4().hex}").path)
+        """Create a subfolder with a unique name, which sorts after earlier ones of its prefix."""
+        name = f"{prefix}-{time.time_ns():x}{secrets.token_hex(8)}"
+        workspace = Workspace(self.spark, (self / name).path)
         filesystem, path = workspace._resolve()
         filesystem.mkdirs(path)
         return workspace

@@ -6,8 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's cast alone would also accept "1d", "0x1p3" and "NaN". \s and \d are ASCII only.
-_DECIMAL_PARTS = r"\A\s*+[+-]?(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?\s*+\z"
-_NUMBER = r"\A(?:\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+|[+-]?(?i:inf|infinity))\z"
+_DECIMAL = r"\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+"
+_NUMBER = rf"\A(?:{_DECIMAL}|[+-]?(?i:inf|infinity))\z"
+_DIGITS = r"(?=[.\d])(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?"
 _SHORT_INTEGER = r"\A\d{1,18}\z"
 
 
@@ -26,12 +27,12 @@ def to_whole_number(cell: Column) -> Column:
 
     The digits decide what is whole, because a double would lose a small fraction.
     """
-    whole, fraction, exponent = (F.regexp_extract(cell, _DECIMAL_PARTS, group) for group in (1, 2, 3))
+    whole, fraction, exponent = (F.regexp_extract(cell, _DIGITS, group) for group in (1, 2, 3))
     significant = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
     point = F.length(whole) + F.coalesce(exponent.try_cast("double"), F.lit(0))
     return (
         F.when(cell.rlike(_SHORT_INTEGER), cell.try_cast("long"))
-        .when(~cell.rlike(_DECIMAL_PARTS), None)
+        .when(~cell.rlike(rf"\A{_DECIMAL}\z"), None)
         .when(significant == 0, 0)
         .when(significant <= point, cell.try_cast("decimal(20, 0)").try_cast("long"))
     )

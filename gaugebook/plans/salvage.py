@@ -129,30 +129,27 @@ def _split(reports: DataFrame) -> DataFrame:
         return F.call_function("translate", text, pair, F.reverse(pair))
 
     def closed(line: Column) -> Column:
-        return F.when(has_open_quote(split_records(line)), F.concat(line, F.lit('"'))).otherwise(line)
+        return F.concat(line, F.when(has_open_quote(split_records(line)), '"').otherwise(""))
+
+    def trusted(record: Column, index: Column) -> Column:
+        # The cell in which a file breaks off may have lost digits, so it is left out.
+        broken = F.col("cut_off") & (index == F.size("records") - 1)
+        return F.slice(record, 1, F.size(record) - broken.cast("int"))
 
     # An open quote would swallow the rest of the file, so there each line is a record of its own.
     lines = F.filter(F.split("text", "\n"), lambda line: strip(line) != "")
     records = F.when(F.col("open_quote"), F.transform(lines, closed)).otherwise(F.col("records"))
-    last = "try_element_at(records, -1)"
+    cells = F.transform(records, lambda record: F.transform(split_cells(record), swapped))
+    last_width = F.size(F.try_element_at("records", F.lit(-1)))
     return (
         compute_once(reports, text=swapped(F.col("text")))
         .transform(compute_once, records=split_records("text"))
         .withColumn("open_quote", has_open_quote("records"))
-        .transform(
-            compute_once,
-            records=F.transform(records, lambda record: F.transform(split_cells(record), swapped)),
-        )
+        .transform(compute_once, records=cells)
         .withColumn("header", F.get("records", 0))
-        .withColumn("cut_off", F.expr(f"NOT endswith(text, '\n') AND size({last}) < size(header)"))
-        # The cell in which a file breaks off may have lost digits, so it is left out.
-        .transform(
-            compute_once,
-            records=F.expr(
-                "transform(slice(records, 2, size(records)), (record, index) -> "
-                "if(cut_off AND index = size(records) - 2, slice(record, 1, size(record) - 1), record))"
-            ),
-        )
+        .withColumn("cut_off", ~F.col("text").endswith("\n") & (last_width < F.size("header")))
+        .transform(compute_once, records=F.transform("records", trusted))
+        .withColumn("records", F.slice("records", 2, F.size("records")))
     )
 
 
@@ -183,6 +180,7 @@ def _typed_rows(reports: DataFrame, layout: ReportLayout) -> DataFrame:
     def readable(parse: Callable[[Column], Column]) -> Column:
         return F.size(F.filter("body", lambda record: parse(time_cell(record)).isNotNull()))
 
+    month_first = readable(timestamps.parse_month_first) > readable(timestamps.parse_day_first)
     record = F.col("record")
     sample, time = cell_of(record, "sample"), time_cell(record)
     slashed = F.when(F.col("month_first"), timestamps.parse_month_first(time)).otherwise(
@@ -196,11 +194,7 @@ def _typed_rows(reports: DataFrame, layout: ReportLayout) -> DataFrame:
         parsing.locate_footer(reports, replace(layout, footer_labels=labels))
         .withColumnRenamed("records", "body")
         .transform(parsing.normalize_blanks)
-        .transform(
-            compute_once,
-            record_count=F.size("body"),
-            month_first=readable(timestamps.parse_month_first) > readable(timestamps.parse_day_first),
-        )
+        .transform(compute_once, record_count=F.size("body"), month_first=month_first)
         .select("*", F.posexplode_outer("body").alias("index", "record"))
         .withColumns(
             {

@@ -8,7 +8,6 @@ from gaugebook.distributed.joins import salted_join
 from gaugebook.functions.names import base_name
 from gaugebook.session import task_count
 from gaugebook.sources.bucket import Bucket, BucketClient, with_bucket
-from gaugebook.sources.reports import ANY_VERSION
 
 _CHECKS = pa.schema({"taken": pa.bool_()})
 _MOVES = pa.schema({"arrived": pa.bool_(), "move_error": pa.string()})
@@ -68,7 +67,7 @@ def _spread(routes: DataFrame) -> DataFrame:
 
 def _is_taken(client: BucketClient, name: str) -> tuple[bool]:
     try:
-        return (client.version(name) is not None,)
+        return (client.stat(name).version is not None,)
     except OSError:
         return (True,)
 
@@ -79,9 +78,9 @@ def _move(
     if version is None:
         return False, None
     try:
-        current = client.version(name)
-        occupied = client.version(new_name) is not None
-        if name == new_name or current is None or version not in (current, ANY_VERSION):
+        current = client.stat(name).version
+        occupied = client.stat(new_name).version is not None
+        if name == new_name or current != version:
             return occupied, None
         # Equal bytes are this file's own copy, from a move that stopped half way.
         if occupied and client.read(new_name) != client.read(name):

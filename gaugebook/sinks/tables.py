@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugebook.folders import Folder, scratch_folder
+from gaugebook.functions.clock import rig_month
 from gaugebook.schema import SPECIMEN_RESULTS
 from gaugebook.sinks.parts import Parts
 
+TEST_MONTH = "test_month"
+_MONTH_FOLDERS = f"{TEST_MONTH}=*"
+
 
 class Table(Protocol):
     """What ingestion needs from the place where specimens are kept."""
@@ -24,7 +28,7 @@ class Table(Protocol):
 
 
 class ParquetTable:
-    """A folder of Parquet files that any tool can read.
+    """A folder of Parquet files that any tool can read, flat or with a subfolder per test month.
 
     `replace` never touches stored files. It writes a new version below `_versions`, and from then
     on `location` is the folder to read and append to.
@@ -44,20 +48,23 @@ class ParquetTable:
         return Folder(self._folder.spark, versions[-1]) if versions else self._folder
 
     def read(self) -> DataFrame:
-        # After compaction, the files of later appends lie beside the month folders.
-        location, reader = self.location, self._folder.spark.read.option("recursiveFileLookup", True)
-        if self._schema is not None:
-            reader = reader.schema(self._schema)
-        return reader.parquet(location.path) if location.exists() else reader.parquet()
+        location, reader = self.location, self._folder.spark.read
+        if self._schema is None:
+            return reader.parquet(location.path)
+        paths = [location.path] if location.exists() else []
+        return reader.schema(self._schema).parquet(*paths).select(*self._schema.names)
 
     def append(self, rows: DataFrame) -> None:
         # Spark's own append shares one _temporary folder, from which a later job would publish
         # the leftovers of a killed one.
         location = self.location
         staging = location.make_workspace("_staging")
-        rows.write.mode("append").parquet(staging.path)
-        data_files = [name for name in staging.names() if name.endswith(".parquet")]
-        staging.move_files(data_files, location)
+        by_month = location.names(_MONTH_FOLDERS)
+        writer = with_test_month(rows).write.partitionBy(TEST_MONTH) if by_month else rows.write
+        writer.mode("append").parquet(staging.path)
+        for month in staging.names(_MONTH_FOLDERS):
+            (staging / month).move_files((staging / month).names("*.parquet"), location / month)
+        staging.move_files(staging.names("*.parquet"), location)
         staging.discard()
 
     def replace(
@@ -92,6 +99,15 @@ class CatalogTable:
             rows.write.format(self._provider).saveAsTable(self._name)
 
 
+def with_test_month(specimens: DataFrame) -> DataFrame:
+    """Add the column by which a compacted table is divided, and arrange the rows for writing it.
+
+    Rebalancing gives files of even size, so a busy month is written by many tasks.
+    """
+    month = F.coalesce(rig_month("timestamp_start"), F.lit("unknown"))
+    return specimens.withColumn(TEST_MONTH, month).hint("rebalance", TEST_MONTH)
+
+
 def scratch_table(spark: SparkSession, purpose: str) -> ParquetTable:
     """A new table on shared storage that lasts until the application ends."""
     return ParquetTable(spark, scratch_folder(spark, purpose).path)
@@ -101,7 +117,7 @@ def append_results(specimens: DataFrame, table: Table, retry_of: datetime | None
     """Append specimens to the results table and return how many rows that added.
 
     To repeat an append that may have got partly or wholly through, pass the `processed_at` of its
-    rows as `retry_of`. Only the rows that are still missing are added, whatever kind of table it is.
+    rows as `retry_of`. Only the rows still missing are added, whatever kind of table it is.
     """
     if retry_of is not None:
         specimens = specimens.exceptAll(table.read().where(F.col("processed_at") == retry_of))

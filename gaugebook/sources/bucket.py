@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import os
 import re
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -26,8 +27,10 @@ from gaugebook.layout import DEFAULT_ZONES, Zones
 # Object stores answer slowly but serve many requests at once.
 _PARALLEL_REQUESTS = 32
 
-# How many objects a task holds in memory at a time.
-_OBJECTS_PER_BATCH = 256
+# A task hands its downloads to Spark whenever it holds this many bytes.
+_PORTION_BYTES = 4 << 20
+
+_EPOCH = datetime.fromtimestamp(0, UTC)
 
 
 @dataclass(frozen=True)
@@ -55,7 +58,7 @@ class Entry(NamedTuple):
 
     @property
     def is_folder(self) -> bool:
-        return self.version is None
+        return self.name.endswith("/")
 
 
 class BucketClient:
@@ -71,7 +74,7 @@ class BucketClient:
 
     def path(self, name: str) -> str:
         """Where an object is kept. A name from a notice must not lead out of the bucket."""
-        if "\0" in name or "//" in name or {".", ".."} & set(name.split("/")):
+        if "\0" in name or "//" in f"/{name}" or {".", ".."} & set(name.split("/")):
             raise FileNotFoundError(f"no object can be named {name!r}")
         return self._root + name
 
@@ -81,18 +84,18 @@ class BucketClient:
         return [
             Entry(f"{folder}{info.base_name}/")
             if info.type == fs.FileType.Directory
-            else Entry(folder + info.base_name, info.mtime, _version(info))
+            else _entry(folder + info.base_name, info)
             for info in self.filesystem.get_file_info(selector)
         ]
 
-    def version(self, name: str) -> str | None:
-        """The version that an object has now; None if there is no such object."""
+    def stat(self, name: str) -> Entry:
+        """An object as it is now. It has no version if there is no such object."""
         try:
             info = self.filesystem.get_file_info(self.path(name))
         except FileNotFoundError:
-            return None
+            return Entry(name)
         absent = info.type in (fs.FileType.NotFound, fs.FileType.Directory)
-        return None if absent else _version(info)
+        return Entry(name) if absent else _entry(name, info)
 
     def read(self, name: str) -> bytes:
         with self.filesystem.open_input_stream(self.path(name), compression=None) as stream:
@@ -107,12 +110,18 @@ class BucketClient:
             self.filesystem.create_dir(target.rpartition("/")[0])
             self.filesystem.move(source, target)
 
-    def each(self, request: Callable, *arguments: Iterable) -> list:
-        """Like `map`, with many requests in flight if the store is remote."""
+    def each(self, request: Callable, items: Iterable) -> Iterator:
+        """Like `map`, with a bounded number of requests in flight if the store is remote."""
         if isinstance(self.filesystem, fs.LocalFileSystem):
-            return list(map(request, *arguments))
+            yield from map(request, items)
+            return
         with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
-            return list(pool.map(request, *arguments))
+            pending = deque()
+            for item in items:
+                pending.append(pool.submit(request, item))
+                if len(pending) > 2 * _PARALLEL_REQUESTS:
+                    yield pending.popleft().result()
+            yield from (future.result() for future in pending)
 
 
 def with_bucket(
@@ -127,17 +136,31 @@ def with_bucket(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client = bucket.connect()
         for batch in batches:
-            for start in range(0, batch.num_rows, _OBJECTS_PER_BATCH):
-                rows = batch.slice(start, _OBJECTS_PER_BATCH)
-                arguments = (rows[name].to_pylist() for name in inputs)
-                answers = client.each(lambda *row: request(client, *row), *arguments)
+            arguments = zip(*(batch[name].to_pylist() for name in inputs))
+            done = 0
+            for answers in _in_portions(client.each(lambda row: request(client, *row), arguments)):
+                rows = batch.slice(done, len(answers))
                 for field, values in zip(outputs, zip(*answers)):
                     rows = rows.append_column(field, pa.array(values, field.type))
+                done += len(answers)
                 yield rows
 
     schema = StructType(frame.schema.fields + from_arrow_schema(outputs).fields)
     return frame.mapInArrow(run, schema)
 
 
-def _version(info: fs.FileInfo) -> str:
-    return f"{info.mtime_ns}:{info.size}"
+def _in_portions(answers: Iterable[tuple]) -> Iterator[list[tuple]]:
+    portion, size = [], 0
+    for answer in answers:
+        portion.append(answer)
+        size += sum(len(value) for value in answer if isinstance(value, bytes))
+        if size >= _PORTION_BYTES:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
+
+
+def _entry(name: str, info: fs.FileInfo) -> Entry:
+    updated_at = _EPOCH + timedelta(microseconds=info.mtime_ns // 1_000)
+    return Entry(name, updated_at, f"{info.mtime_ns}:{info.size}")

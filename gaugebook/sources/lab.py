@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugebook import schema
+from gaugebook.folders import Folder
 from gaugebook.functions.names import is_csv, is_report, is_waiting
 from gaugebook.layout import DEFAULT_ZONES
 
@@ -14,6 +15,8 @@ SCHEMAS = {
     "ingest_log": schema.INGEST_LOG,
 }
 
+_SPLIT_BYTES = 16 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the four tables."""
@@ -67,9 +70,10 @@ def all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _files(spark: SparkSession, data_dir: str, wanted: Column) -> DataFrame:
     files = bucket_objects(spark, data_dir).where(wanted).withColumnRenamed("name", "source_file")
-    # Parsing costs far more than scanning, so a snapshot with fewer splits than there are cores is
-    # worth one small shuffle. A larger one is parsed where it is read.
-    cores = spark.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
+    # Parsing costs far more than scanning, so a snapshot too small to give every core a split is
+    # worth one shuffle. A larger one is parsed where it is read.
+    cores, paths = spark.sparkContext.defaultParallelism, files.inputFiles()
+    table = Folder(spark, f"{data_dir}/bucket_objects.parquet")
+    if len(paths) < cores and table.size() < cores * _SPLIT_BYTES:
         return files.repartition(cores, "source_file")
     return files

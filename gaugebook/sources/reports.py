@@ -12,9 +12,6 @@ from gaugebook.functions.names import is_csv, is_waiting
 from gaugebook.session import task_count
 from gaugebook.sources.bucket import Bucket, BucketClient, Entry, with_bucket
 
-# The version of an object that is known only from an inventory. It matches whatever is there.
-ANY_VERSION = "*"
-
 _ENTRIES = pa.schema(
     {"name": pa.string(), "updated_at": pa.timestamp("us", "UTC"), "version": pa.string()}
 )
@@ -39,13 +36,15 @@ def list_waiting(
 ) -> DataFrame:
     """The waiting reports (bucket, source_file, updated_at, version).
 
-    A store lists any one folder page by page. If that is too slow, pass the store's `inventory`
-    table (name, updated_at), and nothing is listed.
+    One task lists one folder. Where a single folder holds too many files for that, pass the store's
+    `inventory` table (name). Its names are looked up instead, by all tasks, so it may be stale.
     """
     if inventory is None:
         return list_zone(spark, bucket, bucket.zones.watch)
-    waiting = inventory.where(is_waiting(F.col("name"), bucket.zones))
-    return _as_listing(waiting.withColumn("version", F.lit(ANY_VERSION)), bucket)
+    names = inventory.select("name").where(is_waiting(F.col("name"), bucket.zones))
+    spread = names.repartition(task_count(spark), "name").distinct()
+    entries = with_bucket(spread, bucket, _look_up, ["name"], _ENTRIES.remove(0))
+    return _as_listing(entries.where("version IS NOT NULL"), bucket)
 
 
 def list_zone(spark: SparkSession, bucket: Bucket, prefix: str) -> DataFrame:
@@ -86,7 +85,7 @@ def fetch_reports(objects: DataFrame, bucket: Bucket) -> DataFrame:
         version = None
         try:
             # The version is taken first: if an upload slips in, the file is left for the next run.
-            version = client.version(name) if bucket_name == bucket.name else None
+            version = client.stat(name).version if bucket_name == bucket.name else None
             if version is None:
                 return None, None, "no such object"
             return version, client.read(name), None
@@ -121,6 +120,11 @@ def walk(
         yield from walk(client, bucket, prefix, deeper, levels - 1)
 
 
+def _look_up(client: BucketClient, name: str) -> tuple:
+    entry = client.stat(name)
+    return entry.updated_at, entry.version
+
+
 def _as_listing(entries: DataFrame, bucket: Bucket) -> DataFrame:
     return entries.select(
         F.lit(bucket.name).alias("bucket"),

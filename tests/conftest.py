@@ -11,17 +11,16 @@ from tests.support import odd_lab
 from tests.support.lab_data import LabData
 
 
-def pytest_addoption(parser):
-    parser.addoption("--scale", default="sf0.001", help="the folder of TEST_DATA_DIR to test on")
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
         {
-            "spark.master": "local[4]",
+            # A failed task is tried once more, as on a cluster.
+            "spark.master": "local[4, 2]",
             "spark.sql.shuffle.partitions": "3",
             "spark.ui.showConsoleProgress": "false",
+            # Test queries are too short for the JVM's optimising compiler to pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             # A zone with daylight saving shows up any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
             # Small inputs still get several partitions, so that work is merged across them.
@@ -35,8 +34,9 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_data(request) -> LabData:
-    return LabData(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--scale"))
+def sample_data() -> LabData:
+    """The smallest sample tables, or those in the folder that TEST_SCALE names."""
+    return LabData(Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_SCALE", "sf0.001"))
 
 
 @pytest.fixture(scope="session")

@@ -124,10 +124,16 @@ def _loads_of_one_file(random: Random, number: int) -> list[dict]:
             toughness_mpa=strength * stretch / 100 * random.uniform(0.5, 0.55),
             timestamp_start=random.choice([start + timedelta(minutes=15 * sample)] * 15 + [None]),
             pellet_id=typed,
-            extrusion_id=random.choice([f"E{pellet}{film}"] * 20 + [f" e{pellet}{film}", "E10", ""]),
-            test_direction=random.choice(["MD", "md\t"] * 5 + ["M"] if along else ["TD"] * 9 + [""]),
+            extrusion_id=random.choice(
+                [f"E{pellet}{film}"] * 20 + [f" e{pellet}{film}", "E10", ""]
+            ),
+            test_direction=random.choice(
+                ["MD", "md\t"] * 5 + ["M"] if along else ["TD"] * 9 + [""]
+            ),
             relative_humidity_pct=float(random.choice([0, 35, 50, 62, 100, 480])),
-            notes=random.choice([""] * 5 + ["ok", " OK", "Edge \n nick", "null", " ", f"at {number}"]),
+            notes=random.choice(
+                [""] * 5 + ["ok", " OK", "Edge \n nick", "null", " ", f"at {number}"]
+            ),
             user_initials=initials,
             source_file=f"inbox/rig-{number % 4}/s{number % 50 if number % 3 else 0}.csv",
             processed_at=instant(days=number // 2, hours=-6 - number % 2, microseconds=number % 2),
@@ -183,7 +189,7 @@ def ingest_log() -> list[dict]:
             "source_file": random.choice([f"inbox/rig-1/s{random.randrange(40)}.csv"] * 9 + [None]),
             "rows_inserted": random.choice([None, 10, 11]),
             "moved_to": random.choice([None, "failed/a.csv"]),
-            "error_text": None,
+            "error_text": random.choice([None, "", f"waited {log_id} ms\n  try 1", "refused"]),
         }
         rows += [entry] * random.choice([1, 1, 1, 2])
     unresolved = {"kind": "failed", "logged_at": instant(days=40)}

@@ -34,6 +34,7 @@ from tests.support.builders import (
     specimen,
 )
 from tests.support.compare import assert_same_rows
+from tests.support.flaky_bucket import FlakyBucket
 
 TWO_ROWS = report(record(1), record(1))
 ISO_DATES = report(record(5, timestamp_start="2025-04-03"))
@@ -103,6 +104,27 @@ def test_zones_may_lie_inside_a_watch_prefix_that_is_no_folder(spark, root):
     assert_same_rows(found, [(name, b"x") for name in names[:2]])
 
 
+def test_a_stale_inventory_replaces_the_listing(spark, ingestion, root):
+    put_files(root, dict.fromkeys(["inbox/a.csv", "inbox/newer.csv", "inbox/a.txt"], TWO_ROWS))
+    names = ["inbox/a.csv", "inbox/a.csv", "inbox/gone.csv", "inbox/a.txt"]
+    inventory = spark.createDataFrame([(name,) for name in names], "name string")
+    assert run_backfill(ingestion, inventory=inventory).collect() == [(1, 1, 0, 2, 2)]
+    assert names_under(root) == {"processed/a.csv", "inbox/newer.csv", "inbox/a.txt"}
+
+
+def test_a_remote_store_with_unreadable_objects_and_dying_tasks(ingestion, root):
+    large = report(record(notes="x" * 3_000_000))
+    files = {f"inbox/{n % 7}/{n}.csv": large if n < 6 else report(record(n)) for n in range(300)}
+    put_files(root, files | {"inbox/locked.csv": TWO_ROWS})
+    ingestion.bucket = FlakyBucket(str(root))
+
+    assert run_backfill(ingestion).collect() == [(301, 300, 1, 300, 300)]
+    archived = {f"processed/{Path(name).name}": content for name, content in files.items()}
+    assert files_under(root) == archived | {"failed/locked.csv": TWO_ROWS}
+    problems = ingestion.outcomes().where("error_code IS NOT NULL OR moved_to IS NULL")
+    assert problems.select("error_code", "read_error").collect() == [("READ_FAILED", "locked")]
+
+
 def test_archiving_overwrites_nothing_and_loads_nothing(ingestion, root):
     names = ["inbox/x/a.csv", "inbox/y/a.csv", "inbox/b.csv", "inbox/c.csv", "processed/b.csv"]
     files = {name: report(record(notes=name)) for name in names} | {"inbox/z/a.csv": b""}
@@ -256,7 +278,9 @@ def test_notices_survive_redelivery_and_a_stop(spark, ingestion, root, tmp_path,
     with pytest.raises(StreamingQueryException):
         deliver(1, *[("lab", "inbox/a.csv")] * 2, ("lab", "inbox/b.csv"), (None, "inbox/c.csv"))
     monkeypatch.undo()
-    strays = [("other", "inbox/c.csv"), ("lab", "inbox/gone.csv"), ("lab", "inbox/../../outside.csv")]
+    strays = [
+        ("other", "inbox/c.csv"), ("lab", "inbox/gone.csv"), ("lab", "inbox/../../outside.csv")
+    ]
     deliver(2, ("lab", "inbox/a.csv"), ("lab", "inbox/a.txt"), *strays)
 
     assert_same_rows(
@@ -272,7 +296,9 @@ def test_notices_survive_redelivery_and_a_stop(spark, ingestion, root, tmp_path,
 def test_watching_the_inbox_across_a_stop_and_new_uploads(ingestion, root, monkeypatch):
     def wait_until_drained(query):
         deadline = time.monotonic() + 180
-        while any(name.startswith("inbox/") and name != "inbox/a.txt" for name in names_under(root)):
+        while any(
+            name.startswith("inbox/") and name != "inbox/a.txt" for name in names_under(root)
+        ):
             assert not query.awaitTermination(0.2) and time.monotonic() < deadline
         query.processAllAvailable()
 
@@ -290,6 +316,8 @@ def test_watching_the_inbox_across_a_stop_and_new_uploads(ingestion, root, monke
         wait_until_drained(query)
     finally:
         query.stop()
-    assert loaded(ingestion) == sorted([(name, 1) for name in first_wave] * 2 + [("inbox/a.csv", 7)])
+    assert loaded(ingestion) == sorted(
+        [(name, 1) for name in first_wave] * 2 + [("inbox/a.csv", 7)]
+    )
     assert len(files_under(root)) == len(first_wave) + 3
     assert "failed/empty.csv" in files_under(root)

@@ -76,7 +76,9 @@ def test_compaction_keeps_every_row_and_later_appends(spark, data, table):
     months, expected = grouped(data.results, month), []
     for key, rows in months.items():
         times = sorted({row["timestamp_start"] for row in rows})
-        expected.append((key, len(rows), len({r["source_file"] for r in rows}), times[0], times[-1]))
+        expected.append(
+            (key, len(rows), len({r["source_file"] for r in rows}), times[0], times[-1])
+        )
     assert_same_rows(maintenance.compact_by_month(table.read(), table), expected)
     folders = {path.name for path in Path(table.location.path).iterdir() if path.is_dir()}
     assert folders == {f"test_month={key}" for key in months}
@@ -84,6 +86,7 @@ def test_compaction_keeps_every_row_and_later_appends(spark, data, table):
     late = specimen(timestamp_start=datetime(2030, 1, 1))
     table.append(results_frame(spark, [late]))
     assert_same_rows(table.read(), [*data.results, late])
+    assert spark.read.parquet(table.location.path).where("test_month = '2030-01'").count() == 1
 
 
 def test_a_rewrite_that_fails_leaves_the_table_as_it_was(spark, tmp_path):

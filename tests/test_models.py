@@ -65,7 +65,9 @@ def plain_bias(rows):
     """Alternate between film and operator effects, which converges to the joint minimum."""
     rows = [r for r in rows if r["extrusion_id"] and direction(r) and positive(r, "max_stress_mpa")]
     rows = [r for r in rows if stripped(r["user_initials"])]
-    names, who = np.unique([stripped(r["user_initials"]).upper() for r in rows], return_inverse=True)
+    names, who = np.unique(
+        [stripped(r["user_initials"]).upper() for r in rows], return_inverse=True
+    )
     _, film = np.unique([direction(r) + r["extrusion_id"] for r in rows], return_inverse=True)
     y, effects = np.log([row["max_stress_mpa"] for row in rows]), np.zeros(len(names))
     for _ in range(3_000):
@@ -91,7 +93,9 @@ def test_sigma_clipping(spark, data):
 
 
 def test_weibull_fit(spark, data):
-    assert_same_rows(strength_fits.weibull_strength_fit(spark, data.path), plain_weibull(data.results))
+    assert_same_rows(
+        strength_fits.weibull_strength_fit(spark, data.path), plain_weibull(data.results)
+    )
 
 
 def test_fits_of_numerically_hard_materials(spark):
@@ -184,7 +188,9 @@ def test_note_topics_tell_which_remarks_go_with_weak_specimens(spark):
 
 
 def test_most_notes_get_a_topic(spark, sample_data):
-    topics = {row.topic: row.specimens for row in notes.note_topics(spark, sample_data.path).collect()}
+    topics = {
+        row.topic: row.specimens for row in notes.note_topics(spark, sample_data.path).collect()
+    }
     noted = sum(bool(stripped(row["notes"])) for row in sample_data.results)
     assert topics["no note"] == len(sample_data.results) - noted
     assert topics["unclassified"] < 0.15 * noted
@@ -229,10 +235,14 @@ def test_clusters_are_tight_and_settled(spark, data):
 
 
 def test_principal_components(spark, data):
-    logs = np.log([[r[name] for name in PROPERTIES] for r in data.results if positive(r, *PROPERTIES)])
+    logs = np.log(
+        [[r[name] for name in PROPERTIES] for r in data.results if positive(r, *PROPERTIES)]
+    )
     _, values, vectors = np.linalg.svd(np.corrcoef(logs.T))
     expected = [
-        (index + 1, name, float(entry * np.sign(max(vector, key=abs))), values[index] / 6, len(logs))
+        (
+            index + 1, name, float(entry * np.sign(max(vector, key=abs))), values[index] / 6, len(logs)
+        )
         for index, vector in enumerate(vectors[:3])
         for name, entry in zip(PROPERTIES, vector)
     ]
@@ -266,7 +276,9 @@ def test_held_out_toughness_changes_no_prediction(spark, odd_data):
         predicted = imputation.predict_toughness(results_frame(spark, rows))
         return rows_of(predicted.select("source_file", "sample", "predicted_mpa"))
 
-    changed = [r | {"toughness_mpa": 1e6} if held_out(r["extrusion_id"]) else r for r in odd_data.results]
+    changed = [
+        r | {"toughness_mpa": 1e6} if held_out(r["extrusion_id"]) else r for r in odd_data.results
+    ]
     assert_same_rows(predictions(changed), predictions(odd_data.results))
 
 
@@ -274,7 +286,9 @@ def test_predicted_direction_separates_held_out_reports(spark, data):
     rows = rows_of(imputation.predict_test_direction(spark, data.path))
     assert all(0 <= row["md_probability"] <= 1 for row in rows)
     scores = grouped(rows, lambda row: (row["role"], row["direction"]))
-    along, across = (np.sort([r["md_probability"] for r in scores["test", d]]) for d in ("MD", "TD"))
+    along, across = (
+        np.sort([r["md_probability"] for r in scores["test", d]]) for d in ("MD", "TD")
+    )
     assert np.searchsorted(across, along).mean() / len(across) >= 0.8
 
     def role(row):

@@ -31,7 +31,9 @@ def test_extraction_converts_only_the_columns_in_use(spark, odd_data):
 
 
 def test_the_watch_prefix_reaches_the_scan(spark, odd_data):
-    assert "StringStartsWith(name,inbox/)" in executed_plan(lab.waiting_reports(spark, odd_data.path))
+    assert "StringStartsWith(name,inbox/)" in executed_plan(
+        lab.waiting_reports(spark, odd_data.path)
+    )
 
 
 def test_analyses_read_only_their_columns_and_push_their_filters(spark, odd_data):
@@ -42,4 +44,6 @@ def test_analyses_read_only_their_columns_and_push_their_filters(spark, odd_data
 
 def test_rankings_are_cut_before_they_are_shuffled(spark, odd_data):
     for query in (toughest_pellets_by_month, results.audit_specimen_sample):
-        assert re.search(r"row_number\(\), \d+, Partial", executed_plan(query(spark, odd_data.path)))
+        assert re.search(
+            r"row_number\(\), \d+, Partial", executed_plan(query(spark, odd_data.path))
+        )

@@ -6,7 +6,7 @@ import statistics
 
 from gaugebook.audits import backlog, dates, headers, reconciliation, records
 from gaugebook.layout import RIG_HEADERS
-from gaugebook.schema import MEASUREMENTS, PROPERTIES, TEXT_COLUMNS
+from gaugebook.schema import MEASUREMENTS, PROPERTIES, TEXT_COLUMNS, UNDATED_COLUMNS
 from tests.support.compare import assert_same_rows
 from tests.support.lab_data import base_name, grouped
 from tests.support.plain_report import FORMS, form_of, number, stripped
@@ -28,7 +28,9 @@ def test_encoding(spark, data):
         endings = b"|".join(set(re.findall(b"\r\n|\r|\n", content)))
         ending = {b"": "none", b"\r\n": "crlf", b"\n": "lf", b"\r": "cr"}.get(endings, "mixed")
         replaced = text.count("\N{REPLACEMENT CHARACTER}")
-        expected.append((name, bom, text.encode() == content, replaced, len(text.splitlines()), ending))
+        expected.append(
+            (name, bom, text.encode() == content, replaced, len(text.splitlines()), ending)
+        )
     assert_same_rows(backlog.audit_report_encoding(spark, data.path), expected)
 
 
@@ -130,7 +132,9 @@ def test_inferred_date_forms(spark, data):
 def test_date_mode_disagreements(spark, data):
     expected = []
     for name, plain in data.reports().items():
-        times = ([row["timestamp_start"] for row in plain.specimens(mode)] for mode in (True, False))
+        times = (
+            [row["timestamp_start"] for row in plain.specimens(mode)] for mode in (True, False)
+        )
         pairs = list(zip(*times))
         same = sum(strict == inferred for strict, inferred in pairs)
         shifts = [abs(a - b).days for a, b in pairs if a and b and a != b]
@@ -150,3 +154,31 @@ def test_archive_against_results(spark, data):
         status = "match" if in_table == in_file else "short" if in_table < in_file else "over"
         expected.append((name, in_file, len(set(loads)), in_table, status if loads else "missing"))
     assert_same_rows(reconciliation.reconcile_archive_with_results(spark, data.path), expected)
+
+
+def test_backlog_by_rig(spark, data):
+    reports, expected = data.reports(), []
+    for folder, names in grouped(reports, lambda name: "".join(name.split("/")[:-1][1:2])).items():
+        size = sum(len(data.objects[name]["content"] or b"") for name in names)
+        specimens = sum(len(reports[name].specimens()) for name in names)
+        oldest = min(data.objects[name]["updated_at"] for name in names)
+        errors = sorted(filter(None, (reports[name].error() for name in names)))
+        commonest = max(errors, key=errors.count, default=None)
+        expected.append((folder, len(names), size, specimens, oldest, len(errors), commonest))
+    assert_same_rows(backlog.backlog_by_rig(spark, data.path), expected)
+
+
+def test_amendments(spark, data):
+    def by_sample(rows):
+        values = {tuple(row[column] for column in UNDATED_COLUMNS) for row in rows}
+        return {sample: set(group) for sample, group in grouped(values, lambda v: v[0]).items()}
+
+    stored, expected = grouped(data.results, lambda row: row["source_file"]), []
+    for name, plain in data.reports().items():
+        loads = grouped(stored[name], lambda row: row["processed_at"])
+        if loads and not plain.error():
+            old, new = by_sample(loads[max(loads)]), by_sample(plain.specimens())
+            same = [old[sample] == new[sample] for sample in old.keys() & new.keys()]
+            only = (len(new) - len(same), len(old) - len(same))
+            expected.append((name, same.count(True), same.count(False), *only))
+    assert_same_rows(reconciliation.preview_amendments(spark, data.path), expected)

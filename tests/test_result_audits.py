@@ -32,7 +32,9 @@ def test_pellet_typos(spark, data):
 
 def test_swapped_characters_are_two_edits(spark):
     rows = [specimen(pellet_id="ABCD", source_file=name) for name in "xyz"]
-    rows += [specimen(pellet_id=typed) for typed in ("ACBD", "BCD", "ABCDD", "AB\U0001f600D", "BCDA")]
+    rows += [
+        specimen(pellet_id=typed) for typed in ("ACBD", "BCD", "ABCDD", "AB\U0001f600D", "BCDA")
+    ]
     suggested = identifiers.suggest_pellet_ids(results_frame(spark, rows)).collect()
     assert {row.pellet_id for row in suggested} == {"BCD", "ABCDD", "AB\U0001f600D"}
 
@@ -41,7 +43,9 @@ def test_overlapping_reports(spark, data):
     def readings(row):
         return row["youngs_modulus_mpa"], row["max_stress_mpa"], row["break_pct"]
 
-    usable = [r for r in data.results if all(x is not None and math.isfinite(x) for x in readings(r))]
+    usable = [
+        r for r in data.results if all(x is not None and math.isfinite(x) for x in readings(r))
+    ]
     groups = {}
     for rows in grouped(usable, lambda r: (readings(r), r["sample"], r["extrusion_id"])).values():
         names = {row["source_file"] for row in rows}
