@@ -53,7 +53,7 @@ def implausible_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_future_tests(results: DataFrame) -> DataFrame:
-    """The loads with tests dated more than a day after their own UTC day, which no zone explains.
+    """The loads with tests dated more than a day after the load, which no time zone explains.
 
     `swappable` counts those tests that are no longer in the future once day and month change
     places. This finds misread dates even where the archived report is gone.

@@ -44,7 +44,7 @@ class Model(Protocol):
         """The first state, as an aggregate over distinct values and how often each occurs."""
 
     def terms(self, state: Column, value: Column, weight: Column) -> dict[str, Column]:
-        """What one distinct value contributes to each total."""
+        """What one distinct value contributes to each total, in the order of `totals`."""
 
     def advance(self, state: Column, totals: Column) -> Column:
         """The next state."""
@@ -78,11 +78,8 @@ def _fit_in_arrays(counts: DataFrame, keys: Sequence[str], model: Model) -> Data
     def one_pass(state: Column, _: Column) -> Column:
         def add(totals: Column, item: Column) -> Column:
             terms = model.terms(state, item["value"], item["weight"])
-            return named_struct(
-                **{
-                    name: how.of_two(totals[name], terms[name]) for name, how in model.totals.items()
-                }
-            )
+            added = {name: model.totals[name].of_two(totals[name], terms[name]) for name in terms}
+            return named_struct(**added)
 
         advanced = F.aggregate("items", nothing, add, lambda totals: model.advance(state, totals))
         return F.when(state["done"], state).otherwise(advanced)

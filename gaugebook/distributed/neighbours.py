@@ -35,9 +35,7 @@ def nearest_neighbours(points: DataFrame, key: str, axes: Sequence[str], k: int)
     numbered = with_running(coded, "number", F.sum, F.lit(1), order=["code", key])
     seeded = materialize(_with_seeds(numbered.fillna(0, ["number"]), key, axes, k))
 
-    searches = seeded.select(
-        key, *axes, F.array_max("seeds.squared").alias("radius"), F.lit(0).alias("number")
-    )
+    searches = seeded.select(key, *axes, F.array_max("seeds.squared").alias("radius"))
     closer = _descend(searches.where("radius > 0"), seeded, key, axes, count)
     # The seeds inside the radius have been found again, so only those on it are added.
     on_radius = F.expr("filter(seeds, seed -> seed.squared = array_max(seeds.squared))")
@@ -89,15 +87,18 @@ def _descend(
     searches: DataFrame, points: DataFrame, key: str, axes: Sequence[str], count: int
 ) -> DataFrame:
     """Pair each search with all other points that lie strictly inside its radius."""
-    is_child = F.expr(f"number = child div {_CHILDREN}")
     squared = _sum_of_squares(
         F.expr(f"greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0)") for axis in axes
     )
-    in_reach = is_child & (squared < F.col("radius"))
+    is_near = squared < F.col("radius")
+    is_child = F.expr(f"number = child div {_CHILDREN}")
 
     box_size = 1
     while box_size * _CHILDREN < count:
         box_size *= _CHILDREN
+    # A search first looks up each of the few top boxes, and then the children of those it reaches.
+    searches = searches.withColumn("number", F.expr(f"explode(sequence(0L, {count // box_size}))"))
+    is_next = F.expr("number = child")
     while box_size > 1:
         boxes = points.groupBy(F.expr(f"number div {box_size}").alias("child")).agg(
             *(F.min(axis).alias(f"low_{axis}") for axis in axes),
@@ -105,8 +106,8 @@ def _descend(
         )
         if count / box_size <= _BROADCAST_BOXES:
             boxes = F.broadcast(boxes)
-        reached = searches.join(boxes, in_reach)
-        searches = reached.selectExpr(key, *axes, "radius", "child AS number")
+        reached = searches.join(boxes, is_next & is_near)
+        searches, is_next = reached.selectExpr(key, *axes, "radius", "child AS number"), is_child
         box_size //= _CHILDREN
 
     leaves = points.selectExpr(
@@ -115,7 +116,7 @@ def _descend(
         *(f"{axis} AS {end}_{axis}" for axis in axes for end in ("low", "high")),
     )
     return (
-        searches.join(leaves, in_reach)
+        searches.join(leaves, is_next & is_near)
         .where(f"{key} != neighbour_id")
         .select(key, squared.alias("squared"), "neighbour_id")
     )

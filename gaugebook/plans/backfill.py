@@ -1,5 +1,7 @@
 """Drain the inbox in one batch run."""
 
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,16 +10,17 @@ from gaugebook.operators.extraction import check_reports, select_records
 from gaugebook.operators.frames import union_all
 from gaugebook.operators.outcomes import run_summary
 from gaugebook.plans.ingestion import Ingestion
+from gaugebook.sinks.parts import Parts
 from gaugebook.sources.reports import scan_reports
 
 
 def run_backfill(
     ingestion: Ingestion, date_mode: DateMode = DateMode.STRICT, inventory: DataFrame | None = None
 ) -> DataFrame:
-    """Load every acceptable waiting report, archive or quarantine each file, and return totals.
+    """Load every acceptable waiting report, archive or quarantine each file, and record totals.
 
-    The totals include a stopped run that this one finishes, but not files that were counted before
-    and only had to be moved again. `table_rows` is read back from the results table.
+    The returned totals include a stopped run that this one finishes, but not files that were
+    counted before and only had to be moved again. `table_rows` is read back from the table.
     """
     batches = ingestion.recover()
     files = scan_reports(ingestion.spark, ingestion.bucket, inventory)
@@ -26,7 +29,15 @@ def run_backfill(
         batch.where("move_attempt = 1").select("status", "rows_inserted") for batch in batches
     )
     table_rows = F.lit(ingestion.results.read().count()).cast("long")
-    return run_summary(outcomes).withColumn("table_rows", table_rows)
+    totals = run_summary(outcomes).withColumns(
+        {"table_rows": table_rows, "finished_at": F.current_timestamp()}
+    )
+    return _run_log(ingestion).write(str(time.time_ns()), totals).drop("finished_at")
+
+
+def past_backfills(ingestion: Ingestion) -> DataFrame:
+    """The totals of every backfill in the journal, with the time it was `finished_at`."""
+    return _run_log(ingestion).read()
 
 
 def archive_without_loading(ingestion: Ingestion, inventory: DataFrame | None = None) -> DataFrame:
@@ -39,3 +50,7 @@ def archive_without_loading(ingestion: Ingestion, inventory: DataFrame | None =
     no_records = F.array().cast("array<int>")
     outcomes = ingestion.commit(select_records(check_reports(files, ingestion.layout), no_records))
     return outcomes.select("source_file", "destination", "clash", "stored_as")
+
+
+def _run_log(ingestion: Ingestion) -> Parts:
+    return Parts(ingestion.journal / "backfills")

@@ -96,22 +96,24 @@ def _decode(files: DataFrame) -> DataFrame:
 
 
 def _start_at_header(reports: DataFrame, layout: ReportLayout) -> DataFrame:
-    """Drop the lines above the first one that names the sample column, and find the `delimiter`."""
+    """Drop the lines above the one that names the most columns, and find its `delimiter`."""
+    known = F.concat(*(_known_as(column, layout) for column in layout.headers))
 
-    def names_sample(line: Column) -> Column:
+    def columns_named(line: Column) -> Column:
         words = F.split(_loose(F.translate(line, DELIMITERS + '"', "," * len(DELIMITERS))), ",")
-        return F.arrays_overlap(words, _known_as("sample", layout))
+        return F.size(F.array_intersect(words, known))
 
     def frequency(rank: int, delimiter: str) -> Column:
         rest = F.length(F.replace(F.get("lines", "lines_above"), F.lit(delimiter)))
         return named_struct(rest=rest, rank=F.lit(rank), delimiter=F.lit(delimiter))
 
-    above = F.array_position(F.transform("lines", names_sample), True).cast("int") - 1
+    above = F.array_position("named", F.array_max("named")).cast("int") - 1
     commonest = F.least(*(frequency(*choice) for choice in enumerate(DELIMITERS)))
     return (
         compute_once(reports, lines=F.split("text", "\n"))
+        .transform(compute_once, named=F.transform("lines", columns_named))
+        .where("array_max(named) > 1")
         .transform(compute_once, lines_above=above)
-        .where("lines_above >= 0")
         .transform(
             compute_once,
             text=F.expr("array_join(slice(lines, lines_above + 1, size(lines)), '\n')"),
@@ -167,6 +169,8 @@ def _bind_loosely(reports: DataFrame, layout: ReportLayout) -> DataFrame:
         .transform(compute_once, loose_header=F.transform("header", _loose))
         .transform(compute_once, exact_positions=F.col("positions"), positions=positions)
         .withColumn("renamed", F.expr("positions != exact_positions"))
+        # Without a sample column, statistics cannot be told from specimens.
+        .where("positions.sample > 0")
     )
 
 
@@ -182,7 +186,7 @@ def _typed_rows(reports: DataFrame, layout: ReportLayout) -> DataFrame:
 
     month_first = readable(timestamps.parse_month_first) > readable(timestamps.parse_day_first)
     record = F.col("record")
-    sample, time = cell_of(record, "sample"), time_cell(record)
+    sample, time = F.coalesce(cell_of(record, "sample"), F.lit("")), time_cell(record)
     slashed = F.when(F.col("month_first"), timestamps.parse_month_first(time)).otherwise(
         timestamps.parse_day_first(time)
     )

@@ -31,7 +31,8 @@ class ParquetTable:
     """A folder of Parquet files that any tool can read, flat or with a subfolder per test month.
 
     `replace` never touches stored files. It writes a new version below `_versions`, and from then
-    on `location` is the folder to read and append to.
+    on `location` is the folder to read and append to. Pass `schema=None` to read a derived table,
+    such as the revision history, with whatever columns it has.
     """
 
     def __init__(
@@ -48,11 +49,9 @@ class ParquetTable:
         return Folder(self._folder.spark, versions[-1]) if versions else self._folder
 
     def read(self) -> DataFrame:
-        location, reader = self.location, self._folder.spark.read
         if self._schema is None:
-            return reader.parquet(location.path)
-        paths = [location.path] if location.exists() else []
-        return reader.schema(self._schema).parquet(*paths).select(*self._schema.names)
+            return self._folder.spark.read.parquet(self.location.path)
+        return self._read(self._schema)
 
     def append(self, rows: DataFrame) -> None:
         # Spark's own append shares one _temporary folder, from which a later job would publish
@@ -73,9 +72,26 @@ class ParquetTable:
         partition_by: Sequence[str] = (),
         check: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
-        """Make `rows`, which may be computed from this table, its content in one step."""
-        latest = max((int(name[1:]) for name in self._versions.paths()), default=0)
-        return self._versions.write(f"v{latest + 1:08d}", rows, partition_by, check)
+        """Make `rows` the table's content in one step, unless `check` raises on the written rows.
+
+        They may be computed from the table itself. Then nothing is published if rows have been
+        appended meanwhile, since the new version would lack them.
+        """
+
+        def check_before_publishing(written: DataFrame) -> None:
+            if check:
+                check(written)
+            used, stored = set(rows.inputFiles()), set(self._read(rows.schema).inputFiles())
+            if used & stored and stored - used:
+                raise RuntimeError("rows were appended during the rewrite; run it again")
+
+        number = 1 + max((int(name[1:]) for name in self._versions.paths()), default=0)
+        return self._versions.write(f"v{number:08d}", rows, partition_by, check_before_publishing)
+
+    def _read(self, schema: StructType) -> DataFrame:
+        location = self.location
+        paths = [location.path] if location.exists() else []
+        return self._folder.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
 
 class CatalogTable:

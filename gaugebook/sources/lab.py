@@ -45,9 +45,9 @@ def ingest_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ingest_log")
 
 
-def waiting_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def waiting_reports(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
     """The files (source_file, updated_at, content) in the inbox of the bucket snapshot."""
-    return _files(spark, data_dir, is_waiting(F.col("name"), DEFAULT_ZONES))
+    return _files(spark, data_dir, is_waiting(F.col("name"), DEFAULT_ZONES), streaming)
 
 
 def archived_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,12 +68,16 @@ def all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return _files(spark, data_dir, is_report(F.col("name"), DEFAULT_ZONES))
 
 
-def _files(spark: SparkSession, data_dir: str, wanted: Column) -> DataFrame:
-    files = bucket_objects(spark, data_dir).where(wanted).withColumnRenamed("name", "source_file")
+def _files(
+    spark: SparkSession, data_dir: str, wanted: Column, streaming: bool = False
+) -> DataFrame:
+    snapshot = bucket_objects(spark, data_dir)
+    objects = stream_table(spark, data_dir, "bucket_objects") if streaming else snapshot
+    files = objects.where(wanted).withColumnRenamed("name", "source_file")
     # Parsing costs far more than scanning, so a snapshot too small to give every core a split is
     # worth one shuffle. A larger one is parsed where it is read.
-    cores, paths = spark.sparkContext.defaultParallelism, files.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
     table = Folder(spark, f"{data_dir}/bucket_objects.parquet")
-    if len(paths) < cores and table.size() < cores * _SPLIT_BYTES:
+    if len(snapshot.inputFiles()) < cores and table.size() < cores * _SPLIT_BYTES:
         return files.repartition(cores, "source_file")
     return files

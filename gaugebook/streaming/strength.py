@@ -7,9 +7,8 @@ from gaugebook.analytics.specimens import MATERIAL, STRENGTH, strengths
 from gaugebook.distributed.joins import Salting
 from gaugebook.folders import Folder, scratch_folder
 from gaugebook.functions.aggregates import summary
-from gaugebook.functions.names import is_waiting
 from gaugebook.functions.numbers import finite
-from gaugebook.layout import DEFAULT_LAYOUT, DEFAULT_ZONES, ReportLayout
+from gaugebook.layout import DEFAULT_LAYOUT, ReportLayout
 from gaugebook.operators.extraction import check_reports, specimen_rows
 from gaugebook.sinks.parts import Parts
 from gaugebook.sources import lab
@@ -80,8 +79,6 @@ def raise_strength_alerts(
 
 def stream_strength_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Waiting specimens far off their material's history, after streaming the bucket snapshot."""
-    objects = lab.stream_table(spark, data_dir, "bucket_objects")
-    waiting = objects.where(is_waiting(F.col("name"), DEFAULT_ZONES))
-    files = waiting.withColumnRenamed("name", "source_file")
+    files = lab.waiting_reports(spark, data_dir, streaming=True)
     results = lab.specimen_results(spark, data_dir)
     return raise_strength_alerts(files, results, scratch_folder(spark, "alerts").path).wait()

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from gaugebook.layout import DateMode, Zones
 from gaugebook.plans import ingestion as journal
-from gaugebook.plans.backfill import archive_without_loading, run_backfill
+from gaugebook.plans.backfill import archive_without_loading, past_backfills, run_backfill
 from gaugebook.plans.ingestion import Ingestion
 from gaugebook.plans.recovery import resume_interrupted, retry_quarantined, sweep_missed
 from gaugebook.schema import ARRIVAL_EVENTS, SPECIMEN_RESULTS
@@ -94,6 +94,8 @@ def test_a_backfill_drains_the_inbox(spark, ingestion, root, tmp_path):
     assert failures.collect() == [("TOO_SHORT", "failed/empty.csv")]
 
     assert run_backfill(ingestion).collect() == [(0, 0, 0, 0, 14)]
+    runs = past_backfills(ingestion).orderBy("finished_at").collect()
+    assert [run.found_files for run in runs] == [8, 0]
 
 
 def test_zones_may_lie_inside_a_watch_prefix_that_is_no_folder(spark, root):

@@ -103,6 +103,16 @@ def test_a_rewrite_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
     assert rows_of(table.read()) == [specimen(sample=3)]
 
 
+def test_a_rewrite_does_not_drop_rows_appended_meanwhile(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path))
+    table.append(results_frame(spark, [specimen(sample=1)]))
+    before_the_append = table.read()
+    table.append(results_frame(spark, [specimen(sample=2)]))
+    with pytest.raises(RuntimeError, match="appended"):
+        maintenance.deduplicate(before_the_append, table)
+    assert table.read().count() == 2
+
+
 def test_a_new_table_is_empty_and_takes_an_empty_append(spark, tmp_path):
     table = ParquetTable(spark, str(tmp_path / "new"))
     assert table.read().schema == SPECIMEN_RESULTS

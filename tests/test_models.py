@@ -235,16 +235,13 @@ def test_clusters_are_tight_and_settled(spark, data):
 
 
 def test_principal_components(spark, data):
-    logs = np.log(
-        [[r[name] for name in PROPERTIES] for r in data.results if positive(r, *PROPERTIES)]
-    )
+    usable = [row for row in data.results if positive(row, *PROPERTIES)]
+    logs = np.log([[row[name] for name in PROPERTIES] for row in usable])
     _, values, vectors = np.linalg.svd(np.corrcoef(logs.T))
     expected = [
-        (
-            index + 1, name, float(entry * np.sign(max(vector, key=abs))), values[index] / 6, len(logs)
-        )
+        (index + 1, name, loading, values[index] / 6, len(logs))
         for index, vector in enumerate(vectors[:3])
-        for name, entry in zip(PROPERTIES, vector)
+        for name, loading in zip(PROPERTIES, vector * np.sign(max(vector, key=abs)))
     ]
     assert_same_rows(profiles.property_components(spark, data.path), expected)
 
