@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugebook.distributed.sketches import for_sketching
+from gaugebook.frames import aggregate_columns
 from gaugebook.functions.clock import utc_month
 from gaugebook.functions.numbers import finite
-from gaugebook.operators.frames import aggregate_columns
 from gaugebook.schema import PROPERTIES
 from gaugebook.sources import lab
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from gaugebook.analytics.specimens import FILM, STRENGTH, direction
 from gaugebook.distributed.quantiles import with_medians
 from gaugebook.distributed.sketches import for_sketching
+from gaugebook.frames import compute_once, named_struct
 from gaugebook.functions.numbers import positive
 from gaugebook.functions.text import is_blank, tidy
-from gaugebook.operators.frames import compute_once, named_struct
 from gaugebook.sources import lab
 
 

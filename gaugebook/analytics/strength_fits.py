@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugebook.analytics.specimens import MATERIAL, STRENGTH, strengths
 from gaugebook.distributed.fitting import ARRAY_VALUES, MAX, MIN, SUM, fit_groups
-from gaugebook.operators.frames import named_struct
+from gaugebook.frames import named_struct
 from gaugebook.sources import lab
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from gaugebook.analytics.specimens import FILM, MATERIAL, STRENGTH, directed, strengths
 from gaugebook.distributed.joins import salted_join
 from gaugebook.folders import materialize
+from gaugebook.frames import aggregate_columns
 from gaugebook.functions.aggregates import all_equal, mean, summary, total, variance
 from gaugebook.functions.numbers import all_positive, finite, positive
-from gaugebook.operators.frames import aggregate_columns
 from gaugebook.schema import MEASUREMENTS, PROPERTIES
 from gaugebook.sources import lab
 

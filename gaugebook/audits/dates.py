@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugebook.frames import compute_once
 from gaugebook.functions.timestamps import parse_day_first, parse_month_first
 from gaugebook.layout import DEFAULT_LAYOUT, DateMode, ReportLayout
 from gaugebook.operators.conversion import parse_timestamps_inferred
 from gaugebook.operators.extraction import check_reports
-from gaugebook.operators.frames import compute_once
 from gaugebook.operators.validation import keep_accepted
 from gaugebook.sources import lab
 

@@ -51,21 +51,18 @@ def suggest_pellet_ids(results: DataFrame, min_ratio: int = 3) -> DataFrame:
             F.count_distinct("source_file").alias("files")
         )
     ).where("pellet_id != ''")
+    # A digest stands for the head and tail, so that a long id is not shuffled once per character.
+    remains = "concat(place, ':', left(pellet_id, place), substring(pellet_id, place + skip + 1))"
     cuts = (
         ids.withColumn("place", F.expr("explode(sequence(0, length(pellet_id)))"))
-        .withColumn("skipped", F.expr("explode(array(0, 1))"))
-        .selectExpr(
-            "pellet_id",
-            "files",
-            "left(pellet_id, place) AS head",
-            "substring(pellet_id, place + skipped + 1) AS tail",
-        )
+        .withColumn("skip", F.expr("explode(array(0, 1))"))
+        .selectExpr("pellet_id", "files", f"unhex(sha2({remains}, 256)) AS cut")
     )
-    commonest = cuts.groupBy("head", "tail").agg(
+    commonest = cuts.groupBy("cut").agg(
         F.expr("min(struct(-files AS rarity, pellet_id, files))").alias("best")
     )
     return (
-        salted_join(cuts, commonest, ["head", "tail"])
+        salted_join(cuts, commonest, ["cut"])
         .where(f"best.files >= {min_ratio} * files AND best.pellet_id != pellet_id")
         .groupBy("pellet_id", "files")
         .agg(F.min("best").alias("best"))

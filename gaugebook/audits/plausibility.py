@@ -6,9 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugebook.frames import named_struct
 from gaugebook.functions.clock import utc_date
 from gaugebook.functions.numbers import finite, positive
-from gaugebook.operators.frames import named_struct
 from gaugebook.schema import LOAD_KEY, MEASUREMENTS
 from gaugebook.sources import lab
 

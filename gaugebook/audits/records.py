@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugebook.frames import compute_once, named_struct
 from gaugebook.functions.numbers import all_finite, is_number, to_number
 from gaugebook.functions.text import is_blank
 from gaugebook.layout import DEFAULT_LAYOUT, ReportLayout
 from gaugebook.operators.extraction import check_reports, specimen_cells
-from gaugebook.operators.frames import compute_once, named_struct
 from gaugebook.operators.parsing import cell_of, is_footer_label, read_records
 from gaugebook.operators.validation import keep_accepted, keep_well_formed
 from gaugebook.schema import MEASUREMENTS, PROPERTIES

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from gaugebook.distributed.quantiles import Percentile, exact_percentiles
 from gaugebook.folders import materialize
+from gaugebook.frames import named_struct, union_all
 from gaugebook.functions.aggregates import total
 from gaugebook.functions.clock import MICROS_PER_SECOND, floor_div, rig_micros, utc_month
 from gaugebook.functions.numbers import finite
-from gaugebook.operators.frames import named_struct, union_all
 from gaugebook.schema import LOAD_KEY, MEASUREMENTS, REPORT_COLUMNS, TEXT_COLUMNS
 from gaugebook.sources import lab
 

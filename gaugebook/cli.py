@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugebook.catalog import find_queries
 from gaugebook.layout import DEFAULT_ZONES, DateMode, Zones
+from gaugebook.operators.events import filter_watch_scope
 from gaugebook.plans import maintenance, recovery
 from gaugebook.plans.backfill import archive_without_loading, run_backfill
 from gaugebook.plans.history import write_revision_history
 from gaugebook.plans.ingestion import Ingestion
-from gaugebook.schema import ARRIVAL_EVENTS, INGEST_LOG, SPECIMEN_RESULTS
+from gaugebook.schema import ARRIVAL_EVENTS, BUCKET_OBJECTS, INGEST_LOG, SPECIMEN_RESULTS
 from gaugebook.session import build_session
 from gaugebook.sinks.tables import CatalogTable, ParquetTable, Table
 from gaugebook.sources.bucket import Bucket
@@ -37,9 +38,9 @@ _OPTIONS = {
     "--failed": dict(default=DEFAULT_ZONES.failed, help="the prefix of the quarantine"),
     "--results": dict(required=True, help="the results table: a folder, or table:NAME"),
     "--journal": dict(required=True, help="a folder that all jobs on this inbox share"),
-    "--dates": dict(type=DateMode, choices=list(DateMode), default=DateMode.STRICT),
+    "--dates": dict(choices=list(DateMode), default=DateMode.STRICT, help="how to read times"),
     "--inventory": dict(help="a Parquet table of object names, to use instead of listing"),
-    "--source": dict(required=True, help="the folder in which notices or records arrive"),
+    "--source": dict(required=True, help="the folder in which notices or other rows arrive"),
     "--format": dict(default="parquet", help="the format of the files in that folder"),
     "--every": dict(help='keep running at this interval, such as "1 minute"'),
     "--target": dict(required=True, help="the folder of the table to write"),
@@ -48,7 +49,8 @@ _OPTIONS = {
     "monitor": dict(choices=list(_MONITORS)),
     "name": dict(help="a name that the queries command lists"),
 }
-_BUCKET = ("--bucket", "--bucket-name", "--watch", "--processed", "--failed")
+_ZONES = ("--watch", "--processed", "--failed")
+_BUCKET = ("--bucket", "--bucket-name", *_ZONES)
 _INGESTION = (*_BUCKET, "--results", "--journal")
 _REWRITE = ("--results", "--target")
 
@@ -129,6 +131,14 @@ def monitor(spark: SparkSession, args: Namespace) -> DataFrame:
     return track(stream, args.target, args.every).wait()
 
 
+def alerts(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Flag specimens far off their material's history, from a stream of bucket objects."""
+    objects = spark.readStream.load(args.source, args.format, BUCKET_OBJECTS)
+    waiting = filter_watch_scope(objects, Zones(args.watch, args.processed, args.failed))
+    files, results = waiting.withColumnRenamed("name", "source_file"), _results(spark, args).read()
+    return strength.raise_strength_alerts(files, results, args.target, args.every).wait()
+
+
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one query on a data folder."""
     if (found := find_queries().get(args.name)) is None:
@@ -150,6 +160,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame], tuple[str, ...]]
     compact: _REWRITE,
     history: _REWRITE,
     monitor: ("monitor", "--source", "--format", "--target", "--every"),
+    alerts: ("--source", "--format", *_ZONES, "--results", "--target", "--every"),
     query: ("name", "--data"),
 }
 
@@ -182,7 +193,10 @@ def _parser() -> ArgumentParser:
 
 
 def _bucket(args: Namespace) -> Bucket:
-    return Bucket(args.bucket, Zones(args.watch, args.processed, args.failed), args.bucket_name)
+    bucket = Bucket(args.bucket, Zones(args.watch, args.processed, args.failed), args.bucket_name)
+    if not bucket.connect().exists():
+        raise SystemExit(f"there is no bucket at {args.bucket}")
+    return bucket
 
 
 def _results(spark: SparkSession, args: Namespace) -> Table:

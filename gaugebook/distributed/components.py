@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gaugebook.distributed.joins import salted_join
 from gaugebook.folders import materialize
-from gaugebook.operators.frames import union_all
+from gaugebook.frames import union_all
 
 EDGES_PER_TASK = 250_000
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gaugebook.distributed.groups import by_group_size
 from gaugebook.distributed.joins import Salting
 from gaugebook.folders import materialize
-from gaugebook.operators.frames import named_struct
+from gaugebook.frames import named_struct
 
 # The most distinct values that one group may hold in an array.
 ARRAY_VALUES = 50_000

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gaugebook.distributed.running import with_running
 from gaugebook.folders import materialize
-from gaugebook.operators.frames import named_struct
+from gaugebook.frames import named_struct
 
 _CHILDREN = 16
 _CURVE_BLOCK = 4_096

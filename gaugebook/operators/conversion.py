@@ -10,10 +10,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugebook.frames import compute_once
 from gaugebook.functions import timestamps
 from gaugebook.functions.numbers import is_number, to_number, to_whole_number
 from gaugebook.layout import DateMode
-from gaugebook.operators.frames import compute_once
 from gaugebook.operators.parsing import cell_of
 from gaugebook.schema import MEASUREMENTS, SPECIMEN_RESULTS, TEXT_COLUMNS
 

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugebook.frames import compute_once
 from gaugebook.functions.csv_text import has_open_quote, split_cells, split_records
 from gaugebook.functions.text import count_lines, decode_utf8, is_blank, unify_line_breaks
 from gaugebook.layout import DEFAULT_LAYOUT, ReportLayout
-from gaugebook.operators.frames import compute_once
 
 
 def decode_reports(files: DataFrame) -> DataFrame:

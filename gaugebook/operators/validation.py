@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugebook.frames import compute_once
 from gaugebook.layout import DEFAULT_LAYOUT, ReportLayout
-from gaugebook.operators.frames import compute_once
 from gaugebook.schema import TEXT_COLUMNS
 
 

@@ -5,9 +5,9 @@ import time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugebook.frames import union_all
 from gaugebook.layout import DateMode
 from gaugebook.operators.extraction import check_reports, select_records
-from gaugebook.operators.frames import union_all
 from gaugebook.operators.outcomes import run_summary
 from gaugebook.plans.ingestion import Ingestion
 from gaugebook.sinks.parts import Parts

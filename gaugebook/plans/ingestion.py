@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugebook.folders import Folder
+from gaugebook.frames import union_all
 from gaugebook.layout import DEFAULT_LAYOUT, DateMode, ReportLayout
 from gaugebook.operators.conversion import add_lineage, to_results_schema
 from gaugebook.operators.extraction import SPECIMEN_SOURCES, check_reports, specimen_rows
-from gaugebook.operators.frames import union_all
 from gaugebook.operators.outcomes import file_outcomes, route_files
 from gaugebook.sinks.archive import archive_files, resolve_clashes
 from gaugebook.sinks.parts import Parts
@@ -104,10 +104,8 @@ class Ingestion:
     def _load(
         self, batch: Folder, reports: DataFrame, retry_of: datetime | None = None
     ) -> DataFrame:
-        loaded = reports.where("rows_inserted > 0")
-        if not loaded.isEmpty():
-            rows = append_results(to_results_schema(specimen_rows(loaded)), self.results, retry_of)
-            logger.info("Batch %s appended %d rows", batch.name, rows)
+        rows = append_results(to_results_schema(specimen_rows(reports)), self.results, retry_of)
+        logger.info("Batch %s appended %d rows", batch.name, rows)
         return self._route(batch, route_files(reports.drop(*SPECIMEN_SOURCES), self.bucket.zones))
 
     def _route(self, batch: Folder, files: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugebook.frames import compute_once, named_struct
 from gaugebook.functions import timestamps
 from gaugebook.functions.csv_text import has_open_quote, split_cells, split_records
 from gaugebook.functions.numbers import is_number, to_whole_number
@@ -17,7 +18,6 @@ from gaugebook.functions.text import decode_utf8, decode_utf16, squash, strip, u
 from gaugebook.layout import DEFAULT_LAYOUT, ReportLayout
 from gaugebook.operators import conversion, parsing
 from gaugebook.operators.extraction import check_reports
-from gaugebook.operators.frames import compute_once, named_struct
 from gaugebook.operators.parsing import cell_of
 from gaugebook.schema import MEASUREMENTS, PROPERTIES, REPORT_COLUMNS
 from gaugebook.sources import lab

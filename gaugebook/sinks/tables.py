@@ -137,6 +137,8 @@ def append_results(specimens: DataFrame, table: Table, retry_of: datetime | None
     """
     if retry_of is not None:
         specimens = specimens.exceptAll(table.read().where(F.col("processed_at") == retry_of))
+    if specimens.isEmpty():
+        return 0
     appended = Observation()
     table.append(specimens.observe(appended, F.count("*").alias("rows")))
     return appended.get["rows"]

@@ -78,6 +78,10 @@ class BucketClient:
             raise FileNotFoundError(f"no object can be named {name!r}")
         return self._root + name
 
+    def exists(self) -> bool:
+        """Whether the bucket itself is there."""
+        return self.filesystem.get_file_info(self._root).type == fs.FileType.Directory
+
     def entries(self, folder: str) -> list[Entry]:
         """What lies directly in a folder; nothing if it does not exist."""
         selector = fs.FileSelector(self.path(folder).rstrip("/"), allow_not_found=True)

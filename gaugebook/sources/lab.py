@@ -30,18 +30,22 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def bucket_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A snapshot of the bucket, one row per object."""
     return read_table(spark, data_dir, "bucket_objects")
 
 
 def specimen_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results table, one row per specimen and load."""
     return read_table(spark, data_dir, "specimen_results")
 
 
 def arrival_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries of storage notices."""
     return read_table(spark, data_dir, "arrival_events")
 
 
 def ingest_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log records of past ingestion."""
     return read_table(spark, data_dir, "ingest_log")
 
 

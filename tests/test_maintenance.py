@@ -84,7 +84,8 @@ def test_compaction_keeps_every_row_and_later_appends(spark, data, table):
     assert folders == {f"test_month={key}" for key in months}
 
     late = specimen(timestamp_start=datetime(2030, 1, 1))
-    table.append(results_frame(spark, [late]))
+    assert append_results(results_frame(spark, [late]), table) == 1
+    assert append_results(results_frame(spark, [late]), table, retry_of=late["processed_at"]) == 0
     assert_same_rows(table.read(), [*data.results, late])
     assert spark.read.parquet(table.location.path).where("test_month = '2030-01'").count() == 1
 

@@ -39,6 +39,15 @@ def test_swapped_characters_are_two_edits(spark):
     assert {row.pellet_id for row in suggested} == {"BCD", "ABCDD", "AB\U0001f600D"}
 
 
+def test_a_typo_at_the_end_of_a_very_long_id(spark):
+    long_id = "PL-" + "é1" * 2_000
+    rows = [specimen(pellet_id=long_id, source_file=name) for name in "xyz"]
+    suggested = identifiers.suggest_pellet_ids(
+        results_frame(spark, [*rows, specimen(pellet_id=long_id[:-1] + "2")])
+    )
+    assert [row.suggestion for row in suggested.collect()] == [long_id.upper()]
+
+
 def test_overlapping_reports(spark, data):
     def readings(row):
         return row["youngs_modulus_mpa"], row["max_stress_mpa"], row["break_pct"]
