@@ -16,7 +16,7 @@ from gaugebook.distributed.joins import salted_join
 from gaugebook.distributed.moments import LinearFit, Moments, regress_last_column, sum_moments
 from gaugebook.distributed.sketches import for_sketching
 from gaugebook.folders import materialize
-from gaugebook.functions.numbers import all_positive, positive
+from gaugebook.functions.numbers import all_positive, clamp, positive
 from gaugebook.sources import lab
 
 _SPECIMEN = ("source_file", "processed_at", "sample")
@@ -64,9 +64,9 @@ def predict_toughness(results: DataFrame) -> DataFrame:
         reach = 3 * (quartiles[1] - quartiles[0])
         low, high = quartiles[0] - reach, quartiles[1] + reach
         moments = sum_moments(train.where(F.col("label").between(low, high)), [*features, "label"])
-        log_fullness = _clamp(_predicted(regress_last_column(moments), [*features]), low, high)
+        log_fullness = clamp(_predicted(regress_last_column(moments), [*features]), low, high)
 
-    predicted = F.exp(_clamp(log_rectangle + log_fullness, -_LOG_BOUND, _LOG_BOUND))
+    predicted = F.exp(clamp(log_rectangle + log_fullness, -_LOG_BOUND, _LOG_BOUND))
     return specimens.select(*_SPECIMEN, "toughness_mpa", "role", predicted.alias("predicted_mpa"))
 
 
@@ -99,7 +99,7 @@ def predict_direction(results: DataFrame) -> DataFrame:
 
     def contrast(name: str) -> Column:
         difference = F.expr(f"coalesce({name} - mean_{name}, 0)")
-        return _clamp(difference, -_PLAUSIBLE_CONTRAST, _PLAUSIBLE_CONTRAST)
+        return clamp(difference, -_PLAUSIBLE_CONTRAST, _PLAUSIBLE_CONTRAST)
 
     examples = salted_join(specimens, means, film).withColumns(
         {
@@ -141,7 +141,3 @@ def _discriminant(moments: Moments, features: list[str]) -> Column:
     offset = math.log(share / (1 - share)) + (1 / share - 1 / (1 - share)) / 2
     log_odds = (_predicted(fit, features) - 0.5) / max(fit.residual_variance, 1e-9) + offset
     return 1 / (1 + F.exp(-log_odds))
-
-
-def _clamp(value: Column, low: float, high: float) -> Column:
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))

@@ -1,6 +1,7 @@
 """Iterative estimates of each material's strength."""
 
 import math
+import sys
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +9,16 @@ from pyspark.sql import functions as F
 from gaugebook.analytics.specimens import MATERIAL, STRENGTH, strengths
 from gaugebook.distributed.fitting import ARRAY_VALUES, MAX, MIN, SUM, fit_groups
 from gaugebook.frames import named_struct
+from gaugebook.functions.numbers import clamp
 from gaugebook.sources import lab
 
 
 class SigmaClipping:
-    """Narrow the kept interval to `sigmas` deviations about its mean until nothing drops out."""
+    """Narrow the kept interval to `sigmas` deviations about its mean until nothing drops out.
+
+    Offsets from the mean are measured in a `unit` of the interval's size, so that their squares
+    neither overflow nor vanish, however wrongly a value is scaled.
+    """
 
     totals = {"kept": SUM, "offsets": SUM, "squares": SUM, "least": MIN, "greatest": MAX}
 
@@ -20,20 +26,22 @@ class SigmaClipping:
         self._sigmas = sigmas
 
     def start(self, value: Column, weight: Column) -> Column:
+        low, high = F.min(value), F.max(value)
         return named_struct(
             n=F.sum(weight),
             kept=F.sum(weight),
             rounds=F.expr("0L"),
-            mean=F.sum(weight * value) / F.sum(weight),
+            mean=clamp(F.sum(weight * value) / F.sum(weight), low, high),
             sd=F.lit(0.0),
-            low=F.min(value),
-            high=F.max(value),
+            low=low,
+            high=high,
+            unit=_power_of_two(low, high),
             done=F.lit(False),
         )
 
     def terms(self, state: Column, value: Column, weight: Column) -> dict[str, Column]:
-        kept_value = F.when(value.between(state["low"], state["high"]), value)
-        offset = F.coalesce(kept_value - state["mean"], F.lit(0.0))
+        kept_value, unit = F.when(value.between(state["low"], state["high"]), value), state["unit"]
+        offset = F.coalesce(kept_value / unit - state["mean"] / unit, F.lit(0.0))
         return {
             "kept": F.when(kept_value.isNull(), 0.0).otherwise(weight),
             "offsets": weight * offset,
@@ -43,18 +51,17 @@ class SigmaClipping:
         }
 
     def advance(self, state: Column, totals: Column) -> Column:
-        kept, squares = totals["kept"], totals["squares"]
+        kept, squares, unit = totals["kept"], totals["squares"], state["unit"]
         least, greatest = totals["least"], totals["greatest"]
         shift = totals["offsets"] / kept
-        mean = F.least(F.greatest(state["mean"] + shift, least), greatest)
+        mean = clamp(state["mean"] + shift * unit, least, greatest)
         centred_squares = squares - kept * shift * shift
-        sd = F.when(least == greatest, 0.0).otherwise(
-            F.nanvl(F.sqrt(F.try_divide(centred_squares, kept - 1)), F.lit(math.inf))
-        )
+        constant = least == greatest
+        sd = F.when(constant, 0.0).otherwise(F.sqrt(F.try_divide(centred_squares, kept - 1)) * unit)
         low, high = mean - self._sigmas * sd, mean + self._sigmas * sd
-        # The squares were taken about the last mean. If a huge outlier had dragged that far away,
-        # too few digits are left, and the pass is repeated about the new mean.
-        precise = (least == greatest) | (centred_squares >= squares / 1_000)
+        # If a huge outlier had dragged the last mean or unit far away, too few digits are left in
+        # the squares, and the pass is repeated with the new ones.
+        precise = constant | (centred_squares > squares / 1_000 + 1e-200)
         clips = precise & ((least < low) | (greatest > high))
         return named_struct(
             n=state["n"],
@@ -64,6 +71,7 @@ class SigmaClipping:
             sd=sd,
             low=F.greatest(least, F.when(clips, low)),
             high=F.least(greatest, F.when(clips, high)),
+            unit=_power_of_two(least, greatest),
             done=precise & ~clips,
         )
 
@@ -168,3 +176,9 @@ def fit_weibull(
 def weibull_strength_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A Weibull distribution of each material's strength."""
     return fit_weibull(lab.specimen_results(spark, data_dir))
+
+
+def _power_of_two(low: Column, high: Column) -> Column:
+    """A number of about the size of the larger of the two, dividing by which loses no digits."""
+    size = F.greatest(F.abs(low), F.abs(high), F.lit(sys.float_info.min))
+    return F.pow(2, F.floor(F.log2(size)) - 1)

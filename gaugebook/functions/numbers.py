@@ -38,6 +38,11 @@ def to_whole_number(cell: Column) -> Column:
     )
 
 
+def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
+    """The number from `low` to `high` that is nearest to `value`."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def finite(name: str) -> Column:
     """The column's value where it is finite, else null. Spark orders NaN above infinity."""
     return F.when(F.abs(name) < math.inf, F.col(name))

@@ -51,11 +51,9 @@ def bind_headers(reports: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> D
 
     Of repeated headers the first counts.
     """
-    positions = (
-        F.array_position("header", header).cast("int").alias(column)
-        for column, header in layout.headers.items()
-    )
-    return compute_once(reports, positions=F.struct(*positions))
+    positions = F.struct(*(F.array_position("header", text) for text in layout.headers.values()))
+    fields = ", ".join(f"{column}: int" for column in layout.headers)
+    return compute_once(reports, positions=positions.cast(f"struct<{fields}>"))
 
 
 def cell_of(record: Column, column: str) -> Column:

@@ -104,6 +104,22 @@ def test_fits_of_numerically_hard_materials(spark):
     assert_same_rows(strength_fits.fit_weibull(results), plain_weibull(HARD_MATERIALS), 1e-6)
 
 
+def test_clipping_works_at_any_magnitude(spark):
+    usual = np.linspace(20, 23, 31)
+    rows = materials(
+        huge=usual * 1e306,
+        tiny=usual * 1e-300,
+        both_sides=[*usual, -1e200, 1e200],
+        zeros=[0] * 31,
+    )
+    clipped = strength_fits.clip_strengths(results_frame(spark, rows)).collect()
+    scales = {"huge": 1e306, "tiny": 1e-300, "both_sides": 1, "zeros": 0}
+    assert {row.pellet_id: (row.kept, row.mean, row.sd) for row in clipped} == {
+        pellet: pytest.approx((31, 21.5 * scale, usual.std(ddof=1) * scale), rel=1e-9, abs=0)
+        for pellet, scale in scales.items()
+    }
+
+
 @pytest.mark.parametrize(
     "fit, plain",
     [(strength_fits.clip_strengths, plain_clipping), (strength_fits.fit_weibull, plain_weibull)],
