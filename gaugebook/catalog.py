@@ -16,8 +16,7 @@ _PACKAGES = ("plans", "audits", "analytics", "streaming")
 def find_queries() -> dict[str, Query]:
     """Every query by its name."""
     queries = {}
-    for name in _PACKAGES:
-        package = importlib.import_module(f"gaugebook.{name}")
+    for package in (importlib.import_module(f"gaugebook.{part}") for part in _PACKAGES):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             functions = inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
             queries.update((name, function) for name, function in functions if _is_query(function))

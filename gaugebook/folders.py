@@ -76,10 +76,12 @@ class Workspace(Folder):
     """A folder that this run created. It is the only kind of folder that the library removes."""
 
     def discard(self) -> None:
+        """Remove the folder now."""
         filesystem, path = self._resolve()
         filesystem.delete(path, True)
 
     def discard_on_exit(self) -> None:
+        """Remove the folder when the application ends."""
         filesystem, path = self._resolve()
         filesystem.deleteOnExit(path)
 

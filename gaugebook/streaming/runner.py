@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugebook.folders import Folder
-from gaugebook.session import SHUFFLE_PARTITIONS, task_count
+from gaugebook.session import PRUNABLE_TIMES, SHUFFLE_PARTITIONS, task_count
 from gaugebook.sinks.keyed import KeyedTable
 
 # Input counts however late it is, so no watermark ever clears the state. It is kept on disk
@@ -38,7 +38,8 @@ def start(writer: DataStreamWriter, checkpoint: Folder, interval: str | None) ->
     """Start a stream that triggers every `interval`, such as "1 minute", or only once."""
     spark = checkpoint.spark
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _defaults(spark, {**_STATE_STORE, SHUFFLE_PARTITIONS: str(task_count(spark))}):
+    partitions = {SHUFFLE_PARTITIONS: str(task_count(spark))}
+    with _defaults(spark, _STATE_STORE | PRUNABLE_TIMES | partitions):
         return writer.trigger(**trigger).start(checkpointLocation=checkpoint.path)
 
 
