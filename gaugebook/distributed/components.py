@@ -7,14 +7,15 @@ only on the few long chains.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugebook.distributed.joins import salted_join
-from gaugebook.folders import materialize
+from gaugebook.distributed.joins import Salting, salted_join
+from gaugebook.folders import materialize, release
 from gaugebook.frames import union_all
 
 EDGES_PER_TASK = 250_000
@@ -22,10 +23,11 @@ EDGES_PER_TASK = 250_000
 
 def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For each `node` with a link (a, b) to another, its `component`: the smallest node in it."""
+    condense = partial(_condense_in_tasks, edges_per_task=edges_per_task)
     edges = materialize(_edges(links.selectExpr("greatest(a, b)", "least(a, b)")))
     finished = []
     while True:
-        edges = materialize(_condense_in_tasks(edges, edges_per_task))
+        edges = _advance(edges, condense)
         tangled = _tangled_nodes(edges)
         if tangled.isEmpty():
             break
@@ -35,15 +37,24 @@ def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK)
             .union(tangled)
             .distinct()
         )
-        finished.append(salted_join(edges, unfinished, ["parent"], "left_anti"))
-        active = materialize(salted_join(edges, unfinished, ["parent"], "left_semi"))
-        edges = materialize(_small_star(materialize(_large_star(active))))
+        by_parent = Salting.measure(edges, ["parent"])
+        finished.append(materialize(by_parent.join(edges, unfinished, "left_anti")))
+        active = _advance(edges, partial(by_parent.join, facts=unfinished, how="left_semi"))
+        release(unfinished)
+        edges = _advance(_advance(active, _large_star), _small_star)
 
     stars = union_all([*finished, edges])
     roots = stars.selectExpr("parent AS node", "parent").distinct()
     return stars.union(roots).withColumnRenamed("parent", "component")
 
 
+def _advance(edges: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store the edges after a step in place of those before it."""
+    after = materialize(step(edges))
+    release(edges)
+    return after
+
+
 def _edges(pairs: DataFrame) -> DataFrame:
     """Distinct edges from a node to a smaller one, its parent."""
     return pairs.toDF("node", "parent").where("node != parent").distinct()
@@ -70,8 +81,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _condense_in_tasks(edges: DataFrame, edges_per_task: int) -> DataFrame:
+    # Any edges may share a task, so they are dealt out in turn, which fills the tasks evenly.
     tasks = max(1, math.ceil(edges.count() / edges_per_task))
-    return edges.repartition(tasks, "node", "parent").mapInArrow(_as_stars, edges.schema)
+    return edges.repartition(tasks).mapInArrow(_as_stars, edges.schema)
 
 
 def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.distributed.sketches import for_sketching
+from gaugebook.frames import join_null_safe
 from gaugebook.session import task_count
 
 # A key is split when it would fill more than this share of an average task.
@@ -32,7 +33,21 @@ class Salting:
         """Find the hot keys in one pass over the key columns, with a sketch of fixed size."""
         hottest = F.expr(f"approx_top_k({_hash(keys)}, {_REPORTED_KEYS}, {_TRACKED_KEYS})")
         row_count, counts = for_sketching(rows).agg(F.count("*"), hottest).first()
-        piece_size = max(1.0, _TASK_SHARE * row_count / task_count(rows.sparkSession))
+        return cls._splitting(keys, counts, row_count / task_count(rows.sparkSession))
+
+    @classmethod
+    def from_counts(cls, groups: DataFrame, keys: Sequence[str], size: str) -> Salting:
+        """Take the hot keys from stored `groups`, whose column `size` counts the rows of each."""
+        hottest = groups.select(F.expr(_hash(keys)), size).orderBy(F.desc(size))
+        row_count = groups.agg(F.sum(size)).first()[0] or 0
+        task_rows = row_count / task_count(groups.sparkSession)
+        return cls._splitting(keys, hottest.take(_REPORTED_KEYS), task_rows)
+
+    @classmethod
+    def _splitting(
+        cls, keys: Sequence[str], counts: Iterable[tuple[int, int]], task_rows: float
+    ) -> Salting:
+        piece_size = max(1.0, _TASK_SHARE * task_rows)
         pieces = {key: math.ceil(count / piece_size) for key, count in counts if count > piece_size}
         return cls(tuple(keys), pieces)
 
@@ -47,10 +62,7 @@ class Salting:
         pieces = self._pieces()
         left = rows.withColumn("_salt", F.spark_partition_id() % pieces)
         right = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        renamed = {key: f"_fact_{key}" for key in (*self.keys, "_salt")}
-        same_key = F.expr(" AND ".join(f"{key} <=> {twin}" for key, twin in renamed.items()))
-        joined = left.join(right.withColumnsRenamed(renamed), same_key, how)
-        return joined.drop("_salt", *renamed.values())
+        return join_null_safe(left, right, [*self.keys, "_salt"], how).drop("_salt")
 
     def _pieces(self) -> Column:
         # One entry that splits nothing keeps the salt from being folded away when no key is hot.

@@ -6,11 +6,18 @@ import secrets
 import tempfile
 import time
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugebook.session import overridden
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_scratch_tables: WeakKeyDictionary[DataFrame, Workspace] = WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -109,9 +116,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into a scratch table and return that table.
 
     This cuts the lineage in a way that survives the loss of executors, and gives later joins the
-    true size of their input.
+    true size of their input. The shuffle files that led to the table are freed at once.
     """
     spark = frame.sparkSession
-    path = (scratch_folder(spark, "step") / "rows").path
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    workspace = scratch_folder(spark, "step")
+    path = (workspace / "rows").path
+    with overridden(spark, _FREE_SHUFFLE_FILES):
+        frame.write.parquet(path)
+    table = spark.read.schema(frame.schema).parquet(path)
+    _scratch_tables[table] = workspace
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned, once nothing will read them again."""
+    for table in tables:
+        _scratch_tables.pop(table).discard()

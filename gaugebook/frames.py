@@ -37,6 +37,13 @@ def aggregate_columns(
     return grouped.select(*keys, F.inline_outer("_results"))
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on columns of the same names, with null equal to null as in grouping."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    same_key = F.expr(" AND ".join(f"`{key}` <=> `{twin}`" for key, twin in renamed.items()))
+    return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more frames with the same column names."""
     return reduce(DataFrame.unionByName, frames)
