@@ -15,10 +15,10 @@ def owners_of(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
-def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The numbers of every `range(start, start + size)`, one range after the other."""
-    bounds = bounds_of(sizes)
-    return np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])
+def ranges(starts: np.ndarray, sizes: np.ndarray, step: int = 1) -> np.ndarray:
+    """For every start and size in turn, so many numbers counted up from that start."""
+    bounds = bounds_of(sizes) * step
+    return np.repeat(starts - bounds[:-1], sizes) + np.arange(0, bounds[-1], step)
 
 
 def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:

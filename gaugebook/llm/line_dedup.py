@@ -173,7 +173,7 @@ def _without_later_copies(docs: DataFrame, min_chars: int) -> DataFrame:
     between_runs = """flatten(zip_with(
         array_prepend(transform(deleted_runs, run -> run.first_line + run.n_lines), 0),
         array_append(deleted_runs.first_line, size(lines)),
-        (start, stop) -> if(start < stop, transform(sequence(start, stop - 1), i -> lines[i]), array())
+        (a, b) -> if(a < b, transform(sequence(a, b - 1), i -> lines[i]), array())
     ))"""
     return compute_once(split, kept_lines=F.expr(between_runs)).withColumns(
         {

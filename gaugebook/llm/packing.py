@@ -31,18 +31,18 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     is null or not between 1 and `capacity` is an error.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    row = F.monotonically_increasing_id().alias("row")
-    stored = materialize(pieces.select(row, "doc_id", "piece", "length", F.struct("*").alias("all")))
+    row, whole = F.monotonically_increasing_id().alias("row"), F.struct("*").alias("whole")
+    stored = materialize(pieces.select(row, "doc_id", "piece", "length", whole))
     if not stored.where(f"(length BETWEEN 1 AND {capacity}) IS NOT TRUE").isEmpty():
         raise ValueError(f"every piece must have 1 to {capacity} tokens")
     histogram = dict(stored.groupBy("length").count().collect())
     plan = pieces.sparkSession.createDataFrame(list(_plan(histogram, capacity)), _PLAN)
 
-    ranked = with_running(
-        stored.drop("all"), "rank", F.sum, F.lit(1), keys=["length"], order=["doc_id", "piece", "row"]
-    ).fillna({"rank": 0})
+    narrow, order = stored.drop("whole"), ["doc_id", "piece", "row"]
+    ranks = with_running(narrow, "rank", F.sum, F.lit(1), keys=["length"], order=order)
     places = (
-        ranked.join(F.broadcast(plan), "length")
+        ranks.fillna({"rank": 0})
+        .join(F.broadcast(plan), "length")
         .where("rank >= first_rank AND rank < end_rank")
         .selectExpr(
             "row",
@@ -50,7 +50,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
             "first_offset + (rank - first_rank) % uses * length AS offset",
         )
     )
-    return stored.join(places, "row").select("all.*", "sequence_id", "offset")
+    return stored.join(places, "row").select("whole.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
@@ -62,13 +62,15 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
         .select(
             "sequence_id",
             "n_tokens",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces"),
         )
     )
 
 
-def minimum_slack_bins(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:
+def minimum_slack_bins(
+    histogram: Mapping[int, int], capacity: int
+) -> Iterator[tuple[Counter, int]]:
     """Combinations of lengths, each with its number of bins, that use up a histogram of lengths."""
     left = Counter(dict(sorted(histogram.items(), reverse=True)))
     while left := +left:

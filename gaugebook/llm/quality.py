@@ -81,7 +81,7 @@ DEFAULT_RULES = QualityRules()
 
 @dataclass(frozen=True)
 class BetaPrior:
-    """What is believed of an unseen host: a failure rate, held as firmly as `strength` documents."""
+    """The failure rate expected of an unseen host, held as firmly as `strength` documents."""
 
     mean: float
     strength: float
@@ -181,10 +181,11 @@ def _signals(texts: pa.Array) -> dict[str, np.ndarray]:
     words = Words.split(texts)
     data, offsets = text_bytes(texts)
     is_symbol = np.isin(np.arange(256), list(SYMBOLS))
+    word_lengths = pc.utf8_length(words.vocabulary).to_numpy()[words.ids]
     n_lines, n_distinct_lines = _count_lines(texts)
     return {
         "n_words": words.counts,
-        "word_chars": row_sums(pc.utf8_length(words.vocabulary).to_numpy()[words.ids], words.bounds),
+        "word_chars": row_sums(word_lengths, words.bounds),
         "n_symbols": row_sums(is_symbol[data], offsets),
         "n_dup_lines": n_lines - n_distinct_lines,
         "n_repeat_words": row_sums(_in_repeated_window(words), words.bounds),

@@ -5,14 +5,20 @@ from pyspark.sql import functions as F
 
 from gaugebook.llm import corpus
 from gaugebook.llm.decontamination import find_contamination
+from gaugebook.llm.language_id import identify_languages, train_language_id
+from gaugebook.llm.language_model import score_with_ngram_model
+from gaugebook.llm.licences import UNKNOWN, scan_licences, train_licence_classifier
 from gaugebook.llm.line_dedup import deduplicate_lines
 from gaugebook.llm.packing import SEQUENCE_TOKENS, pack_pieces
 from gaugebook.llm.quality import judge_quality
 from gaugebook.llm.simhash import near_duplicate_groups
+from gaugebook.llm.token_counts import count_tokens, read_pieces
 from gaugebook.llm.tokenization import tokenize_into_pieces, tokenizer_file
+from gaugebook.llm.toxicity import score_toxicity, train_toxicity
 
 TRAINING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0
+COUNTING_VOCABULARY = "piece_bpe_32k.model"
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +44,55 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, under a model that never saw the labels of a fifth of them."""
+    docs, held_out = corpus.documents(spark, data_dir), corpus.in_fold(0, folds=5)
+    labels = corpus.labels(spark, data_dir).where(~held_out).select("doc_id", "toxic")
+    scored = score_toxicity(docs, train_toxicity(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, under a model that never saw a third of them."""
+    docs, held_out = corpus.documents(spark, data_dir), corpus.in_fold(1, folds=3)
+    predicted = identify_languages(docs, train_language_id(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def licence_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, with the paragraph that is surest to be a notice."""
+    docs = corpus.documents(spark, data_dir)
+    surest = """array_max(transform(
+        filter(findings, found -> found.confirmed),
+        found -> struct(found.probability, found.similarity, found.paragraph, found.family)))"""
+    scanned = scan_licences(docs, train_licence_classifier(docs))
+    return scanned.withColumn("surest", F.expr(surest)).select(
+        "doc_id",
+        F.coalesce("surest.family", F.lit(UNKNOWN)).alias("licence"),
+        "surest.paragraph",
+        "surest.probability",
+        "surest.similarity",
+        F.array_join("licences", ",").alias("all_licences"),
+        "n_paragraphs",
+        F.expr("size(filter(findings, found -> NOT found.confirmed))").alias("n_unconfirmed"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log-probability, under a trigram model of four fifths of the corpus."""
+    scored = score_with_ngram_model(corpus.documents(spark, data_dir), ~corpus.in_fold(1, folds=5))
+    return scored.select(
+        "doc_id",
+        (~F.col("trained_on")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is quoted from the benchmark, and from which items."""
     found = find_contamination(corpus.documents(spark, data_dir), corpus.benchmark(spark, data_dir))
@@ -53,6 +108,12 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of tokens in each document."""
+    pieces = read_pieces(tokenizer_file(COUNTING_VOCABULARY))
+    return count_tokens(corpus.documents(spark, data_dir), pieces)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum."""
     return pack_pieces(training_pieces(corpus.documents(spark, data_dir)).drop("ids"))

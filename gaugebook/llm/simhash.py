@@ -111,7 +111,8 @@ def link_fingerprints(fingerprints: DataFrame, settings: SimHash = DEFAULT_SIMHA
         if crowded.isEmpty():
             break
         finer = F.explode(_finer_masks(settings.max_distance + 1)).alias("mask")
-        entries = materialize(salting.join(entries, crowded).select("fingerprint", finer).distinct())
+        split = salting.join(entries, crowded).select("fingerprint", finer)
+        entries = materialize(split.distinct())
 
     shared = union_all(buckets).select("members").where("size(members) > 1")
     return shared.mapInArrow(partial(_verify, max_distance=settings.max_distance), "a long, b long")

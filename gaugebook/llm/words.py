@@ -20,7 +20,7 @@ ALPHANUMERIC = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts. Those of text `t` are `vocabulary[ids[bounds[t]:bounds[t+1]]]`."""
+    """The words of several texts. Text `t` has `vocabulary[ids[bounds[t] : bounds[t + 1]]]`."""
 
     vocabulary: pa.Array
     ids: np.ndarray
