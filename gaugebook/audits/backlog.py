@@ -10,7 +10,9 @@ from gaugebook.layout import DEFAULT_LAYOUT, DEFAULT_ZONES, ReportLayout, Zones
 from gaugebook.operators.events import triage_events
 from gaugebook.operators.extraction import check_reports
 from gaugebook.operators.parsing import decode_reports
+from gaugebook.operators.rejections import explain_rejections
 from gaugebook.operators.validation import error_code, specimen_count
+from gaugebook.sinks.tables import ParquetTable, scratch_table
 from gaugebook.sources import lab
 
 
@@ -45,6 +47,21 @@ def validate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview_errors(lab.waiting_reports(spark, data_dir))
 
 
+def record_rejections(
+    files: DataFrame, target: ParquetTable, layout: ReportLayout = DEFAULT_LAYOUT
+) -> DataFrame:
+    """Write what is wrong with each file that strict validation rejects, and return that."""
+    rejected = check_reports(files, layout).where("error_code IS NOT NULL")
+    facts = ("found_headers", "missing_headers", "row_no", "bad_cell")
+    explained = explain_rejections(rejected, layout)
+    return target.replace(explained.select("source_file", "error_code", *facts, "error_detail"))
+
+
+def explain_rejected_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to fix in each waiting report that would be rejected, written to scratch space."""
+    return record_rejections(lab.waiting_reports(spark, data_dir), scratch_table(spark, "rejected"))
+
+
 def summarise_by_rig(
     files: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT, zones: Zones = DEFAULT_ZONES
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugebook.distributed.joins import salted_join
+from gaugebook.distributed.running import numbered
 from gaugebook.folders import materialize
 from gaugebook.functions.text import canonical
 from gaugebook.sources import lab
@@ -46,29 +47,30 @@ def suggest_pellet_ids(results: DataFrame, min_ratio: int = 3) -> DataFrame:
     apart exactly if some cut leaves them the same head and tail. Only the commonest id of each cut
     can be a suggestion, so no pairs are formed and none is missed.
     """
-    ids = materialize(
-        results.groupBy(canonical("pellet_id").alias("pellet_id")).agg(
-            F.count_distinct("source_file").alias("files")
-        )
-    ).where("pellet_id != ''")
-    # A digest stands for the head and tail, so that a long id is not shuffled once per character.
+    counts = (
+        results.groupBy(canonical("pellet_id").alias("pellet_id"))
+        .agg(F.count_distinct("source_file").alias("files"))
+        .where("pellet_id != ''")
+    )
+    ids = materialize(numbered(counts, "rank", F.desc("files"), "pellet_id"))
+    # A cut holds a rank and a digest, so that a long id is not shuffled once per character.
     remains = "concat(place, ':', left(pellet_id, place), substring(pellet_id, place + skip + 1))"
     cuts = (
         ids.withColumn("place", F.expr("explode(sequence(0, length(pellet_id)))"))
         .withColumn("skip", F.expr("explode(array(0, 1))"))
-        .selectExpr("pellet_id", "files", f"unhex(sha2({remains}, 256)) AS cut")
-    )
-    commonest = cuts.groupBy("cut").agg(
-        F.expr("min(struct(-files AS rarity, pellet_id, files))").alias("best")
+        .selectExpr("rank", f"unhex(sha2({remains}, 256)) AS cut")
     )
+    commonest = cuts.groupBy("cut").agg(F.min("rank").alias("best"))
+    suggestions = ids.toDF("suggestion", "suggestion_files", "best")
     return (
         salted_join(cuts, commonest, ["cut"])
-        .where(f"best.files >= {min_ratio} * files AND best.pellet_id != pellet_id")
-        .groupBy("pellet_id", "files")
+        .where("best != rank")
+        .groupBy("rank")
         .agg(F.min("best").alias("best"))
-        .selectExpr(
-            "pellet_id", "files", "best.pellet_id AS suggestion", "best.files AS suggestion_files"
-        )
+        .join(ids, "rank")
+        .join(suggestions, "best")
+        .where(F.col("suggestion_files") >= min_ratio * F.col("files"))
+        .select("pellet_id", "files", "suggestion", "suggestion_files")
     )
 
 

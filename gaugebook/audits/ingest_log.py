@@ -100,13 +100,14 @@ def ingest_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_failures(log: DataFrame) -> DataFrame:
-    """One row per `cause`: the first line of an error text, with # for each number.
+    """One row per `cause`: a whole error text, with # for each number and each line only once.
 
+    So tracebacks differ by where and how they end, but not by how often something was retried.
     `unresolved_files` were not processed at any time after they last failed for that cause.
     """
-    first_line = F.substring_index(F.coalesce("error_text", F.lit("")), "\n", 1)
+    lines = F.split(F.regexp_replace(F.coalesce("error_text", F.lit("")), "[0-9]+", "#"), "\n")
     failed = log.where("kind = 'failed'").withColumn(
-        "cause", F.regexp_replace(first_line, "[0-9]+", "#")
+        "cause", F.array_join(F.array_distinct(lines), "\n")
     )
     per_file = (
         distinct_records(failed, "cause", "source_file", "logged_at")

@@ -1,54 +1,80 @@
 """Stored values that cannot be true, as seen from the results table alone."""
 
+import math
+import sys
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugebook.frames import named_struct
 from gaugebook.functions.clock import utc_date
-from gaugebook.functions.numbers import finite, positive
-from gaugebook.schema import LOAD_KEY, MEASUREMENTS
+from gaugebook.functions.numbers import all_positive
+from gaugebook.schema import LOAD_KEY, PROPERTIES
 from gaugebook.sources import lab
 
 
 class Rule(NamedTuple):
-    """A SQL expression over a specimen's measurements, and the range that physics allows it."""
+    """A SQL expression over a specimen's measurements, and the range that physics allows it.
+
+    The rule is skipped unless all that it `needs` is finite and positive. A null breaks no rule.
+    """
 
     quantity: str
     low: float
     high: float
+    needs: tuple[str, ...] = ()
+
+    def value(self) -> Column:
+        quantity = F.expr(self.quantity)
+        return F.when(all_positive(*self.needs), quantity) if self.needs else quantity
+
+
+def _quotient(*names: str, low: float, high: float, factor: int = 1) -> Rule:
+    return Rule(f"{factor} * {' / '.join(names)}", low, high, needs=names)
+
 
+_FINITE_AND_POSITIVE = math.ulp(0.0), sys.float_info.max
 
 RULES = {
+    **{name: Rule(name, *_FINITE_AND_POSITIVE) for name in (*PROPERTIES, "sample_thickness_mm")},
+    "humidity_pct": Rule("relative_humidity_pct", 0.0, 100.0),
     # A strip yields before it reaches its greatest stress.
-    "yield_over_strength": Rule("offset_yield_mpa / max_stress_mpa", 0.0, 1.0),
+    "yield_over_strength": _quotient("offset_yield_mpa", "max_stress_mpa", low=0.0, high=1.0),
     # The area under the stress-strain curve fits into the curve's bounding rectangle.
-    "curve_fullness": Rule("100 * toughness_mpa / max_stress_mpa / break_pct", 0.0, 1.0),
+    "curve_fullness": _quotient(
+        "toughness_mpa", "max_stress_mpa", "break_pct", low=0.0, high=1.0, factor=100
+    ),
     # Stress is load over cross-section, so a thickness in the wrong unit gives an absurd width.
-    "implied_width_mm": Rule("max_load_n / max_stress_mpa / sample_thickness_mm", 4.0, 50.0),
-    "humidity_pct": Rule("relative_humidity_pct", 0.0, 100.0),
+    "implied_width_mm": _quotient(
+        "max_load_n", "max_stress_mpa", "sample_thickness_mm", low=4.0, high=50.0
+    ),
 }
 
 
 def check_physics(results: DataFrame, rules: Mapping[str, Rule] = RULES) -> DataFrame:
-    """One row per specimen and rule that it breaks. A rule is skipped if an input is unusable."""
-    usable = {name: positive(name) for name in MEASUREMENTS}
-    usable["relative_humidity_pct"] = finite("relative_humidity_pct")
+    """One row per specimen and rule that it breaks."""
     checks = (
-        named_struct(rule=F.lit(name), value=F.expr(quantity), low=F.lit(low), high=F.lit(high))
-        for name, (quantity, low, high) in rules.items()
+        named_struct(
+            rule=F.lit(name), value=rule.value(), low=F.lit(rule.low), high=F.lit(rule.high)
+        )
+        for name, rule in rules.items()
     )
-    return (
-        results.withColumns(usable)
-        .select(*LOAD_KEY, "sample", F.inline(F.array(*checks)))
-        .where("value < low OR value > high")
+    checked = results.select(*LOAD_KEY, "sample", F.inline(F.array(*checks)))
+    return checked.where("value NOT BETWEEN low AND high")
+
+
+def broken_rules(rules: Mapping[str, Rule] = RULES) -> Column:
+    """The names of the rules that a specimen breaks, in ascending order and joined by commas."""
+    ordered = sorted(rules.items())
+    return F.concat_ws(
+        ",", *(F.when(~rule.value().between(rule.low, rule.high), name) for name, rule in ordered)
     )
 
 
 def implausible_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Specimens whose measurements contradict each other, as after a slip of the unit."""
+    """Measurements that are impossible or contradict each other, as after a slip of the unit."""
     return check_physics(lab.specimen_results(spark, data_dir))
 
 

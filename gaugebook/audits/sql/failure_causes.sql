@@ -1,7 +1,6 @@
 WITH failures AS (
     SELECT *,
-        regexp_replace(split_part(coalesce(error_text, ''), chr(10), 1), '[0-9]+', '#', 'g')
-            AS cause,
+        string_split(regexp_replace(coalesce(error_text, ''), '[0-9]+', '#', 'g'), chr(10)) AS lines,
         EXISTS (
             SELECT 1
             FROM ingest_log later
@@ -11,7 +10,9 @@ WITH failures AS (
     FROM (SELECT DISTINCT * FROM ingest_log) failure
     WHERE kind = 'failed'
 )
-SELECT cause, count(*) AS failures, count(DISTINCT source_file) AS files,
+SELECT array_to_string(list_filter(lines, lambda line, i: list_position(lines, line) = i), chr(10))
+        AS cause,
+    count(*) AS failures, count(DISTINCT source_file) AS files,
     count(DISTINCT source_file) FILTER (NOT resolved) AS unresolved_files,
     min(logged_at) AS first_seen, max(logged_at) AS last_seen
 FROM failures

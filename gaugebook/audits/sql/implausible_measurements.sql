@@ -12,7 +12,7 @@ WITH quantities AS (
                 AND least(max_load_n, sample_thickness_mm) > 0
             THEN max_load_n / strength / sample_thickness_mm
         END AS implied_width_mm,
-        if(isfinite(relative_humidity_pct), relative_humidity_pct, NULL) AS humidity_pct
+        relative_humidity_pct AS humidity_pct
     FROM specimen_results
 ),
 ranges (rule, low, high) AS (
@@ -24,3 +24,13 @@ FROM quantities UNPIVOT (
     value FOR rule IN (yield_over_strength, curve_fullness, implied_width_mm, humidity_pct)
 ) JOIN ranges USING (rule)
 WHERE value NOT BETWEEN low AND high
+UNION ALL
+SELECT source_file, processed_at, sample, rule, value, nextafter(0e0, 1e0),
+    nextafter('inf'::DOUBLE, 0e0)
+FROM specimen_results UNPIVOT (
+    value FOR rule IN (
+        youngs_modulus_mpa, offset_yield_mpa, max_load_n, max_stress_mpa, break_pct, toughness_mpa,
+        sample_thickness_mm
+    )
+)
+WHERE NOT (isfinite(value) AND value > 0)

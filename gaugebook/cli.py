@@ -3,16 +3,22 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugebook.audits.backlog import record_rejections
 from gaugebook.catalog import find_queries
+from gaugebook.folders import Folder
 from gaugebook.layout import DEFAULT_ZONES, DateMode, Zones
 from gaugebook.operators.events import filter_watch_scope
 from gaugebook.plans import maintenance, recovery
 from gaugebook.plans.backfill import archive_without_loading, run_backfill
+from gaugebook.plans.curation import curate
 from gaugebook.plans.history import write_revision_history
 from gaugebook.plans.ingestion import Ingestion
+from gaugebook.plans.restoration import restore_specimens
+from gaugebook.plans.rollback import roll_back
 from gaugebook.schema import ARRIVAL_EVENTS, BUCKET_OBJECTS, INGEST_LOG, SPECIMEN_RESULTS
 from gaugebook.session import build_session
 from gaugebook.sinks.tables import CatalogTable, ParquetTable, Table
@@ -33,6 +39,9 @@ _MONITORS = {
 _OPTIONS = {
     "--bucket": dict(required=True, help="the bucket's root, as a path or URI"),
     "--bucket-name": dict(default=Bucket.name, help="what storage notices call the bucket"),
+    "--other-bucket": dict(
+        nargs=2, action="append", default=[], metavar=("NAME", "ROOT"), help="a further bucket"
+    ),
     "--watch": dict(default=DEFAULT_ZONES.watch, help="the prefix under which reports wait"),
     "--processed": dict(default=DEFAULT_ZONES.processed, help="the prefix of the archive"),
     "--failed": dict(default=DEFAULT_ZONES.failed, help="the prefix of the quarantine"),
@@ -44,6 +53,9 @@ _OPTIONS = {
     "--format": dict(default="parquet", help="the format of the files in that folder"),
     "--every": dict(help='keep running at this interval, such as "1 minute"'),
     "--target": dict(required=True, help="the folder of the table to write"),
+    "--quarantine": dict(required=True, help="the folder of the table of implausible rows"),
+    "--log": dict(required=True, help="the Parquet table of past ingestion's log records"),
+    "--since": dict(required=True, type=datetime.fromisoformat, help="an ISO time; UTC by default"),
     "--data": dict(required=True, help="the folder that holds the lab's four tables"),
     "--output": dict(help="write the result to this new Parquet folder instead of showing it"),
     "monitor": dict(choices=list(_MONITORS)),
@@ -71,7 +83,9 @@ def listen(spark: SparkSession, args: Namespace) -> DataFrame:
 def watch(spark: SparkSession, args: Namespace) -> DataFrame:
     """Ingest reports as they land in the inbox."""
     ingestion = _ingestion(spark, args)
-    watch_inbox(ingestion, args.dates, args.every).awaitTermination()
+    names = spark.readStream.schema("name string")
+    inventory = names.parquet(args.inventory) if args.inventory else None
+    watch_inbox(ingestion, args.dates, args.every, inventory).awaitTermination()
     return latest_outcomes(ingestion)
 
 
@@ -87,7 +101,7 @@ def resume(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def retry(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the good reports in quarantine."""
-    return recovery.retry_quarantined(_ingestion(spark, args))
+    return recovery.retry_quarantined(_ingestion(spark, args), _inventory(spark, args))
 
 
 def sweep(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -98,15 +112,38 @@ def sweep(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def upsert(spark: SparkSession, args: Namespace) -> DataFrame:
     """Let waiting reports replace the rows stored under their names."""
-    files = scan_reports(spark, _bucket(args))
-    return maintenance.upsert_reports(_results(spark, args).read(), files, _target(spark, args))
+    files = scan_reports(spark, _bucket(spark, args), _inventory(spark, args))
+    return maintenance.upsert_reports(_results_in_target(spark, args), files)
 
 
 def repair(spark: SparkSession, args: Namespace) -> DataFrame:
     """Correct swapped and lost test times from the archived reports."""
-    bucket, results = _bucket(args), _results(spark, args).read()
-    archived = fetch_reports(list_zone(spark, bucket, bucket.zones.processed), bucket)
-    return maintenance.repair_dates(results, archived, _target(spark, args), zones=bucket.zones)
+    ingestion, table = _ingestion(spark, args), _results_in_target(spark, args)
+    archived, zones = _archived(spark, args), ingestion.bucket.zones
+    return maintenance.repair_dates(table, archived, ingestion.outcomes(), zones=zones)
+
+
+def restore(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Put specimens that have vanished from the results back, from the archived reports."""
+    log = spark.read.schema(INGEST_LOG).parquet(args.log)
+    return restore_specimens(_results_in_target(spark, args), _archived(spark, args), log)
+
+
+def rollback(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Delete the rows loaded since a time, and return their reports to the inbox."""
+    return roll_back(_ingestion(spark, args), args.since.replace(tzinfo=args.since.tzinfo or UTC))
+
+
+def explain(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write what to fix in each waiting report that would be rejected."""
+    files = scan_reports(spark, _bucket(spark, args), _inventory(spark, args))
+    return record_rejections(files, _target(spark, args))
+
+
+def publish(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the corrected specimens for analysts, and quarantine the implausible ones."""
+    quarantine = ParquetTable(spark, args.quarantine)
+    return curate(_results(spark, args).read(), _target(spark, args), quarantine)
 
 
 def deduplicate(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -127,7 +164,10 @@ def history(spark: SparkSession, args: Namespace) -> DataFrame:
 def monitor(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a table up to date from a stream of notices, log records or results."""
     track, schema = _MONITORS[args.monitor]
-    stream = spark.readStream.load(args.source, args.format, schema)
+    if args.format == "parquet":
+        stream = ParquetTable(spark, args.source, schema).stream()
+    else:
+        stream = spark.readStream.load(args.source, args.format, schema)
     return track(stream, args.target, args.every).wait()
 
 
@@ -148,14 +188,18 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame], tuple[str, ...]] = {
     backfill: (*_INGESTION, "--dates", "--inventory"),
-    listen: (*_INGESTION, "--dates", "--source", "--format", "--every"),
-    watch: (*_INGESTION, "--dates", "--every"),
+    listen: (*_INGESTION, "--other-bucket", "--dates", "--source", "--format", "--every"),
+    watch: (*_INGESTION, "--dates", "--every", "--inventory"),
     archive: (*_INGESTION, "--inventory"),
     resume: (*_INGESTION, "--inventory"),
-    retry: _INGESTION,
+    retry: (*_INGESTION, "--inventory"),
     sweep: (*_INGESTION, "--source", "--format", "--inventory"),
-    upsert: (*_BUCKET, *_REWRITE),
-    repair: (*_BUCKET, *_REWRITE),
+    upsert: (*_BUCKET, *_REWRITE, "--inventory"),
+    repair: (*_INGESTION, "--target", "--inventory"),
+    restore: (*_BUCKET, *_REWRITE, "--log", "--inventory"),
+    rollback: (*_INGESTION, "--since"),
+    explain: (*_BUCKET, "--target", "--inventory"),
+    publish: (*_REWRITE, "--quarantine"),
     deduplicate: _REWRITE,
     compact: _REWRITE,
     history: _REWRITE,
@@ -192,13 +236,20 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def _bucket(args: Namespace) -> Bucket:
-    bucket = Bucket(args.bucket, Zones(args.watch, args.processed, args.failed), args.bucket_name)
+def _bucket(spark: SparkSession, args: Namespace, name: str = "", root: str = "") -> Bucket:
+    root = Folder(spark, root or args.bucket).qualified().path
+    bucket = Bucket(root, Zones(args.watch, args.processed, args.failed), name or args.bucket_name)
     if not bucket.connect().exists():
-        raise SystemExit(f"there is no bucket at {args.bucket}")
+        raise SystemExit(f"there is no bucket at {root}")
     return bucket
 
 
+def _archived(spark: SparkSession, args: Namespace) -> DataFrame:
+    bucket = _bucket(spark, args)
+    listed = list_zone(spark, bucket, bucket.zones.processed, _inventory(spark, args))
+    return fetch_reports(listed, bucket)
+
+
 def _results(spark: SparkSession, args: Namespace) -> Table:
     if args.results.startswith("table:"):
         return CatalogTable(spark, args.results.removeprefix("table:"))
@@ -209,8 +260,18 @@ def _target(spark: SparkSession, args: Namespace) -> ParquetTable:
     return ParquetTable(spark, args.target)
 
 
+def _results_in_target(spark: SparkSession, args: Namespace) -> ParquetTable:
+    """The table that a job changes in place: the results, or a copy of them."""
+    target = _target(spark, args)
+    if args.target != args.results:
+        target.replace(_results(spark, args).read())
+    return target
+
+
 def _ingestion(spark: SparkSession, args: Namespace) -> Ingestion:
-    return Ingestion(spark, _bucket(args), _results(spark, args), args.journal)
+    others = [_bucket(spark, args, *named) for named in getattr(args, "other_bucket", ())]
+    bucket, results = _bucket(spark, args), _results(spark, args)
+    return Ingestion(spark, bucket, results, args.journal, other_buckets=others)
 
 
 def _inventory(spark: SparkSession, args: Namespace) -> DataFrame | None:

@@ -77,5 +77,15 @@ def salted_join(
     return Salting.measure(rows, keys).join(rows, facts, how)
 
 
+def lookup_join(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like `salted_join` without the measuring pass, for `facts` that are nearly always few.
+
+    Spark broadcasts them once it has seen that they are small, and else splits the hot partitions.
+    """
+    return Salting(tuple(keys), {}).join(rows, facts, how)
+
+
 def _hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"

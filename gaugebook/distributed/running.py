@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from gaugebook.folders import materialize
 
 
+def numbered(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
+    """Add `name`: a long that rises along an order without ties, by one within a partition."""
+    return rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
+
+
 def with_running(
     rows: DataFrame,
     name: str,
@@ -45,3 +50,20 @@ def with_running(
         .where("_is_row")
         .drop("_range", "_is_row")
     )
+
+
+def with_latest(
+    rows: DataFrame, time: str, events: DataFrame, event_time: str, *, keys: Sequence[str]
+) -> DataFrame:
+    """Add the latest `event_time` of the row's keys that is not after its `time`, else null.
+
+    This is an as-of join that forms no pairs, so a key may have many rows and many events.
+    """
+    marks = events.select(*keys, F.col(event_time).alias(time)).distinct()
+    timeline = rows.withColumn("_asks", F.lit(True)).unionByName(
+        marks.withColumn("_asks", F.lit(False)), allowMissingColumns=True
+    )
+    # Rows that tie add nothing to the maximum, so their order does not matter.
+    happened = F.when(~F.col("_asks"), F.col(time))
+    latest = with_running(timeline, event_time, F.max, happened, keys=keys, order=[time, "_asks"])
+    return latest.where("_asks").drop("_asks")

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import re
 import secrets
 import tempfile
 import time
+from contextlib import closing
 from dataclasses import dataclass
+from functools import cached_property
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from gaugebook.session import overridden
 
@@ -30,30 +34,61 @@ class Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def exists(self) -> bool:
-        filesystem, path = self._resolve()
+        filesystem, path = self._resolved
         return filesystem.exists(path)
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file after all."""
+        filesystem, path = self._resolved
+        return filesystem.isFile(path)
+
+    def qualified(self) -> Folder:
+        """The folder with the scheme that Spark would assume, so that other clients agree on it."""
+        if re.match(r"[\w+.-]+:/", self.path):
+            return self
+        filesystem, path = self._resolved
+        return Folder(self.spark, filesystem.makeQualified(path).toString())
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names directly inside the folder that match; none if it does not exist."""
-        filesystem, path = self._resolve()
+        filesystem, path = self._resolved
         if not filesystem.exists(path):
             return []
-        matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        matching = self._glob(pattern)
         return sorted(entry.getPath().getName() for entry in filesystem.listStatus(path, matching))
 
-    def size(self) -> int:
-        """The bytes of all files in the folder."""
-        filesystem, path = self._resolve()
-        return filesystem.getContentSummary(path).getLength()
+    def modified_in_subfolders(self, name: str) -> dict[str, float]:
+        """For each subfolder that has a file of this name, when that was written, in seconds."""
+        filesystem, _ = self._resolved
+        named, times = self._glob(name), {}
+        for folder in self.names():
+            try:
+                for file in filesystem.listStatus((self / folder)._hadoop_path(), named):
+                    times[folder] = file.getModificationTime() / 1_000
+            except Py4JJavaError:
+                # Its owner may just have removed it.
+                if (self / folder / name).exists():
+                    raise
+        return times
+
+    def read_text(self, name: str) -> str:
+        filesystem, path = (self / name)._resolved
+        with closing(filesystem.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        filesystem, path = (self / name)._resolved
+        with closing(filesystem.create(path, True)) as stream:
+            stream.write(text.encode())
 
     def touch(self, name: str) -> None:
         """Create an empty marker file, which must not exist yet."""
-        filesystem, path = (self / name)._resolve()
+        filesystem, path = (self / name)._resolved
         filesystem.create(path, False).close()
 
     def move_files(self, names: list[str], target: Folder) -> None:
         """Move files into another folder under the same names."""
-        filesystem, target_path = target._resolve()
+        filesystem, target_path = target._resolved
         filesystem.mkdirs(target_path)
         for name in names:
             if not filesystem.rename((self / name)._hadoop_path(), (target / name)._hadoop_path()):
@@ -63,7 +98,7 @@ class Folder:
         """Create a subfolder with a unique name, which sorts after earlier ones of its prefix."""
         name = f"{prefix}-{time.time_ns():x}{secrets.token_hex(8)}"
         workspace = Workspace(self.spark, (self / name).path)
-        filesystem, path = workspace._resolve()
+        filesystem, path = workspace._resolved
         filesystem.mkdirs(path)
         return workspace
 
@@ -74,7 +109,11 @@ class Folder:
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
-    def _resolve(self):
+    def _glob(self, pattern: str):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+
+    @cached_property
+    def _resolved(self):
         path = self._hadoop_path()
         return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
 
@@ -84,12 +123,12 @@ class Workspace(Folder):
 
     def discard(self) -> None:
         """Remove the folder now."""
-        filesystem, path = self._resolve()
+        filesystem, path = self._resolved
         filesystem.delete(path, True)
 
     def discard_on_exit(self) -> None:
         """Remove the folder when the application ends."""
-        filesystem, path = self._resolve()
+        filesystem, path = self._resolved
         filesystem.deleteOnExit(path)
 
 
@@ -102,7 +141,7 @@ def shared_folder(spark: SparkSession) -> Folder:
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="gaugebook-"))
         path = context.getCheckpointDir()
-    return Folder(spark, path)
+    return Folder(spark, path).qualified()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Workspace:
@@ -128,6 +167,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return table
 
 
+def materialize_and_measure(frame: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """Like `materialize`, with the values of some aggregates from the same pass."""
+    observation = Observation()
+    named = (aggregate.alias(f"value_{i}") for i, aggregate in enumerate(aggregates))
+    return materialize(frame.observe(observation, *named)), list(observation.get.values())
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that `materialize` returned, once nothing will read them again."""
     for table in tables:

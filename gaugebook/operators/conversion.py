@@ -23,23 +23,33 @@ def coerce_sample(reports: DataFrame) -> DataFrame:
 
     A sample that is no number only loses its record. A number such as 1.5 makes the report bad.
     """
+    typed = compute_once(reports, samples=F.transform(_cells("sample"), to_whole_number))
+    return typed.withColumn("bad_sample", _any(bad_samples()))
+
+
+def bad_samples() -> Column:
+    """For each record of `body`, whether its sample is a number but not a whole one."""
 
     def is_bad(record: Column, sample: Column) -> Column:
         return sample.isNull() & is_number(cell_of(record, "sample"))
 
-    typed = compute_once(reports, samples=F.transform(_cells("sample"), to_whole_number))
-    return typed.withColumn("bad_sample", _any(F.zip_with("body", "samples", is_bad)))
+    return F.zip_with("body", "samples", is_bad)
 
 
 def parse_timestamps_strict(reports: DataFrame) -> DataFrame:
     """Add `test_times`, read day first, and `bad_timestamp` for a recorded time that is not."""
+    times = F.transform(_cells("timestamp_start"), timestamps.parse_strict)
+    typed = compute_once(reports, test_times=times)
+    return typed.withColumn("bad_timestamp", _any(bad_timestamps()))
+
+
+def bad_timestamps() -> Column:
+    """For each record of `body`, whether it has a time that could not be read."""
 
     def is_bad(record: Column, time: Column) -> Column:
         return time.isNull() & timestamps.is_recorded(cell_of(record, "timestamp_start"))
 
-    times = F.transform(_cells("timestamp_start"), timestamps.parse_strict)
-    typed = compute_once(reports, test_times=times)
-    return typed.withColumn("bad_timestamp", _any(F.zip_with("body", "test_times", is_bad)))
+    return F.zip_with("body", "test_times", is_bad)
 
 
 def parse_timestamps_inferred(reports: DataFrame) -> DataFrame:

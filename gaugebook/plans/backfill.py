@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from gaugebook.frames import union_all
 from gaugebook.layout import DateMode
-from gaugebook.operators.extraction import check_reports, select_records
+from gaugebook.operators.extraction import select_records
 from gaugebook.operators.outcomes import run_summary
-from gaugebook.plans.ingestion import Ingestion
+from gaugebook.plans.ingestion import OUTCOMES, Ingestion
 from gaugebook.sinks.parts import Parts
-from gaugebook.sources.reports import scan_reports
+from gaugebook.sources.reports import list_waiting, scan_reports
 
 
 def run_backfill(
@@ -22,9 +22,9 @@ def run_backfill(
     The returned totals include a stopped run that this one finishes, but not files that were
     counted before and only had to be moved again. `table_rows` is read back from the table.
     """
-    batches = ingestion.recover()
-    files = scan_reports(ingestion.spark, ingestion.bucket, inventory)
-    batches.append(ingestion.ingest(files, date_mode))
+    batches = [ingestion.spark.createDataFrame([], OUTCOMES).limit(0), *ingestion.recover()]
+    waiting = list_waiting(ingestion.spark, ingestion.bucket, inventory)
+    batches += ingestion.drain(waiting, date_mode)
     outcomes = union_all(
         batch.where("move_attempt = 1").select("status", "rows_inserted") for batch in batches
     )
@@ -48,7 +48,7 @@ def archive_without_loading(ingestion: Ingestion, inventory: DataFrame | None =
     ingestion.recover()
     files = scan_reports(ingestion.spark, ingestion.bucket, inventory)
     no_records = F.array().cast("array<int>")
-    outcomes = ingestion.commit(select_records(check_reports(files, ingestion.layout), no_records))
+    outcomes = ingestion.commit(select_records(ingestion.validate(files), no_records))
     return outcomes.select("source_file", "destination", "clash", "stored_as")
 
 

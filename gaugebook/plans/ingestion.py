@@ -9,40 +9,56 @@ steps, and a journal folder records how far it got:
 3. Its routes are written, which also says that the rows are stored.
 4. Its files are moved and their outcomes recorded. The batch is closed once no move has failed.
 
-Jobs on one inbox share one journal, and only one of them runs at a time.
+Jobs on one inbox share one journal, and take turns by holding its lease for each batch.
 """
 
 import logging
+import math
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugebook.folders import Folder
+from gaugebook.folders import Folder, Workspace, materialize_and_measure, release
 from gaugebook.frames import union_all
 from gaugebook.layout import DEFAULT_LAYOUT, DateMode, ReportLayout
+from gaugebook.lease import Lease
 from gaugebook.operators.conversion import add_lineage, to_results_schema
 from gaugebook.operators.extraction import SPECIMEN_SOURCES, check_reports, specimen_rows
 from gaugebook.operators.outcomes import file_outcomes, route_files
+from gaugebook.operators.rejections import explain_rejections
 from gaugebook.sinks.archive import archive_files, resolve_clashes
+from gaugebook.sinks.batch_log import BatchLog
 from gaugebook.sinks.parts import Parts
 from gaugebook.sinks.tables import Table, append_results
 from gaugebook.sources.bucket import Bucket
+from gaugebook.sources.reports import fetch_reports
 
 logger = logging.getLogger(__name__)
 
 OUTCOMES = """
     bucket string, source_file string, version string, processed_at timestamp, status string,
-    error_code string, read_error string, rows_inserted bigint, destination string, clash boolean,
-    move_attempt int, moved_to string, stored_as string, move_error string
+    error_code string, error_detail string, read_error string, rows_inserted bigint,
+    destination string, clash boolean, move_attempt int, moved_to string, stored_as string,
+    move_error string
 """
+BATCH_COUNTS = (
+    "processed_at timestamp, bucket string, outcome string, files bigint, rows_inserted bigint"
+)
+
+FILES_PER_BATCH = 1_000_000
 
 _BATCH_TIME = "%Y%m%dT%H%M%S%fZ"
+_FILE = ["bucket", "source_file"]
+_UPLOAD = [*_FILE, "version"]
 
 
 class Ingestion:
-    """A bucket, the results table that its reports go to, and the journal of their batches."""
+    """A bucket, the results table that its reports go to, and the journal of their batches.
+
+    Notices may also name one of the `other_buckets`, which must have the same zones.
+    """
 
     def __init__(
         self,
@@ -51,88 +67,151 @@ class Ingestion:
         results: Table,
         journal: str,
         layout: ReportLayout = DEFAULT_LAYOUT,
+        other_buckets: Sequence[Bucket] = (),
+        files_per_batch: int = FILES_PER_BATCH,
     ) -> None:
+        if any(other.zones != bucket.zones for other in other_buckets):
+            raise ValueError("all buckets must have the same zones")
         self.spark = spark
         self.bucket = bucket
+        self.other_buckets = other_buckets
         self.results = results
         self.journal = Folder(spark, journal)
         self.layout = layout
-        self._outcomes = Parts(self.journal / "outcomes")
+        self.files_per_batch = files_per_batch
+        self.lease = Lease(self.journal / "lease")
+        self._outcomes = BatchLog(self.journal / "outcomes", OUTCOMES)
+        self._counts = BatchLog(self.journal / "counts", BATCH_COUNTS)
+        self._own_batches: dict[str, Workspace] = {}
+
+    @property
+    def buckets(self) -> list[Bucket]:
+        return [self.bucket, *self.other_buckets]
+
+    def drain(self, listing: DataFrame, date_mode: DateMode = DateMode.STRICT) -> list[DataFrame]:
+        """Ingest the listed files in batches of about `files_per_batch`; return their outcomes.
+
+        A stop thus costs the work on one batch, however long the backlog is.
+        """
+        listed, (count,) = materialize_and_measure(listing, F.count("*"))
+        batches, outcomes = math.ceil(count / self.files_per_batch), []
+        for batch in range(batches):
+            some = listed.where(F.pmod(F.xxhash64("source_file"), F.lit(batches)) == batch)
+            outcomes.append(self.ingest(fetch_reports(some, *self.buckets), date_mode))
+        release(listed)
+        return outcomes
 
     def ingest(
         self, files: DataFrame, date_mode: DateMode = DateMode.STRICT, keep: Sequence[str] = ()
     ) -> DataFrame:
         """Validate, load and move fetched files as one batch, and return their outcomes."""
-        return self.commit(check_reports(files, self.layout, date_mode), keep)
+        return self.commit(self.validate(files, date_mode), keep)
+
+    def validate(self, files: DataFrame, date_mode: DateMode = DateMode.STRICT) -> DataFrame:
+        """Fetched files as the reports that `commit` takes."""
+        return explain_rejections(check_reports(files, self.layout, date_mode), self.layout)
 
     def commit(self, reports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Load and move validated reports as one batch; return their outcomes, and `keep`.
 
-        Uploads that belong to a batch which is still open are left to that batch.
+        Uploads that belong to a batch which is still open are left to that batch. An object that is
+        gone gets no new outcome if its name already has one. Reports that were read beforehand must
+        have been read under the `lease`.
         """
-        # A retry finds the batch's rows by this time, and some tables compare only milliseconds.
-        now = datetime.now(UTC)
-        processed_at = now.replace(microsecond=now.microsecond // 1_000 * 1_000)
-        batch = (self.journal / "batches").make_workspace(processed_at.strftime(_BATCH_TIME))
-        columns = ("bucket", "version", "read_error", *SPECIMEN_SOURCES, *keep)
-        plan = add_lineage(self._unclaimed(file_outcomes(reports, *columns)), processed_at)
-        planned = Parts(batch).write("reports", plan)
-        (self.journal / "open").touch(batch.name)
-
-        outcomes, closed = self._move(batch, self._load(batch, planned))
-        if closed:
-            batch.discard()
-        return outcomes
+        with self.lease.held():
+            # A retry finds the batch's rows by this time, and some tables keep only milliseconds.
+            now = datetime.now(UTC)
+            processed_at = now.replace(microsecond=now.microsecond // 1_000 * 1_000)
+            batch = (self.journal / "batches").make_workspace(processed_at.strftime(_BATCH_TIME))
+            self._own_batches[batch.name] = batch
+            columns = ("bucket", "version", "read_error", "error_detail", *SPECIMEN_SOURCES, *keep)
+            plan = add_lineage(self._unclaimed(file_outcomes(reports, *columns)), processed_at)
+            planned = Parts(batch).write("reports", plan)
+            self.lease.check()
+            (self.journal / "open").touch(batch.name)
+            return self._move(batch, self._load(batch, planned), is_replay=False)
 
     def recover(self) -> list[DataFrame]:
         """Finish the batches that a stop or a failed move left open, and return their outcomes."""
         finished = []
-        for batch in self._open_batches():
-            logger.info("Resuming batch %s", batch.name)
-            step, rows = self._latest_step(batch)
-            if step == "reports":
-                started = datetime.strptime(batch.name.partition("-")[0], _BATCH_TIME)
-                rows = self._load(batch, rows, retry_of=started.replace(tzinfo=UTC))
-            outcomes, _ = self._move(batch, rows)
-            finished.append(outcomes)
+        with self.lease.held():
+            for batch in self._open_batches():
+                logger.info("Resuming batch %s", batch.name)
+                step, rows = self._latest_step(batch)
+                if step == "reports":
+                    started = datetime.strptime(batch.name.partition("-")[0], _BATCH_TIME)
+                    rows = self._load(batch, rows, retry_of=started.replace(tzinfo=UTC))
+                finished.append(self._move(batch, rows, is_replay=True))
         return finished
 
     def outcomes(self) -> DataFrame:
         """What became of every file so far: one row per batch, file and attempt to move it."""
-        return self._outcomes.read(schema=OUTCOMES)
+        return self._outcomes.read()
+
+    def batch_counts(self) -> DataFrame:
+        """The files and rows of every batch, per bucket and `outcome`: processed or an error."""
+        return self._counts.read()
 
     def _load(
         self, batch: Folder, reports: DataFrame, retry_of: datetime | None = None
     ) -> DataFrame:
         rows = append_results(to_results_schema(specimen_rows(reports)), self.results, retry_of)
         logger.info("Batch %s appended %d rows", batch.name, rows)
-        return self._route(batch, route_files(reports.drop(*SPECIMEN_SOURCES), self.bucket.zones))
+        files = self._without_handled(reports.drop(*SPECIMEN_SOURCES))
+        return self._route(batch, route_files(files, self.bucket.zones))
 
     def _route(self, batch: Folder, files: DataFrame) -> DataFrame:
         steps = Parts(batch)
         attempt = len(steps.paths())
-        routes = resolve_clashes(files, self.bucket).withColumn("move_attempt", F.lit(attempt))
+        routes = resolve_clashes(files, self.buckets).withColumn("move_attempt", F.lit(attempt))
         return steps.write(f"routes{attempt:08d}", routes)
 
-    def _move(self, batch: Folder, routes: DataFrame) -> tuple[DataFrame, bool]:
-        name = f"{batch.name}-{max(Parts(batch).paths())}"
-        outcomes = self._outcomes.write(name, archive_files(routes, self.bucket))
+    def _move(self, batch: Folder, routes: DataFrame, is_replay: bool) -> DataFrame:
+        self.lease.check()
+        attempt = len(Parts(batch).paths()) - 1
+        moves = archive_files(routes, self.buckets, is_replay)
+        outcomes = self._outcomes.append(f"{batch.name}.{attempt}", moves)
+        if attempt == 1:
+            self._report(batch, outcomes)
         unmoved = outcomes.where("move_error IS NOT NULL")
         if unmoved.isEmpty():
-            (self.journal / "open").move_files([batch.name], self.journal / "closed")
-            return outcomes, True
-        logger.warning("Batch %s could not move all its files; the next run retries", batch.name)
-        self._route(batch, unmoved.drop("moved_to", "move_error"))
-        return outcomes, False
+            self._close(batch)
+        else:
+            logger.warning("Batch %s could not move every file; the next run retries", batch.name)
+            self._route(batch, unmoved.drop("moved_to", "move_error"))
+        return outcomes
+
+    def _report(self, batch: Folder, outcomes: DataFrame) -> None:
+        outcome = F.coalesce("error_code", "status").alias("outcome")
+        counts = outcomes.groupBy("processed_at", "bucket", outcome).agg(
+            F.count("*").alias("files"), F.sum("rows_inserted").alias("rows_inserted")
+        )
+        counts = self._counts.append(batch.name, counts)
+        if logger.isEnabledFor(logging.INFO):
+            failures = outcomes.where("status = 'failed'").select(*_FILE, outcome, "error_detail")
+            for failure in failures.toLocalIterator():
+                logger.info("Rejected %s/%s with %s: %s", *failure)
+            for count in counts.drop("processed_at").toLocalIterator():
+                logger.info("Batch %s, bucket %s, %s: %d files, %d rows", batch.name, *count)
+
+    def _close(self, batch: Folder) -> None:
+        (self.journal / "open").move_files([batch.name], self.journal / "closed")
+        if own := self._own_batches.pop(batch.name, None):
+            own.discard()
+        # An open batch may yet be replayed, and must then find its own parts to replace.
+        if not self._open_batches():
+            self._outcomes.compact()
+            self._counts.compact()
 
     def _unclaimed(self, reports: DataFrame) -> DataFrame:
-        claims = [
-            self._latest_step(batch)[1].select("source_file", "version")
-            for batch in self._open_batches()
-        ]
-        if not claims:
-            return reports
-        return reports.join(union_all(claims), ["source_file", "version"], "left_anti")
+        claims = [self._latest_step(batch)[1].select(_UPLOAD) for batch in self._open_batches()]
+        return reports.join(union_all(claims), _UPLOAD, "left_anti") if claims else reports
+
+    def _without_handled(self, files: DataFrame) -> DataFrame:
+        gone = files.where("version IS NULL").select(_FILE)
+        if not self._outcomes.keys() or gone.isEmpty():
+            return files
+        return files.join(self.outcomes().join(gone, _FILE, "left_semi"), _FILE, "left_anti")
 
     def _open_batches(self) -> list[Folder]:
         return [self.journal / "batches" / name for name in (self.journal / "open").names()]

@@ -6,12 +6,7 @@ from pyspark.sql import functions as F
 from gaugebook.distributed.joins import salted_join
 from gaugebook.folders import materialize
 from gaugebook.functions.names import base_name
-from gaugebook.operators.extraction import (
-    SPECIMEN_SOURCES,
-    check_reports,
-    select_records,
-    specimen_rows,
-)
+from gaugebook.operators.extraction import SPECIMEN_SOURCES, select_records, specimen_rows
 from gaugebook.operators.validation import specimen_count
 from gaugebook.plans.ingestion import Ingestion
 from gaugebook.schema import UNDATED_COLUMNS
@@ -37,7 +32,7 @@ def resume_interrupted(ingestion: Ingestion, inventory: DataFrame | None = None)
         .withColumn("stored", F.expr("coalesce(loaded_at >= updated_at, false)"))
     )
     files = fetch_reports(waiting.where("NOT stored"), ingestion.bucket)
-    reports = check_reports(files, ingestion.layout).unionByName(
+    reports = ingestion.validate(files).unionByName(
         waiting.where("stored"), allowMissingColumns=True
     )
     outcomes = ingestion.commit(reports, keep=["stored"])
@@ -57,28 +52,32 @@ def resume_interrupted(ingestion: Ingestion, inventory: DataFrame | None = None)
     )
 
 
-def retry_quarantined(ingestion: Ingestion) -> DataFrame:
+def retry_quarantined(ingestion: Ingestion, inventory: DataFrame | None = None) -> DataFrame:
     """Load and archive the good reports that an outage or a failed move put into quarantine.
 
     A specimen is skipped if a file with the same base name already stored it. Test times are not
     compared, since they may have been read in the other date mode. Rejected files stay where they
     are. Returns each file's `error_code`, `specimens`, `rows_inserted` and `location`.
     """
-    ingestion.recover()
     bucket = ingestion.bucket
-    files = fetch_reports(list_zone(ingestion.spark, bucket, bucket.zones.failed), bucket)
-    reports = materialize(
-        check_reports(files, ingestion.layout).select(
-            *files.drop("content").columns,
-            *SPECIMEN_SOURCES,
-            "error_code",
-            specimen_count().alias("specimens"),
-            base_name("source_file").alias("base_name"),
+    quarantined = list_zone(ingestion.spark, bucket, bucket.zones.failed, inventory)
+    files = fetch_reports(quarantined, bucket)
+    with ingestion.lease.held():
+        ingestion.recover()
+        reports = materialize(
+            ingestion.validate(files).select(
+                *files.drop("content").columns,
+                *SPECIMEN_SOURCES,
+                "error_code",
+                "error_detail",
+                specimen_count().alias("specimens"),
+                base_name("source_file").alias("base_name"),
+            )
         )
-    )
-    unstored = _unstored_records(reports, ingestion.results.read())
-    trimmed = select_records(reports.join(unstored, "source_file", "left"), F.col("record_nos"))
-    return ingestion.commit(trimmed, keep=["specimens"]).select(
+        unstored = _unstored_records(reports, ingestion.results.read())
+        trimmed = select_records(reports.join(unstored, "source_file", "left"), F.col("record_nos"))
+        outcomes = ingestion.commit(trimmed, keep=["specimens"])
+    return outcomes.select(
         F.col("source_file").alias("name"),
         "error_code",
         "specimens",

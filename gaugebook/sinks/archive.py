@@ -1,31 +1,32 @@
 """Move handled reports into the archive or the quarantine, from Spark tasks."""
 
+from collections.abc import Sequence
+from functools import partial
+
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugebook.distributed.joins import salted_join
+from gaugebook.distributed.joins import lookup_join
 from gaugebook.functions.names import base_name
-from gaugebook.session import task_count
 from gaugebook.sources.bucket import Bucket, BucketClient, with_bucket
+from gaugebook.sources.reports import spread_files
 
 _CHECKS = pa.schema({"taken": pa.bool_()})
 _MOVES = pa.schema({"arrived": pa.bool_(), "move_error": pa.string()})
 
 
-def resolve_clashes(routes: DataFrame, bucket: Bucket) -> DataFrame:
+def resolve_clashes(routes: DataFrame, buckets: Sequence[Bucket]) -> DataFrame:
     """Add `clash`, and the name `stored_as` under which each routed file will be kept.
 
     Destinations keep only the base name, so they clash when files share it or an object already has
     it. Such a file goes to `clashes/<id>/<base name>` in the same zone, and overwrites nothing.
     """
-    shared = (
-        routes.groupBy("destination")
-        .agg((F.count("version") > 1).alias("shared"))
-        .where("shared")
-    )
-    flagged = _spread(salted_join(routes, shared, ["destination"], "left"))
-    checked = with_bucket(flagged, bucket, _is_taken, ["destination"], _CHECKS)
+    place = ["bucket", "destination"]
+    shared = routes.groupBy(place).agg((F.count("version") > 1).alias("shared")).where("shared")
+    flagged = spread_files(lookup_join(routes, shared, place, "left"))
+    checked = with_bucket(flagged, buckets, _is_taken, ["destination"], _CHECKS)
 
     name = base_name("destination")
     zone = F.left("destination", F.length("destination") - F.length(name))
@@ -40,17 +41,21 @@ def resolve_clashes(routes: DataFrame, bucket: Bucket) -> DataFrame:
     )
 
 
-def archive_files(routes: DataFrame, bucket: Bucket) -> DataFrame:
+def archive_files(
+    routes: DataFrame, buckets: Sequence[Bucket], is_replay: bool = True
+) -> DataFrame:
     """Move each file to `stored_as` when the result is computed; add `moved_to` and `move_error`.
 
     Repeating a move changes nothing, so tasks may be retried. `moved_to` is the file's destination.
     It and `stored_as` are null if the move failed, if there was no such object, or if the file was
     uploaded again since it was read, in which case it waits for the next run.
+
+    Pass `is_replay=False` if the new names have only just been found free, which saves a request.
     """
     inputs = ["source_file", "version", "stored_as"]
-    arrived = F.col("arrived")
+    move, arrived = partial(_move, is_replay=is_replay), F.col("arrived")
     return (
-        with_bucket(_spread(routes), bucket, _move, inputs, _MOVES)
+        with_bucket(spread_files(routes), buckets, move, inputs, _MOVES)
         .withColumns(
             {
                 "moved_to": F.when(arrived, F.col("destination")),
@@ -61,26 +66,25 @@ def archive_files(routes: DataFrame, bucket: Bucket) -> DataFrame:
     )
 
 
-def _spread(routes: DataFrame) -> DataFrame:
-    return routes.repartition(task_count(routes.sparkSession), "source_file")
-
-
-def _is_taken(client: BucketClient, name: str) -> tuple[bool]:
+def _is_taken(client: BucketClient | None, name: str) -> tuple[bool]:
     try:
-        return (client.stat(name).version is not None,)
+        return (client is not None and client.stat(name).version is not None,)
     except OSError:
         return (True,)
 
 
 def _move(
-    client: BucketClient, name: str, version: str | None, new_name: str
+    client: BucketClient | None, name: str, version: str | None, new_name: str, is_replay: bool
 ) -> tuple[bool, str | None]:
     if version is None:
         return False, None
+    if client is None:
+        return False, "this job was not given the file's bucket"
+    is_first_try = not is_replay and TaskContext.get().attemptNumber() == 0
     try:
-        current = client.stat(name).version
-        occupied = client.stat(new_name).version is not None
-        if name == new_name or current != version:
+        stays = name == new_name or client.stat(name).version != version
+        occupied = (stays or not is_first_try) and client.stat(new_name).version is not None
+        if stays:
             return occupied, None
         # Equal bytes are this file's own copy, from a move that stopped half way.
         if occupied and client.read(new_name) != client.read(name):

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from gaugebook.folders import Folder
-from gaugebook.sinks.parts import Parts
+from gaugebook.sinks.batch_log import PARTS_PER_MERGE, BatchLog
 
 
 class KeyedTable:
     """Each micro-batch writes only the rows that it changed, and readers take the latest per key.
 
-    After `fold_after` batches the changes are folded into one part, so a key never has more
-    versions than that. Pass a `schema` if the table may be read before its first batch.
+    Every `fold_after` parts of one size are folded into one, which leaves the older and larger
+    parts alone. Pass a `schema` if the table may be read before its first batch.
     """
 
     def __init__(
@@ -23,16 +23,15 @@ class KeyedTable:
         path: str,
         keys: Sequence[str],
         schema: StructType | None = None,
-        fold_after: int = 32,
+        fold_after: int = PARTS_PER_MERGE,
     ) -> None:
-        self._parts = Parts(Folder(spark, path))
+        versioned = schema and StructType([*schema, StructField("_batch", LongType())])
+        self._log = BatchLog(Folder(spark, path), versioned, fold_after)
         self._keys = keys
-        self._schema = schema and StructType([*schema, StructField("_batch", LongType())])
-        self._fold_after = fold_after
 
     def holds(self, batch_id: int) -> bool:
         """Whether the changes of a micro-batch are already stored."""
-        return any(int(name) >= batch_id for name in self._parts.paths())
+        return any(int(key) >= batch_id for key in self._log.keys())
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Store a micro-batch's rows, at most one per key. Doing so again changes nothing."""
@@ -40,20 +39,13 @@ class KeyedTable:
             # A stateful stream commits its state only if the replayed batch is computed.
             changes.write.format("noop").mode("append").save()
             return
-        earlier = list(self._parts.paths())
-        changes = changes.withColumn("_batch", F.lit(batch_id).cast("long"))
-        if len(earlier) < self._fold_after:
-            self._parts.write(f"{batch_id:012d}", changes)
-        else:
-            everything = self._parts.read(earlier, self._schema).unionByName(changes)
-            self._parts.write(f"{batch_id:012d}", self._latest(everything))
-            self._parts.retire(earlier)
+        self._log.append(str(batch_id), changes.withColumn("_batch", F.lit(batch_id).cast("long")))
+        self._log.compact(self._latest)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        names = list(self._parts.paths())
-        rows = self._parts.read(names, self._schema)
-        return (self._latest(rows) if len(names) > 1 else rows).drop("_batch")
+        rows = self._log.read()
+        return (self._latest(rows) if len(self._log.keys()) > 1 else rows).drop("_batch")
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_batch")))

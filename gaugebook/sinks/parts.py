@@ -1,6 +1,7 @@
 """Parquet datasets that appear whole or not at all, on any file system or object store."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from gaugebook.folders import Folder
 
 @dataclass(frozen=True)
 class Parts:
-    """Named datasets under one folder, each written once.
+    """Named datasets under one folder. Of several attempts at one name, the last counts.
 
     Every attempt writes to a subfolder of its own and then creates a marker in `_committed`.
     Readers follow the markers, so what a stopped job left behind is never seen.
@@ -21,26 +22,20 @@ class Parts:
 
     def paths(self) -> dict[str, str]:
         """The folder of each committed part, in the order of their names."""
-        return {
-            marker.rpartition("-")[0]: (self.folder / marker).path
-            for marker in self._markers.names()
-        }
-
-    def write(
-        self,
-        name: str,
-        frame: DataFrame,
-        partition_by: Sequence[str] = (),
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> DataFrame:
-        """Write a part and return it as read back. `check` may raise to stop it being committed."""
-        attempt = self.folder.make_workspace(name)
-        frame.write.partitionBy(*partition_by).mode("append").parquet(attempt.path)
-        written = self.folder.spark.read.schema(frame.schema).parquet(attempt.path)
-        if check:
-            check(written)
-        self._markers.touch(attempt.name)
-        return written
+        return {_name(marker): (self.folder / marker).path for marker in self._markers.names()}
+
+    @contextmanager
+    def attempt(self, name: str) -> Iterator[Folder]:
+        """A new folder to fill, which becomes the part unless the `with` block raises."""
+        folder = self.folder.make_workspace(name)
+        yield folder
+        self._markers.touch(folder.name)
+
+    def write(self, name: str, frame: DataFrame) -> DataFrame:
+        """Write a part and return it as read back."""
+        with self.attempt(name) as folder:
+            frame.write.mode("append").parquet(folder.path)
+        return self.folder.spark.read.schema(frame.schema).parquet(folder.path)
 
     def read(
         self, names: Iterable[str] | None = None, schema: StructType | str | None = None
@@ -54,10 +49,14 @@ class Parts:
 
     def retire(self, names: Iterable[str]) -> None:
         """Stop listing superseded parts. Their data stays, and `_retired` says which they are."""
-        paths = self.paths()
-        markers = [paths[name].rpartition("/")[2] for name in names]
+        superseded = set(names)
+        markers = [marker for marker in self._markers.names() if _name(marker) in superseded]
         self._markers.move_files(markers, self.folder / "_retired")
 
     @property
     def _markers(self) -> Folder:
         return self.folder / "_committed"
+
+
+def _name(marker: str) -> str:
+    return marker.rpartition("-")[0]

@@ -1,20 +1,39 @@
 """The results table, as a Parquet folder or as a table of a Spark catalog."""
 
-from collections.abc import Callable, Sequence
+from __future__ import annotations
+
+from collections.abc import Callable, Collection, Iterator
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
 from datetime import datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugebook.folders import Folder, scratch_folder
+from gaugebook.frames import union_all
 from gaugebook.functions.clock import rig_month
+from gaugebook.lease import Lease
 from gaugebook.schema import SPECIMEN_RESULTS
 from gaugebook.sinks.parts import Parts
 
 TEST_MONTH = "test_month"
+DATA_FILE = "data_file"
+
 _MONTH_FOLDERS = f"{TEST_MONTH}=*"
+_VERSIONS = "_versions"
+_PATCH = "_patch"
+_REPLACED_FILES = "_replaced_files"
+_APPENDED = "appended"
+
+# Tasks publish their own files. So nothing is renamed when the job ends, and it cannot publish the
+# leftovers of a killed one. The name tells appended files from rewritten ones.
+_APPEND_OPTIONS = {
+    "mapreduce.fileoutputcommitter.algorithm.version": "2",
+    "mapreduce.output.basename": _APPENDED,
+}
 
 
 class Table(Protocol):
@@ -27,71 +46,135 @@ class Table(Protocol):
         """Add rows, and return once they are stored."""
 
 
+@dataclass(frozen=True)
+class Snapshot:
+    """The `rows` of a table in one of its versions, each with the `data_file` that holds it."""
+
+    rows: DataFrame
+    version: int
+
+    def in_files(self, files: Collection[str]) -> DataFrame:
+        """The rows of some data files. No other file is opened."""
+        return self.rows.where(_is_one_of(files)).drop(DATA_FILE)
+
+
 class ParquetTable:
-    """A folder of Parquet files that any tool can read, flat or with a subfolder per test month.
+    """A folder of Parquet files, flat or with a subfolder per test month.
+
+    While rows are only appended, any tool can read the folder. Rewrites never touch stored files,
+    but publish a version below `_versions`: either all rows anew, or a patch that stands in for
+    some data files. From then on, read the table through this class.
 
-    `replace` never touches stored files. It writes a new version below `_versions`, and from then
-    on `location` is the folder to read and append to. Pass `schema=None` to read a derived table,
-    such as the revision history, with whatever columns it has.
+    A table may start as another one, its `origin`, which it reads but never changes. Pass
+    `schema=None` to read a derived table, such as the revision history, with its own columns.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | None = SPECIMEN_RESULTS
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = SPECIMEN_RESULTS,
+        origin: ParquetTable | None = None,
     ) -> None:
         self._folder = Folder(spark, path)
-        self._versions = Parts(self._folder / "_versions")
+        self._versions = Parts(self._folder / _VERSIONS)
+        self._lease = Lease(self._folder / "_lease")
         self._schema = schema
+        self._origin = origin
 
     @property
     def location(self) -> Folder:
-        """The folder that holds the current rows."""
-        versions = list(self._versions.paths().values())
-        return Folder(self._folder.spark, versions[-1]) if versions else self._folder
+        """The folder that appends go to: that of the last full rewrite, or the table's own."""
+        full = [path for name, path in self._version_paths().items() if _PATCH not in name]
+        return Folder(self._folder.spark, full[-1]) if full else self._folder
 
     def read(self) -> DataFrame:
-        if self._schema is None:
-            return self._folder.spark.read.parquet(self.location.path)
-        return self._read(self._schema)
+        return self._read(self._schema).drop(DATA_FILE)
+
+    def snapshot(self) -> Snapshot:
+        """The table as it is now, to compute a `patch` from."""
+        version = len(self._version_paths())
+        return Snapshot(self._read(self._schema), version)
+
+    def stream(self) -> DataFrame:
+        """A stream of the rows that were and will be appended. Rewrites add nothing to it."""
+        parent, _, name = self._folder.qualified().path.rstrip("/").rpartition("/")
+        places = ("", f"{_MONTH_FOLDERS}/")
+        later = (f"{name}/{_VERSIONS}/*/{place}{_APPENDED}-*" for place in places)
+        # A file stream wants a folder or a pattern. The braces let the table be a single file too.
+        reader = self._folder.spark.readStream.schema(self._schema)
+        return reader.parquet(f"{parent}/{{{','.join([name, *later])}}}", recursiveFileLookup=True)
 
     def append(self, rows: DataFrame) -> None:
-        # Spark's own append shares one _temporary folder, from which a later job would publish
-        # the leftovers of a killed one.
-        location = self.location
-        staging = location.make_workspace("_staging")
-        by_month = location.names(_MONTH_FOLDERS)
-        writer = with_test_month(rows).write.partitionBy(TEST_MONTH) if by_month else rows.write
-        writer.mode("append").parquet(staging.path)
-        for month in staging.names(_MONTH_FOLDERS):
-            (staging / month).move_files((staging / month).names("*.parquet"), location / month)
-        staging.move_files(staging.names("*.parquet"), location)
-        staging.discard()
+        with self._lease.held():
+            location = self.location
+            _writer(rows, _is_by_month(location)).options(**_APPEND_OPTIONS).parquet(location.path)
 
     def replace(
         self,
         rows: DataFrame,
-        partition_by: Sequence[str] = (),
+        by_month: bool = False,
         check: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
         """Make `rows` the table's content in one step, unless `check` raises on the written rows.
 
-        They may be computed from the table itself. Then nothing is published if rows have been
-        appended meanwhile, since the new version would lack them.
+        A table that is divided by month stays so. The rows may be computed from the table itself.
+        Then nothing is published if it has changed meanwhile, since the change would be lost.
         """
-
-        def check_before_publishing(written: DataFrame) -> None:
+        by_month = by_month or ("timestamp_start" in rows.columns and self._is_by_month())
+        with self._new_version(len(self._version_paths()), rows, by_month) as folder:
+            written = _read_folder(folder, rows.schema).drop(DATA_FILE)
             if check:
                 check(written)
-            used, stored = set(rows.inputFiles()), set(self._read(rows.schema).inputFiles())
-            if used & stored and stored - used:
+            if _reads_only_some_files(rows, self._read(rows.schema).drop(DATA_FILE)):
                 raise RuntimeError("rows were appended during the rewrite; run it again")
+        return written
 
-        number = 1 + max((int(name[1:]) for name in self._versions.paths()), default=0)
-        return self._versions.write(f"v{number:08d}", rows, partition_by, check_before_publishing)
+    def patch(self, base: Snapshot, files: Collection[str], rows: DataFrame) -> DataFrame:
+        """Let `rows` take the place of some data `files` in one step, and return them as read back.
 
-    def _read(self, schema: StructType) -> DataFrame:
-        location = self.location
-        paths = [location.path] if location.exists() else []
-        return self._folder.spark.read.schema(schema).parquet(*paths).select(*schema.names)
+        All other files stay as they are, and so do rows that have been appended since `base`.
+        """
+        with self._new_version(base.version, rows, self._is_by_month(), _PATCH) as folder:
+            folder.write_text(_REPLACED_FILES, "\n".join(files))
+        return _read_folder(folder, rows.schema).drop(DATA_FILE)
+
+    @contextmanager
+    def _new_version(
+        self, after: int, rows: DataFrame, by_month: bool, kind: str = ""
+    ) -> Iterator[Folder]:
+        """Write rows, and publish them after the `with` block, which other writers wait for."""
+        with ExitStack() as stack, self._versions.attempt(f"v{after + 1:08d}{kind}") as folder:
+            _writer(rows, by_month).parquet(folder.path)
+            stack.enter_context(self._lease.held())
+            yield folder
+            self._lease.check()
+            if len(self._version_paths()) != after:
+                raise RuntimeError("the table was rewritten meanwhile; run the job again")
+
+    def _version_paths(self) -> dict[str, str]:
+        return {} if self._folder.is_file() else self._versions.paths()
+
+    def _layers(self) -> tuple[list[Folder], set[str]]:
+        """The folders that hold the current rows, and the files in them that were replaced."""
+        folders, replaced = self._origin._layers() if self._origin else ([], set())
+        folders.append(self._folder)
+        for name, path in self._version_paths().items():
+            folder = Folder(self._folder.spark, path)
+            if _PATCH in name:
+                folders.append(folder)
+                replaced.update(folder.read_text(_REPLACED_FILES).splitlines())
+            else:
+                folders, replaced = [folder], set()
+        return folders, replaced
+
+    def _is_by_month(self) -> bool:
+        return any(map(_is_by_month, self._layers()[0]))
+
+    def _read(self, schema: StructType | None) -> DataFrame:
+        folders, replaced = self._layers()
+        rows = union_all(_read_folder(folder, schema) for folder in folders)
+        return rows.where(~_is_one_of(replaced)) if replaced else rows
 
 
 class CatalogTable:
@@ -115,18 +198,21 @@ class CatalogTable:
             rows.write.format(self._provider).saveAsTable(self._name)
 
 
-def with_test_month(specimens: DataFrame) -> DataFrame:
-    """Add the column by which a compacted table is divided, and arrange the rows for writing it.
+def month_of_test() -> Column:
+    """The value by which a compacted table is divided."""
+    return F.coalesce(rig_month("timestamp_start"), F.lit("unknown")).alias(TEST_MONTH)
 
-    Rebalancing gives files of even size, so a busy month is written by many tasks.
-    """
-    month = F.coalesce(rig_month("timestamp_start"), F.lit("unknown"))
-    return specimens.withColumn(TEST_MONTH, month).hint("rebalance", TEST_MONTH)
 
+def data_files(rows: DataFrame) -> list[str]:
+    """The files that hold these rows of a `Snapshot`: at most those that Spark listed for it."""
+    return rows.select(DATA_FILE).distinct().toArrow()[DATA_FILE].to_pylist()
 
-def scratch_table(spark: SparkSession, purpose: str) -> ParquetTable:
+
+def scratch_table(
+    spark: SparkSession, purpose: str, origin: ParquetTable | None = None
+) -> ParquetTable:
     """A new table on shared storage that lasts until the application ends."""
-    return ParquetTable(spark, scratch_folder(spark, purpose).path)
+    return ParquetTable(spark, scratch_folder(spark, purpose).path, origin=origin)
 
 
 def append_results(specimens: DataFrame, table: Table, retry_of: datetime | None = None) -> int:
@@ -142,3 +228,35 @@ def append_results(specimens: DataFrame, table: Table, retry_of: datetime | None
     appended = Observation()
     table.append(specimens.observe(appended, F.count("*").alias("rows")))
     return appended.get["rows"]
+
+
+def _is_by_month(folder: Folder) -> bool:
+    return bool(folder.names(_MONTH_FOLDERS))
+
+
+def _writer(rows: DataFrame, by_month: bool) -> DataFrameWriter:
+    if not by_month:
+        return rows.write.mode("append")
+    # Rebalancing gives files of even size, so a busy month is written by many tasks.
+    arranged = rows.select("*", month_of_test()).hint("rebalance", TEST_MONTH)
+    return arranged.write.mode("append").partitionBy(TEST_MONTH)
+
+
+def _read_folder(folder: Folder, schema: StructType | None) -> DataFrame:
+    """The rows of one folder, with their file's name in it, which is unique in the whole table."""
+    reader = folder.spark.read if schema is None else folder.spark.read.schema(schema)
+    rows = reader.parquet(*([folder.path] if folder.exists() else []))
+    name = F.substring_index("_metadata.file_path", "/", -2 if _is_by_month(folder) else -1)
+    return rows.select("*", name.alias(DATA_FILE)).drop(TEST_MONTH)
+
+
+def _is_one_of(files: Collection[str]) -> Column:
+    quoted = ", ".join("'" + name.replace("'", r"\'") + "'" for name in files)
+    return F.expr(f"{DATA_FILE} IN ({quoted})") if files else F.lit(False)
+
+
+def _reads_only_some_files(rows: DataFrame, table: DataFrame) -> bool:
+    """Whether `rows` come from some of a table's files but not all. The names stay in the JVM."""
+    frames = rows, table, rows.union(table)
+    used, stored, either = (len(frame._jdf.inputFiles()) for frame in frames)
+    return 0 < used + stored - either < stored

@@ -12,8 +12,10 @@ import re
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from itertools import batched, chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -30,6 +32,7 @@ _PARALLEL_REQUESTS = 32
 # A task hands its downloads to Spark whenever it holds this many bytes.
 _PORTION_BYTES = 4 << 20
 
+_ENTRIES_PER_PAGE = 1_000
 _EPOCH = datetime.fromtimestamp(0, UTC)
 
 
@@ -82,15 +85,24 @@ class BucketClient:
         """Whether the bucket itself is there."""
         return self.filesystem.get_file_info(self._root).type == fs.FileType.Directory
 
-    def entries(self, folder: str) -> list[Entry]:
-        """What lies directly in a folder; nothing if it does not exist."""
-        selector = fs.FileSelector(self.path(folder).rstrip("/"), allow_not_found=True)
-        return [
+    def entries(self, folder: str) -> Iterator[Entry]:
+        """What lies directly in a folder; nothing if it does not exist.
+
+        A mounted folder is read page by page. Arrow fetches a remote one in a single call.
+        """
+        path = self.path(folder).rstrip("/")
+        if self._is_mounted:
+            pages = batched(_paths_in(path), _ENTRIES_PER_PAGE)
+            infos = chain.from_iterable(map(self.filesystem.get_file_info, pages))
+        else:
+            infos = self.filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
+        return (
             Entry(f"{folder}{info.base_name}/")
             if info.type == fs.FileType.Directory
             else _entry(folder + info.base_name, info)
-            for info in self.filesystem.get_file_info(selector)
-        ]
+            for info in infos
+            if info.type != fs.FileType.NotFound
+        )
 
     def stat(self, name: str) -> Entry:
         """An object as it is now. It has no version if there is no such object."""
@@ -116,7 +128,7 @@ class BucketClient:
 
     def each(self, request: Callable, items: Iterable) -> Iterator:
         """Like `map`, with a bounded number of requests in flight if the store is remote."""
-        if isinstance(self.filesystem, fs.LocalFileSystem):
+        if self._is_mounted:
             yield from map(request, items)
             return
         with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
@@ -127,22 +139,33 @@ class BucketClient:
                     yield pending.popleft().result()
             yield from (future.result() for future in pending)
 
+    @property
+    def _is_mounted(self) -> bool:
+        return isinstance(self.filesystem, fs.LocalFileSystem)
+
 
 def with_bucket(
     frame: DataFrame,
-    bucket: Bucket,
+    buckets: Sequence[Bucket],
     request: Callable[..., tuple],
     inputs: Sequence[str],
     outputs: pa.Schema,
 ) -> DataFrame:
-    """Call `request(client, *inputs)` for every row, in its task, and add what that returns."""
+    """Call `request(client, *inputs)` for every row, in its task, and add what that returns.
+
+    The client is that of the row's `bucket`, or None if none of the `buckets` has that name.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        client = bucket.connect()
+        clients = {bucket.name: bucket.connect() for bucket in buckets}
+
+        def answer(row: tuple) -> tuple:
+            return request(clients.get(row[0]), *row[1:])
+
         for batch in batches:
-            arguments = zip(*(batch[name].to_pylist() for name in inputs))
+            arguments = zip(*(batch[name].to_pylist() for name in ("bucket", *inputs)))
             done = 0
-            for answers in _in_portions(client.each(lambda row: request(client, *row), arguments)):
+            for answers in _in_portions(clients[buckets[0].name].each(answer, arguments)):
                 rows = batch.slice(done, len(answers))
                 for field, values in zip(outputs, zip(*answers)):
                     rows = rows.append_column(field, pa.array(values, field.type))
@@ -153,6 +176,11 @@ def with_bucket(
     return frame.mapInArrow(run, schema)
 
 
+def _paths_in(folder: str) -> Iterator[str]:
+    with suppress(FileNotFoundError, NotADirectoryError), os.scandir(folder) as found:
+        yield from (entry.path for entry in found)
+
+
 def _in_portions(answers: Iterable[tuple]) -> Iterator[list[tuple]]:
     portion, size = [], 0
     for answer in answers:

@@ -1,65 +1,37 @@
 """The inbox as a stream of report files.
 
-The inbox is treated as a queue: a micro-batch holds whatever is waiting, and a file leaves the
-stream by being moved. Unlike Spark's file stream this keeps no list of all paths ever seen, and it
-notices hidden files, empty files and a new upload under an old name.
+At every trigger, tasks list the inbox as they do for a batch job. Unlike Spark's file stream this
+lists nothing in the application's main process, and it notices hidden files, empty files and a new
+upload under an old name.
 """
 
-import time
-from collections.abc import Iterator
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
-from gaugebook.layout import Zones
 from gaugebook.sources.bucket import Bucket
-from gaugebook.sources.reports import fetch_reports, folder_of, list_reports, walk
-
-
-def stream_reports(spark: SparkSession, bucket: Bucket) -> DataFrame:
-    """A stream of the waiting reports with their bytes, with the columns of `scan_reports`."""
-    spark.dataSource.register(InboxSource)
-    busy_folders = spark.readStream.format(InboxSource.name()).load(
-        root=bucket.root, **asdict(bucket.zones)
-    )
-    return fetch_reports(list_reports(busy_folders, bucket, bucket.zones.watch), bucket)
-
-
-class InboxSource(DataSource):
-    """Emits the name of the inbox folder at every trigger at which a report is waiting in it."""
-
-    @classmethod
-    def name(cls) -> str:
-        return "report_inbox"
-
-    def schema(self) -> str:
-        return "name string"
-
-    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
-        zones = Zones(self.options["watch"], self.options["processed"], self.options["failed"])
-        return _InboxReader(Bucket(self.options["root"], zones))
+from gaugebook.sources.reports import fetch_reports, folder_of, list_reports, look_up_reports
 
 
-class _InboxReader(DataSourceStreamReader):
-    def __init__(self, bucket: Bucket) -> None:
-        self._bucket = bucket
-        self._folder = folder_of(bucket.zones.watch)
-        self._last_seen_ns = 0
+def stream_reports(
+    spark: SparkSession, bucket: Bucket, inventory: DataFrame | None = None
+) -> DataFrame:
+    """A stream of the waiting reports with their bytes, with the columns of `scan_reports`.
 
-    def initialOffset(self) -> dict:
-        return {"last_seen_ns": 0}
+    Each upload comes once per checkpoint, however long it waits; the state has one entry for each.
+    """
+    uploads = stream_waiting(spark, bucket, inventory).dropDuplicates(["source_file", "version"])
+    return fetch_reports(uploads, bucket)
 
-    def latestOffset(self) -> dict:
-        bucket = self._bucket
-        entries = walk(bucket.connect(), bucket, bucket.zones.watch, [self._folder], float("inf"))
-        if any(entry.name.lower().endswith(".csv") for entry in entries):
-            self._last_seen_ns = time.time_ns()
-        return {"last_seen_ns": self._last_seen_ns}
 
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [InputPartition(self._folder)]
+def stream_waiting(
+    spark: SparkSession, bucket: Bucket, inventory: DataFrame | None = None
+) -> DataFrame:
+    """The inbox as a queue: each micro-batch lists all that waits, for a job that moves it away.
 
-    def read(self, partition: InputPartition) -> Iterator[tuple[str]]:
-        yield (partition.value,)
+    With a stream of the store's `inventory` (name), the arriving names are looked up instead.
+    """
+    prefix = bucket.zones.watch
+    if inventory is not None:
+        return look_up_reports(inventory, bucket, prefix)
+    triggers = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return list_reports(triggers.select(F.lit(folder_of(prefix)).alias("name")), bucket, prefix)

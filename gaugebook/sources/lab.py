@@ -7,6 +7,7 @@ from gaugebook import schema
 from gaugebook.folders import Folder
 from gaugebook.functions.names import is_csv, is_report, is_waiting
 from gaugebook.layout import DEFAULT_ZONES
+from gaugebook.sinks.tables import ParquetTable
 
 SCHEMAS = {
     "bucket_objects": schema.BUCKET_OBJECTS,
@@ -15,18 +16,23 @@ SCHEMAS = {
     "ingest_log": schema.INGEST_LOG,
 }
 
-_SPLIT_BYTES = 16 << 20
+
+def table(spark: SparkSession, data_dir: str, name: str) -> ParquetTable:
+    """One of the four tables, which must exist."""
+    folder = Folder(spark, f"{data_dir}/{name}.parquet")
+    if not folder.exists():
+        raise FileNotFoundError(f"there is no table at {folder.path}")
+    return ParquetTable(spark, folder.path, SCHEMAS[name])
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the four tables."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """The current rows of one of the four tables."""
+    return table(spark, data_dir, name).read()
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the four tables, as a stream of the files that are added to it."""
-    # A file stream wants a folder or a pattern. The braces let the table be a single file too.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    """One of the four tables, as a stream of the rows that are appended to it."""
+    return table(spark, data_dir, name).stream()
 
 
 def bucket_objects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,13 +81,5 @@ def all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def _files(
     spark: SparkSession, data_dir: str, wanted: Column, streaming: bool = False
 ) -> DataFrame:
-    snapshot = bucket_objects(spark, data_dir)
-    objects = stream_table(spark, data_dir, "bucket_objects") if streaming else snapshot
-    files = objects.where(wanted).withColumnRenamed("name", "source_file")
-    # Parsing costs far more than scanning, so a snapshot too small to give every core a split is
-    # worth one shuffle. A larger one is parsed where it is read.
-    cores = spark.sparkContext.defaultParallelism
-    table = Folder(spark, f"{data_dir}/bucket_objects.parquet")
-    if len(snapshot.inputFiles()) < cores and table.size() < cores * _SPLIT_BYTES:
-        return files.repartition(cores, "source_file")
-    return files
+    objects = (stream_table if streaming else read_table)(spark, data_dir, "bucket_objects")
+    return objects.where(wanted).withColumnRenamed("name", "source_file")

@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from gaugebook.functions.names import is_csv, is_waiting
+from gaugebook.functions.names import is_csv
 from gaugebook.session import task_count
 from gaugebook.sources.bucket import Bucket, BucketClient, Entry, with_bucket
 
 _ENTRIES = pa.schema(
     {"name": pa.string(), "updated_at": pa.timestamp("us", "UTC"), "version": pa.string()}
 )
-_DOWNLOADS = pa.schema({"version": pa.string(), "content": pa.binary(), "read_error": pa.string()})
+_DOWNLOADS = pa.schema(
+    dict(version=pa.string(), content=pa.binary(), read_error=pa.string(), overtaken=pa.bool_())
+)
 
 # The folders found at each of the first levels (rig, then month or run) are dealt out anew to all
 # tasks, so that one busy rig does not leave one task with most of the listing.
@@ -34,25 +36,39 @@ def scan_reports(
 def list_waiting(
     spark: SparkSession, bucket: Bucket, inventory: DataFrame | None = None
 ) -> DataFrame:
-    """The waiting reports (bucket, source_file, updated_at, version).
+    """The waiting reports, as `list_zone` finds them."""
+    return list_zone(spark, bucket, bucket.zones.watch, inventory)
 
-    One task lists one folder. Where a single folder holds too many files for that, pass the store's
-    `inventory` table (name). Its names are looked up instead, by all tasks, so it may be stale.
-    """
-    if inventory is None:
-        return list_zone(spark, bucket, bucket.zones.watch)
-    names = inventory.select("name").where(is_waiting(F.col("name"), bucket.zones))
-    spread = names.repartition(task_count(spark), "name").distinct()
-    entries = with_bucket(spread, bucket, _look_up, ["name"], _ENTRIES.remove(0))
-    return _as_listing(entries.where("version IS NOT NULL"), bucket)
 
+def list_zone(
+    spark: SparkSession, bucket: Bucket, prefix: str, inventory: DataFrame | None = None
+) -> DataFrame:
+    """The reports (bucket, source_file, updated_at, version) under one of the three prefixes.
 
-def list_zone(spark: SparkSession, bucket: Bucket, prefix: str) -> DataFrame:
-    """The reports (bucket, source_file, updated_at, version) under one of the three prefixes."""
+    One task goes through one folder. Where a single folder has too many files for that, pass the
+    store's `inventory` table (name). All tasks look its names up instead, so it may be stale.
+    """
+    if inventory is not None:
+        return look_up_reports(inventory.select("name").distinct(), bucket, prefix)
     top_folder = spark.range(1, numPartitions=1).select(F.lit(folder_of(prefix)).alias("name"))
     return list_reports(top_folder, bucket, prefix)
 
 
+def look_up_reports(names: DataFrame, bucket: Bucket, prefix: str) -> DataFrame:
+    """Those of the `names` (name), which may be a stream, that are reports of the zone `prefix`."""
+    name = F.col("name")
+    wanted = names.where(name.startswith(prefix) & is_csv(name))
+    for zone in _nested_zones(bucket, prefix):
+        wanted = wanted.where(~name.startswith(zone))
+    objects = wanted.select(F.lit(bucket.name).alias("bucket"), name.alias("source_file"))
+    return stat_objects(objects, bucket).where("version IS NOT NULL")
+
+
+def stat_objects(objects: DataFrame, bucket: Bucket) -> DataFrame:
+    """Add the `updated_at` and `version` of each object (bucket, source_file); null if absent."""
+    return with_bucket(spread_files(objects), [bucket], _stat, ["source_file"], _ENTRIES.remove(0))
+
+
 def list_reports(folders: DataFrame, bucket: Bucket, prefix: str) -> DataFrame:
     """The reports of the zone `prefix` below `folders` (name), which may be a stream."""
 
@@ -75,25 +91,22 @@ def list_reports(folders: DataFrame, bucket: Bucket, prefix: str) -> DataFrame:
     return _as_listing(descend(entries, float("inf")).where(is_csv(F.col("name"))), bucket)
 
 
-def fetch_reports(objects: DataFrame, bucket: Bucket) -> DataFrame:
+def fetch_reports(objects: DataFrame, *buckets: Bucket) -> DataFrame:
     """Add the `version` and `content` of each object (bucket, source_file), or its `read_error`.
 
-    A failed read fails only that file. `version` is null if there is no such object here.
+    A failed read fails only that file. `version` is null if there is no such object in the
+    `buckets`. An object that is uploaded again after it was listed, or while it is read, is left
+    out: its bytes may belong to either upload, and the new one gets its own turn.
     """
+    listed = F.col("version") if "version" in objects.columns else F.lit(None).cast("string")
+    spread = spread_files(objects.withColumn("listed_version", listed).drop("version"))
+    fetched = with_bucket(spread, buckets, _download, ["source_file", "listed_version"], _DOWNLOADS)
+    return fetched.where("NOT overtaken").drop("listed_version", "overtaken")
 
-    def download(client: BucketClient, bucket_name: str, name: str) -> tuple:
-        version = None
-        try:
-            # The version is taken first: if an upload slips in, the file is left for the next run.
-            version = client.stat(name).version if bucket_name == bucket.name else None
-            if version is None:
-                return None, None, "no such object"
-            return version, client.read(name), None
-        except OSError as error:
-            return version, None, str(error)
 
-    spread = objects.drop("version").repartition(task_count(objects.sparkSession), "source_file")
-    return with_bucket(spread, bucket, download, ["bucket", "source_file"], _DOWNLOADS)
+def spread_files(files: DataFrame) -> DataFrame:
+    """Deal files out to all tasks, as Spark cannot see that each stands for slow requests."""
+    return files.repartition(task_count(files.sparkSession), "source_file")
 
 
 def folder_of(prefix: str) -> str:
@@ -105,8 +118,7 @@ def walk(
     client: BucketClient, bucket: Bucket, prefix: str, folders: list[str], levels: float
 ) -> Iterator[Entry]:
     """The objects of a zone down to `levels` below `folders`, and the folders not opened."""
-    other_zones = tuple({bucket.zones.processed, bucket.zones.failed} - {prefix})
-    nested_zones = tuple(zone for zone in other_zones if zone.startswith(prefix))
+    nested_zones = _nested_zones(bucket, prefix)
     for some in batched(folders, _FOLDERS_PER_BATCH):
         deeper = []
         for listing in client.each(client.entries, some):
@@ -120,7 +132,29 @@ def walk(
         yield from walk(client, bucket, prefix, deeper, levels - 1)
 
 
-def _look_up(client: BucketClient, name: str) -> tuple:
+def _nested_zones(bucket: Bucket, prefix: str) -> tuple[str, ...]:
+    others = {bucket.zones.processed, bucket.zones.failed} - {prefix}
+    return tuple(zone for zone in others if zone.startswith(prefix))
+
+
+def _download(client: BucketClient | None, name: str, before: str | None) -> tuple:
+    content, error, after = None, None, before
+    try:
+        after = before = client and (before or client.stat(name).version)
+        content = before and client.read(name)
+    except OSError as failure:
+        error = str(failure)
+    if before:
+        try:
+            after = client.stat(name).version
+        except OSError as failure:
+            content, error = None, str(failure)
+    if after is None:
+        return None, None, error or "no such object", False
+    return after, content, error, after != before
+
+
+def _stat(client: BucketClient, name: str) -> tuple:
     entry = client.stat(name)
     return entry.updated_at, entry.version
 

@@ -1,15 +1,17 @@
 """Monitors of the stream of storage notices. A notice counts however late it is delivered."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugebook.distributed.joins import Salting
 from gaugebook.distributed.sessions import group_by_session
-from gaugebook.folders import Folder, scratch_folder
-from gaugebook.functions.clock import micros, utc_hour
+from gaugebook.folders import Folder, materialize, release, scratch_folder
+from gaugebook.functions.clock import floor_div, micros, utc_hour
 from gaugebook.functions.names import rig_folder
 from gaugebook.layout import DEFAULT_ZONES, Zones
 from gaugebook.operators.events import filter_valid_events, filter_watch_scope
@@ -111,7 +113,8 @@ def track_upload_bursts(
         if not sessions.holds(batch_id):
             # If a replay appends the batch again, its copies count no more than redeliveries do.
             notices.append(batch)
-            sessions.upsert(_redo_sessions(batch, notices.read(), sessions.read(), gap), batch_id)
+            with _redone_sessions(batch, notices.read(), sessions.read(), gap) as redone:
+                sessions.upsert(redone, batch_id)
 
     query = start(arriving.writeStream.foreachBatch(handle), home / "_checkpoint", interval)
     return LiveTable(query, lambda: sessions.read().where(F.col("notices") >= min_notices))
@@ -128,35 +131,55 @@ def _report_notices(events: DataFrame, zones: Zones) -> DataFrame:
     return in_scope.withColumn("folder", rig_folder(F.col("name"), zones))
 
 
-def _redo_sessions(
+@contextmanager
+def _redone_sessions(
     batch: DataFrame, notices: DataFrame, sessions: DataFrame, gap: timedelta
-) -> DataFrame:
-    """The sessions from each folder's earliest new notice on.
+) -> Iterator[DataFrame]:
+    """The sessions that the batch's notices start, join or merge, and no others.
 
-    A stored session that has been merged into an earlier one comes back with 0 notices.
+    Time is cut into slots as long as the gap, so all notices of a slot share a session, and a
+    notice can only reach the slots next to its own. A stored session that has been merged into an
+    earlier one comes back with 0 notices.
     """
-    by_folder = Salting.measure(batch, ["folder"])
-    earliest = batch.groupBy("folder").agg(F.min("event_time").alias("since"))
-    reopened = by_folder.join(sessions.where("notices > 0"), earliest).where(
-        F.unix_micros("since") - F.unix_micros("burst_end") <= micros(gap)
+    time, reach, place = F.unix_micros("event_time"), micros(gap), ["folder", "slot"]
+    start, end = F.unix_micros("burst_start"), F.unix_micros("burst_end")
+
+    def slots_between(first: Column, last: Column) -> Column:
+        return F.explode(F.sequence(floor_div(first, reach), floor_div(last, reach))).alias("slot")
+
+    arrivals = batch.groupBy("folder", floor_div(time, reach).alias("slot")).agg(
+        F.min(time).alias("first"), F.max(time).alias("last")
     )
-    starts = (
-        earliest.union(reopened.select("folder", "burst_start"))
-        .groupBy("folder")
-        .agg(F.min("since").alias("since"))
+    reopened = materialize(
+        sessions.where("notices > 0")
+        .select("*", slots_between(start - reach, end + reach))
+        .join(arrivals, place)
+        .where((F.col("first") <= end + reach) & (F.col("last") >= start - reach))
+        .select("folder", "burst_start", "burst_end")
+        .distinct()
     )
-    # As a constant, the overall start lets the scan skip the files of older notices.
-    oldest = starts.agg(F.min(F.unix_micros("since"))).first()[0] or 0
-    recent = notices.where(F.col("event_time") >= F.timestamp_micros(F.lit(oldest)))
-    affected = by_folder.join(recent, starts).where("event_time >= since")
-    redone = group_by_session(affected, ["folder"], F.unix_micros("event_time"), gap).agg(
+    reopened_slots = reopened.select("folder", slots_between(start, end))
+    slots = materialize(reopened_slots.union(arrivals.select(place)).distinct())
+    nearby = notices.where(_on_days_of(slots, reach)).withColumn("slot", floor_div(time, reach))
+    redone = group_by_session(nearby.join(slots, place, "left_semi"), ["folder"], time, gap).agg(
         F.min("event_time").alias("burst_start"),
         F.max("event_time").alias("burst_end"),
         F.count_distinct("event_id").alias("notices"),
     )
-    return (
+    yield (
         redone.drop("session")
-        .unionByName(reopened.drop("since").withColumn("notices", F.lit(0)))
+        .unionByName(reopened.withColumn("notices", F.lit(0)))
         .groupBy("folder", "burst_start")
         .agg(F.max("burst_end").alias("burst_end"), F.max("notices").alias("notices"))
     )
+    release(reopened, slots)
+
+
+def _on_days_of(slots: DataFrame, slot_micros: int) -> Column:
+    """Whether `event_time` is on a day with one of the slots, as constants that let scans skip."""
+    per_day = max(1, micros(timedelta(days=1)) // slot_micros)
+    days = {day for (day,) in slots.select(floor_div(F.col("slot"), per_day)).distinct().collect()}
+    changes = sorted(days ^ {day + 1 for day in days})
+    bounds = (f"timestamp_micros({day * per_day * slot_micros}L)" for day in changes)
+    ranges = (f"event_time >= {low} AND event_time < {high}" for low, high in batched(bounds, 2))
+    return F.expr(" OR ".join(ranges) or "false")

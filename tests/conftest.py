@@ -36,6 +36,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_data() -> LabData:
     """The smallest sample tables, or those in the folder that TEST_SCALE names."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
     return LabData(Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_SCALE", "sf0.001"))
 
 

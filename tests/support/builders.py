@@ -57,6 +57,18 @@ def specimen(**values: object) -> dict:
     return row | {"source_file": "inbox/a.csv", "processed_at": instant()} | values
 
 
+def notice(event_id: int, **values: object) -> dict:
+    """The delivery of an ordinary storage notice, with some values replaced."""
+    usual = {"event_id": event_id, "bucket": "lab", "name": f"inbox/rig/{event_id}.csv"}
+    return usual | {"event_time": instant(), "delivered_at": instant(days=1)} | values
+
+
+def log_record(log_id: int, kind: str = "processed", **values: object) -> dict:
+    """An ordinary record of the ingestion log, with some values replaced."""
+    usual = {"log_id": log_id, "logged_at": instant(), "run_id": 0, "entry_point": "event"}
+    return usual | {"kind": kind, "source_file": "inbox/a.csv"} | values
+
+
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[name]))
 

@@ -1,11 +1,12 @@
-"""A folder that acts like an unreliable object store."""
+"""Folders that act like an object store which is unreliable, busy or billed by the request."""
 
 import sys
+from pathlib import Path
 
 from pyarrow import fs
 from pyspark import TaskContext, cloudpickle
 
-from gaugebook.sources.bucket import Bucket, BucketClient
+from gaugebook.sources.bucket import Bucket, BucketClient, Entry
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -33,3 +34,42 @@ class FlakyClient(BucketClient):
 class FlakyBucket(Bucket):
     def connect(self) -> BucketClient:
         return FlakyClient(self.root)
+
+
+class BusyClient(BucketClient):
+    """Just before an object is read, a file of its name plus ".next" is uploaded over it."""
+
+    def read(self, name: str) -> bytes:
+        if self.stat(f"{name}.next").version:
+            self.move(f"{name}.next", name)
+        return super().read(name)
+
+
+class BusyBucket(Bucket):
+    def connect(self) -> BucketClient:
+        return BusyClient(self.root)
+
+
+class CountingClient(BucketClient):
+    """Notes each request about an object in the file "requests". A move is a copy and a delete."""
+
+    def stat(self, name: str) -> Entry:
+        self._note("stat")
+        return super().stat(name)
+
+    def read(self, name: str) -> bytes:
+        self._note("read")
+        return super().read(name)
+
+    def move(self, name: str, new_name: str) -> None:
+        self._note("copy delete")
+        super().move(name, new_name)
+
+    def _note(self, requests: str) -> None:
+        with Path(self.path("requests")).open("a") as bill:
+            print(requests, file=bill)
+
+
+class CountingBucket(Bucket):
+    def connect(self) -> BucketClient:
+        return CountingClient(self.root)

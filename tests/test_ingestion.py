@@ -1,13 +1,16 @@
 """The jobs that load reports and move files, on real folders, with stops and failures."""
 
 import json
+import logging
 import time
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gaugebook.folders import Folder
 from gaugebook.layout import DateMode, Zones
+from gaugebook.lease import LeaseError
 from gaugebook.plans import ingestion as journal
 from gaugebook.plans.backfill import archive_without_loading, past_backfills, run_backfill
 from gaugebook.plans.ingestion import Ingestion
@@ -15,13 +18,16 @@ from gaugebook.plans.recovery import resume_interrupted, retry_quarantined, swee
 from gaugebook.schema import ARRIVAL_EVENTS, SPECIMEN_RESULTS
 from gaugebook.sinks.tables import CatalogTable, ParquetTable
 from gaugebook.sources.bucket import Bucket
+from gaugebook.sources.inbox_stream import stream_reports
 from gaugebook.sources.reports import scan_reports
 from gaugebook.streaming.ingest import (
+    bucket_totals,
     ignored_notices,
     latest_outcomes,
     run_ingest_stream,
     watch_inbox,
 )
+from gaugebook.streaming.runner import start
 from tests.support.builders import (
     arrow_table,
     files_under,
@@ -33,8 +39,8 @@ from tests.support.builders import (
     results_frame,
     specimen,
 )
-from tests.support.compare import assert_same_rows
-from tests.support.flaky_bucket import FlakyBucket
+from tests.support.compare import assert_same_rows, rows_of
+from tests.support.flaky_bucket import BusyBucket, CountingBucket, FlakyBucket
 
 TWO_ROWS = report(record(1), record(1))
 ISO_DATES = report(record(5, timestamp_start="2025-04-03"))
@@ -75,8 +81,21 @@ def append_one_row(append, specimens, table, retry_of):
     append(specimens.limit(1), table)
 
 
-def move_one_file(archive, routes, bucket):
-    archive(routes.where("source_file = 'inbox/a.csv'"), bucket).collect()
+def move_one_file(archive, routes, *arguments):
+    archive(routes.where("source_file = 'inbox/a.csv'"), *arguments).collect()
+
+
+@pytest.fixture
+def deliver(spark, ingestion, tmp_path):
+    """Stream one more wave of notices (bucket, name)."""
+
+    def deliver_wave(wave, *notices):
+        lines = (json.dumps({"bucket": bucket, "name": name}) for bucket, name in notices)
+        put_files(tmp_path / "notices", {f"{wave}.json": "\n".join(lines).encode()})
+        events = spark.readStream.json(str(tmp_path / "notices"), ARRIVAL_EVENTS)
+        run_ingest_stream(events, ingestion).awaitTermination()
+
+    return deliver_wave
 
 
 def test_a_backfill_drains_the_inbox(spark, ingestion, root, tmp_path):
@@ -245,7 +264,8 @@ def test_retrying_the_quarantine_adds_only_missing_rows(spark, ingestion, root):
     assert names_under(root) == {"processed/a.csv", "failed/x/b.csv"}
 
     put_files(root, {"failed/a.csv": partly_stored})
-    retry_quarantined(ingestion)
+    inventory = spark.createDataFrame([("failed/a.csv",), ("processed/a.csv",)], "name string")
+    assert retry_quarantined(ingestion, inventory).count() == 1
     assert [row for row in loaded(ingestion) if "failed" in row[0]] == [("failed/a.csv", 2)] * 2
 
 
@@ -267,13 +287,89 @@ def test_a_sweep_takes_only_reports_without_a_current_notice(spark, ingestion, r
     assert len(loaded(ingestion)) == 4
 
 
-def test_notices_survive_redelivery_and_a_stop(spark, ingestion, root, tmp_path, monkeypatch):
-    def deliver(wave, *notices):
-        lines = (json.dumps({"bucket": bucket, "name": name}) for bucket, name in notices)
-        put_files(tmp_path / "notices", {f"{wave}.json": "\n".join(lines).encode()})
-        events = spark.readStream.json(str(tmp_path / "notices"), ARRIVAL_EVENTS)
-        run_ingest_stream(events, ingestion).awaitTermination()
+def test_a_sweep_cannot_take_over_a_batch_that_is_alive(spark, ingestion, root, monkeypatch):
+    rival = Ingestion(spark, ingestion.bucket, ingestion.results, ingestion.journal.path)
+    no_notices, append = spark.createDataFrame([], ARRIVAL_EVENTS), journal.append_results
+
+    def append_beside_a_sweep(*arguments):
+        monkeypatch.undo()
+        with pytest.raises(LeaseError):
+            sweep_missed(rival, no_notices)
+        return append(*arguments)
+
+    put_files(root, {"inbox/a.csv": report(record(1))})
+    monkeypatch.setattr(journal, "append_results", append_beside_a_sweep)
+    assert run_backfill(ingestion).collect() == [(1, 1, 0, 1, 1)]
+    assert sweep_missed(rival, no_notices).isEmpty()
+    assert loaded(ingestion) == [("inbox/a.csv", 1)]
+
+
+def test_an_upload_between_listing_and_reading_is_loaded_once(ingestion, root):
+    put_files(root, {"inbox/a.csv": TWO_ROWS, "inbox/a.csv.next": report(record(70), record(8))})
+    ingestion.bucket = BusyBucket(str(root))
+    assert [run_backfill(ingestion).first().found_files for _ in range(2)] == [0, 1]
+    assert loaded(ingestion) == [("inbox/a.csv", 8), ("inbox/a.csv", 70)]
+
+
+def test_a_backlog_is_drained_in_logged_batches_at_six_requests_a_file(ingestion, root, caplog):
+    put_files(root, {f"inbox/{n}.csv": report(record(n or 0.5)) for n in range(8)})
+    ingestion.bucket, ingestion.files_per_batch = CountingBucket(str(root)), 4
+    with caplog.at_level(logging.INFO, "gaugebook"):
+        assert run_backfill(ingestion).collect() == [(8, 7, 1, 7, 7)]
+    assert len((root / "requests").read_text().split()) == 6 * 8
+    assert ingestion.batch_counts().select("processed_at").distinct().count() == 2
+
+    detail = 'Record 1: sample "0.5" is no whole number.'
+    assert ingestion.outcomes().select("error_detail").dropna().collect() == [(detail,)]
+    assert f"lab/inbox/0.csv with BAD_SAMPLE: {detail}" in caplog.text
+    assert "bucket lab, BAD_SAMPLE: 1 files, 0 rows" in caplog.text
+
+
+@pytest.mark.parametrize("by_inventory", [False, True])
+def test_the_stream_of_reports_delivers_each_upload_once(spark, root, tmp_path, by_inventory):
+    def upload_and_stream(wave, files):
+        put_files(root, files)
+        put_files(tmp_path / "names", {f"{wave}.csv": "\n".join(names_under(root)).encode()})
+        inventory = spark.readStream.csv(str(tmp_path / "names"), "name string")
+        reports = stream_reports(spark, Bucket(str(root)), inventory if by_inventory else None)
+        writer = reports.writeStream.format("parquet").option("path", str(tmp_path / "seen"))
+        start(writer, Folder(spark, str(tmp_path / "checkpoint")), None).awaitTermination()
+        return spark.read.parquet(str(tmp_path / "seen")).select("source_file", "content")
+
+    first = {"inbox/a.csv": b"1", "inbox/x/_b.csv": b"2", "inbox/.c.csv": b""}
+    assert_same_rows(upload_and_stream(1, first), first.items())
+    assert_same_rows(upload_and_stream(2, {}), first.items())
+    again = {"inbox/a.csv": b"11"}
+    assert_same_rows(upload_and_stream(3, again), [*first.items(), *again.items()])
+
+
+def test_each_bucket_is_served_and_only_a_new_upload_counts_again(ingestion, root, deliver):
+    second = root.with_name("second")
+    put_files(root, {"inbox/a.csv": TWO_ROWS, "inbox/unannounced.csv": b""})
+    put_files(second, {"inbox/a.csv": report(record(7)), "inbox/b.csv": b""})
+    ingestion.other_buckets = [Bucket(str(second), name="annex")]
+    notices = [(name, "inbox/a.csv") for name in ("lab", "annex", "?")] + [("annex", "inbox/b.csv")]
+    deliver(1, *notices)
+    outcomes = rows_of(ingestion.outcomes())
+    deliver(2, *notices)
+    assert_same_rows(ingestion.outcomes(), outcomes)
+    assert names_under(second) == {"processed/a.csv", "failed/b.csv"}
+
+    put_files(root, {"inbox/a.csv": report(record(8))})
+    deliver(3, *notices)
+    assert [sample for _, sample in loaded(ingestion)] == [1, 1, 7, 8]
+    assert_same_rows(
+        bucket_totals(ingestion),
+        [
+            ("lab", "processed", 2, 3, 1),
+            ("annex", "processed", 1, 1, 0),
+            ("annex", "TOO_SHORT", 1, 0, 0),
+            ("?", "READ_FAILED", 1, 0, 0),
+        ],
+    )
 
+
+def test_notices_survive_redelivery_and_a_stop(ingestion, root, tmp_path, monkeypatch, deliver):
     put_files(root, dict.fromkeys(["inbox/a.csv", "inbox/b.csv", "inbox/c.csv"], TWO_ROWS))
     put_files(tmp_path, {"outside.csv": TWO_ROWS})
     stop_in(monkeypatch, "archive_files", move_one_file)
@@ -292,7 +388,8 @@ def test_notices_survive_redelivery_and_a_stop(spark, ingestion, root, tmp_path,
     )
     assert len(loaded(ingestion)) == 4
     assert names_under(root) == {"processed/a.csv", "processed/b.csv", "inbox/c.csv"}
-    assert_same_rows(ignored_notices(ingestion).select("verdict"), [("invalid",), ("not_csv",)])
+    verdicts = ignored_notices(ingestion).groupBy("verdict").count()
+    assert_same_rows(verdicts, [("invalid", 1), ("not_csv", 1), ("redelivered", 4)])
 
 
 def test_watching_the_inbox_across_a_stop_and_new_uploads(ingestion, root, monkeypatch):
@@ -302,7 +399,8 @@ def test_watching_the_inbox_across_a_stop_and_new_uploads(ingestion, root, monke
             name.startswith("inbox/") and name != "inbox/a.txt" for name in names_under(root)
         ):
             assert not query.awaitTermination(0.2) and time.monotonic() < deadline
-        query.processAllAvailable()
+        while (ingestion.journal / "open").names():
+            assert not query.awaitTermination(0.2) and time.monotonic() < deadline
 
     first_wave = {f"inbox/{name}": TWO_ROWS for name in ("a.csv", *ODD_NAMES)}
     put_files(root, first_wave | {"inbox/empty.csv": b"", "inbox/a.txt": b""})

@@ -4,12 +4,14 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from gaugebook.plans import maintenance
 from gaugebook.schema import SPECIMEN_RESULTS, UNDATED_COLUMNS
-from gaugebook.sinks.tables import ParquetTable, append_results
+from gaugebook.sinks.tables import ParquetTable, append_results, data_files
 from gaugebook.sources import lab
-from tests.support.builders import results_frame, specimen
+from gaugebook.streaming.strength import track_pellet_statistics
+from tests.support.builders import files_frame, record, report, results_frame, specimen
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.lab_data import base_name, grouped
 
@@ -24,7 +26,7 @@ def table(spark, data, tmp_path) -> ParquetTable:
 
 def test_upsert_replaces_the_rows_of_files_uploaded_again(spark, data, table):
     files = lab.waiting_reports(spark, data.path)
-    merged = rows_of(maintenance.upsert_reports(table.read(), files, table))
+    merged = rows_of(maintenance.upsert_reports(table, files))
     (now,) = {row["processed_at"] for row in merged if row["origin"] != "kept"}
 
     incoming = {name: plain.specimens() for name, plain in data.reports().items()}
@@ -36,7 +38,7 @@ def test_upsert_replaces_the_rows_of_files_uploaded_again(spark, data, table):
     assert_same_rows(merged, expected)
 
     once = rows_of(table.read().drop("processed_at"))
-    maintenance.upsert_reports(table.read(), files, table)
+    maintenance.upsert_reports(table, files)
     assert_same_rows(table.read().drop("processed_at"), once)
 
 
@@ -58,9 +60,9 @@ def test_repair_takes_test_times_from_the_archive(spark, data, table):
             changes.append((row["source_file"], row["processed_at"], row["sample"], old, new))
 
     archived = lab.archived_reports(spark, data.path)
-    assert_same_rows(maintenance.repair_dates(table.read(), archived, table), changes)
+    assert_same_rows(maintenance.repair_dates(table, archived), changes)
     assert_same_rows(table.read(), repaired)
-    assert maintenance.repair_dates(table.read(), archived, table).isEmpty()
+    assert maintenance.repair_dates(table, archived).isEmpty()
 
 
 def test_deduplicating_twice_removes_nothing_more(table):
@@ -90,6 +92,54 @@ def test_compaction_keeps_every_row_and_later_appends(spark, data, table):
     assert spark.read.parquet(table.location.path).where("test_month = '2030-01'").count() == 1
 
 
+def test_readers_and_monitors_follow_maintenance_in_place(spark, tmp_path):
+    def append(*months):
+        times = {f"{month}.csv": datetime(2025, month, 3) for month in months}
+        rows = [specimen(source_file=name, timestamp_start=time) for name, time in times.items()]
+        table.append(results_frame(spark, rows))
+
+    def monitored():
+        appended = lab.stream_table(spark, str(tmp_path), "specimen_results")
+        return track_pellet_statistics(appended, str(tmp_path / "monitor")).wait().first().specimens
+
+    table = ParquetTable(spark, str(tmp_path / "specimen_results.parquet"))
+    append(1, 2, 3)
+    assert monitored() == 3
+    maintenance.compact_by_month(table.read(), table)
+    before = set(data_files(table.snapshot().rows))
+    maintenance.upsert_reports(table, files_frame(spark, {"2.csv": report(record(9))}))
+    after = set(data_files(table.snapshot().rows))
+    changed = sorted(name.partition("/")[0] for name in before ^ after)
+    assert changed == ["test_month=2025-02", "test_month=2025-04"]
+
+    append(5)
+    stored = lab.specimen_results(spark, str(tmp_path))
+    assert_same_rows(stored, rows_of(table.read()))
+    expected = [("1.csv", 1), ("2.csv", 9), ("3.csv", 1), ("5.csv", 1)]
+    assert_same_rows(stored.select("source_file", "sample"), expected)
+    assert monitored() == 4
+
+    maintenance.deduplicate(table.read(), table)
+    assert_same_rows(table.read().select("source_file", "sample"), expected)
+    assert len(table.location.names("test_month=*")) == 4
+
+
+def test_a_patch_is_all_or_nothing_keeps_appends_and_refuses_a_stale_base(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path))
+    table.append(results_frame(spark, [specimen(sample=1)]))
+    base = table.snapshot()
+    files, new_rows = data_files(base.rows), results_frame(spark, [specimen(sample=3)])
+    table.append(results_frame(spark, [specimen(sample=2)]))
+    with pytest.raises(SparkRuntimeException, match="stopped"):
+        table.patch(base, files, new_rows.where("raise_error('stopped') IS NULL"))
+    assert_same_rows(table.read().select("sample"), [(1,), (2,)])
+
+    table.patch(base, files, new_rows)
+    with pytest.raises(RuntimeError, match="meanwhile"):
+        table.patch(base, files, new_rows)
+    assert_same_rows(table.read().select("sample"), [(2,), (3,)])
+
+
 def test_a_rewrite_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
     def refuse(written):
         raise RuntimeError("stopped")

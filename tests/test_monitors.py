@@ -8,10 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from gaugebook.catalog import sql_definition
+from gaugebook.folders import Folder
+from gaugebook.sinks.batch_log import BatchLog
 from gaugebook.sinks.keyed import KeyedTable
 from gaugebook.sources import lab
 from gaugebook.streaming import arrivals, log_monitors, strength
-from tests.support.builders import arrow_table
+from tests.support.builders import arrow_table, instant, notice
 from tests.support.compare import assert_same_rows
 from tests.support.plain_results import direction, finite, strengths_by_material
 
@@ -80,13 +82,28 @@ def test_alerts_keep_their_first_baseline_and_are_not_doubled(spark, sample_data
     assert_same_rows(alerts, expected_alerts(sample_data))
 
 
-def test_a_keyed_table_folds_its_changes(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["id"], fold_after=2)
-    for batch_id in (0, 1, 2, 2, 3):
+def test_a_keyed_table_folds_its_newest_changes_and_leaves_older_parts_alone(spark, tmp_path):
+    table, parts = KeyedTable(spark, str(tmp_path), ["id"], fold_after=2), []
+    for batch_id in (0, 1, 2, 2, 3, 4, 5):
         changes = spark.range(batch_id, batch_id + 2).selectExpr("id", f"{batch_id} AS seen_in")
         table.upsert(changes, batch_id)
-    assert_same_rows(table.read(), [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)])
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+        parts.append({Path(file).parent for file in table.read().inputFiles()})
+    assert_same_rows(table.read(), [*((n, n) for n in range(6)), (6, 5)])
+    assert [len(folders) for folders in parts] == [1, 1, 2, 2, 1, 2, 2]
+    assert parts[4] < parts[6]
+
+
+def test_a_late_notice_redoes_only_the_sessions_that_it_touches(spark, tmp_path):
+    source, home = tmp_path / "arrival_events.parquet", tmp_path / "monitor"
+    source.mkdir()
+    for wave, minutes in enumerate([(-3_000, 0, 10, 16, 3_000), (5,)]):
+        events = [notice(minute, event_time=instant(minutes=minute)) for minute in minutes]
+        pq.write_table(arrow_table("arrival_events", events), source / f"{wave}.parquet")
+        stream = lab.stream_table(spark, str(tmp_path), "arrival_events")
+        bursts = arrivals.track_upload_bursts(stream, str(home)).wait()
+    assert_same_rows(bursts, [("rig", instant(), instant(minutes=10), 3)])
+    written = BatchLog(Folder(spark, str(home / "sessions"))).read().where("_batch = 1")
+    assert_same_rows(written.select("burst_start"), [(instant(),), (instant(minutes=10),)])
 
 
 def test_starting_a_stream_leaves_the_session_as_it_was(spark, empty_data):

@@ -5,19 +5,15 @@ import re
 from gaugebook.analytics.rankings import toughest_pellets_by_month
 from gaugebook.analytics.summaries import humidity_sensitivity
 from gaugebook.audits import results
-from gaugebook.audits.records import compare_footers
-from gaugebook.operators.extraction import extract_specimens
+from gaugebook.audits.records import verify_footer_statistics
+from gaugebook.plans.extract import extract_specimens
 from gaugebook.sources import lab
 from tests.support.settings import executed_plan
 
 
-def all_files(spark, data):
-    return lab.bucket_objects(spark, data.path).withColumnRenamed("name", "source_file")
-
-
 def test_extraction_is_one_jvm_stage_that_parses_once(spark, odd_data):
-    files = all_files(spark, odd_data)
-    for frame in (extract_specimens(files).where("sample > 1"), compare_footers(files)):
+    specimens = extract_specimens(spark, odd_data.path).where("sample > 1")
+    for frame in (specimens, verify_footer_statistics(spark, odd_data.path)):
         plan = executed_plan(frame)
         assert not re.search("Exchange|Python|Arrow", plan)
         assert plan.count("makeValid") == 1
@@ -25,7 +21,7 @@ def test_extraction_is_one_jvm_stage_that_parses_once(spark, odd_data):
 
 
 def test_extraction_converts_only_the_columns_in_use(spark, odd_data):
-    plan = executed_plan(extract_specimens(all_files(spark, odd_data)).select("break_pct"))
+    plan = executed_plan(extract_specimens(spark, odd_data.path).select("break_pct"))
     assert "try_cast(break_pct" in plan
     assert "try_cast(toughness_mpa" not in plan
 

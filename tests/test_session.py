@@ -6,7 +6,7 @@ import pytest
 
 from gaugebook.audits.backlog import validate_reports
 from gaugebook.audits.ingest_log import ingest_daily_health, ingest_failure_streaks
-from gaugebook.folders import CHECKPOINT_DIR, materialize, shared_folder
+from gaugebook.folders import CHECKPOINT_DIR, Folder, materialize, release, shared_folder
 from gaugebook.plans.extract import extract_specimens_inferred_dates
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.settings import settings
@@ -37,6 +37,12 @@ def test_lineage_is_cut_with_a_table_in_the_shared_folder(spark):
     assert stored.count() == 5
     shared = shared_folder(spark).path.removeprefix("file:")
     assert {shared in path for path in stored.inputFiles()} == {True}
+    release(stored)
+    assert not Folder(spark, stored.inputFiles()[0]).exists()
+
+
+def test_a_shared_folder_without_a_scheme_gets_the_one_that_spark_assumes(spark, tmp_path):
+    assert Folder(spark, str(tmp_path)).qualified().path == f"file:{tmp_path}"
 
 
 @pytest.mark.parametrize(
