@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugebook.distributed.joins import Salting
-from gaugebook.distributed.running import with_running
+from gaugebook.distributed.running import numbered, with_running
 from gaugebook.folders import materialize, release
 from gaugebook.frames import compute_once, join_null_safe
-from gaugebook.llm.prefix_doubling import numbered, rank_prefixes, suffix_array
+from gaugebook.llm.prefix_doubling import rank_prefixes, suffix_array
 from gaugebook.llm.shards import DOCUMENT_KEY, keeping_columns, text_hash
 
 MIN_RUN_CHARS = 50

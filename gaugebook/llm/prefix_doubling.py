@@ -8,21 +8,16 @@ and Myers, 1993). Equal pairs are merged before they are sorted, and each join f
 write, where adaptive execution splits hot keys. No window is wider than one sequence.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugebook.distributed.running import with_running
+from gaugebook.distributed.running import numbered, with_running
 from gaugebook.folders import materialize, release
 from gaugebook.frames import union_all
 
 _PAST_THE_END = -1
 
 
-def numbered(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
-    """Add `name`: a long that rises along an order without ties, by one within a partition."""
-    return rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
-
-
 def rank_prefixes(elements: DataFrame) -> DataFrame:
     """Each suffix as (position, remaining, ranks), where `ranks[k]` ranks its first 2**k symbols.
 

@@ -126,7 +126,7 @@ def drop_low_quality(
     """
 
     def drop(rows: DataFrame) -> DataFrame:
-        hosts = judge_hosts(check_rules(rows, host, rules), rules)
+        hosts = judge_hosts(check_rules(rows, host, rules, keep=()), rules)
         blocked = materialize(hosts.where("host_blocked").select("domain"))
         passing = check_rules(rows, host, rules, rows.columns).where("size(failed_rules) = 0")
         return Salting.from_counts(hosts, ["domain"], "n_docs").join(passing, blocked, "left_anti")

@@ -22,7 +22,7 @@ def prose(seed: int, words: int, vocabulary: int = 5_000) -> str:
     return " ".join(f"w{random.randrange(vocabulary)}" for _ in range(words))
 
 
-LONG_TEXT = prose(-1, 60_000)
+LONG_TEXT = prose(9010, 60_000)
 
 ODD_ROWS = [
     (9001, None),
