@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugebook.analytics.specimens import FILM, STRENGTH, strengths
-from gaugebook.distributed.effects import MATRIX_RATERS, rater_effects
+from gaugebook.distributed.effects import rater_effects
 from gaugebook.distributed.sessions import group_by_session
 from gaugebook.functions.clock import rig_micros
 from gaugebook.functions.text import canonical
@@ -37,15 +37,13 @@ def operator_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_work_sessions(lab.specimen_results(spark, data_dir))
 
 
-def estimate_operator_bias(
-    results: DataFrame, penalty: float = 10.0, matrix_raters: int = MATRIX_RATERS
-) -> DataFrame:
+def estimate_operator_bias(results: DataFrame, penalty: float = 10.0) -> DataFrame:
     """The `factor` by which each operator's strength readings differ from others' on the same film.
 
     The `penalty` pulls the factor towards 1 as if that many more specimens had shown no bias.
     """
     specimens = strengths(_signed(results), "extrusion_id").where(F.col(STRENGTH) > 0)
-    effects = rater_effects(specimens, FILM, "initials", F.log(STRENGTH), penalty, matrix_raters)
+    effects = rater_effects(specimens, FILM, "initials", F.log(STRENGTH), penalty)
     return effects.select("initials", "n", F.exp("effect").alias("factor"))
 
 

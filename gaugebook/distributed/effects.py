@@ -5,25 +5,21 @@ per rater:
 
     (n + penalty) * effect - sum over items of n_item_rater * mean effect in the item = residual
 
-where `residual` sums the rater's deviations from the plain item means. A few raters give a small
-matrix that is summed in one pass. For more, conjugate gradients run on Spark without any matrix.
+where `residual` sums the rater's deviations from the plain item means. Preconditioned conjugate
+gradients solve these on Spark, without a matrix and with one pass per step.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.distributed.joins import Salting
-from gaugebook.folders import materialize
+from gaugebook.folders import materialize, materialize_and_measure, release
 
-# The matrix of this many raters takes 32 MB.
-MATRIX_RATERS = 2_048
+MAX_STEPS = 500
 
-# Conjugate gradients stop when the residual has shrunk by this factor.
+# The iteration stops when the residual has shrunk by this factor.
 _TOLERANCE = 1e-11
 
 
@@ -33,97 +29,53 @@ def rater_effects(
     rater: str,
     value: Column,
     penalty: float,
-    matrix_raters: int = MATRIX_RATERS,
+    max_steps: int = MAX_STEPS,
 ) -> DataFrame:
-    """One row per rater, with its count of rows `n` and its `effect`."""
+    """One row per rater, with its count of rows `n` and its `effect`.
+
+    Raises an error rather than return effects that have not converged within `max_steps`.
+    """
     cells = materialize(
         rows.groupBy(*item, F.col(rater).alias("rater")).agg(
             F.count("*").alias("n"), F.sum(value).alias("total")
         )
     )
-    by_item = Salting.measure(cells, item)
-    item_means = cells.groupBy(*item).agg(F.expr("sum(total) / sum(n)").alias("item_mean"))
-    raters = (
-        by_item.join(cells, item_means)
-        .groupBy("rater")
-        .agg(F.sum("n").alias("n"), F.expr("sum(total - n * item_mean)").alias("residual"))
-    )
-    few = raters.limit(matrix_raters + 1).toArrow()
-    if len(few) <= matrix_raters:
-        effects = _solve_with_matrix(cells, item, few, penalty)
-    else:
-        effects = _solve_with_gradients(cells, by_item, raters, penalty)
-    return effects.select(F.col("rater").alias(rater), "n", "effect")
-
-
-def _solve_with_matrix(
-    cells: DataFrame, item: Sequence[str], raters: pa.Table, penalty: float
-) -> DataFrame:
-    names, size = raters["rater"].combine_chunks(), len(raters)
-
-    def sum_coupling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coupling = np.zeros((size, size))
-        for batch in batches:
-            index = pc.index_in(batch["raters"].flatten(), names).to_numpy()
-            counts = batch["counts"].flatten().to_numpy()
-            widths = batch["counts"].value_lengths().to_numpy()
-            # Items with equally many raters are handled together, as the rows of one matrix.
-            for width in np.unique(widths).tolist():
-                items = np.flatnonzero(np.repeat(widths == width, widths)).reshape(-1, width)
-                for some in np.array_split(items, 1 + items.size * width // MATRIX_RATERS**2):
-                    at, n = index[some], counts[some]
-                    products = n[:, :, None] * (n / n.sum(axis=1, keepdims=True))[:, None]
-                    np.add.at(coupling, (at[:, :, None], at[:, None]), products)
-        filled = np.flatnonzero(coupling)
-        yield pa.record_batch({"entry": filled, "value": coupling.flat[filled]})
-
-    entries = (
-        cells.groupBy(*item)
-        .agg(F.collect_list(F.struct("rater", "n")).alias("cells"))
-        .selectExpr("cells.rater AS raters", "cells.n AS counts")
-        .mapInArrow(sum_coupling, "entry bigint, value double")
-        .groupBy("entry")
-        .agg(F.sum("value").alias("value"))
-        .toArrow()
-    )
-    matrix = np.diag(raters["n"].to_numpy() + float(penalty))
-    matrix.flat[entries["entry"].to_numpy()] -= entries["value"].to_numpy()
-    effects = np.linalg.solve(matrix, raters["residual"].to_numpy())
-    return cells.sparkSession.createDataFrame(raters.append_column("effect", pa.array(effects)))
-
-
-def _solve_with_gradients(
-    cells: DataFrame, by_item: Salting, raters: DataFrame, penalty: float
-) -> DataFrame:
-    by_rater = Salting.measure(cells, ["rater"])
+    by_item, by_rater = Salting.measure(cells, item), Salting.measure(cells, ["rater"])
     diagonal = F.col("n") + penalty
     residual, direction, product = F.col("residual"), F.col("_direction"), F.col("product")
 
-    def summed(frame: DataFrame, term: Column) -> float:
-        return frame.agg(F.sum(term)).first()[0]
-
     def with_product(state: DataFrame) -> DataFrame:
         """Add the left side of the equations, with the search direction as the effects."""
         shifts = (
             by_rater.join(cells, state.select("rater", direction))
-            .groupBy(*by_item.keys)
+            .groupBy(*item)
             .agg(F.expr("sum(n * _direction) / sum(n)").alias("shift"))
         )
         pulls = by_item.join(cells, shifts).groupBy("rater").agg(F.expr("sum(n * shift) AS pull"))
         joined = state.join(pulls, "rater")
         return joined.withColumn("product", diagonal * direction - F.col("pull")).drop("pull")
 
-    state = materialize(
-        raters.withColumns({"effect": F.lit(0.0), "_direction": residual / diagonal})
+    item_means = cells.groupBy(*item).agg(F.expr("sum(total) / sum(n)").alias("item_mean"))
+    state = (
+        by_item.join(cells, item_means)
+        .groupBy("rater")
+        .agg(F.sum("n").alias("n"), F.expr("sum(total - n * item_mean)").alias("residual"))
+        .withColumns({"effect": F.lit(0.0), "_direction": residual / diagonal})
     )
-    error = summed(state, residual * residual / diagonal)
-    goal = error * _TOLERANCE**2
-    while error > goal:
-        state = materialize(with_product(state))
-        step = error / summed(state, direction * product)
+    # The error after a step is a quadratic in the step's length, with these coefficients.
+    error_terms = [residual * residual, -2 * residual * product, product * product]
+    sums = [F.sum(direction * product), *(F.sum(term / diagonal) for term in error_terms)]
+    stored = state = materialize(state)
+    first_error = None
+    for _ in range(max_steps):
+        state, (curvature, error, slope, bend) = materialize_and_measure(with_product(state), *sums)
+        release(stored)
+        stored, first_error = state, first_error or error
+        if not error or error <= first_error * _TOLERANCE**2:
+            return state.select(F.col("rater").alias(rater), "n", "effect")
+        step = error / curvature
+        error_ratio = 1 + step * (slope + step * bend) / error
         state = state.withColumns(
             {"effect": F.col("effect") + step * direction, "residual": residual - step * product}
-        )
-        last_error, error = error, summed(state, residual * residual / diagonal)
-        state = state.withColumn("_direction", residual / diagonal + error / last_error * direction)
-    return state
+        ).withColumn("_direction", residual / diagonal + error_ratio * direction)
+    raise RuntimeError(f"the effects did not converge in {max_steps} steps")

@@ -1,40 +1,49 @@
-"""K-means that stays clear of poor local optima at the cost of only a few passes.
+"""K-means over all points, with many restarts that share their passes.
 
-Many restarts are tried on a small weighted sample (Bachem, Lucic and Krause, "Scalable k-Means
-Clustering via Lightweight Coresets", 2018). The best of them only seeds Lloyd's iteration, which
-runs on Spark over all points until they stop changing clusters.
+Every restart is seeded by k-means++ and improved by Lloyd's iteration. One pass over the points
+serves all restarts at once, and only their centres are collected. The restart with the lowest cost
+over all points is then iterated until the points stop changing clusters.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.folders import materialize
 from gaugebook.functions.aggregates import mean
 
-_SAMPLE_POINTS = 2_000
-_RESTARTS = 20
-_SAMPLE_PASSES = 30
+RESTARTS = 20
+SETTLED_SHARE = 0.002
 
-# Lloyd's iteration ends when no more than this share of the points would still move.
-_SETTLED_SHARE = 0.002
+# Restarts are compared once no pass lowers the cost of any of them by more than this share.
+_COMPARABLE_GAIN = 0.02
 
 Centres = list[list[float]]
 
 
-def kmeans(points: DataFrame, key: str, axes: Sequence[str], k: int, seed: int = 0) -> DataFrame:
+def kmeans(
+    points: DataFrame,
+    key: str,
+    axes: Sequence[str],
+    k: int,
+    seed: int = 0,
+    restarts: int = RESTARTS,
+    settled_share: float = SETTLED_SHARE,
+) -> DataFrame:
     """Add `cluster_no`, from 1, and the `distance` to that cluster's mean.
 
-    No cluster is empty, so there are fewer than k only if there are fewer distinct points.
+    The iteration ends when at most `settled_share` of the points would still change clusters. No
+    cluster is empty, so there are fewer than k only if there are fewer distinct points.
     """
     points = materialize(points)
-    sample = _weighted_sample(points, key, axes, seed)
-    if not len(sample):
+    if points.isEmpty():
         return points.withColumns({"cluster_no": F.expr("0L"), "distance": F.lit(0.0)})
 
-    centres, previous = _best_centres(sample[:, :-1], sample[:, -1], k, seed), None
+    vectors = points.select(F.array(*axes).alias("point"), F.xxhash64(key, F.lit(seed)).alias("id"))
+    centres, previous = _best_restart(vectors, _seeds(vectors, k, restarts)), None
     while True:
         centres = _fill_up(points, axes, centres, k)
         cluster = _nearest(axes, centres)
@@ -49,7 +58,7 @@ def kmeans(points: DataFrame, key: str, axes: Sequence[str], k: int, seed: int =
             .collect()
         )
         moved_share = sum(row.moved for row in clusters) / sum(row.size for row in clusters)
-        if moved_share <= _SETTLED_SHARE and len(previous) == len(centres):
+        if moved_share <= settled_share and len(previous) == len(centres):
             break
         previous = centres if len(clusters) == len(centres) else None
         centres = [row.centre for row in clusters]
@@ -83,37 +92,71 @@ def _fill_up(points: DataFrame, axes: Sequence[str], centres: Centres, k: int) -
     return centres
 
 
-def _weighted_sample(points: DataFrame, key: str, axes: Sequence[str], seed: int) -> np.ndarray:
-    """Coordinates and weights of a sample in which far-out points are more likely to be."""
-    count, centre, variances = points.agg(
-        F.count("*"), F.array(*map(F.avg, axes)), F.array(*map(F.var_pop, axes))
-    ).first()
-    if not count:
-        return np.empty((0, len(axes) + 1))
-    remoteness = _squared_distances(axes, [centre])[0] / (sum(variances) or 1.0)
-    chance = F.least(F.lit(1.0), (1 + remoteness) * (_SAMPLE_POINTS / 2 / count))
-    draw = F.xxhash64(key, F.lit(seed)) / 2.0**64 + 0.5
-    sample = points.where(draw <= chance).orderBy(draw).limit(2 * _SAMPLE_POINTS)
-    return np.array(sample.select(*axes, 1 / chance).collect())
-
-
-def _best_centres(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> Centres:
-    """The best of several runs of weighted k-means++ on the sample."""
-    random = np.random.default_rng(seed)
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return np.array([((points - centre) ** 2).sum(axis=1) for centre in centres])
-
-    def one_run() -> np.ndarray:
-        centres, pull = [], weights
-        while len(centres) < k and pull.any():
-            centres.append(random.choice(points, p=pull / pull.sum()))
-            pull = weights * squared_distances(centres).min(axis=0)
-        for _ in range(_SAMPLE_PASSES):
-            labels = squared_distances(centres).argmin(axis=0)
-            members = (labels == np.unique(labels)[:, None]) * weights
-            centres = members @ points / members.sum(axis=1, keepdims=True)
-        return centres
-
-    runs = (one_run() for _ in range(_RESTARTS))
-    return sorted(min(runs, key=lambda run: weights @ squared_distances(run).min(axis=0)).tolist())
+def _seeds(vectors: DataFrame, k: int, restarts: int) -> list[Centres]:
+    """For each restart, k points, each drawn in proportion to its squared distance from the others.
+
+    The draw is a race, which the point with the smallest exponential time over its weight wins.
+    """
+    runs = [[] for _ in range(restarts)]
+
+    def fastest(batch: pa.RecordBatch, run: int) -> dict:
+        points, draws = _matrix(batch["point"]), _matrix(batch["draws"])[:, run]
+        weights = _to_centres(points, runs[run]).min(axis=0) if runs[run] else 1.0
+        speeds = weights / -np.log(((draws & 2**52 - 1) + 0.5) / 2**52)
+        return {"speed": [speeds.max()], "point": [points[speeds.argmax()]]}
+
+    for turn in range(k):
+        draws = F.expr(f"transform(sequence(1, {restarts}), run -> xxhash64(id, {turn}, run))")
+        entrants = vectors.withColumn("draws", draws)
+        races = _per_restart(entrants, restarts, fastest, "speed double, point array<double>")
+        for run, winner in races.groupBy("run").agg(F.max(F.struct("speed", "point"))).collect():
+            runs[run].append(winner.point)
+    return runs
+
+
+def _best_restart(vectors: DataFrame, runs: list[Centres]) -> Centres:
+    """Apply Lloyd's iteration to all restarts, and return the centres of the cheapest."""
+    axes = [f"axis_{axis}" for axis in range(len(runs[0][0]))]
+    fields = ", ".join(["cluster long", *(f"{name} double" for name in ("size", "cost", *axes))])
+
+    def totals(batch: pa.RecordBatch, run: int) -> dict:
+        points = _matrix(batch["point"])
+        distances = _to_centres(points, runs[run])
+        clusters, labels = np.unique(distances.argmin(axis=0), return_inverse=True)
+        terms = {"size": np.ones(len(points)), "cost": distances.min(axis=0)}
+        terms |= zip(axes, points.T)
+        return {"cluster": clusters} | {name: np.bincount(labels, terms[name]) for name in terms}
+
+    costs = np.full(len(runs), np.inf)
+    while True:
+        clusters = _per_restart(vectors, len(runs), totals, fields).groupBy("run", "cluster")
+        summed = sorted(clusters.sum("size", "cost", *axes).collect())
+        earlier_costs, costs, runs = costs, np.zeros(len(runs)), [[] for _ in runs]
+        for run, _, size, cost, *sums in summed:
+            runs[run].append([total / size for total in sums])
+            costs[run] += cost
+        if (costs >= (1 - _COMPARABLE_GAIN) * earlier_costs).all():
+            return sorted(runs[costs.argmin()])
+        costs = np.minimum(costs, earlier_costs)
+
+
+def _per_restart(
+    vectors: DataFrame, restarts: int, summarise: Callable[[pa.RecordBatch, int], dict], fields: str
+) -> DataFrame:
+    """The rows that `summarise` gives for each batch of points and each `run`."""
+
+    def summarise_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            for run in range(restarts):
+                rows = pa.record_batch(summarise(batch, run))
+                yield rows.append_column("run", pa.repeat(run, len(rows)))
+
+    return vectors.mapInArrow(summarise_all, f"{fields}, run long")
+
+
+def _matrix(lists: pa.ListArray) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def _to_centres(points: np.ndarray, centres: Centres) -> np.ndarray:
+    return np.array([((points - centre) ** 2).sum(axis=1) for centre in centres])
