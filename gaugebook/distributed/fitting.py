@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from gaugebook.distributed.groups import by_group_size
 from gaugebook.distributed.joins import Salting
-from gaugebook.folders import materialize
+from gaugebook.folders import materialize, release
 from gaugebook.frames import named_struct
 
-# The most distinct values that one group may hold in an array.
+# The most distinct values that one group may hold in an array, which then takes about 2 MB.
 ARRAY_VALUES = 50_000
 
 
@@ -67,7 +67,7 @@ def fit_groups(
         keys,
         array_values,
         small=lambda values: _fit_in_arrays(values, keys, model),
-        large=lambda values: _fit_in_passes(values, keys, model),
+        large=lambda values, salting: _fit_in_passes(values, salting, model),
     )
     return states.select(*keys, F.inline(F.array("state")))
 
@@ -95,7 +95,7 @@ def _fit_in_arrays(counts: DataFrame, keys: Sequence[str], model: Model) -> Data
     )
 
 
-def _fit_in_passes(counts: DataFrame, keys: Sequence[str], model: Model) -> DataFrame:
+def _fit_in_passes(counts: DataFrame, salting: Salting, model: Model) -> DataFrame:
     state, value, weight = F.col("state"), F.col("value"), F.col("weight")
     terms = model.terms(state, value, weight)
     totals = named_struct(
@@ -103,11 +103,11 @@ def _fit_in_passes(counts: DataFrame, keys: Sequence[str], model: Model) -> Data
     )
     advanced = F.when(state["done"], state).otherwise(model.advance(state, F.col("totals")))
 
-    salting = Salting.measure(counts, keys)
+    keys = salting.keys
     states = materialize(counts.groupBy(*keys).agg(model.start(value, weight).alias("state")))
     while not (active := states.where("NOT state.done")).isEmpty():
         sums = salting.join(counts, active).groupBy(*keys).agg(totals.alias("totals"))
-        states = materialize(
-            states.join(sums, list(keys), "left").select(*keys, advanced.alias("state"))
-        )
+        earlier, joined = states, states.join(sums, list(keys), "left")
+        states = materialize(joined.select(*keys, advanced.alias("state")))
+        release(earlier)
     return states

@@ -8,21 +8,23 @@ from pyspark.sql import functions as F
 from gaugebook.distributed.joins import Salting
 from gaugebook.folders import materialize
 
-Step = Callable[[DataFrame], DataFrame]
-
 
 def by_group_size(
-    rows: DataFrame, keys: Sequence[str], limit: int, small: Step, large: Step
+    rows: DataFrame,
+    keys: Sequence[str],
+    limit: int,
+    small: Callable[[DataFrame], DataFrame],
+    large: Callable[[DataFrame, Salting], DataFrame],
 ) -> DataFrame:
     """Apply `small` to the rows of groups with at most `limit` rows, and `large` to all others.
 
     So `small` may gather a group in a window or an array, which takes a single shuffle. The rows
-    for `large` are stored first, so that it can go over them several times.
+    for `large` are stored first, so that it can go over them several times. Both steps must give
+    the same exact result, so the limit only bounds a task's memory. The plan is the same whether or
+    not there is a large group.
     """
-    large_groups = rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
-    if large_groups.isEmpty():
-        return small(rows)
-    large_groups, salting = materialize(large_groups), Salting.measure(rows, keys)
+    large_groups = materialize(rows.groupBy(*keys).count().where(F.col("count") > limit))
+    salting = Salting.from_counts(large_groups, keys, "count")
     return small(salting.join(rows, large_groups, "left_anti")).unionByName(
-        large(materialize(salting.join(rows, large_groups, "left_semi")))
+        large(materialize(salting.join(rows, large_groups, "left_semi")), salting)
     )

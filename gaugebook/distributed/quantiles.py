@@ -11,7 +11,7 @@ from gaugebook.distributed.joins import Salting
 from gaugebook.distributed.sketches import for_sketching
 from gaugebook.folders import materialize
 
-# A group of up to this many rows is simply sorted.
+# A group of up to this many rows is sorted in one task, and a larger one is spread over many.
 SORTABLE_ROWS = 100_000
 
 # The sketch of a larger group misplaces a value by at most one part in this many.
@@ -49,8 +49,8 @@ def exact_percentiles(
         )
         return small.groupBy(*keys).agg(F.count("*").alias("n"), *lists).select(*keys, "n", *picks)
 
-    def by_narrowing(large: DataFrame) -> DataFrame:
-        return _narrow_down(large, Salting.measure(large, keys), wanted, sortable)
+    def by_narrowing(large: DataFrame, salting: Salting) -> DataFrame:
+        return _narrow_down(large, salting, wanted, sortable)
 
     return by_group_size(rows.select(*keys, *columns), keys, sortable, by_sorting, by_narrowing)
 
@@ -74,8 +74,7 @@ def with_medians(
             small = small.withColumn(name, F.median(value).over(group))
         return small
 
-    def by_narrowing(large: DataFrame) -> DataFrame:
-        salting = Salting.measure(large, keys)
+    def by_narrowing(large: DataFrame, salting: Salting) -> DataFrame:
         middle = {"lower": Percentile("_value", 50), "upper": Percentile("_value", 50, upper=True)}
         for name, value in values.items():
             middles = _narrow_down(large.withColumn("_value", value), salting, middle, sortable)
