@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gaugebook.analytics.specimens import FILM, STRENGTH, direction
 from gaugebook.distributed.quantiles import with_medians
 from gaugebook.distributed.sketches import for_sketching
+from gaugebook.folders import materialize
 from gaugebook.frames import compute_once, named_struct
 from gaugebook.functions.numbers import positive
 from gaugebook.functions.text import is_blank, tidy
@@ -16,41 +17,57 @@ from gaugebook.sources import lab
 
 
 class Topic(NamedTuple):
-    """A kind of remark, and a regular expression for the words that start one."""
+    """A kind of remark, and regular expressions for the stems of the words that make one.
+
+    A clause mentions it if it affirms one of the `words`, beside one of the `context` words if
+    there are any, or if it negates one of the `denied` words.
+    """
 
     family: str
     name: str
     words: str
+    context: str = ""
+    denied: str = ""
+
 
+_GRIPS = "jaw|grip|clamp"
+_BREAKS = "break|broke|broken|fail|fractur|snap|tear|tore|torn"
 
 TOPICS = (
     Topic("handling fault", "slipped in the grips", "slid|slip|pulled out|regrip|jaw pressure"),
-    Topic("handling fault", "broke at the grips", "(broke|break|tore) (at|in) (the )?(jaw|grip)"),
-    Topic("handling fault", "misaligned", "not straight|misalign|skew|crooked|twist"),
-    Topic("handling fault", "several layers", "strips stuck|stuck together|double layer"),
-    Topic("handling fault", "spoiled test", "abort|invalid|discard|échec"),
-    Topic("cutting defect", "damaged edge", "nick|notch|ragged|burr|chipped|am rand|端が欠け"),
+    Topic("handling fault", "broke at the grips", _BREAKS, context=_GRIPS),
+    Topic("handling fault", "misaligned", "misalign|skew|crooked|twist", denied="straight|align"),
+    Topic("handling fault", "several layers", "stuck|doubl|two", context="strip|layer|together"),
+    Topic("handling fault", "spoiled test", "abort|invalid|discard|void", denied="valid"),
+    Topic("cutting defect", "damaged edge", "nick|notch|ragged|burr|chip|fray"),
     Topic("cutting defect", "uneven width", "uneven width|too narrow|too wide|taper"),
-    Topic("film defect", "gel or inclusion", r"gels?\b|speck|inclusion|contamina|fish ?eye"),
-    Topic("film defect", "hole or bubble", r"pinhole|holes?\b|bubble|blister"),
+    Topic("film defect", "gel or inclusion", "gel|speck|inclusion|contaminat|fish ?eye"),
+    Topic("film defect", "hole or bubble", "pinhole|hole|bubbl|blister"),
     Topic("film defect", "die line or scratch", "die line|streak|scratch"),
-    Topic("film defect", "haze", "haz[ey]|milky|cloudy"),
-    Topic("film defect", "tacky surface", "tacky|sticky|greasy|oily"),
-    Topic("film defect", "curl or wrinkle", "curl|wrinkl|creas|fold|plié"),
-    Topic("film defect", "delamination", "peel|delamina"),
+    Topic("film defect", "haze", "haz|milky|cloud"),
+    Topic("film defect", "tacky surface", "tack|sticky|greas|oil"),
+    Topic("film defect", "curl or wrinkle", "curl|wrinkl|creas|fold"),
+    Topic("film defect", "delamination", "peel|delaminat"),
     Topic("failure mode", "early necking", "neck"),
     Topic("failure mode", "stress whitening", "whiten"),
     Topic("failure mode", "tearing", "tore|tear|torn"),
     Topic("procedure", "conditioning", "condition|dried|oven|desiccat"),
-    Topic("procedure", "room climate", r"in room|humid|[0-9]+ ?°c"),
-    Topic("procedure", "thickness", r"thickness|[0-9]+ ?[µμu]m\b"),
-    Topic("procedure", "place on the roll", "roll (start|end|middle)"),
-    Topic("procedure", "new blade", "new blade"),
+    Topic("procedure", "room climate", "room|humid|[0-9]+ ?°c"),
+    Topic("procedure", "thickness", "thick|[0-9]+ ?[µμu]m"),
+    Topic("procedure", "place on the roll", "start|end|middle", context="roll"),
+    Topic("procedure", "new blade", "new|chang|fresh", context="blade"),
     Topic("procedure", "repeated", "retest|repeat"),
-    Topic("no fault", "good test", r"clean break|(?<!not )(ok|good|fine)\b"),
-    Topic("no fault", "placeholder", "^(n/?a|none|null)$"),
+    Topic("no fault", "good test", "clean break|ok|good|fine"),
+    Topic("no fault", "placeholder", "^(?:n/?a|none|null)$"),
 )
 
+# A stem may double its last letter and take one of these English endings.
+_ENDING = r"(?:(?<=(\w))\1)?(?:e|e?s|ed|ing|y|age|ity|i?ness|ion|ment|ure)?"
+_NEGATION = r"(?U)\b(?:no|not|never|without|free of|\w+n['’]t)\b"
+_CLAUSE_END = r"(?U)[,;:!?]|\.(?!\d)|\bbut\b"
+_LONG_WORD = r"\p{L}{4,}"
+_FILLERS = ["about", "after", "again", "also", "from", "here", "that", "this", "were", "with"]
+
 
 def find_frequent_notes(results: DataFrame, min_share: float = 0.005) -> DataFrame:
     """The notes that make up `min_share` of all notes, ignoring case and spacing, in one pass.
@@ -76,14 +93,19 @@ def approx_frequent_notes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relate_notes_to_strength(
-    results: DataFrame, topics: Sequence[Topic] = TOPICS, weak_below: float = 0.8
+    results: DataFrame,
+    topics: Sequence[Topic] = TOPICS,
+    weak_below: float = 0.8,
+    new_topics: int = 30,
 ) -> DataFrame:
     """One row per topic: how many specimens mention it, and how weak those are.
 
-    A note counts for every topic it mentions, or else as unclassified. A specimen is `compared`
-    with the median of at least five of its film and direction, and is weak under `weak_below` times
-    that. `relative_strength` is the geometric mean of these ratios. `weak_lift` divides the topic's
-    share of weak specimens by that of the specimens without a note.
+    A note counts for every topic that it mentions. Of the other notes, the `new_topics` commonest
+    words become topics of the family "other", and what has none of them is unclassified.
+
+    A specimen is `compared` with the median of at least five of its film and direction, and is weak
+    under `weak_below` times that. `relative_strength` is the geometric mean of these ratios.
+    `weak_lift` divides the topic's share of weak specimens by that of the specimens without a note.
     """
     # The patterns run once per distinct note rather than once per specimen.
     per_note = (
@@ -99,7 +121,7 @@ def relate_notes_to_strength(
     # This window sees one row per topic.
     usual_share = F.expr("max(if(topic = 'no note', weak_share, NULL)) OVER ()")
     return (
-        _with_topics(per_note, topics)
+        _with_topics(per_note, topics, new_topics)
         .groupBy("family", "topic")
         .agg(
             F.expr("min(struct(-specimens, note)).note").alias("commonest_note"),
@@ -131,20 +153,49 @@ def _with_log_ratio(results: DataFrame) -> DataFrame:
     )
 
 
-def _with_topics(notes: DataFrame, topics: Sequence[Topic]) -> DataFrame:
+def _with_topics(notes: DataFrame, topics: Sequence[Topic], new_topics: int) -> DataFrame:
     """One row per `note` and topic that it mentions."""
 
-    def label(family: str, name: str) -> Column:
+    def label(family: str, name: Column | str) -> Column:
         return named_struct(family=F.lit(family), topic=F.lit(name))
 
-    def mentioned(topic: Topic) -> Column:
-        pattern = rf"(?<![\p{{L}}0-9])(?=(?:{topic.words}))(?<!\bno )"
-        return F.when(F.col("note").rlike(pattern), label(topic.family, topic.name))
+    # Each clause is split at its first negation, into what it affirms and what it denies.
+    clauses = F.transform(F.split("note", _CLAUSE_END), lambda text: F.split(text, _NEGATION, 2))
+    found = (F.when(_mentions(topic), label(topic.family, topic.name)) for topic in topics)
+    affirmed = F.array_join(F.transform("clauses", lambda clause: clause[0]), " ")
+    words = F.array_except(F.regexp_extract_all(affirmed, F.lit(_LONG_WORD), 0), F.lit(_FILLERS))
+    notes = materialize(
+        compute_once(notes, clauses=clauses)
+        .transform(compute_once, found=F.array_compact(F.array(*found)), words=words)
+        .drop("clauses")
+    )
 
+    keywords = F.lit(_commonest_words(notes.where("size(found) = 0"), new_topics))
+    keyword = F.get(F.array_intersect(keywords.cast("array<string>"), "words"), 0)
     labels = (
         F.when(F.col("note") == "", F.array(label("none", "no note")))
-        .when(F.size("found") == 0, F.array(label("none", "unclassified")))
-        .otherwise(F.col("found"))
+        .when(F.size("found") > 0, F.col("found"))
+        .when(keyword.isNotNull(), F.array(label("other", keyword)))
+        .otherwise(F.array(label("none", "unclassified")))
     )
-    found = F.array_compact(F.array(*map(mentioned, topics)))
-    return compute_once(notes, found=found).select("*", F.inline(labels))
+    return notes.select("*", F.inline(labels))
+
+
+def _mentions(topic: Topic) -> Column:
+    def has(text: Column, stems: str) -> Column:
+        return text.rlike(rf"(?U)\b(?:{stems}){_ENDING}\b")
+
+    def in_clause(clause: Column) -> Column:
+        found = has(clause[0], topic.words)
+        if topic.context:
+            found &= has(clause[0], topic.context)
+        return found | has(F.get(clause, 1), topic.denied) if topic.denied else found
+
+    return F.exists("clauses", in_clause)
+
+
+def _commonest_words(notes: DataFrame, count: int) -> list[str]:
+    """The words that the most specimens' notes have, if more than one has them."""
+    uses = notes.select(F.explode("words").alias("word"), "specimens")
+    totals = uses.groupBy("word").agg(F.sum("specimens").alias("specimens")).where("specimens > 1")
+    return [row.word for row in totals.orderBy(F.desc("specimens"), "word").take(count)]

@@ -1,7 +1,8 @@
 """Read rejected reports again, as leniently as possible, for a person to review.
 
 Nothing is loaded or moved. Each recovered row says why its report was rejected, which `repairs`
-it took to read the file, and which `doubts` remain about the row itself.
+it took to read the file, and which `doubts` remain about the row itself. A file from which nothing
+can be recovered gets one row without a `record_no`, with the reason as its `doubts`.
 """
 
 from collections.abc import Callable
@@ -10,6 +11,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugebook.folders import materialize
 from gaugebook.frames import compute_once, named_struct
 from gaugebook.functions import timestamps
 from gaugebook.functions.csv_text import has_open_quote, split_cells, split_records
@@ -39,15 +41,36 @@ FOOTER_ALIASES = ("average", "avg", "median", "std", "stdev", "std dev", "minimu
 
 def salvage(files: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
     """The specimens that can be recovered from the files that strict validation rejects."""
-    rejected = check_reports(files, layout).where("error_code IS NOT NULL")
-    rows = (
-        rejected.select("source_file", "error_code", "content")
-        .transform(_decode)
+    checked = check_reports(files, layout).select("source_file", "error_code", "content")
+    rejected = materialize(checked.where("error_code IS NOT NULL"))
+    tables = materialize(
+        rejected.transform(_decode)
         .transform(_start_at_header, layout)
         .transform(_split)
         .transform(_bind_loosely, layout)
-        .transform(_typed_rows, layout)
+        .drop("content", "text", "lines")
     )
+    recovered = materialize(_with_flags(_typed_rows(tables, layout), layout))
+    reason = """CASE
+        WHEN content IS NULL THEN 'unreadable_file'
+        WHEN length(content) = 0 THEN 'empty_file'
+        WHEN header IS NULL THEN 'no_header_with_sample'
+        ELSE 'no_specimens'
+    END"""
+    hopeless = (
+        rejected.join(recovered, "source_file", "left_anti")
+        .join(tables.select("source_file", "header"), "source_file", "left")
+        .selectExpr("source_file", "error_code", "'' AS repairs", f"{reason} AS doubts")
+    )
+    return recovered.unionByName(hopeless, allowMissingColumns=True)
+
+
+def salvage_rejected_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Specimens recovered from the rejected reports in the inbox and in quarantine."""
+    return salvage(lab.unarchived_reports(spark, data_dir))
+
+
+def _with_flags(rows: DataFrame, layout: ReportLayout) -> DataFrame:
     repairs = _named_flags(
         utf16="is_utf16",
         header_elsewhere=f"lines_above != {layout.title_lines}",
@@ -77,11 +100,6 @@ def salvage(files: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFram
     )
 
 
-def salvage_rejected_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Specimens recovered from the rejected reports in the inbox and in quarantine."""
-    return salvage(lab.unarchived_reports(spark, data_dir))
-
-
 def _decode(files: DataFrame) -> DataFrame:
     """Read UTF-16 where a byte order mark, or the zero bytes of two Latin letters, give it away."""
     content, start = F.col("content"), F.hex(F.substring("content", 1, 4))

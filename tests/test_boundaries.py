@@ -72,10 +72,11 @@ def test_outliers_need_five_specimens_some_spread_and_a_score_above_the_limit(ru
 
 def test_the_drift_sum_restarts_after_it_exceeds_four(run):
     # The mean is 10 and the deviation 1, so a day at 7.5 adds 2.5 - 0.5.
-    rows = pulls(*[12.5] * 4, *[10] * 43) + [pulls(7.5, day=day)[0] for day in (1, 2, 3, 4)]
+    rows = pulls(12.4, 12.5, 10.7, 12.5, 9.5, 10.5, *[10] * 29)
+    rows += [pulls(x, day=day)[0] for day, x in enumerate([7.6, 7.5, 9.3, 7.5], 1)]
     drift = run(process_control.strength_drift_cusum, specimen_results=rows).orderBy("test_date")
     sums, alarms = zip(*drift.select("cusum", "alarm").collect())
-    assert sums == pytest.approx((0, 2, 4, 6, 2))
+    assert sums == pytest.approx((0, 1.9, 3.9, 4.1, 2))
     assert alarms == (False, False, False, True, False)
 
 

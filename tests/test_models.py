@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from gaugebook.analytics import estimates, imputation, notes, profiles, staff, strength_fits
+from gaugebook.distributed.effects import rater_effects
 from gaugebook.schema import PROPERTIES
 from gaugebook.sources import lab
 from tests.support.builders import results_frame, specimen
@@ -133,10 +134,10 @@ def test_operator_bias(spark, data):
     assert_same_rows(staff.operator_bias(spark, data.path), plain_bias(data.results), 1e-8)
 
 
-def test_operator_bias_without_a_matrix(spark, odd_data):
+def test_effects_that_have_not_converged_are_refused(spark, odd_data):
     results = lab.specimen_results(spark, odd_data.path)
-    estimated = staff.estimate_operator_bias(results, matrix_raters=2)
-    assert_same_rows(estimated, plain_bias(odd_data.results), 1e-8)
+    with pytest.raises(RuntimeError, match="converge"):
+        rater_effects(results, ["extrusion_id"], "user_initials", results["sample"], 1, max_steps=1)
 
 
 def test_percentiles_are_within_a_hundredth_of_their_rank(spark, data):
@@ -203,6 +204,27 @@ def test_note_topics_tell_which_remarks_go_with_weak_specimens(spark):
     )
 
 
+def test_note_topics_heed_negation_word_ends_and_order_and_learn_new_words(spark):
+    phrases = {
+        "did not slip": "unclassified",
+        "without bubbles": "unclassified",
+        "didn't tear or slide": "unclassified",
+        "see folder 3": "folder",
+        "jaw break": "broke at the grips",
+        "snapped inside the lower clamp": "broke at the grips",
+        "no gels but some slippage": "slipped in the grips",
+        "wasn't aligned": "misaligned",
+        "corner folded over": "curl or wrinkle",
+        "smells burnt": "burnt",
+        "burnt corner": "burnt",
+    }
+    # With a power of two for each phrase, a topic's count shows exactly which phrases it got.
+    rows = [specimen(notes=note) for i, note in enumerate(phrases) for _ in range(2**i)]
+    topics = notes.relate_notes_to_strength(results_frame(spark, rows))
+    expected = Counter(phrases[row["notes"]] for row in rows)
+    assert_same_rows(topics.select("topic", "specimens"), expected.items())
+
+
 def test_most_notes_get_a_topic(spark, sample_data):
     topics = {
         row.topic: row.specimens for row in notes.note_topics(spark, sample_data.path).collect()
