@@ -3,7 +3,7 @@
 The input has one row per element of many sequences: its `position` (consecutive within a sequence),
 its `symbol` (a long from 0), and the elements `remaining` in its sequence, itself included.
 
-Round k ranks the first 2**k symbols of every suffix by sorting pairs of the previous ranks (Manber
+Pass k ranks the first 2**k symbols of every suffix by sorting pairs of the previous ranks (Manber
 and Myers, 1993). Equal pairs are merged before they are sorted, and each join feeds straight into a
 write, where adaptive execution splits hot keys. No window is wider than one sequence.
 """
@@ -22,7 +22,7 @@ def rank_prefixes(elements: DataFrame) -> DataFrame:
     """Each suffix as (position, remaining, ranks), where `ranks[k]` ranks its first 2**k symbols.
 
     The ranks go on until they cover the suffix, so as arrays they sort like the suffixes do.
-    A sequence leaves the loop once it is covered, so few rows take part in the late rounds.
+    A sequence leaves the loop once it is covered, so few rows take part in the late passes.
     """
     sequence = Window.partitionBy(F.col("position") + F.col("remaining")).orderBy("position")
     longest = elements.agg(F.max("remaining")).first()[0] or 1
@@ -33,7 +33,7 @@ def rank_prefixes(elements: DataFrame) -> DataFrame:
         F.col("symbol").alias("rank"),
         F.array("symbol").alias("ranks"),
     )
-    covered, rounds = [], []
+    covered, levels = [], []
     for width in (2**k for k in range((longest - 1).bit_length())):
         covered.append(active.where(F.col("length") <= width))
         paired = active.where(F.col("length") > width).withColumn(
@@ -45,9 +45,9 @@ def rank_prefixes(elements: DataFrame) -> DataFrame:
         active = materialize(
             doubled.select("position", "remaining", "length", F.col("doubled").alias("rank"), ranks)
         )
-        rounds.append(active)
+        levels.append(active)
     ranked = materialize(union_all([*covered, active]).select("position", "remaining", "ranks"))
-    release(*rounds)
+    release(*levels)
     return ranked
 
 

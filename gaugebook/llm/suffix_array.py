@@ -55,7 +55,7 @@ class SuffixArray:
 
 
 def _sort_suffixes(symbols: np.ndarray) -> np.ndarray:
-    """Prefix doubling, in which each round sorts only the suffixes that still tie."""
+    """Prefix doubling, in which each pass sorts only the suffixes that still tie."""
     size = len(symbols)
     order, slots, ranks, width = np.arange(size), np.arange(size), symbols.astype(np.int64), 1
     while len(slots):
