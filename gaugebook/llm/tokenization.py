@@ -1,14 +1,16 @@
 """Turn documents into token ids with a `tokenizers` file, and cut them into pieces."""
 
 import os
-from collections.abc import Iterable
-from itertools import batched
+import re
+from collections.abc import Iterable, Sequence
+from functools import cached_property
+from itertools import batched, pairwise
 from pathlib import Path
 from struct import pack
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -19,7 +21,12 @@ from gaugebook.llm.words import Words
 ID_BYTES = 4
 
 _CACHED_WORDS = 600_000
-_TEXTS_PER_CALL = 256
+_TEXTS_PER_CALL = 128
+_SHARD_BYTES = 4 << 20
+
+# Latin, Greek or Cyrillic letters, and any punctuation after them. The dotted capital I is left
+# out, as its lower case ends in a mark that is no letter.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏΑ-ΡΣ-ωА-я]+)([.,;:!?)\"#$%&*]*)")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -34,14 +41,19 @@ def tokenize_into_pieces(
 
     A document is its tokens and then `end_id`, so a null or empty text is one piece of one token.
     Only a document of over `max_tokens` is cut, into full pieces and a shorter rest. Pieces count
-    from 0, and `start` is the number of tokens before one. Only the driver reads the file.
+    from 0, and `start` is the number of tokens before one. Executors do not need the file.
 
-    With `by_word`, a task encodes each distinct word once, which is several times faster. That is
-    exact for tokenizers that drop white space, and wrong for others.
+    With `by_word`, a task encodes each distinct word once, which is several times faster. It is
+    only for tokenizers that drop white space, part letters from punctuation and mark word ends.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text("utf-8"))
-    cutter = _PieceCutter(definition, max_tokens, end_id, by_word)
-    pieces = annotate(docs, cutter, "pieces array<binary>")
+    encoder = (_WordEncoder if by_word else _TextEncoder)(Path(tokenizer).read_text("utf-8"))
+    end, size = pack("<I", end_id), max_tokens * ID_BYTES
+
+    def cut(texts: pa.Array) -> dict[str, list]:
+        whole = (ids + end for ids in encoder.encode(texts))
+        return {"pieces": [[ids[i : i + size] for i in range(0, len(ids), size)] for ids in whole]}
+
+    pieces = annotate(docs, cut, "pieces array<binary>", shard_bytes=_SHARD_BYTES)
     return pieces.select("doc_id", F.posexplode("pieces").alias("piece", "ids")).selectExpr(
         "doc_id",
         "piece",
@@ -51,42 +63,65 @@ def tokenize_into_pieces(
     )
 
 
-class _PieceCutter:
-    """Encodes and cuts the shards of one task, remembering a bounded number of words."""
+class _TextEncoder:
+    """Gives the packed ids of texts. Each task builds its tokenizer when it first needs it."""
 
-    def __init__(self, definition: Broadcast, max_tokens: int, end_id: int, by_word: bool) -> None:
+    def __init__(self, definition: str) -> None:
         self._definition = definition
-        self._piece_bytes = max_tokens * ID_BYTES
-        self._end = pack("<I", end_id)
-        self._by_word = by_word
-        self._tokenizer: Tokenizer | None = None
-        self._words: dict[str, bytes] = {}
 
-    def __call__(self, texts: pa.Array) -> dict[str, list]:
-        encoded = self._encode_words(texts) if self._by_word else self._encode(texts.to_pylist())
-        return {"pieces": [self._cut(ids + self._end) for ids in encoded]}
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        return self._encode_each(texts.to_pylist())
 
-    def _cut(self, ids: bytes) -> list[bytes]:
-        return [ids[at : at + self._piece_bytes] for at in range(0, len(ids), self._piece_bytes)]
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return Tokenizer.from_str(self._definition)
 
-    def _encode_words(self, texts: pa.Array) -> list[bytes]:
-        words = Words.split(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-        if len(self._words) > _CACHED_WORDS:
-            self._words.clear()
-        unseen = [word for word in vocabulary if word not in self._words]
-        self._words.update(zip(unseen, self._encode(unseen)))
-        ids = pa.array([self._words[word] for word in vocabulary], pa.large_binary())
-        per_text = pa.LargeListArray.from_arrays(words.bounds, ids.take(words.ids))
-        return pc.binary_join(per_text, pa.scalar(b"", pa.large_binary())).to_pylist()
-
-    def _encode(self, texts: Iterable[str]) -> list[bytes]:
-        if self._tokenizer is None:
-            # Spark already runs a task on every core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._definition.value)
+    def _encode_each(self, texts: Iterable[str]) -> list[bytes]:
         return [
             pack(f"<{len(encoding)}I", *encoding.ids)
             for batch in batched(texts, _TEXTS_PER_CALL)
             for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
         ]
+
+
+class _WordEncoder(_TextEncoder):
+    """Joins texts up from the ids of their words, of which it remembers a bounded number."""
+
+    def __init__(self, definition: str) -> None:
+        super().__init__(definition)
+        self._known = {"": b""}
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        words = Words.split(texts)
+        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
+        if len(self._known) > _CACHED_WORDS:
+            self._known = {"": b""}
+        self._learn([word for word in vocabulary if word not in self._known])
+        ids = pa.array([self._known[word] for word in vocabulary], pa.large_binary())
+        per_text = pa.LargeListArray.from_arrays(words.bounds, ids.take(words.ids))
+        return pc.binary_join(per_text, pa.scalar(b"", pa.large_binary())).to_pylist()
+
+    def _learn(self, words: list[str]) -> None:
+        known = self._known
+        parts = [plain.groups() if (plain := _PLAIN_WORD.fullmatch(w)) else ("", w) for w in words]
+        for batch in batched({head for head, _ in parts if head not in known}, _TEXTS_PER_CALL):
+            known.update(zip(batch, self._encode_together(batch)))
+        rests = {rest for _, rest in parts if rest not in known}
+        known.update(zip(rests, self._encode_each(rests)))
+        known.update(zip(words, [known[head] + known[rest] for head, rest in parts]))
+
+    def _encode_together(self, words: Sequence[str]) -> list[bytes]:
+        """Encode runs of letters as one text, at half the cost, if that gives one end for each."""
+        (ids,) = self._encode_each([" ".join(words)])
+        ends = ID_BYTES * (np.flatnonzero(self._ends_word[np.frombuffer(ids, "<u4")]) + 1)
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        return [ids[start:end] for start, end in pairwise([0, *ends.tolist()])]
+
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        tokenizer, mark = self._tokenizer, self._tokenizer.model.end_of_word_suffix
+        tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+        return np.array([token.endswith(mark) for token in tokens])

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import accumulate
+from random import Random
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from gaugebook.llm.tokenization import tokenize_into_pieces, tokenizer_file
 from tests.llm.support import ODD_ROWS, corpus_of, prose
 
 PIECES = "doc_id long, piece int, length long"
+TRICKY_CHARACTERS = "aAsİΣéя.,!'#<|1   \u0301\xa0"
 
 
 @settings(deadline=None)
@@ -42,6 +44,7 @@ def test_the_sequences_hold_every_piece_of_every_text(spark, name, by_word):
     path = tokenizer_file(f"{name}.json")
     rows = [*((i, prose(i, i)) for i in range(40)), (41, "It's ΟΔΟΣ é ́<|endoftext|>x")]
     rows += [(42, "a " * 510 + "a"), (43, "a " * 511 + "a"), *ODD_ROWS]
+    rows += [(100 + i, "".join(Random(i).choices(TRICKY_CHARACTERS, k=60))) for i in range(99)]
     tokenizer, expected = Tokenizer.from_file(str(path)), Counter()
     for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
