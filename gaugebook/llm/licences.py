@@ -36,6 +36,7 @@ UNKNOWN = "unknown"
 MIN_PROBABILITY = 0.5
 MIN_SIMILARITY = 0.75
 
+_BATCH_PARAGRAPHS = 50_000
 _FINDING = "paragraph: int, family: string, probability: double, similarity: double"
 
 
@@ -100,17 +101,20 @@ class LicenceClassifier:
         """The number of paragraphs in each text, and those that are likely of one family."""
         paragraphs = pc.split_pattern(texts, separator)
         bounds = paragraphs.offsets.to_numpy()
-        probabilities = self.probabilities(paragraphs.values)
-        best, probability = probabilities.argmax(axis=1), probabilities.max(axis=1)
-        likely = np.flatnonzero((best > 0) & (probability >= MIN_PROBABILITY))
-        findings = [[] for _ in texts]
-        for at, text in zip(likely, owners_of(bounds)[likely]):
-            family = self.classes[best[at]]
+        owners, findings = owners_of(bounds), [[] for _ in texts]
+        for at, family, probability in self._likely_notices(paragraphs.values):
             similarity = _similarity(paragraphs.values[at].as_py(), self.templates[family])
-            findings[text].append((at - bounds[text], family, probability[at], similarity))
+            findings[owners[at]].append((at - bounds[owners[at]], family, probability, similarity))
         filled = pc.binary_length(pc.ascii_ltrim_whitespace(paragraphs.values)).to_numpy() > 0
         return {"n_paragraphs": row_sums(filled, bounds), "findings": findings}
 
+    def _likely_notices(self, paragraphs: pa.Array) -> Iterator[tuple[int, str, float]]:
+        for start in range(0, len(paragraphs), _BATCH_PARAGRAPHS):
+            probabilities = self.probabilities(paragraphs.slice(start, _BATCH_PARAGRAPHS))
+            best, probability = probabilities.argmax(axis=1), probabilities.max(axis=1)
+            for at in np.flatnonzero((best > 0) & (probability >= MIN_PROBABILITY)):
+                yield start + at, self.classes[best[at]], probability[at]
+
     def _logits(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         sums = np.column_stack([row_sums(row[features], bounds) for row in self.weights])
         return sums * _unit_scale(bounds) + self.bias
