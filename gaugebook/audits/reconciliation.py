@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugebook.audits.ingest_log import distinct_records
-from gaugebook.distributed.joins import Salting, salted_join
+from gaugebook.distributed.joins import Salting, lookup_join
 from gaugebook.folders import materialize
 from gaugebook.functions.aggregates import total
 from gaugebook.functions.names import base_name
@@ -94,8 +94,8 @@ def compare_with_stored(
         .agg(F.max("processed_at").alias("processed_at"))
         .join(incoming.select("source_file").distinct(), "source_file")
     )
-    stored = salted_join(results, latest_loads, LOAD_KEY, "left_semi").select(*incoming.columns)
-    amended = salted_join(incoming, latest_loads, ["source_file"], "left_semi")
+    stored = lookup_join(results, latest_loads, LOAD_KEY, "left_semi").select(*incoming.columns)
+    amended = lookup_join(incoming, latest_loads, ["source_file"], "left_semi")
     change = F.expr(
         "CASE WHEN NOT any(is_stored) THEN 'added' WHEN NOT any(is_incoming) THEN 'removed' "
         "WHEN every(is_stored AND is_incoming) THEN 'unchanged' ELSE 'changed' END"

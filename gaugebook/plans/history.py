@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugebook.distributed.joins import Salting, salted_join
+from gaugebook.distributed.joins import lookup_join, salted_join
 from gaugebook.distributed.running import with_running
 from gaugebook.folders import materialize
 from gaugebook.functions.clock import rig_micros
@@ -29,14 +29,13 @@ def write_revision_history(results: DataFrame, target: ParquetTable) -> DataFram
     valid up to the load in which the sample was changed or removed.
     """
     reloaded = reloaded_files(results)
-    by_file = Salting.measure(results, ["source_file"])
     # Most files are loaded once. Their samples have one version, and their rows are not compared.
     only_versions = (
-        by_file.join(results, reloaded, "left_anti")
+        lookup_join(results, reloaded, ["source_file"], "left_anti")
         .selectExpr(*_SPECIMEN, "1L AS version_no", "processed_at AS valid_from", "1L AS loads")
         .distinct()
     )
-    versions = _versions(_states(by_file.join(results, reloaded, "left_semi")))
+    versions = _versions(_states(lookup_join(results, reloaded, ["source_file"], "left_semi")))
     return target.replace(versions.unionByName(only_versions, allowMissingColumns=True))
 
 

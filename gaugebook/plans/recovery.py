@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugebook.distributed.joins import salted_join
+from gaugebook.distributed.joins import lookup_join, salted_join
 from gaugebook.folders import materialize
 from gaugebook.functions.names import base_name
 from gaugebook.operators.extraction import SPECIMEN_SOURCES, select_records, specimen_rows
@@ -116,7 +116,7 @@ def _unstored_records(reports: DataFrame, results: DataFrame) -> DataFrame:
     identity = ["base_name", *UNDATED_COLUMNS]
     names = reports.where("specimens > 0").select("base_name").distinct()
     stored = results.select(base_name("source_file").alias("base_name"), *UNDATED_COLUMNS)
-    namesakes = salted_join(stored, names, ["base_name"], "left_semi").distinct()
+    namesakes = lookup_join(stored, names, ["base_name"], "left_semi").distinct()
     specimens = specimen_rows(reports).select("source_file", "record_no", *identity)
     return (
         salted_join(specimens, namesakes, identity, "left_anti")

@@ -5,10 +5,19 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from gaugebook.analytics import process_control, rankings, staff
-from gaugebook.audits import identifiers, ingest_log, lineage, plausibility, results
-from gaugebook.plans import maintenance
-from gaugebook.streaming import arrivals, log_monitors
+from gaugebook.analytics import process_control, rankings, staff, summaries
+from gaugebook.audits import (
+    backlog,
+    copies,
+    identifiers,
+    ingest_log,
+    lineage,
+    plausibility,
+    reconciliation,
+    results,
+)
+from gaugebook.plans import history, maintenance, stages
+from gaugebook.streaming import arrivals, log_monitors, strength
 from tests.support.builders import instant, log_record, notice, specimen
 from tests.support.compare import assert_same_rows
 from tests.support.lab_data import LabData
@@ -171,3 +180,108 @@ def test_a_record_logged_at_the_time_of_a_load_belongs_to_that_load(run):
     traced = run(lineage.trace_loads_to_runs, specimen_results=rows, ingest_log=log)
     expected = [(3, None, 1), (1, 7, 0)]
     assert_same_rows(traced.select("specimens", "log_id", "doubtful_dates"), expected)
+
+
+def test_directions_need_three_values_each_and_differ_beyond_two_standard_errors(run):
+    # Three values one apart in each direction give a standard error of 0.816.
+    along = {"beyond": (10.7, 11.7, 12.7), "within": (10.6, 11.6, 12.6), "too few": (20, 21, 0)}
+    rows = [row for film in along for row in pulls(*along[film], extrusion_id=film)]
+    rows += [row for f in along for row in pulls(9, 10, 11, extrusion_id=f, test_direction="TD")]
+    compared = run(summaries.direction_anisotropy, specimen_results=rows)
+    strengths = compared.where("column_name = 'max_stress_mpa'")
+    expected = [("beyond", 1.17, True), ("within", 1.16, False)]
+    assert_same_rows(strengths.select("extrusion_id", "ratio", "differs"), expected)
+
+
+def test_repeatability_needs_two_films_and_more_specimens_than_films(run):
+    rows = pulls(9, 11, extrusion_id="A") + pulls(13, extrusion_id="B")
+    rows += pulls(9, 11, pellet_id="one film")
+    rows += [specimen(pellet_id="one each", extrusion_id=film) for film in "AB"]
+    scatter = run(summaries.extrusion_repeatability, specimen_results=rows)
+    assert_same_rows(scatter, [("P1", "MD", 2, 3, 2.0, 6.0, 3.0)])
+
+
+def test_a_humidity_line_needs_ten_readings_from_zero_to_one_hundred(run):
+    readings = {"ten": [0, 100] * 5 + [100.1, -0.1], "nine": [0, 50, 100] * 3}
+    rows = [
+        specimen(pellet_id=pellet, relative_humidity_pct=float(x), youngs_modulus_mpa=500.0 - 2 * x)
+        for pellet in readings
+        for x in readings[pellet]
+    ]
+    lines = run(summaries.humidity_sensitivity, specimen_results=rows)
+    assert_same_rows(lines, [("ten", "MD", 10, -2.0, 400.0, -1.0)])
+
+
+def test_summaries_count_zero_and_negative_values_but_not_infinite_ones(run):
+    rows = pulls(-3, 0, 3, math.inf) + pulls(5, pellet_id="P2", extrusion_id="E2")
+    expected, of_strength = [(3, 0.0, 3.0), (1, 5.0, None)], "column_name = 'max_stress_mpa'"
+    films = run(summaries.extrusion_statistics, specimen_results=rows).where(of_strength)
+    assert_same_rows(films.select("n", "mean", "sd"), expected)
+    pellets = run(strength.stream_pellet_statistics, specimen_results=rows)
+    assert_same_rows(pellets.select("n", "mean", "sd"), expected)
+    overall = run(summaries.pellet_property_rollup, specimen_results=rows).where("grain = 'total'")
+    assert_same_rows(overall.select("specimens", "reports", "mean_strength"), [(5, 1, 1.25)])
+    profile = run(results.profile_results, specimen_results=rows).where(of_strength)
+    assert_same_rows(profile.select("non_finite", "not_positive", "max_value"), [(1, 2, 5.0)])
+
+
+def test_a_delay_of_zero_is_not_negative_and_the_median_is_the_lower_middle(run):
+    tested = instant().replace(tzinfo=None)
+    rows = [
+        specimen(source_file=str(wait), timestamp_start=tested, processed_at=instant(seconds=wait))
+        for wait in (-0.5, 0, 10.9, 20, 30)
+    ]
+    delays = run(results.test_to_load_delay, specimen_results=rows)
+    assert_same_rows(delays, [("2025-03", 5, 0, 1, 10, 30, 30)])
+
+
+def test_the_weekly_failure_rate_reaches_back_six_days(run):
+    days = {0: "failed", 6: "processed", 7: "processed"}
+    log = [log_record(day, kind, logged_at=instant(days=day)) for day, kind in days.items()]
+    health = run(ingest_log.ingest_daily_health, ingest_log=log).orderBy("log_date")
+    assert [row.failure_rate_7d for row in health.collect()] == [1.0, 0.5, 0.0]
+
+
+def test_repeated_log_records_count_once_and_equal_times_go_to_the_greater_id(run):
+    log = [log_record(1, rows_inserted=2, entry_point="backfill")] * 2
+    log += [log_record(2, "failed", entry_point="backfill")]
+    runs = run(ingest_log.backfill_run_history, ingest_log=log)
+    assert_same_rows(runs, [(0, instant(), instant(), 1, 1, 2, False)])
+    ledger = run(log_monitors.stream_file_status, ingest_log=log)
+    assert_same_rows(ledger.select("status", "attempts", "failures"), [("failed", 2, 1)])
+    rows = [specimen(), specimen(), specimen(source_file="unlogged")]
+    odd = run(reconciliation.reconcile_log_with_results, ingest_log=log, specimen_results=rows)
+    assert_same_rows(odd, [("unlogged", 0, 0, 1, 1)])
+
+
+def test_ties_go_to_the_greatest_file_and_to_the_smallest_pellet(run):
+    loads = [("x/a", "P2", "E1"), ("y/a", "P1", "e1"), ("b", "P1", "E2"), ("b", " p1", "E2")]
+    rows = [specimen(source_file=f, pellet_id=p, extrusion_id=e) for f, p, e in loads]
+    collisions = run(copies.archive_name_collisions, specimen_results=rows)
+    assert_same_rows(collisions, [("a", 2, "y/a", 1)])
+    conflicts = run(identifiers.extrusion_pellet_conflicts, specimen_results=rows)
+    assert_same_rows(conflicts, [("E1", "P1", 1, 0.5, "P1"), ("E1", "P2", 1, 0.5, "P1")])
+
+
+def test_a_sample_that_returns_after_its_removal_starts_a_new_version(run):
+    loads = [(0, 1, ""), (1, 1, ""), (2, 2, ""), (3, 1, ""), (4, 1, "retest")]
+    rows = [specimen(processed_at=instant(days=d), sample=s, notes=n) for d, s, n in loads]
+    versions = run(history.specimen_revision_history, specimen_results=rows).where("sample = 1")
+    expected = [(1, 2, "removed"), (2, 1, "changed"), (3, 1, None)]
+    assert_same_rows(versions.select("version_no", "loads", "ended_by"), expected)
+
+
+def test_prefixes_match_in_exact_case_and_endings_in_any(run):
+    verdicts = {"inbox/a.CSV": "accepted", "Inbox/a.csv": "outside_watch", "": "invalid"}
+    verdicts |= {"inbox/a.csv ": "not_csv", "failed/a.csv": "already_moved"}
+    events = [notice(1, name=name) for name in verdicts]
+    triaged = run(backlog.triage_arrival_events, arrival_events=events)
+    assert_same_rows(triaged.select("name", "verdict"), verdicts.items())
+    assert run(stages.filter_valid_events, arrival_events=events).count() == 4
+    assert run(stages.filter_watch_scope, arrival_events=events).count() == 1
+
+    objects = [{"name": name, "updated_at": instant(), "content": b"x"} for name in verdicts]
+    waiting = run(backlog.scan_waiting_reports, bucket_objects=objects)
+    assert_same_rows(waiting.select("base_name", "size_bytes"), [("a.CSV", 1)])
+    twins = run(copies.duplicate_report_contents, bucket_objects=objects)
+    assert_same_rows(twins.select("original", "copies"), [("failed/a.csv", 2)] * 2)
