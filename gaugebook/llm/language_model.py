@@ -10,16 +10,16 @@ A block mentions an n-gram once, so frequent words and copies make no task hot.
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import islice, pairwise
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.folders import materialize
 from gaugebook.frames import union_all
+from gaugebook.functions.aggregates import total
 from gaugebook.llm.arrays import bounds_of, row_sums, run_starts
 from gaugebook.llm.backoff_automaton import (
     END,
@@ -27,6 +27,7 @@ from gaugebook.llm.backoff_automaton import (
     ngram_hashes,
     unigram_probabilities,
 )
+from gaugebook.llm.integer_codes import compress, decompress, from_varints, to_varints
 from gaugebook.llm.shards import shards
 from gaugebook.llm.words import LOWER_CASE, Words, hash_strings
 
@@ -42,6 +43,9 @@ _BLOCK = (
     "doc_ids array<long>, trains array<boolean>, n_tokens long, train_tokens long, "
     "tokens binary, token_hashes binary"
 )
+# The hashes are sorted, so their upper halves shrink to small gaps.
+_LOCAL_COUNTS = "block long, hash_range int, high_gaps binary, low_bits array<int>, counts binary"
+_TOTALS = "block long, hash_range int, counts binary, n_seen long"
 _SCORES = (
     "doc_id long, trained_on boolean, n_tokens long, n_known long, unigram_score double, "
     "score double"
@@ -73,7 +77,8 @@ def score_with_ngram_model(
     )
     blocks = rows.mapInArrow(partial(_to_blocks, block_bytes=block_bytes), _BLOCK)
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
-    tokens, train_tokens = blocks.groupBy().sum("n_tokens", "train_tokens").fillna(0).first()
+    totals = blocks.agg(F.count("*"), total("n_tokens"), total("train_tokens"))
+    n_blocks, tokens, train_tokens = totals.first()
 
     cores = docs.sparkSession.sparkContext.defaultParallelism
     ranges = max(math.ceil(tokens / tokens_per_range), cores)
@@ -83,8 +88,12 @@ def score_with_ngram_model(
     def score(block: pa.Table, block_counts: pa.Table) -> pa.Table:
         return _score_block(block, block_counts, train_tokens, types, strengths)
 
-    together = blocks.groupBy("block").cogroup(union_all(counts).groupBy("block"))
-    return together.applyInArrow(score, _SCORES).withColumns(
+    texts, answers = (
+        frame.repartition(n_blocks or 1, "block").groupBy("block")
+        for frame in (blocks, union_all(counts))
+    )
+    scored = texts.cogroup(answers).applyInArrow(score, _SCORES)
+    return scored.withColumns(
         {
             "train_tokens": F.lit(train_tokens).cast("long"),
             "perplexity": F.pow(10.0, -F.col("score") / F.col("n_tokens")),
@@ -98,13 +107,11 @@ def _corpus_counts(blocks: DataFrame, order: int, ranges: int) -> DataFrame:
     Each order is stored before the next begins, so only one of them takes up shuffle space.
     """
     local = blocks.select("block", "trains", "tokens", "token_hashes").mapInArrow(
-        partial(_count_in_blocks, order=order, ranges=ranges),
-        "block long, hash_range long, hash_gaps binary, counts binary",
-    )
-    totals = local.groupBy("hash_range").applyInArrow(
-        _add_up, "block long, hash_range long, counts binary, n_seen long"
+        partial(_count_in_blocks, order=order, ranges=ranges), _LOCAL_COUNTS
     )
-    return materialize(totals).withColumn("order", F.lit(order))
+    # One task per range, whatever the number of shuffle partitions is.
+    by_range = local.repartitionById(ranges, "hash_range").groupBy("hash_range")
+    return materialize(by_range.applyInArrow(_add_up, _TOTALS)).withColumn("order", F.lit(order))
 
 
 def _to_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -119,8 +126,8 @@ def _to_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[
                 "trains": pa.ListArray.from_arrays(whole, shard["trains"]),
                 "n_tokens": [(words.counts + 1).sum()],
                 "train_tokens": [(words.counts + 1)[trains].sum()],
-                "tokens": [_pack(np.insert(token_of[words.ids], words.bounds, END))],
-                "token_hashes": [_pack(token_hashes)],
+                "tokens": [compress(np.insert(token_of[words.ids], words.bounds, END))],
+                "token_hashes": [compress(token_hashes)],
             }
         )
 
@@ -135,37 +142,44 @@ def _count_in_blocks(
         positions, hashes = next(islice(ngram_hashes(tokens, token_hashes), order - 1, None))
         hashes, ngram = np.unique(hashes, return_inverse=True)
         counts = np.bincount(ngram[trains[positions]], minlength=len(hashes))
-        range_of = ((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
-        starts = np.flatnonzero(run_starts(range_of))
-        parts = [slice(*cut) for cut in pairwise([*starts, len(hashes)])]
-        if parts:
-            yield pa.record_batch(
-                {
-                    "block": np.full(len(parts), block["block"]),
-                    "hash_range": range_of[starts],
-                    "hash_gaps": [_pack(np.diff(hashes[p], prepend=np.uint64(0))) for p in parts],
-                    "counts": [_pack(counts[part]) for part in parts],
-                }
-            )
+        high = (hashes >> np.uint64(32)).astype(np.int64)
+        range_of = (high * ranges >> 32).astype(np.int32)
+        opens = run_starts(range_of)
+        bounds = np.append(np.flatnonzero(opens), len(hashes))
+        yield pa.record_batch(
+            {
+                "block": np.full(opens.sum(), block["block"]),
+                "hash_range": range_of[opens],
+                "high_gaps": to_varints(np.where(opens, high, np.diff(high, prepend=0)), bounds),
+                "low_bits": pa.ListArray.from_arrays(bounds, hashes.astype(np.int32)),
+                "counts": to_varints(counts, bounds),
+            }
+        )
 
 
 def _add_up(one_range: pa.Table) -> pa.Table:
     """Replace every block's counts by the totals. The first row also counts the n-grams seen."""
-    hashes = [np.cumsum(_unpack(gaps.as_py())) for gaps in one_range["hash_gaps"]]
-    counts = np.concatenate([_unpack(packed.as_py()) for packed in one_range["counts"]])
-    _, ngram = np.unique(np.concatenate(hashes), return_inverse=True)
+    _, ngram = np.unique(_hashes_of(one_range), return_inverse=True)
+    counts, bounds = from_varints(one_range["counts"].combine_chunks())
     totals = np.bincount(ngram, counts).astype(np.int64)
-    parts = pairwise(bounds_of([len(part) for part in hashes]))
     return pa.table(
         {
             "block": one_range["block"],
             "hash_range": one_range["hash_range"],
-            "counts": [_pack(totals[ngram[start:stop]]) for start, stop in parts],
-            "n_seen": [np.count_nonzero(totals)] + [0] * (len(hashes) - 1),
+            "counts": to_varints(totals[ngram], bounds),
+            "n_seen": np.count_nonzero(totals) * (np.arange(len(one_range)) == 0),
         }
     )
 
 
+def _hashes_of(local_counts: pa.Table) -> np.ndarray:
+    gaps, bounds = from_varints(local_counts["high_gaps"].combine_chunks())
+    sums = bounds_of(gaps)
+    high = sums[1:] - np.repeat(sums[bounds[:-1]], np.diff(bounds))
+    low = local_counts["low_bits"].combine_chunks().flatten().to_numpy()
+    return high << 32 | low.view(np.uint32)
+
+
 def _score_block(
     block: pa.Table,
     block_counts: pa.Table,
@@ -175,10 +189,10 @@ def _score_block(
 ) -> pa.Table:
     (row,) = block.to_pylist()
     tokens, token_hashes, sizes = _read_block(row)
-    parts = [[np.zeros(0, np.int64)] for _ in range(len(strengths) + 1)]
-    for part in block_counts.sort_by("hash_range").to_pylist():
-        parts[part["order"] - 1].append(_unpack(part["counts"]))
-    counts = list(map(np.concatenate, parts))
+    in_order = block_counts.sort_by([("order", "ascending"), ("hash_range", "ascending")])
+    all_counts, parts = from_varints(in_order["counts"].combine_chunks())
+    higher_orders = np.searchsorted(in_order["order"].to_numpy(), range(2, len(strengths) + 2))
+    counts = np.split(all_counts, parts[higher_orders])
 
     unigrams = unigram_probabilities(counts[0], train_tokens, types)
     automaton = BackoffAutomaton.covering(tokens, token_hashes, counts, unigrams, strengths)
@@ -197,17 +211,6 @@ def _score_block(
 
 def _read_block(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A block's stream, the hash of each token id, and the number of tokens in each text."""
-    tokens = _unpack(block["tokens"])
+    tokens = decompress(block["tokens"])
     sizes = np.diff(np.flatnonzero(tokens == END))
-    return tokens, _unpack(block["token_hashes"]).view(np.uint64), sizes
-
-
-def _pack(integers: np.ndarray) -> bytes:
-    """Compress 64-bit integers byte plane by byte plane, so that unused high bytes cost nothing."""
-    planes = integers.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    return zstandard.compress(planes.tobytes(), 1)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return planes.T.copy().view("<i8").ravel()
+    return tokens, decompress(block["token_hashes"]).view(np.uint64), sizes
