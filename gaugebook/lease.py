@@ -2,8 +2,10 @@
 
 A job first puts down a claim and then looks for others, so two jobs cannot both find none. It
 renews its claim while it works. That of a killed job simply expires, by the clock of the store.
+A job that cannot renew its claim cancels its Spark jobs before another may take over.
 """
 
+import logging
 import random
 import threading
 import time
@@ -11,13 +13,21 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import timedelta
 
+from py4j.protocol import Py4JJavaError
+
 from gaugebook.folders import Folder, Workspace
 
+logger = logging.getLogger(__name__)
+
 EXPIRY = timedelta(minutes=2)
 PATIENCE = timedelta(hours=1)
 
 _SIGN_OF_LIFE = "alive"
 _RENEWALS_PER_EXPIRY = 6
+_CHECKS_PER_EXPIRY = 60
+
+# A holder gives up after this share of the expiry, which leaves its tasks time to stop.
+_TRUSTED_SHARE = 0.85
 
 # The thread that holds each folder in this process. It would wait for itself in vain.
 _holders: dict[str, int] = {}
@@ -37,7 +47,7 @@ class Lease:
         self._expiry = expiry.total_seconds()
         self._patience = patience.total_seconds()
         self._thread: int | None = None
-        self._valid_until = 0.0
+        self._renewed_at = 0.0
 
     @contextmanager
     def held(self) -> Iterator[None]:
@@ -47,22 +57,33 @@ class Lease:
             return
         claim, done = self._acquire(), threading.Event()
         self._thread = _holders[self._folder.path] = threading.get_ident()
-        renewer = threading.Thread(target=self._renew, args=(claim, done), daemon=True)
-        renewer.start()
+        context = self._folder.spark.sparkContext
+        helpers = [
+            threading.Thread(target=task, args=(claim, done), daemon=True)
+            for task in (self._renew, self._cancel_once_expired)
+        ]
+        context.addJobTag(claim.name)
+        for helper in helpers:
+            helper.start()
         try:
             yield
         finally:
             done.set()
-            renewer.join()
+            for helper in helpers:
+                helper.join()
+            context.removeJobTag(claim.name)
             self._thread = None
             _holders.pop(self._folder.path, None)
             claim.discard()
 
     def check(self) -> None:
         """Stop a job that has stalled for so long that another may have taken over."""
-        if time.time() > self._valid_until:
+        if self._has_expired():
             raise LeaseError(f"the lease on {self._folder.path} has expired")
 
+    def _has_expired(self) -> bool:
+        return time.time() > self._renewed_at + _TRUSTED_SHARE * self._expiry
+
     def _acquire(self) -> Workspace:
         deadline = time.monotonic() + self._patience
         while True:
@@ -71,7 +92,7 @@ class Lease:
             renewals = self._folder.modified_in_subfolders(_SIGN_OF_LIFE)
             now = renewals.pop(claim.name)
             if all(now - renewed > self._expiry for renewed in renewals.values()):
-                self._valid_until = claimed_at + self._expiry
+                self._renewed_at = claimed_at
                 return claim
             claim.discard()
             waits_for_itself = _holders.get(self._folder.path) == threading.get_ident()
@@ -80,9 +101,18 @@ class Lease:
             time.sleep(random.uniform(0.2, 1.0))
 
     def _renew(self, claim: Workspace, done: threading.Event) -> None:
-        while not done.wait(self._expiry / _RENEWALS_PER_EXPIRY):
+        while not done.wait(self._expiry / _RENEWALS_PER_EXPIRY) and not self._has_expired():
             started = time.time()
-            claim.write_text(_SIGN_OF_LIFE, "")
-            if time.time() > self._valid_until:
-                return
-            self._valid_until = started + self._expiry
+            try:
+                claim.write_text(_SIGN_OF_LIFE, "")
+            except Py4JJavaError:
+                logger.warning("Could not renew the lease on %s", self._folder.path, exc_info=True)
+                continue
+            if not self._has_expired():
+                self._renewed_at = started
+
+    def _cancel_once_expired(self, claim: Workspace, done: threading.Event) -> None:
+        """This has a thread of its own, as a renewal may hang."""
+        while not done.wait(self._expiry / _CHECKS_PER_EXPIRY):
+            if self._has_expired():
+                self._folder.spark.sparkContext.cancelJobsWithTag(claim.name)

@@ -13,6 +13,18 @@ from tests.support.builders import put_files
 BRIEF = timedelta(seconds=2)
 
 
+def fail_writes(monkeypatch, times: int) -> None:
+    """Let the next writes end in an error of the file system."""
+    write_text, failures = Folder.write_text, iter([True] * times)
+
+    def write_or_fail(folder: Folder, name: str, text: str) -> None:
+        if next(failures, False):
+            folder.read_text("missing")
+        write_text(folder, name, text)
+
+    monkeypatch.setattr(Folder, "write_text", write_or_fail)
+
+
 def test_jobs_take_turns(spark, tmp_path):
     events = []
 
@@ -49,3 +61,21 @@ def test_a_job_that_stalled_must_not_go_on(spark, tmp_path, monkeypatch):
     with lease.held(), pytest.raises(LeaseError, match="expired"):
         monkeypatch.setattr(time, "time", lambda: much_later)
         lease.check()
+
+
+def test_one_failed_renewal_does_not_cost_the_lease(spark, tmp_path, monkeypatch):
+    lease = Lease(Folder(spark, str(tmp_path)), BRIEF)
+    with lease.held():
+        fail_writes(monkeypatch, times=1)
+        time.sleep(1.5 * BRIEF.total_seconds())
+        lease.check()
+
+
+def test_a_job_that_cannot_renew_its_lease_is_cancelled(spark, tmp_path, monkeypatch):
+    pause = "reflect('java.lang.Thread', 'sleep', 200L)"
+    slow = spark.range(400, numPartitions=400).selectExpr(pause)
+    with Lease(Folder(spark, str(tmp_path)), BRIEF).held():
+        fail_writes(monkeypatch, times=100)
+        with pytest.raises(Exception, match="cancelled"):
+            slow.write.format("noop").mode("append").save()
+    assert spark.range(3).count() == 3
