@@ -38,10 +38,12 @@ class Salting:
     @classmethod
     def from_counts(cls, groups: DataFrame, keys: Sequence[str], size: str) -> Salting:
         """Take the hot keys from stored `groups`, whose column `size` counts the rows of each."""
-        hottest = groups.select(F.expr(_hash(keys)), size).orderBy(F.desc(size))
-        row_count = groups.agg(F.sum(size)).first()[0] or 0
-        task_rows = row_count / task_count(groups.sparkSession)
-        return cls._splitting(keys, hottest.take(_REPORTED_KEYS), task_rows)
+        by_size = groups.select(F.expr(_hash(keys)), size).orderBy(F.desc(size))
+        hottest = by_size.take(_REPORTED_KEYS)
+        row_count = sum(count for _, count in hottest)
+        if len(hottest) == _REPORTED_KEYS:
+            row_count = groups.agg(F.sum(size)).first()[0]
+        return cls._splitting(keys, hottest, row_count / task_count(groups.sparkSession))
 
     @classmethod
     def _splitting(
