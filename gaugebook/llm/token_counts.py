@@ -4,13 +4,14 @@ A unigram tokenizer cuts a word into the pieces whose log-probabilities have the
 best cut of a prefix does not depend on what follows it. So the distinct pre-tokens of a shard go
 into a trie, the forward (Viterbi) score and its token count are computed once per node, and each
 pre-token reads its count from the node at which it ends. The trie is built a whole level at a time.
+A pre-token that reaches below its last level goes on from its node as a tail of its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +25,9 @@ from gaugebook.llm.shards import annotate
 from gaugebook.llm.words import Words
 
 WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
-PRE_TOKEN_CHARS = 512
+
+# Longer prefixes are hardly ever shared. The depth has no effect on the counts.
+TRIE_DEPTH = 512
 
 # A character that is no piece scores this much below the rarest piece.
 UNKNOWN_PENALTY = 10.0
@@ -60,6 +63,12 @@ class UnigramVocabulary:
         unknown_score = min(log_probabilities.values()) - UNKNOWN_PENALTY
         return cls(edges, states, np.array(scores), unknown_score)
 
+    @cached_property
+    def arcs(self) -> dict[int, tuple[int, float]]:
+        """For each edge, the state that it leads to and that state's score."""
+        ends = zip(self.targets.tolist(), self.scores[self.targets].tolist())
+        return dict(zip(self.edges.tolist(), ends))
+
 
 def read_pieces(model_file: str | Path) -> dict[str, float]:
     """The pieces of a SentencePiece model with their log-probabilities.
@@ -79,10 +88,9 @@ def read_pieces(model_file: str | Path) -> dict[str, float]:
 def count_tokens(docs: DataFrame, log_probabilities: Mapping[str, float]) -> DataFrame:
     """One row per input row: doc_id, n_words, n_tokens and the `log_probability` of those tokens.
 
-    A pre-token is a word between ASCII white space, led by the word-start mark; one of over
-    `PRE_TOKEN_CHARS` characters is counted as several of that length. A character that the pieces
-    do not cover costs one token per UTF-8 byte. Of cuts with equal scores, the shortest counts.
-    Null and empty texts give zeros.
+    A pre-token is a word of any length between ASCII white space, led by the word-start mark. A
+    character that the pieces do not cover costs one token per UTF-8 byte. Of cuts with equal
+    scores, the shortest counts. Null and empty texts give zeros.
     """
     count = partial(_count, vocabulary=UnigramVocabulary.of(log_probabilities))
     fields = "n_words long, n_tokens long, log_probability double"
@@ -124,7 +132,7 @@ class _Level:
         as_piece = base_score + vocabulary.scores[states]
         score = as_bytes.copy()
         np.maximum.at(score, nodes, as_piece)
-        n_bytes = 1 + np.searchsorted([0x80, 0x800, 0x10000], characters, side="right")
+        n_bytes = _utf8_bytes(characters)
         tokens = np.where(score == as_bytes, self.tokens[parents] + n_bytes, np.iinfo(np.int64).max)
         best = as_piece == score[nodes]
         np.minimum.at(tokens, nodes[best], base_tokens[best] + 1)
@@ -140,19 +148,34 @@ class _Level:
             np.insert(base_tokens, ends, tokens),
         )
 
+    def follow(
+        self, node: int, tail: np.ndarray, vocabulary: UnigramVocabulary
+    ) -> tuple[float, int]:
+        """The score and tokens at the end of a `tail` of characters below one node."""
+        span = slice(*self.open_bounds[node : node + 2])
+        columns = self.open_state, self.open_score, self.open_tokens
+        under_way = list(zip(*(column[span].tolist() for column in columns)))
+        score, tokens, arcs = self.score[node].item(), self.tokens[node].item(), vocabulary.arcs
+        for character, n_bytes in zip(tail.tolist(), _utf8_bytes(tail).tolist()):
+            score, tokens, alive = score + vocabulary.unknown_score, tokens + n_bytes, []
+            for state, base_score, base_tokens in under_way:
+                if arc := arcs.get(state * _CODE_POINTS + character):
+                    target, as_piece = arc[0], base_score + arc[1]
+                    alive.append((target, base_score, base_tokens))
+                    if as_piece > score or (as_piece == score and base_tokens < tokens):
+                        score, tokens = as_piece, base_tokens + 1
+            under_way = [*alive, (0, score, tokens)]
+        return score, tokens
+
 
 def _count(texts: pa.Array, vocabulary: UnigramVocabulary) -> dict[str, np.ndarray]:
     words = Words.split(texts)
     marked = WORD_START.join(["", *words.vocabulary.to_numpy(zero_copy_only=False)])
     characters = np.frombuffer(marked.encode("utf-32-le"), "<u4")
-    word_bounds = bounds_of(pc.utf8_length(words.vocabulary).to_numpy() + 1)
-
-    parts = -(-np.diff(word_bounds) // PRE_TOKEN_CHARS)
-    starts = ranges(word_bounds[:-1], parts, PRE_TOKEN_CHARS)
-    ends = np.minimum(starts + PRE_TOKEN_CHARS, np.repeat(word_bounds[1:], parts))
+    bounds = bounds_of(pc.utf8_length(words.vocabulary).to_numpy() + 1)
     score, tokens = (
-        row_sums(row_sums(per_pre_token, bounds_of(parts))[words.ids], words.bounds)
-        for per_pre_token in _terminals(characters, starts, ends, vocabulary)
+        row_sums(per_pre_token[words.ids], words.bounds)
+        for per_pre_token in _terminals(characters, bounds[:-1], bounds[1:], vocabulary)
     )
     return {"n_words": words.counts, "n_tokens": tokens, "log_probability": score}
 
@@ -164,11 +187,18 @@ def _terminals(
     score, tokens = np.zeros(len(starts)), np.zeros(len(starts), np.int64)
     inserting, nodes, at = np.arange(len(starts)), np.zeros_like(starts), starts
     level = _Level.root()
-    while len(inserting):
+    for _ in range(min(TRIE_DEPTH, (ends - starts).max(initial=0))):
         edges, nodes = np.unique(nodes * _CODE_POINTS + characters[at], return_inverse=True)
         level = level.children(*np.divmod(edges, _CODE_POINTS), vocabulary)
         done = at + 1 == ends[inserting]
         score[inserting[done]] = level.score[nodes[done]]
         tokens[inserting[done]] = level.tokens[nodes[done]]
         inserting, nodes, at = inserting[~done], nodes[~done], at[~done] + 1
+    for longer, node, start in zip(inserting, nodes, at):
+        tail = characters[start : ends[longer]]
+        score[longer], tokens[longer] = level.follow(node, tail, vocabulary)
     return score, tokens
+
+
+def _utf8_bytes(characters: np.ndarray) -> np.ndarray:
+    return 1 + np.searchsorted([0x80, 0x800, 0x10000], characters, side="right")

@@ -1,10 +1,10 @@
 """Token counts against an independent unigram tokenizer and against hand-made cuts."""
 
-from itertools import batched
+from random import Random
 
 from tokenizers.models import Unigram
 
-from gaugebook.llm.token_counts import PRE_TOKEN_CHARS, WORD_START, count_tokens, read_pieces
+from gaugebook.llm.token_counts import TRIE_DEPTH, WORD_START, count_tokens, read_pieces
 from gaugebook.llm.tokenization import tokenizer_file
 from tests.llm.support import ODD_ROWS, corpus_of, words_of
 from tests.support.compare import assert_same_rows
@@ -16,10 +16,12 @@ def test_counts_match_the_unigram_model_of_tokenizers(spark, sample_data):
     model = Unigram([("<unk>", 0.0), *fallbacks, *pieces.items()], 0, True)
 
     def tokens(word: str) -> int:
-        parts = batched(WORD_START + word, PRE_TOKEN_CHARS)
-        return sum(len(model.tokenize("".join(part))) for part in parts)
+        return len(model.tokenize(WORD_START + word))
 
     rows = [(row["doc_id"], row["text"]) for row in sample_data.rows("documents")] + ODD_ROWS
+    lengths = [*range(TRIE_DEPTH - 3, TRIE_DEPTH + 12), 20_000]
+    rows += [(n, ("international" * n)[:n]) for n in lengths]
+    rows += [(n, "".join(Random(n).choices("aeinrst=é梦🙂", k=n))) for n in lengths]
     expected = [(i, len(words_of(text)), sum(map(tokens, words_of(text)))) for i, text in rows]
     assert_same_rows(count_tokens(corpus_of(spark, rows), pieces).drop("log_probability"), expected)
 
@@ -27,5 +29,6 @@ def test_counts_match_the_unigram_model_of_tokenizers(spark, sample_data):
 def test_the_likeliest_cut_wins_and_then_the_shortest(spark):
     pieces = {WORD_START: -1.0, "a": -1.0, "b": -1.0, "c": -1.0, "ab": -2.0, "abc": -8.0}
     cases = {"a": (2, -2), "ab": (2, -3), "abc": (3, -4), "ab ab": (4, -6), "a€": (5, -20)}
+    cases["abc" * TRIE_DEPTH + "€"] = (2 * TRIE_DEPTH + 4, -3 * TRIE_DEPTH - 19)
     counted = count_tokens(corpus_of(spark, enumerate(cases)), pieces).orderBy("doc_id")
     assert [row[2:] for row in counted.collect()] == list(cases.values())
