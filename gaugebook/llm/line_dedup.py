@@ -99,8 +99,10 @@ def _repeated_stretches(docs: DataFrame, min_chars: int) -> DataFrame:
             *DOCUMENT_KEY, "line", "unhex(md5(content)) AS digest", "length(content) + 1 AS chars"
         )
     )
-    repeated = lines.groupBy("digest").count().where("count > 1").select("digest")
-    known = lines.join(numbered(repeated, "symbol", "digest"), "digest").drop("digest").distinct()
+    repeated = lines.groupBy("digest").count().where("count > 1")
+    symbols = materialize(repeated.withColumn("symbol", F.monotonically_increasing_id()))
+    salting = Salting.from_counts(symbols, ["digest"], "count")
+    known = salting.join(lines, symbols.drop("count")).drop("digest").distinct()
 
     document_order = F.asc_nulls_last("doc_id"), F.col("text_hash")
     document = Window.partitionBy(*DOCUMENT_KEY).orderBy("line")
@@ -127,7 +129,7 @@ def _repeated_stretches(docs: DataFrame, min_chars: int) -> DataFrame:
         .where("holds_run")
     )
     stretches = materialize(numbered(placed, "position", *document_order, "line"))
-    release(lines)
+    release(lines, symbols)
     return stretches
 
 

@@ -4,16 +4,17 @@ The input has one row per element of many sequences: its `position` (consecutive
 its `symbol` (a long from 0), and the elements `remaining` in its sequence, itself included.
 
 Pass k ranks the first 2**k symbols of every suffix by sorting pairs of the previous ranks (Manber
-and Myers, 1993). Equal pairs are merged before they are sorted, and each join feeds straight into a
-write, where adaptive execution splits hot keys. No window is wider than one sequence.
+and Myers, 1993). Equal pairs are merged before they are sorted, and get their rank under a salt, so
+that a pair which fills a third of the input is spread over all tasks.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugebook.distributed.running import numbered, with_running
+from gaugebook.distributed.running import with_running
 from gaugebook.folders import materialize, release
 from gaugebook.frames import union_all
+from gaugebook.session import task_count
 
 _PAST_THE_END = -1
 
@@ -39,8 +40,7 @@ def rank_prefixes(elements: DataFrame) -> DataFrame:
         paired = active.where(F.col("length") > width).withColumn(
             "next_rank", F.lead("rank", width, _PAST_THE_END).over(sequence)
         )
-        pair = ["rank", "next_rank"]
-        doubled = paired.join(numbered(paired.select(pair).distinct(), "doubled", *pair), pair)
+        doubled = _with_rank_of_pair(paired)
         ranks = F.expr(f"if(remaining > {width}, array_append(ranks, doubled), ranks) AS ranks")
         active = materialize(
             doubled.select("position", "remaining", "length", F.col("doubled").alias("rank"), ranks)
@@ -75,6 +75,19 @@ def suffix_array(ranked: DataFrame, starts: DataFrame) -> DataFrame:
     return union_all(measured).selectExpr("slot", "position - lcp AS position", "lcp")
 
 
+def _with_rank_of_pair(paired: DataFrame) -> DataFrame:
+    """Add `doubled`: a long that compares as (rank, next_rank) does."""
+    pair, salts = ["rank", "next_rank"], task_count(paired.sparkSession)
+    salted = paired.withColumn("salt", F.pmod(F.xxhash64("position"), F.lit(salts)))
+    key = [*pair, "salt"]
+    in_order = salted.select(key).distinct().repartitionByRange(*pair).sortWithinPartitions(key)
+    # This window sees at most one row per salt, and needs no shuffle of its own.
+    ranks = in_order.withColumn("doubled", F.monotonically_increasing_id()).withColumn(
+        "doubled", F.min("doubled").over(Window.partitionBy(*pair))
+    )
+    return salted.join(ranks, key)
+
+
 def _as_other(suffixes: DataFrame) -> DataFrame:
     names = ("position", "remaining", "ranks")
     return suffixes.withColumnsRenamed({name: f"other_{name}" for name in names})
