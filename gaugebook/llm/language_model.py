@@ -36,6 +36,9 @@ TRIGRAM_STRENGTHS = (1000.0, 100.0)
 BLOCK_BYTES = 4 << 20
 TOKENS_PER_RANGE = 1_500_000
 
+# A large corpus has millions of blocks and ranges, far more than a shuffle can have partitions.
+MAX_TASKS = 100_000
+
 # The hashes of words are at least this, so END sorts first and has the token id 0.
 _END_HASH, _LEAST_WORD_HASH = np.uint64(1), np.uint64(2)
 
@@ -58,13 +61,14 @@ def score_with_ngram_model(
     strengths: Sequence[float] = TRIGRAM_STRENGTHS,
     block_bytes: int = BLOCK_BYTES,
     tokens_per_range: int = TOKENS_PER_RANGE,
+    max_tasks: int = MAX_TASKS,
 ) -> DataFrame:
     """Learn from the rows where `train_on` is true, and score every input row.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and one end token, which
     is all that a null or empty text has. Repeated rows count each time. The model's order is one
-    more than the number of `strengths`. The two sizes only place the work. N-grams are told apart
-    by 64-bit hashes.
+    more than the number of `strengths`. N-grams are told apart by 64-bit hashes. The three sizes
+    only place the work: beyond `max_tasks`, a task takes several blocks or ranges, one at a time.
 
     Columns: doc_id, trained_on, n_tokens, n_known (seen in training), unigram_score and score (the
     log10 probabilities of the text under the lowest and the full order), train_tokens, perplexity.
@@ -82,14 +86,15 @@ def score_with_ngram_model(
 
     cores = docs.sparkSession.sparkContext.defaultParallelism
     ranges = max(math.ceil(tokens / tokens_per_range), cores)
-    counts = [_corpus_counts(blocks, order, ranges) for order in range(1, len(strengths) + 2)]
+    orders = range(1, len(strengths) + 2)
+    counts = [_corpus_counts(blocks, order, ranges, max_tasks) for order in orders]
     types = counts[0].agg(F.sum("n_seen")).first()[0] or 0
 
     def score(block: pa.Table, block_counts: pa.Table) -> pa.Table:
         return _score_block(block, block_counts, train_tokens, types, strengths)
 
     texts, answers = (
-        frame.repartition(n_blocks or 1, "block").groupBy("block")
+        frame.repartition(min(n_blocks or 1, max_tasks), "block").groupBy("block")
         for frame in (blocks, union_all(counts))
     )
     scored = texts.cogroup(answers).applyInArrow(score, _SCORES)
@@ -101,7 +106,7 @@ def score_with_ngram_model(
     )
 
 
-def _corpus_counts(blocks: DataFrame, order: int, ranges: int) -> DataFrame:
+def _corpus_counts(blocks: DataFrame, order: int, ranges: int, max_tasks: int) -> DataFrame:
     """Per block and range of hashes: how often its n-grams occur in all training texts.
 
     Each order is stored before the next begins, so only one of them takes up shuffle space.
@@ -109,8 +114,8 @@ def _corpus_counts(blocks: DataFrame, order: int, ranges: int) -> DataFrame:
     local = blocks.select("block", "trains", "tokens", "token_hashes").mapInArrow(
         partial(_count_in_blocks, order=order, ranges=ranges), _LOCAL_COUNTS
     )
-    # One task per range, whatever the number of shuffle partitions is.
-    by_range = local.repartitionById(ranges, "hash_range").groupBy("hash_range")
+    # Ranges are dealt to tasks in turn, whatever the number of shuffle partitions is.
+    by_range = local.repartitionById(min(ranges, max_tasks), "hash_range").groupBy("hash_range")
     return materialize(by_range.applyInArrow(_add_up, _TOTALS)).withColumn("order", F.lit(order))
 
 

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from gaugebook.llm.language_model import score_with_ngram_model
+from gaugebook.llm.language_model import MAX_TASKS, score_with_ngram_model
 from tests.llm.support import ODD_ROWS, corpus_of, prose, words_of
 from tests.support.compare import assert_same_rows
 
@@ -32,8 +32,11 @@ class PlainModel:
         return smoothed / (self.counts[gram[:-1]] + strength)
 
 
-@pytest.mark.parametrize("strengths", [(), (5.0, 2.0), (5.0, 2.0, 1.0)])
-def test_scores_match_the_formula_however_the_work_is_cut(spark, strengths):
+@pytest.mark.parametrize(
+    "strengths, max_tasks",
+    [((), MAX_TASKS), ((5.0, 2.0), MAX_TASKS), ((5.0, 2.0, 1.0), MAX_TASKS), ((5.0, 2.0), 2)],
+)
+def test_scores_match_the_formula_however_the_work_is_cut(spark, strengths, max_tasks):
     rows = [*((i, prose(i, i % 50, vocabulary=4 + i % 9)) for i in range(150)), *ODD_ROWS]
     trains = [doc_id is not None and doc_id % 3 != 0 for doc_id, _ in rows]
     model, expected = PlainModel([row[1] for row, on in zip(rows, trains) if on], strengths), []
@@ -44,9 +47,8 @@ def test_scores_match_the_formula_however_the_work_is_cut(spark, strengths):
         score = sum(math.log10(model.probability(gram)) for gram in grams)
         expected.append((doc_id, trained_on, len(grams), known, unigram, score, model.tokens))
 
-    scored = score_with_ngram_model(
-        corpus_of(spark, rows), F.col("doc_id") % 3 != 0, strengths, 1_000, tokens_per_range=9_000
-    )
+    docs, sizes = corpus_of(spark, rows), (1_000, 9_000, max_tasks)
+    scored = score_with_ngram_model(docs, F.col("doc_id") % 3 != 0, strengths, *sizes)
     assert_same_rows(scored.drop("perplexity"), expected)
 
 
