@@ -4,18 +4,28 @@ Each stage takes (spark, docs, data_dir) and works on all that the stage before
 is written as Parquet and read again, so a lost executor never repeats an earlier stage. All stages
 but the last return the columns that they were given, extra ones included; an empty table stays
 empty.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUT_DIR
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugebook.folders import materialize, release
+from gaugebook.folders import Folder, materialize, release
 from gaugebook.llm import corpus
 from gaugebook.llm.decontamination import drop_contaminated
 from gaugebook.llm.line_dedup import drop_repeated_lines
-from gaugebook.llm.packing import pack_pieces
+from gaugebook.llm.packing import assemble_sequences, pack_pieces
 from gaugebook.llm.quality import drop_low_quality
 from gaugebook.llm.queries import training_pieces
 from gaugebook.llm.simhash import SimHash, drop_near_duplicates
+from gaugebook.session import build_session
+from gaugebook.sinks.parts import Parts
+
+SEQUENCES = "sequences"
+
+_INPUT_NOTE = "_input"
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -73,3 +83,42 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
         release(*stored)
         stored = [docs]
     return docs
+
+
+def publish(spark: SparkSession, data_dir: str, out_dir: str) -> Parts:
+    """Keep the result of every stage in `out_dir` under its name, and last the `SEQUENCES`.
+
+    A job that was stopped goes on after the last stage that it finished. So the documents must not
+    change in between, and an `out_dir` that was begun from another data folder is refused.
+    """
+    out, source = Folder(spark, out_dir), Folder(spark, data_dir).qualified().path.rstrip("/")
+    results, docs = Parts(out), corpus.documents(spark, data_dir)
+    finished = results.paths()
+    if not finished:
+        out.write_text(_INPUT_NOTE, source)
+    elif (begun_from := out.read_text(_INPUT_NOTE)) != source:
+        raise ValueError(f"{out_dir} holds results for {begun_from}")
+
+    for name, stage in STAGES:
+        if name not in finished:
+            results.write(name, stage(spark, docs, data_dir))
+        docs = results.read([name])
+    if SEQUENCES not in finished:
+        results.write(SEQUENCES, assemble_sequences(docs))
+    return results
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Publish the results, and print the number of rows and the folder of each."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out_dir", help="the folder for the results; give it again to resume")
+    options = parser.parse_args(arguments)
+    results = publish(build_session(), options.data_dir, options.out_dir)
+    folders = results.paths()
+    for name in [*dict(STAGES), SEQUENCES]:
+        print(name, results.read([name]).count(), folders[name], sep="\t")
+
+
+if __name__ == "__main__":
+    main()
