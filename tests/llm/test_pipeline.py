@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -40,3 +41,29 @@ def test_every_stage_takes_effect_and_clean_documents_arrive_whole(spark, tmp_pa
 
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     assert run_on(spark, tmp_path, [], "an item") == []
+
+
+def test_a_stopped_job_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    corpus_of(spark, [(1, prose(1, 30)), (2, "short")]).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
+    data, out = str(tmp_path), str(tmp_path / "out")
+    quality, *_, packing = corpus_pipeline.STAGES
+
+    def stop(spark, docs, data_dir):
+        return docs.selectExpr("string(raise_error('stopped')) AS text")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [quality, (packing[0], stop)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.publish(spark, data, out)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(quality[0], stop), packing])
+    results = corpus_pipeline.publish(spark, data, out)
+    (sequence,) = results.read([corpus_pipeline.SEQUENCES]).collect()
+    assert [piece["doc_id"] for piece in sequence["pieces"]] == [1]
+    folders = results.paths()
+    assert corpus_pipeline.publish(spark, f"{data}/", out).paths() == folders
+
+    corpus_of(spark, []).write.parquet(f"{tmp_path}/other/documents.parquet")
+    with pytest.raises(ValueError, match="holds results for"):
+        corpus_pipeline.publish(spark, f"{tmp_path}/other", out)
