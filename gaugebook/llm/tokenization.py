@@ -1,8 +1,7 @@
 """Turn documents into token ids with a `tokenizers` file, and cut them into pieces."""
 
 import os
-import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
 from itertools import batched, pairwise
 from pathlib import Path
@@ -20,13 +19,14 @@ from gaugebook.llm.words import Words
 
 ID_BYTES = 4
 
-_CACHED_WORDS = 600_000
+_CACHE_BYTES = 32 << 20
 _TEXTS_PER_CALL = 128
-_SHARD_BYTES = 4 << 20
 
 # Latin, Greek or Cyrillic letters, and any punctuation after them. The dotted capital I is left
 # out, as its lower case ends in a mark that is no letter.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏΑ-ΡΣ-ωА-я]+)([.,;:!?)\"#$%&*]*)")
+_PLAIN_WORD = r'^(?P<letters>[A-Za-zÀ-ÖØ-öø-įı-ɏΑ-ΡΣ-ωА-я]+)(?P<marks>[.,;:!?)"#$%&*]*)$'
+
+_CACHE = pa.schema({"string": pa.large_string(), "ids": pa.large_binary()})
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -53,7 +53,7 @@ def tokenize_into_pieces(
         whole = (ids + end for ids in encoder.encode(texts))
         return {"pieces": [[ids[i : i + size] for i in range(0, len(ids), size)] for ids in whole]}
 
-    pieces = annotate(docs, cut, "pieces array<binary>", shard_bytes=_SHARD_BYTES)
+    pieces = annotate(docs, cut, "pieces array<binary>")
     return pieces.select("doc_id", F.posexplode("pieces").alias("piece", "ids")).selectExpr(
         "doc_id",
         "piece",
@@ -86,31 +86,43 @@ class _TextEncoder:
         ]
 
 
+class _IdCache:
+    """The ids of strings seen before, in a table that starts afresh beyond `_CACHE_BYTES`."""
+
+    def __init__(self) -> None:
+        self._table = _CACHE.empty_table()
+
+    def ids_of(self, strings: pa.Array, encode: Callable[[Sequence[str]], list[bytes]]) -> pa.Array:
+        """The ids of each string. `encode` gets the new ones, each once, in small batches."""
+        if self._table.nbytes > _CACHE_BYTES:
+            self._table = _CACHE.empty_table()
+        distinct = strings.unique()
+        known = self._table.filter(pc.is_in(self._table["string"], distinct))
+        new = distinct.filter(pc.invert(pc.is_in(distinct, known["string"])))
+        batches = batched(new.to_numpy(zero_copy_only=False), _TEXTS_PER_CALL)
+        learned = pa.table([new, [ids for some in batches for ids in encode(some)]], schema=_CACHE)
+        self._table = pa.concat_tables([self._table, learned])
+        needed = pa.concat_tables([known, learned])
+        return needed["ids"].combine_chunks().take(pc.index_in(strings, needed["string"]))
+
+
 class _WordEncoder(_TextEncoder):
-    """Joins texts up from the ids of their words, of which it remembers a bounded number."""
+    """Joins texts up from the ids of their words, with letters and punctuation encoded apart."""
 
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
-        self._known = {"": b""}
+        self._letters, self._others = _IdCache(), _IdCache()
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        words = Words.split(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-        if len(self._known) > _CACHED_WORDS:
-            self._known = {"": b""}
-        self._learn([word for word in vocabulary if word not in self._known])
-        ids = pa.array([self._known[word] for word in vocabulary], pa.large_binary())
+        words, no_gap = Words.split(texts), pa.scalar(b"", pa.large_binary())
+        letters, marks = pc.extract_regex(words.vocabulary, _PLAIN_WORD).flatten()
+        ids = pc.binary_join_element_wise(
+            self._letters.ids_of(letters.fill_null(""), self._encode_together),
+            self._others.ids_of(pc.coalesce(marks, words.vocabulary), self._encode_each),
+            no_gap,
+        )
         per_text = pa.LargeListArray.from_arrays(words.bounds, ids.take(words.ids))
-        return pc.binary_join(per_text, pa.scalar(b"", pa.large_binary())).to_pylist()
-
-    def _learn(self, words: list[str]) -> None:
-        known = self._known
-        parts = [plain.groups() if (plain := _PLAIN_WORD.fullmatch(w)) else ("", w) for w in words]
-        for batch in batched({head for head, _ in parts if head not in known}, _TEXTS_PER_CALL):
-            known.update(zip(batch, self._encode_together(batch)))
-        rests = {rest for _, rest in parts if rest not in known}
-        known.update(zip(rests, self._encode_each(rests)))
-        known.update(zip(words, [known[head] + known[rest] for head, rest in parts]))
+        return pc.binary_join(per_text, no_gap).to_pylist()
 
     def _encode_together(self, words: Sequence[str]) -> list[bytes]:
         """Encode runs of letters as one text, at half the cost, if that gives one end for each."""

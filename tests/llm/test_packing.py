@@ -5,12 +5,14 @@ from itertools import accumulate
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from gaugebook.llm import tokenization
 from gaugebook.llm.packing import assemble_sequences, minimum_slack_bins, pack_pieces
 from gaugebook.llm.tokenization import tokenize_into_pieces, tokenizer_file
 from tests.llm.support import ODD_ROWS, corpus_of, prose
@@ -63,6 +65,16 @@ def test_the_sequences_hold_every_piece_of_every_text(spark, name, by_word):
     assert len(sequences) == -(-sum(sequence["n_tokens"] for sequence in sequences) // 512)
 
 
+@pytest.mark.parametrize("cache_bytes", [0, 2_000, 1 << 20])
+def test_ids_do_not_depend_on_which_words_are_remembered(monkeypatch, cache_bytes):
+    monkeypatch.setattr(tokenization, "_CACHE_BYTES", cache_bytes)
+    definition = tokenizer_file("word_bpe_49k.json").read_text("utf-8")
+    by_word, by_text = tokenization._WordEncoder(definition), tokenization._TextEncoder(definition)
+    tricky = [["".join(Random(i).choices(TRICKY_CHARACTERS, k=300))] for i in range(20)]
+    for shard in [[""], ["only letters"], ["1 2 ?"], [" ", "only, letters!"], *tricky, *tricky]:
+        assert by_word.encode(pa.array(shard)) == by_text.encode(pa.array(shard))
+
+
 def test_ties_are_dealt_by_id_and_other_columns_are_carried(spark):
     pieces = spark.createDataFrame([(i, 0, 5) for i in (3, 1, 2)], PIECES)
     extras = dict.fromkeys(["row", "rank", "whole", "offset"], F.lit("own"))
