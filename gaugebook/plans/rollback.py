@@ -1,7 +1,7 @@
 """Undo ingestion since a given time, as after a faulty release.
 
 The plan goes into the journal first, then the rows are deleted, and only then are the reports moved
-back. A stopped rollback is finished by the next one.
+back. The next rollback finishes one that was stopped, or that could not move every report.
 """
 
 import time
@@ -30,6 +30,8 @@ _ACTION = """CASE
     ELSE 'requeued'
 END"""
 
+_UPLOAD = ["bucket", "source_file", "version"]
+
 
 def roll_back(ingestion: Ingestion, since: datetime) -> DataFrame:
     """Delete the rows loaded at or after `since` whose reports can be returned to the inbox.
@@ -43,11 +45,11 @@ def roll_back(ingestion: Ingestion, since: datetime) -> DataFrame:
     plans, outcomes = Parts(ingestion.journal / "rollback_plans"), _outcome_log(ingestion)
     with ingestion.lease.held():
         ingestion.recover()
-        for name in sorted(plans.paths().keys() - outcomes.paths().keys()):
-            outcomes.write(name, _carry_out(ingestion, plans.read([name])))
+        for name in _unfinished(plans, outcomes):
+            outcomes.write(name, _carry_out(ingestion, plans.read([name]), int(name)))
         name = str(time.time_ns())
         plan = plans.write(name, _plan(ingestion, since))
-        done = outcomes.write(name, _carry_out(ingestion, plan))
+        done = outcomes.write(name, _carry_out(ingestion, plan, int(name)))
     left = ingestion.results.read().groupBy("source_file").agg(F.count("*").alias("table_rows"))
     summary = done.select("source_file", "action", "rows_removed").join(left, "source_file", "left")
     return summary.fillna(0, "table_rows")
@@ -58,6 +60,16 @@ def past_rollbacks(ingestion: Ingestion) -> DataFrame:
     return _outcome_log(ingestion).read()
 
 
+def _unfinished(plans: Parts, outcomes: Parts) -> list[str]:
+    """The plans without an outcome, or with a move that failed, oldest first."""
+    recorded = outcomes.paths()
+    return [
+        name
+        for name in plans.paths()
+        if name not in recorded or not outcomes.read([name]).dropna(subset="move_error").isEmpty()
+    ]
+
+
 def _plan(ingestion: Ingestion, since: datetime) -> DataFrame:
     bucket = ingestion.bucket
     archive = F.concat(F.lit(bucket.zones.processed), base_name("source_file"))
@@ -89,7 +101,7 @@ def _plan(ingestion: Ingestion, since: datetime) -> DataFrame:
     )
 
 
-def _carry_out(ingestion: Ingestion, plan: DataFrame) -> DataFrame:
+def _carry_out(ingestion: Ingestion, plan: DataFrame, planned_at_ns: int) -> DataFrame:
     """Delete the planned rows now. The reports move when the returned outcomes are computed."""
     requeued, stored = plan.where("action = 'requeued'"), ingestion.results.snapshot()
     is_undone = F.expr("(processed_at BETWEEN first_load AND last_load) IS TRUE")
@@ -102,12 +114,16 @@ def _carry_out(ingestion: Ingestion, plan: DataFrame) -> DataFrame:
         kept = with_plan(stored.in_files(touched)).where(~is_undone)
         ingestion.results.patch(stored, touched, kept.drop("first_load", "last_load"))
 
-    home = F.col("source_file")
-    routes = requeued.withColumns(
+    # A rename keeps the version, so a report that was moved and ingested again looks unmoved.
+    planned_at, home = F.timestamp_micros(F.lit(planned_at_ns // 1_000)), F.col("source_file")
+    ingested = ingestion.outcomes().where(F.col("processed_at") > planned_at).select(_UPLOAD)
+    came_back = requeued.join(ingested, _UPLOAD, "left_semi").withColumn("moved_to", home)
+    staying = came_back.unionByName(plan.where("action != 'requeued'"), allowMissingColumns=True)
+    routes = requeued.join(ingested, _UPLOAD, "left_anti").withColumns(
         {"destination": home, "stored_as": home, "source_file": F.col("archive")}
     )
     moved = archive_files(routes, ingestion.buckets).withColumn("source_file", F.col("destination"))
-    return moved.unionByName(plan.where("action != 'requeued'"), allowMissingColumns=True).select(
+    return moved.unionByName(staying, allowMissingColumns=True).select(
         "source_file", "archive", "action", "rows_removed", "moved_to", "move_error"
     )
 

@@ -17,6 +17,7 @@ from tests.support.builders import (
     files_frame,
     files_under,
     instant,
+    names_under,
     put_files,
     record,
     report,
@@ -102,6 +103,50 @@ def test_a_stopped_rollback_is_finished_and_its_reports_load_again(spark, tmp_pa
     assert run_backfill(ingestion).collect() == [(3, 3, 0, 3, len(rows) + 1)]
 
 
+@pytest.fixture
+def loaded_report(spark, tmp_path) -> Ingestion:
+    """A table with the one row of a report that lies in the archive."""
+    table, root = ParquetTable(spark, str(tmp_path / "results")), tmp_path / "bucket"
+    table.append(results_frame(spark, [specimen()]))
+    put_files(root, {"processed/a.csv": report(record())})
+    return Ingestion(spark, Bucket(str(root)), table, str(tmp_path / "journal"))
+
+
+def test_the_next_rollback_retries_a_move_that_failed(loaded_report, tmp_path):
+    def moves():
+        outcomes = rollback.past_rollbacks(loaded_report)
+        return outcomes.selectExpr("moved_to", "move_error IS NOT NULL").collect()
+
+    root = tmp_path / "bucket"
+    put_files(root, {"inbox": b"in the way"})
+    rollback.roll_back(loaded_report, instant())
+    assert moves() == [(None, True)] and loaded_report.results.read().isEmpty()
+
+    (root / "inbox").rename(root / "aside")
+    assert rollback.roll_back(loaded_report, instant()).isEmpty()
+    assert names_under(root) == {"inbox/a.csv", "aside"}
+    assert moves() == [("inbox/a.csv", False)]
+
+
+def test_a_backfill_after_a_stopped_rollback_doubles_no_rows(loaded_report, monkeypatch):
+    archive = rollback.archive_files
+
+    def move_and_stop(*arguments):
+        archive(*arguments).collect()
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(rollback, "archive_files", move_and_stop)
+    with pytest.raises(KeyboardInterrupt):
+        rollback.roll_back(loaded_report, instant())
+    monkeypatch.undo()
+    assert run_backfill(loaded_report).collect() == [(1, 1, 0, 1, 1)]
+
+    rollback.roll_back(loaded_report, instant())
+    assert run_backfill(loaded_report).collect() == [(1, 1, 0, 1, 1)]
+    moves = rollback.past_rollbacks(loaded_report).select("rows_removed", "moved_to")
+    assert_same_rows(moves, [(1, "inbox/a.csv")] * 2)
+
+
 def test_rejections_name_the_headers_found_and_missing(spark, data):
     required, expected = [RIG_HEADERS[name] for name in ("sample", *TEXT_COLUMNS)], []
     for name, plain in data.reports().items():
