@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -42,9 +42,12 @@ class KeyedTable:
         self._log.append(str(batch_id), changes.withColumn("_batch", F.lit(batch_id).cast("long")))
         self._log.compact(self._latest)
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        rows = self._log.read()
+    def read(self, where: Column | str = "true") -> DataFrame:
+        """The current row of every key, or of those that meet a condition.
+
+        The condition reaches the scan, so once it is true of a key it must stay so in later rows.
+        """
+        rows = self._log.read().where(where)
         return (self._latest(rows) if len(self._log.keys()) > 1 else rows).drop("_batch")
 
     def _latest(self, versions: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from gaugebook.functions.clock import floor_div, micros, utc_hour
 from gaugebook.functions.names import rig_folder
 from gaugebook.layout import DEFAULT_ZONES, Zones
 from gaugebook.operators.events import filter_valid_events, filter_watch_scope
+from gaugebook.sinks.batch_log import PARTS_PER_MERGE, BatchLog
 from gaugebook.sinks.keyed import KeyedTable
-from gaugebook.sinks.tables import ParquetTable
 from gaugebook.sources import lab
 from gaugebook.streaming.runner import LiveTable, keep_table, start
 
@@ -95,26 +95,28 @@ def track_upload_bursts(
     zones: Zones = DEFAULT_ZONES,
     gap: timedelta = timedelta(minutes=5),
     min_notices: int = 3,
+    parts_per_merge: int = PARTS_PER_MERGE,
 ) -> LiveTable:
     """Keep the runs of at least `min_notices` uploads to a rig folder with no pause above `gap`.
 
     Spark's session windows drop late events and give a whole folder to one task. Here the notices
     are kept in a table, and each micro-batch redoes only the sessions that it can have touched.
+    The table's parts are merged in the order of time, so a batch reads little but its own days.
     """
     spark = events.sparkSession
     home = Folder(spark, path)
     arriving = _report_notices(events, zones).select("folder", "event_id", "event_time")
-    notices = ParquetTable(spark, (home / "notices").path, arriving.schema)
+    notices = BatchLog(home / "notices", arriving.schema, parts_per_merge)
     sessions = KeyedTable(
         spark, (home / "sessions").path, ["folder", "burst_start"], StructType.fromDDL(_SESSIONS)
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not sessions.holds(batch_id):
-            # If a replay appends the batch again, its copies count no more than redeliveries do.
-            notices.append(batch)
-            with _redone_sessions(batch, notices.read(), sessions.read(), gap) as redone:
+            stored = notices.append(str(batch_id), batch)
+            with _redone_sessions(stored, notices.read(), sessions, gap) as redone:
                 sessions.upsert(redone, batch_id)
+            notices.compact(lambda rows: rows.distinct().orderBy("event_time"))
 
     query = start(arriving.writeStream.foreachBatch(handle), home / "_checkpoint", interval)
     return LiveTable(query, lambda: sessions.read().where(F.col("notices") >= min_notices))
@@ -133,7 +135,7 @@ def _report_notices(events: DataFrame, zones: Zones) -> DataFrame:
 
 @contextmanager
 def _redone_sessions(
-    batch: DataFrame, notices: DataFrame, sessions: DataFrame, gap: timedelta
+    batch: DataFrame, notices: DataFrame, sessions: KeyedTable, gap: timedelta
 ) -> Iterator[DataFrame]:
     """The sessions that the batch's notices start, join or merge, and no others.
 
@@ -150,8 +152,11 @@ def _redone_sessions(
     arrivals = batch.groupBy("folder", floor_div(time, reach).alias("slot")).agg(
         F.min(time).alias("first"), F.max(time).alias("last")
     )
+    in_reach = arrivals.select(slots_between(F.col("first") - reach, F.col("last") + reach))
+    # A session's end never moves back, so one that has reached these days stays on them.
     reopened = materialize(
-        sessions.where("notices > 0")
+        sessions.read(_on_days_of(in_reach, reach, "burst_start", "burst_end"))
+        .where("notices > 0")
         .select("*", slots_between(start - reach, end + reach))
         .join(arrivals, place)
         .where((F.col("first") <= end + reach) & (F.col("last") >= start - reach))
@@ -160,7 +165,8 @@ def _redone_sessions(
     )
     reopened_slots = reopened.select("folder", slots_between(start, end))
     slots = materialize(reopened_slots.union(arrivals.select(place)).distinct())
-    nearby = notices.where(_on_days_of(slots, reach)).withColumn("slot", floor_div(time, reach))
+    on_those_days = _on_days_of(slots, reach, "event_time", "event_time")
+    nearby = notices.where(on_those_days).withColumn("slot", floor_div(time, reach))
     redone = group_by_session(nearby.join(slots, place, "left_semi"), ["folder"], time, gap).agg(
         F.min("event_time").alias("burst_start"),
         F.max("event_time").alias("burst_end"),
@@ -175,11 +181,11 @@ def _redone_sessions(
     release(reopened, slots)
 
 
-def _on_days_of(slots: DataFrame, slot_micros: int) -> Column:
-    """Whether `event_time` is on a day with one of the slots, as constants that let scans skip."""
+def _on_days_of(slots: DataFrame, slot_micros: int, first: str, last: str) -> Column:
+    """Whether a time span meets a day with one of the slots, as constants that let scans skip."""
     per_day = max(1, micros(timedelta(days=1)) // slot_micros)
     days = {day for (day,) in slots.select(floor_div(F.col("slot"), per_day)).distinct().collect()}
     changes = sorted(days ^ {day + 1 for day in days})
     bounds = (f"timestamp_micros({day * per_day * slot_micros}L)" for day in changes)
-    ranges = (f"event_time >= {low} AND event_time < {high}" for low, high in batched(bounds, 2))
+    ranges = (f"{last} >= {low} AND {first} < {high}" for low, high in batched(bounds, 2))
     return F.expr(" OR ".join(ranges) or "false")

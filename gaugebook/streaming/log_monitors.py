@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 from gaugebook.distributed.joins import salted_join
 from gaugebook.folders import Folder, scratch_folder
 from gaugebook.functions.clock import micros
+from gaugebook.sinks.batch_log import PARTS_PER_MERGE, BatchLog
 from gaugebook.sinks.keyed import KeyedTable
-from gaugebook.sinks.tables import ParquetTable
 from gaugebook.sources import lab
 from gaugebook.streaming.runner import LiveTable, keep_table, start
 
@@ -56,30 +56,31 @@ def track_call_durations(
     path: str,
     interval: str | None = None,
     timeout: timedelta = timedelta(minutes=10),
+    parts_per_merge: int = PARTS_PER_MERGE,
 ) -> LiveTable:
     """Keep one row per call of the event handler, with its `outcome` and `duration_ms`.
 
     A call is timed_out for as long as no ending within `timeout` of it has been seen. A join of two
     streams would drop late records, so the records are kept in a table instead, and each
-    micro-batch pairs up again the calls that it mentions.
+    micro-batch pairs up again the calls that it mentions. The table's parts are merged by run.
     """
     spark = log.sparkSession
     home = Folder(spark, path)
     arriving = log.where(
         "entry_point = 'event' AND kind IN ('received', 'processed', 'failed', 'skipped')"
     ).select("run_id", "logged_at", "log_id", "kind", "source_file")
-    records = ParquetTable(spark, (home / "records").path, arriving.schema)
+    records = BatchLog(home / "records", arriving.schema, parts_per_merge)
     calls = KeyedTable(spark, (home / "calls").path, ["run_id"], StructType.fromDDL(_CALLS))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if calls.holds(batch_id):
             return
-        # If a replay appends the batch again, its copies change no call's first record.
-        records.append(batch)
+        stored = records.append(str(batch_id), batch)
         # Run ids grow with time, so their range lets the scan skip the files of older records.
-        run_ids = batch.agg(F.min("run_id"), F.max("run_id")).first()
+        run_ids = stored.agg(F.min("run_id"), F.max("run_id")).first()
         nearby = records.read().where(F.col("run_id").between(*run_ids))
-        calls.upsert(_pair_calls(nearby, batch.select("run_id").distinct(), timeout), batch_id)
+        calls.upsert(_pair_calls(nearby, stored.select("run_id").distinct(), timeout), batch_id)
+        records.compact(lambda rows: rows.distinct().orderBy("run_id", "log_id"))
 
     query = start(arriving.writeStream.foreachBatch(handle), home / "_checkpoint", interval)
     return LiveTable(query, calls.read)

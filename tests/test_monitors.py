@@ -1,5 +1,6 @@
 """The streaming monitors give the same table however their input is split, ordered or replayed."""
 
+from functools import partial
 from pathlib import Path
 from random import Random
 from statistics import fmean, stdev
@@ -16,6 +17,7 @@ from gaugebook.streaming import arrivals, log_monitors, strength
 from tests.support.builders import arrow_table, instant, notice
 from tests.support.compare import assert_same_rows
 from tests.support.plain_results import direction, finite, strengths_by_material
+from tests.support.settings import executed_plan
 
 MONITORS = [
     ("arrival_events", arrivals.track_first_deliveries, arrivals.stream_first_deliveries),
@@ -27,21 +29,20 @@ MONITORS = [
 ]
 
 
-def run_in_waves(spark, data, table, folder: Path, track):
+def run_in_waves(spark, data, table, folder: Path, track, waves: int = 2):
     """Stream a table's rows in random order, with a restart and a replayed batch in between."""
     rows = data.rows(table)
     Random(0).shuffle(rows)
     source, home = folder / f"{table}.parquet", folder / "monitor"
     source.mkdir()
 
-    pq.write_table(arrow_table(table, rows[::2]), source / "first.parquet")
-    track(lab.stream_table(spark, str(folder), table), str(home)).wait()
-    # Without its commit, the batch looks as if the job was killed right after writing its output.
-    for commit in (home / "_checkpoint" / "commits").iterdir():
-        commit.unlink()
-
-    pq.write_table(arrow_table(table, rows[1::2]), source / "second.parquet")
-    return track(lab.stream_table(spark, str(folder), table), str(home)).wait()
+    for wave in range(waves):
+        # Without its commit, a batch looks as if the job was killed right after writing its output.
+        for commit in (home / "_checkpoint" / "commits").glob(f"*{wave - 1}*"):
+            commit.unlink()
+        pq.write_table(arrow_table(table, rows[wave::waves]), source / f"{wave}.parquet")
+        result = track(lab.stream_table(spark, str(folder), table), str(home)).wait()
+    return result
 
 
 def expected_alerts(data):
@@ -65,6 +66,16 @@ def test_waves_restarts_and_replays_change_nothing(spark, odd_data, tmp_path, ta
     assert_same_rows(result, odd_data.sql(sql_definition(query)))
 
 
+@pytest.mark.parametrize(
+    "table, track, query, kept", [(*MONITORS[2], "notices"), (*MONITORS[4], "records")]
+)
+def test_merged_input_still_counts(spark, odd_data, tmp_path, table, track, query, kept):
+    merging = partial(track, parts_per_merge=2)
+    result = run_in_waves(spark, odd_data, table, tmp_path, merging, waves=3)
+    assert_same_rows(result, odd_data.sql(sql_definition(query)))
+    assert BatchLog(Folder(spark, str(tmp_path / "monitor" / kept))).keys() == ["1", "2"]
+
+
 def test_strength_alerts(spark, data):
     assert_same_rows(strength.stream_strength_alerts(spark, data.path), expected_alerts(data))
 
@@ -92,6 +103,10 @@ def test_a_keyed_table_folds_its_newest_changes_and_leaves_older_parts_alone(spa
     assert [len(folders) for folders in parts] == [1, 1, 2, 2, 1, 2, 2]
     assert parts[4] < parts[6]
 
+    recent = table.read("seen_in > 3")
+    assert_same_rows(recent, [(4, 4), (5, 5), (6, 5)])
+    assert "GreaterThan(seen_in,3)" in executed_plan(recent)
+
 
 def test_a_late_notice_redoes_only_the_sessions_that_it_touches(spark, tmp_path):
     source, home = tmp_path / "arrival_events.parquet", tmp_path / "monitor"
@@ -106,6 +121,18 @@ def test_a_late_notice_redoes_only_the_sessions_that_it_touches(spark, tmp_path)
     assert_same_rows(written.select("burst_start"), [(instant(),), (instant(minutes=10),)])
 
 
+def test_a_notice_joins_a_session_on_the_other_side_of_midnight(spark, tmp_path):
+    source, midnight, day = tmp_path / "arrival_events.parquet", 18 * 60, 24 * 60
+    source.mkdir()
+    for wave, minutes in enumerate([(-3, -2, 5 * day + 2, 5 * day + 3), (3, 5 * day - 3)]):
+        events = [notice(at, event_time=instant(minutes=midnight + at)) for at in minutes]
+        pq.write_table(arrow_table("arrival_events", events), source / f"{wave}.parquet")
+        stream = lab.stream_table(spark, str(tmp_path), "arrival_events")
+        bursts = arrivals.track_upload_bursts(stream, str(tmp_path / "monitor")).wait()
+    expected = [(instant(minutes=midnight + start), 3) for start in (-3, 5 * day - 3)]
+    assert_same_rows(bursts.select("burst_start", "notices"), expected)
+
+
 def test_starting_a_stream_leaves_the_session_as_it_was(spark, empty_data):
     before = spark.conf.getAll
     assert strength.stream_pellet_statistics(spark, empty_data.path).isEmpty()
