@@ -12,11 +12,15 @@ from gaugebook.llm.tokenization import tokenizer_file
 from tests.llm.support import ODD_ROWS, corpus_of, prose, words_of
 
 
-def run_on(spark, folder, rows: list[tuple], item: str) -> list:
+def write_tables(spark, folder, rows: list[tuple], item: str) -> str:
     corpus_of(spark, rows).write.parquet(f"{folder}/documents.parquet")
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
     benchmark.write.parquet(f"{folder}/benchmark.parquet")
-    return corpus_pipeline.run(spark, str(folder)).collect()
+    return str(folder)
+
+
+def run_on(spark, folder, rows: list[tuple], item: str) -> list:
+    return corpus_pipeline.run(spark, write_tables(spark, folder, rows, item)).collect()
 
 
 def test_every_stage_takes_effect_and_clean_documents_arrive_whole(spark, tmp_path):
@@ -43,6 +47,20 @@ def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     assert run_on(spark, tmp_path, [], "an item") == []
 
 
+def test_the_command_line_prints_the_rows_and_folder_of_each_result(spark, tmp_path, capsys):
+    item = prose(101, 15)
+    rows = [(1, prose(1, 30)), (2, prose(2, 30)), (3, "short"), (4, prose(1, 30))]
+    rows += [(5, prose(2, 30).replace(" ", "  ")), (6, f"{prose(6, 30)} {item}")]
+    corpus_pipeline.main([write_tables(spark, tmp_path, rows, item), str(tmp_path / "out")])
+
+    lines = capsys.readouterr().out.splitlines()
+    names, counts, folders = zip(*(line.split("\t") for line in lines))
+    assert names == (*dict(corpus_pipeline.STAGES), corpus_pipeline.SEQUENCES)
+    assert list(map(int, counts)) == [5, 4, 3, 2, 2, 1]
+    (sequence,) = spark.read.parquet(folders[-1]).collect()
+    assert sorted(piece["doc_id"] for piece in sequence["pieces"]) == [1, 2]
+
+
 def test_a_stopped_job_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
     corpus_of(spark, [(1, prose(1, 30)), (2, "short")]).write.parquet(
         f"{tmp_path}/documents.parquet"
