@@ -4,10 +4,11 @@ Documents become sequences of line ids. In the suffix array of those, the occurr
 neighbours: an interval in which the longest common prefix stays at or above the run's length. The
 earliest occurrence of each interval stays.
 
-A line is deleted exactly if it lies in a run of at least `min_chars` characters, a line break per
-line included, that also starts at an earlier place. So a long line is a run by itself, while a
-short one such as "Yes." goes only together with its neighbours. Lines end at "\\n" and are compared
-exactly. Places are ordered by doc_id (null last), then by the hash of the text, then by line.
+A line is deleted exactly if it lies in a run that is not all white space and also starts at an
+earlier place. So every later copy of a line with text goes, however short it is, while a blank line
+goes only together with a neighbour and new paragraphs stay apart. A caller may ask that runs have
+`min_chars` characters, a line break per line included. Lines end at "\\n" and are compared exactly.
+Places are ordered by doc_id (null last), then by the hash of the text, then by line.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,15 +18,14 @@ from gaugebook.distributed.joins import Salting
 from gaugebook.distributed.running import numbered, with_running
 from gaugebook.folders import materialize, release
 from gaugebook.frames import compute_once, join_null_safe
+from gaugebook.functions.text import is_blank
 from gaugebook.llm.prefix_doubling import rank_prefixes, suffix_array
 from gaugebook.llm.shards import DOCUMENT_KEY, keeping_columns, text_hash
 
-MIN_RUN_CHARS = 50
-
 _INTERVAL = ["depth", "interval"]
 
 
-def deduplicate_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, min_chars: int = 1) -> DataFrame:
     """One row per input row: doc_id, the remaining `text`, n_lines, n_deleted_lines, deleted_runs.
 
     A null text stays null and has no lines; a text that loses every line becomes empty. Rows that
@@ -35,7 +35,7 @@ def deduplicate_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFr
     return edited.select("doc_id", "text", "n_lines", "n_deleted_lines", "deleted_runs")
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 1) -> DataFrame:
     """The rows with all their columns and the text that `deduplicate_lines` leaves them.
 
     A row goes if its deletions leave only white space. Where there is an integer column `n_chars`,
@@ -55,7 +55,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> Data
     return keeping_columns(docs, ["doc_id", "text", *lengths], drop)
 
 
-def later_copies(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
+def later_copies(docs: DataFrame, min_chars: int = 1) -> DataFrame:
     """The runs to delete, each with the place of its first occurrence. Lines count from 0.
 
     Columns: doc_id, text_hash, first_line, n_lines, source_doc_id, source_line, occurrences. The
@@ -91,12 +91,16 @@ def _repeated_stretches(docs: DataFrame, min_chars: int) -> DataFrame:
     """The sequences to index, as a stored table with one row per line.
 
     A line that occurs once can be in no repeat, so it only parts the stretches around it. Stretches
-    too short for a run are left out as well.
+    that are blank or under `min_chars` hold no run and are left out as well.
     """
     split = docs.select("doc_id", text_hash(), F.split("text", "\n").alias("lines"))
     lines = materialize(
-        split.select(*DOCUMENT_KEY, F.posexplode("lines").alias("line", "content")).selectExpr(
-            *DOCUMENT_KEY, "line", "unhex(md5(content)) AS digest", "length(content) + 1 AS chars"
+        split.select(*DOCUMENT_KEY, F.posexplode("lines").alias("line", "content")).select(
+            *DOCUMENT_KEY,
+            "line",
+            F.expr("unhex(md5(content)) AS digest"),
+            F.expr("length(content) + 1 AS chars"),
+            is_blank("content").alias("blank"),
         )
     )
     repeated = lines.groupBy("digest").count().where("count > 1")
@@ -111,20 +115,35 @@ def _repeated_stretches(docs: DataFrame, min_chars: int) -> DataFrame:
     def lines_within_a_run(offset: str) -> Column:
         return F.count("*").over(stretch.orderBy(offset).rangeBetween(0, min_chars - 1))
 
+    def lines_until_text(skip: int) -> Column:
+        # Backwards, because Spark computes a frame with an open end anew for every row.
+        ahead = stretch.orderBy(F.desc("line")).rowsBetween(Window.unboundedPreceding, -skip)
+        return F.min(F.expr("if(blank, NULL, line)")).over(ahead) - F.col("line")
+
+    has_text = ~F.bool_and("blank").over(stretch)
+    chars_left = F.max("end").over(stretch) - F.col("start")
+    remaining = F.row_number().over(stretch.orderBy(F.desc("line")))
     placed = (
         known.repartitionByRange(*document_order)
         .withColumn("stretch", F.col("line") - F.row_number().over(document))
         .withColumn("end", F.sum("chars").over(document))
         .withColumn("start", F.col("end") - F.col("chars"))
+        .withColumns(
+            {
+                "remaining": remaining,
+                "to_text": lines_until_text(skip=0),
+                "to_next_text": F.coalesce(lines_until_text(skip=1), remaining),
+            }
+        )
         .select(
             *DOCUMENT_KEY,
             "line",
             "symbol",
-            (F.sum("chars").over(stretch) >= min_chars).alias("holds_run"),
-            (F.max("end").over(stretch) - F.col("start") >= min_chars).alias("starts_run"),
-            (F.max("line").over(stretch) - F.col("line") + 1).alias("remaining"),
-            lines_within_a_run("start").alias("shortest_run"),
-            lines_within_a_run("end").alias("longest_dependent_run"),
+            "remaining",
+            (has_text & (F.sum("chars").over(stretch) >= min_chars)).alias("holds_run"),
+            (F.isnotnull("to_text") & (chars_left >= min_chars)).alias("starts_run"),
+            F.greatest(lines_within_a_run("start"), F.col("to_text") + 1).alias("shortest_run"),
+            F.greatest(lines_within_a_run("end"), "to_next_text").alias("longest_dependent_run"),
         )
         .where("holds_run")
     )
@@ -137,7 +156,7 @@ def _in_intervals(suffixes: DataFrame) -> DataFrame:
     """Each suffix once per `depth` that matters, with the first slot of its `interval` there.
 
     Those depths are the shortest run from its line and the longer runs that depend on this line to
-    reach `min_chars`. All other runs are covered by these, and there are at most two per line.
+    have text or reach `min_chars`. These cover all other runs, and there are at most two per line.
     """
     depths = F.sequence("shortest_run", F.greatest("shortest_run", "longest_dependent_run"))
     entries = suffixes.select(

@@ -17,7 +17,7 @@ def plain_deduplicate(texts: list[str], min_chars: int) -> list[str]:
         for start in range(len(lines)):
             for stop in range(start + 1, len(lines) + 1):
                 run = "\n".join(lines[start:stop]) + "\n"
-                if run in seen and len(run) >= min_chars:
+                if run in seen and len(run) >= min_chars and run.strip():
                     deleted.update(range(start, stop))
                 seen.add(run)
         results.append("\n".join(line for at, line in enumerate(lines) if at not in deleted))
@@ -58,11 +58,29 @@ def test_deletions_match_brute_force_and_point_to_an_earlier_copy(spark):
         assert (run["source_doc_id"], run["source_line"]) < (row["doc_id"], run["first_line"])
 
 
+def test_short_lines_that_many_documents_share_stay_only_in_the_first(spark):
+    texts = [f"title {i}\nShare this page\nbody {i}\n\nmore {i}\nAd\nend {i}\n»" for i in range(40)]
+    rows = sorted(deduplicate_lines(corpus_of(spark, enumerate(texts))).collect())
+    later = [f"title {i}\nbody {i}\n\nmore {i}\nend {i}" for i in range(1, 40)]
+    assert [row["text"] for row in rows] == [texts[0], *later]
+
+
+def test_blank_lines_go_only_within_a_repeated_run_that_has_text(spark):
+    random = Random(3)
+    pool = ["", "", "", " \t", "\r", "a", "b"]
+    texts = [
+        "\n".join(random.choice([*pool, f"only {i} {at}"]) for at in range(random.randint(1, 8)))
+        for i in range(300)
+    ]
+    rows = sorted(deduplicate_lines(corpus_of(spark, enumerate(texts))).collect())
+    assert [row["text"] for row in rows] == plain_deduplicate(texts, 1)
+
+
 def test_the_filter_edits_texts_drops_emptied_ones_and_passes_odd_rows(spark):
     passage = f"{prose(1, 60)}\nYes."
     rows = [(1, f"first\n{passage}"), (2, f"{passage}\nsecond"), (3, passage), (4, "Yes.\nfourth")]
     docs = corpus_of(spark, [*rows, (None, f"unnamed\n{passage}"), *ODD_ROWS])
     filtered = drop_repeated_lines(docs)
-    expected = [rows[0], (2, "second"), rows[3], (None, "unnamed"), *ODD_ROWS]
+    expected = [rows[0], (2, "second"), (4, "fourth"), (None, "unnamed"), *ODD_ROWS]
     assert surviving(filtered, docs) == sorted(expected, key=repr)
     assert filtered.where("doc_id = 2").first()["n_chars"] == len("second")
