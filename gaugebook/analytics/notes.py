@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugebook.analytics.specimens import FILM, STRENGTH, direction
+from gaugebook.distributed.joins import Salting
 from gaugebook.distributed.quantiles import with_medians
 from gaugebook.distributed.sketches import for_sketching
 from gaugebook.folders import materialize
@@ -96,12 +97,11 @@ def relate_notes_to_strength(
     results: DataFrame,
     topics: Sequence[Topic] = TOPICS,
     weak_below: float = 0.8,
-    new_topics: int = 30,
 ) -> DataFrame:
     """One row per topic: how many specimens mention it, and how weak those are.
 
-    A note counts for every topic that it mentions. Of the other notes, the `new_topics` commonest
-    words become topics of the family "other", and what has none of them is unclassified.
+    A note counts for every topic that it mentions. Any other note counts for its commonest word, in
+    the family "other", and is unclassified only if no other such specimen has one of its words.
 
     A specimen is `compared` with the median of at least five of its film and direction, and is weak
     under `weak_below` times that. `relative_strength` is the geometric mean of these ratios.
@@ -121,7 +121,7 @@ def relate_notes_to_strength(
     # This window sees one row per topic.
     usual_share = F.expr("max(if(topic = 'no note', weak_share, NULL)) OVER ()")
     return (
-        _with_topics(per_note, topics, new_topics)
+        _with_topics(per_note, topics)
         .groupBy("family", "topic")
         .agg(
             F.expr("min(struct(-specimens, note)).note").alias("commonest_note"),
@@ -153,7 +153,7 @@ def _with_log_ratio(results: DataFrame) -> DataFrame:
     )
 
 
-def _with_topics(notes: DataFrame, topics: Sequence[Topic], new_topics: int) -> DataFrame:
+def _with_topics(notes: DataFrame, topics: Sequence[Topic]) -> DataFrame:
     """One row per `note` and topic that it mentions."""
 
     def label(family: str, name: Column | str) -> Column:
@@ -168,17 +168,18 @@ def _with_topics(notes: DataFrame, topics: Sequence[Topic], new_topics: int) ->
         compute_once(notes, clauses=clauses)
         .transform(compute_once, found=F.array_compact(F.array(*found)), words=words)
         .drop("clauses")
+        .withColumn("note_id", F.monotonically_increasing_id())
     )
 
-    keywords = F.lit(_commonest_words(notes.where("size(found) = 0"), new_topics))
-    keyword = F.get(F.array_intersect(keywords.cast("array<string>"), "words"), 0)
+    keywords = _commonest_words(notes.where("size(found) = 0"))
+    keyword = F.col("keyword")
     labels = (
         F.when(F.col("note") == "", F.array(label("none", "no note")))
         .when(F.size("found") > 0, F.col("found"))
         .when(keyword.isNotNull(), F.array(label("other", keyword)))
         .otherwise(F.array(label("none", "unclassified")))
     )
-    return notes.select("*", F.inline(labels))
+    return notes.join(keywords, "note_id", "left").select("*", F.inline(labels))
 
 
 def _mentions(topic: Topic) -> Column:
@@ -194,8 +195,13 @@ def _mentions(topic: Topic) -> Column:
     return F.exists("clauses", in_clause)
 
 
-def _commonest_words(notes: DataFrame, count: int) -> list[str]:
-    """The words that the most specimens' notes have, if more than one has them."""
-    uses = notes.select(F.explode("words").alias("word"), "specimens")
-    totals = uses.groupBy("word").agg(F.sum("specimens").alias("specimens")).where("specimens > 1")
-    return [row.word for row in totals.orderBy(F.desc("specimens"), "word").take(count)]
+def _commonest_words(notes: DataFrame) -> DataFrame:
+    """Per `note_id`, its `keyword`: the word that the most specimens have, if more than one has it.
+
+    Of equally common words, the first in order is taken.
+    """
+    uses = notes.select("note_id", F.explode("words").alias("word"), "specimens")
+    totals = uses.groupBy("word").agg(F.sum("specimens").alias("total"), F.count("*").alias("uses"))
+    recurring = materialize(totals.where("total > 1"))
+    counted = Salting.from_counts(recurring, ["word"], "uses").join(uses, recurring)
+    return counted.groupBy("note_id").agg(F.expr("min_by(word, struct(-total, word)) AS keyword"))

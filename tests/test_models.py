@@ -225,6 +225,16 @@ def test_note_topics_heed_negation_word_ends_and_order_and_learn_new_words(spark
     assert_same_rows(topics.select("topic", "specimens"), expected.items())
 
 
+def test_every_recurring_word_can_become_a_topic(spark):
+    # These words are made up for the test, so that they match no listed topic.
+    words = [f"mark{a}{b}" for a in "abcde" for b in "abcdefgh"]
+    remarks = [*words, *words, "markeh markeg", "markaa zone", *["zone"] * 3, "unique"]
+    rows = [specimen(notes=note) for note in remarks]
+    topics = notes.relate_notes_to_strength(results_frame(spark, rows))
+    expected = dict.fromkeys(words, 2) | {"markeg": 3, "zone": 4, "unclassified": 1}
+    assert_same_rows(topics.select("topic", "specimens"), expected.items())
+
+
 def test_most_notes_get_a_topic(spark, sample_data):
     topics = {
         row.topic: row.specimens for row in notes.note_topics(spark, sample_data.path).collect()
