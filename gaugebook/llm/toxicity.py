@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.llm.arrays import bounds_of, distinct_per_row, owners_of, ranges, row_sums
-from gaugebook.llm.shards import DOCUMENT_KEY, annotate
+from gaugebook.llm.shards import annotate
 from gaugebook.llm.training import SampleBound, training_sample
 from gaugebook.llm.words import ALPHANUMERIC, Words, hash_strings
 
@@ -26,6 +26,13 @@ STEM_CHARS = 5
 # The norm that all unremarkable terms of a text have together.
 _BACKGROUND_NORM = 0.5
 
+# The greatest norm of a text's values. The sum over pairs grows with its square, so a long passage
+# of telling terms would otherwise outweigh all else and blow up the gradients.
+_MAX_NORM = 4.0
+
+# AdaGrad's sums of squared gradients start here, so that a faint gradient makes only a faint step.
+_FIRST_SQUARES = 1e-2
+
 
 @dataclass(frozen=True)
 class ToxicityTraining:
@@ -35,7 +42,7 @@ class ToxicityTraining:
     factors: int = 8
     steps: int = 1_000
     batch_texts: int = 32
-    learning_rate: float = 4.0
+    learning_rate: float = 0.4
     weight_decay: float = 1e-4
     seed: int = 0
 
@@ -46,6 +53,7 @@ class FactorizationMachine:
 
     `feature_of` maps a bucket to its feature, or to -1 if under two training texts had it. A term
     that is present has its `salience` as value, or its share of the background if that is more.
+    The values of a text are then scaled down to a bounded norm.
     """
 
     feature_of: np.ndarray
@@ -58,7 +66,11 @@ class FactorizationMachine:
     def fit(
         cls, terms: np.ndarray, bounds: np.ndarray, toxic: np.ndarray, training: ToxicityTraining
     ) -> FactorizationMachine:
-        """Minimise the log loss by gradient descent on batches with both labels equally often."""
+        """Minimise the log loss by AdaGrad, on batches with both labels equally often.
+
+        No step moves a weight by more than the learning rate, whatever the texts are. Should a
+        weight still not be finite, this raises FloatingPointError instead of returning a model.
+        """
         random = np.random.default_rng(training.seed)
         in_texts = np.bincount(terms, minlength=HASH_BUCKETS)
         in_toxic = np.bincount(terms[np.repeat(toxic, np.diff(bounds))], minlength=HASH_BUCKETS)
@@ -76,11 +88,14 @@ class FactorizationMachine:
             chances = 1 / np.bincount(toxic)[toxic.astype(int)]
             shape = training.steps, training.batch_texts
             batches = random.choice(len(toxic), shape, p=chances / chances.sum())
+            squares = np.full((1 + training.factors, len(buckets)), _FIRST_SQUARES, np.float32)
             for step, batch in enumerate(batches):
                 sizes = bounds[batch + 1] - bounds[batch]
                 inputs = model._inputs(terms[ranges(bounds[batch], sizes)], bounds_of(sizes))
                 rate = training.learning_rate * (1 - step / training.steps)
-                model._descend(*inputs, toxic[batch], rate, training.weight_decay)
+                model._descend(*inputs, toxic[batch], squares, rate, training.weight_decay)
+        if not all(np.isfinite(part).all() for part in (model.bias, model.weights, model.factors)):
+            raise FloatingPointError("training diverged; lower the learning rate")
         return model
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
@@ -94,7 +109,9 @@ class FactorizationMachine:
         features, bounds = features[known].astype(np.intp), bounds_of(known)[bounds]
         sizes = np.diff(bounds)
         background = (_BACKGROUND_NORM / np.sqrt(np.maximum(sizes, 1))).astype(np.float32)
-        return features, np.maximum(self.salience[features], np.repeat(background, sizes)), bounds
+        values = np.maximum(self.salience[features], np.repeat(background, sizes))
+        excess = np.maximum(np.sqrt(row_sums(values**2, bounds)) / _MAX_NORM, 1)
+        return features, values / np.repeat(excess, sizes), bounds
 
     def _forward(
         self, features: np.ndarray, values: np.ndarray, bounds: np.ndarray
@@ -114,6 +131,7 @@ class FactorizationMachine:
         values: np.ndarray,
         bounds: np.ndarray,
         toxic: np.ndarray,
+        squares: np.ndarray,
         rate: float,
         decay: float,
     ) -> None:
@@ -121,12 +139,17 @@ class FactorizationMachine:
         errors = ((probabilities - toxic) / len(toxic)).astype(np.float32)
         owners = owners_of(bounds)
         pulls = errors[owners] * values
-        self.bias[:] -= rate * errors.sum()
-        np.subtract.at(self.weights, features, rate * pulls)
+        shares = [pulls]
         for factor, total in zip(self.factors, sums):
             own = factor[features]
-            gradient = pulls * (total[owners] - own * values) + decay * own
-            np.subtract.at(factor, features, rate * gradient)
+            shares.append(pulls * (total[owners] - own * values) + decay * own)
+
+        self.bias[:] -= rate * errors.sum()
+        present, place = np.unique(features, return_inverse=True)
+        for weights, square, share in zip([self.weights, *self.factors], squares, shares):
+            gradient = np.bincount(place, share)
+            square[present] += gradient**2
+            weights[present] -= rate * gradient / np.sqrt(square[present])
 
 
 def train_toxicity(
@@ -134,11 +157,12 @@ def train_toxicity(
 ) -> FactorizationMachine:
     """Fit on a bounded sample of the documents that `labels` (doc_id, toxic) marks with 1 or 0.
 
-    Rows with a null text or label are left out. Without any rows, the model scores every text 0.5.
+    Rows with a null text or label are left out. Copies of a text count once per label, as they are
+    no further evidence for its words. Without any rows, the model scores every text 0.5.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("boolean").alias("label"))
-    sample, order = training_sample(docs, labels, training.sample), [*DOCUMENT_KEY, "label"]
-    table = annotate(sample, _term_lists, "terms array<int>", order).toArrow()
+    sample, order = training_sample(docs, labels, training.sample), ["text_hash", "label"]
+    table = annotate(sample.dropDuplicates(order), _term_lists, "terms array<int>", order).toArrow()
     table = table.sort_by([(name, "ascending") for name in order])
     terms = table["terms"].combine_chunks()
     bounds = bounds_of(terms.value_lengths().to_numpy())
@@ -149,7 +173,9 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     """One row per input row: doc_id, a `score` from 0 to 1, and `predicted`, 1 from 0.5 on.
 
-    A null or empty text has no terms, so the model's bias alone gives its score.
+    A null or empty text has no terms, so the model's bias alone gives its score. A very long text
+    is scored whole, and a term counts once however often it occurs. Repeated rows get equal scores,
+    an empty table gives no rows, and other columns are ignored whatever their names.
     """
     scored = annotate(docs, lambda texts: {"score": model.probabilities(texts)}, "score double")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -2,6 +2,8 @@
 
 import inspect
 import re
+from collections import Counter
+from pathlib import Path
 from zlib import crc32
 
 import duckdb
@@ -11,6 +13,7 @@ from gaugebook.catalog import sql_definition
 from gaugebook.llm import queries
 from tests.llm.support import DOCUMENTS
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.lab_data import LabData
 from tests.support.settings import executed_plan
 
 QUERIES = {
@@ -65,8 +68,14 @@ def test_quality_verdicts_agree_with_the_labels(spark, sample_data):
 
 
 def test_held_out_toxicity_is_predicted(spark, sample_data):
-    rows = held_out(rows_of(queries.toxicity_scores(spark, sample_data.path)), 0, 5)
-    assert accuracy(rows, "predicted", column_by_id(sample_data, "labels", "toxic")) > 0.85
+    data = LabData(Path(sample_data.path).with_name("sf0.1"))
+    rows, truth = rows_of(queries.toxicity_scores(spark, data.path)), data.rows("labels")
+    assert all(0 <= row["score"] <= 1 for row in rows)
+    predicted = {row["doc_id"]: row["predicted"] for row in held_out(rows, 0, 5)}
+    counts = Counter((row["toxic"], predicted.get(row["doc_id"])) for row in truth)
+    found, missed, false_alarms = counts[1, 1], counts[1, 0], counts[0, 1]
+    assert found >= 50
+    assert found / (found + missed) >= 0.9 and found / (found + false_alarms) >= 0.9
 
 
 def test_held_out_languages_are_predicted(spark, sample_data):

@@ -1,13 +1,16 @@
 """Held-out accuracy of the factorization machine. The insults are made up for the tests."""
 
+import re
 from itertools import combinations
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from xxhash import xxh64_intdigest
 
 from gaugebook.llm.toxicity import (
+    HASH_BUCKETS,
     FactorizationMachine,
     ToxicityTraining,
     hashed_terms,
@@ -19,6 +22,18 @@ from tests.llm.support import LONG_TEXT, ODD_ROWS, corpus_of, prose
 LABELS = "doc_id long, toxic int"
 
 
+def plain_score(model: FactorizationMachine, text: str) -> float:
+    words = re.findall("[a-z0-9]+", text.lower())
+    hashes = [xxh64_intdigest(word.encode()) for word in words]
+    hashes += [~xxh64_intdigest(word[:5].encode()) for word in words]
+    features = {model.feature_of[value % HASH_BUCKETS] for value in hashes} - {-1}
+    values = {i: max(model.salience[i], 0.5 / len(features) ** 0.5) for i in features}
+    excess = max(1, sum(value**2 for value in values.values()) ** 0.5 / 4)
+    loads = [model.factors[:, i] * value / excess for i, value in values.items()]
+    logit = model.bias[0] + sum(model.weights[i] * value / excess for i, value in values.items())
+    return 1 / (1 + np.exp(-logit - sum(a @ b for a, b in combinations(loads, 2))))
+
+
 def test_pairs_are_learned_where_no_single_term_says_anything():
     random = Random(1)
     pairs = {"vermin martians": True, "sue beetles": True}
@@ -59,3 +74,24 @@ def test_unseen_documents_and_odd_rows_are_scored(spark):
 
     untrained = score_toxicity(docs, train_toxicity(docs, labels.limit(0)))
     assert untrained.select("score", "predicted").distinct().collect() == [(0.5, 1)]
+
+
+@pytest.mark.parametrize("phrase_words", [0, 60])
+def test_a_full_sample_of_copies_with_a_shared_phrase_is_learned(spark, phrase_words):
+    def text(i: int) -> str:
+        phrase = " ".join(f"p{n}" for n in range(phrase_words)) * (i % 2 == 0 or i % 20 == 1)
+        return f"{prose(i, 40)} {phrase}" + " nitwit dolt" * (i % 2 == 0)
+
+    copies = [(i, text(i % 800)) for i in range(12_000)]
+    labels = spark.createDataFrame([(i, int(i % 2 == 0)) for i, _ in copies], LABELS)
+    model = train_toxicity(corpus_of(spark, copies), labels)
+    unseen = corpus_of(spark, [(i, text(i)) for i in range(800, 860)])
+    for doc_id, score, predicted in score_toxicity(unseen, model).collect():
+        assert score == pytest.approx(plain_score(model, text(doc_id)), abs=1e-4)
+        assert predicted == (doc_id % 2 == 0)
+
+
+def test_a_diverged_model_is_refused():
+    terms, toxic = hashed_terms(pa.array(["a b", "a b c", "a c"])), np.array([True, False, False])
+    with np.errstate(all="ignore"), pytest.raises(FloatingPointError, match="diverged"):
+        FactorizationMachine.fit(*terms, toxic, ToxicityTraining(steps=5, learning_rate=1e38))
