@@ -19,6 +19,16 @@ def labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/labels.parquet")
 
 
+def conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of chats: conv_id, turn, role and text."""
+    return spark.read.parquet(f"{data_dir}/conversations.parquet")
+
+
+def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors of one length: vec_id and embedding."""
+    return spark.read.parquet(f"{data_dir}/embeddings.parquet")
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether a row falls in one of `folds` parts, by the CRC-32 of its doc_id. Null is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
