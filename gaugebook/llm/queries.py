@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugebook.folders import scratch_folder
 from gaugebook.llm import corpus
 from gaugebook.llm.decontamination import find_contamination
 from gaugebook.llm.language_id import identify_languages, train_language_id
@@ -13,11 +14,13 @@ from gaugebook.llm.packing import SEQUENCE_TOKENS, pack_pieces
 from gaugebook.llm.quality import judge_quality
 from gaugebook.llm.simhash import near_duplicate_groups
 from gaugebook.llm.token_counts import count_tokens, read_pieces
+from gaugebook.llm.token_files import read_token_files, write_token_files
 from gaugebook.llm.tokenization import tokenize_into_pieces, tokenizer_file
 from gaugebook.llm.toxicity import score_toxicity, train_toxicity
 
 TRAINING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0
+END_OF_DOCUMENT_IN_FILES = 1
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
 
 
@@ -126,6 +129,14 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return edited.withColumn("n_deleted_runs", runs).drop("deleted_runs")
 
 
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in token files written to scratch space, with a checksum of its ids."""
+    docs, path = corpus.documents(spark, data_dir), scratch_folder(spark, "tokens").path
+    tokenizer = tokenizer_file(TRAINING_TOKENIZER)
+    write_token_files(docs, path, tokenizer, END_OF_DOCUMENT_IN_FILES, by_word=True)
+    return read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
 def training_pieces(docs: DataFrame) -> DataFrame:
     """The pieces of documents under the training tokenizer, with the CRC-32 of their ids."""
     tokenizer = tokenizer_file(TRAINING_TOKENIZER)

@@ -41,12 +41,11 @@ def tokenize_into_pieces(
 
     A document is its tokens and then `end_id`, so a null or empty text is one piece of one token.
     Only a document of over `max_tokens` is cut, into full pieces and a shorter rest. Pieces count
-    from 0, and `start` is the number of tokens before one. Executors do not need the file.
+    from 0, and `start` is the number of tokens before one. For `by_word`, see `load_encoder`.
 
-    With `by_word`, a task encodes each distinct word once, which is several times faster. It is
-    only for tokenizers that drop white space, part letters from punctuation and mark word ends.
+    Repeated rows give repeated pieces, an empty table none, and other columns are ignored.
     """
-    encoder = (_WordEncoder if by_word else _TextEncoder)(Path(tokenizer).read_text("utf-8"))
+    encoder = load_encoder(tokenizer, by_word)
     end, size = pack("<I", end_id), max_tokens * ID_BYTES
 
     def cut(texts: pa.Array) -> dict[str, list]:
@@ -63,7 +62,16 @@ def tokenize_into_pieces(
     )
 
 
-class _TextEncoder:
+def load_encoder(tokenizer: str | Path, by_word: bool = False) -> "TextEncoder":
+    """An encoder that travels with its tasks, so that executors do not need the file.
+
+    With `by_word`, a task encodes each distinct word once, which is several times faster. It is
+    only for tokenizers that drop white space, part letters from punctuation and mark word ends.
+    """
+    return (_WordEncoder if by_word else TextEncoder)(Path(tokenizer).read_text("utf-8"))
+
+
+class TextEncoder:
     """Gives the packed ids of texts. Each task builds its tokenizer when it first needs it."""
 
     def __init__(self, definition: str) -> None:
@@ -106,7 +114,7 @@ class _IdCache:
         return needed["ids"].combine_chunks().take(pc.index_in(strings, needed["string"]))
 
 
-class _WordEncoder(_TextEncoder):
+class _WordEncoder(TextEncoder):
     """Joins texts up from the ids of their words, with letters and punctuation encoded apart."""
 
     def __init__(self, definition: str) -> None:

@@ -69,7 +69,7 @@ def test_the_sequences_hold_every_piece_of_every_text(spark, name, by_word):
 def test_ids_do_not_depend_on_which_words_are_remembered(monkeypatch, cache_bytes):
     monkeypatch.setattr(tokenization, "_CACHE_BYTES", cache_bytes)
     definition = tokenizer_file("word_bpe_49k.json").read_text("utf-8")
-    by_word, by_text = tokenization._WordEncoder(definition), tokenization._TextEncoder(definition)
+    by_word, by_text = tokenization._WordEncoder(definition), tokenization.TextEncoder(definition)
     tricky = [["".join(Random(i).choices(TRICKY_CHARACTERS, k=300))] for i in range(20)]
     for shard in [[""], ["only letters"], ["1 2 ?"], [" ", "only, letters!"], *tricky, *tricky]:
         assert by_word.encode(pa.array(shard)) == by_text.encode(pa.array(shard))
