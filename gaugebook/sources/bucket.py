@@ -15,7 +15,6 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
-from itertools import batched, chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -32,7 +31,6 @@ _PARALLEL_REQUESTS = 32
 # A task hands its downloads to Spark whenever it holds this many bytes.
 _PORTION_BYTES = 4 << 20
 
-_ENTRIES_PER_PAGE = 1_000
 _EPOCH = datetime.fromtimestamp(0, UTC)
 
 
@@ -53,7 +51,10 @@ class Bucket:
 
 
 class Entry(NamedTuple):
-    """An object, or a folder if its name ends in a slash. `version` changes with every upload."""
+    """An object, or a folder if its name ends in a slash.
+
+    `version` changes with every upload. A bare name, which has not been looked up, has none.
+    """
 
     name: str
     updated_at: datetime | None = None
@@ -88,37 +89,40 @@ class BucketClient:
     def entries(self, folder: str) -> Iterator[Entry]:
         """What lies directly in a folder; nothing if it does not exist.
 
-        A mounted folder is read page by page. Arrow fetches a remote one in a single call.
+        A mounted folder yields bare names, as looking each up would cost a request. Arrow fetches
+        a remote one with its versions, in a single call.
         """
         path = self.path(folder).rstrip("/")
         if self._is_mounted:
-            pages = batched(_paths_in(path), _ENTRIES_PER_PAGE)
-            infos = chain.from_iterable(map(self.filesystem.get_file_info, pages))
-        else:
-            infos = self.filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
+            return (Entry(folder + found.name + "/" * found.is_dir()) for found in _scan(path))
         return (
             Entry(f"{folder}{info.base_name}/")
             if info.type == fs.FileType.Directory
             else _entry(folder + info.base_name, info)
-            for info in infos
-            if info.type != fs.FileType.NotFound
+            for info in self.filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
         )
 
+    def describe(self, names: Sequence[str]) -> list[Entry]:
+        """Complete the bare names that `entries` gave. An object that is gone has no version."""
+        return list(map(_entry, names, self.filesystem.get_file_info(list(map(self.path, names)))))
+
     def stat(self, name: str) -> Entry:
         """An object as it is now. It has no version if there is no such object."""
         try:
-            info = self.filesystem.get_file_info(self.path(name))
+            return _entry(name, self.filesystem.get_file_info(self.path(name)))
         except FileNotFoundError:
             return Entry(name)
-        absent = info.type in (fs.FileType.NotFound, fs.FileType.Directory)
-        return Entry(name) if absent else _entry(name, info)
 
     def read(self, name: str) -> bytes:
         with self.filesystem.open_input_stream(self.path(name), compression=None) as stream:
             return stream.read()
 
     def move(self, name: str, new_name: str) -> None:
-        """Rename an object. Stores without a rename copy it first and only then drop the source."""
+        """Rename an object. Stores without a rename copy it first and only then drop the source.
+
+        Arrow cannot tie that second step to the upload that was copied, so one that lands between
+        the two is lost. Where that matters, override this with the store's conditional requests.
+        """
         source, target = self.path(name), self.path(new_name)
         try:
             self.filesystem.move(source, target)
@@ -176,9 +180,14 @@ def with_bucket(
     return frame.mapInArrow(run, schema)
 
 
-def _paths_in(folder: str) -> Iterator[str]:
+def size_in(version: str) -> int:
+    """The number of bytes of the upload that has this version."""
+    return int(version.rpartition(":")[2])
+
+
+def _scan(folder: str) -> Iterator[os.DirEntry]:
     with suppress(FileNotFoundError, NotADirectoryError), os.scandir(folder) as found:
-        yield from (entry.path for entry in found)
+        yield from found
 
 
 def _in_portions(answers: Iterable[tuple]) -> Iterator[list[tuple]]:
@@ -194,5 +203,7 @@ def _in_portions(answers: Iterable[tuple]) -> Iterator[list[tuple]]:
 
 
 def _entry(name: str, info: fs.FileInfo) -> Entry:
+    if info.type in (fs.FileType.NotFound, fs.FileType.Directory):
+        return Entry(name)
     updated_at = _EPOCH + timedelta(microseconds=info.mtime_ns // 1_000)
     return Entry(name, updated_at, f"{info.mtime_ns}:{info.size}")

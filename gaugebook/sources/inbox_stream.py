@@ -5,22 +5,58 @@ lists nothing in the application's main process, and it notices hidden files, em
 upload under an old name.
 """
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from gaugebook.sources.bucket import Bucket
+from gaugebook.sources.bucket import Bucket, BucketClient
 from gaugebook.sources.reports import fetch_reports, folder_of, list_reports, look_up_reports
 
+# The stream's clock counts triggers, so nothing depends on how long they take or lie apart.
+_TICK_MILLIS = 1_000
+
+# A listing shows every upload at every trigger, but an inventory may be silent about it for long.
+_PATIENCE_WITH_LISTING = 1
+_PATIENCE_WITH_INVENTORY = 60
+
 
 def stream_reports(
-    spark: SparkSession, bucket: Bucket, inventory: DataFrame | None = None
+    spark: SparkSession,
+    bucket: Bucket,
+    inventory: DataFrame | None = None,
+    patience: int | None = None,
 ) -> DataFrame:
     """A stream of the waiting reports with their bytes, with the columns of `scan_reports`.
 
-    Each upload comes once per checkpoint, however long it waits; the state has one entry for each.
+    Each upload comes once per checkpoint, however long it waits. The state has one entry per name
+    in the inbox: an upload that has not been seen for `patience` triggers is looked up, and is
+    forgotten only if the store confirms that it has left.
     """
-    uploads = stream_waiting(spark, bucket, inventory).dropDuplicates(["source_file", "version"])
-    return fetch_reports(uploads, bucket)
+    usual = _PATIENCE_WITH_LISTING if inventory is None else _PATIENCE_WITH_INVENTORY
+    seen = stream_waiting(spark, bucket, inventory).select(
+        "source_file", "version", F.unix_micros("updated_at").alias("micros")
+    )
+    # Only ticks have a time, so no sighting is ever late, and time passes in an empty inbox too.
+    ticks = _triggers(spark).selectExpr("'' AS source_file", "0L AS micros", "timestamp AS tick")
+    uploads = (
+        seen.unionByName(ticks, allowMissingColumns=True)
+        .withWatermark("tick", "0 seconds")
+        .groupBy("source_file")
+        .applyInPandasWithState(
+            _Memory(bucket, (patience or usual) * _TICK_MILLIS).first_sightings,
+            "source_file string, micros long, version string",
+            "version string",
+            "append",
+            GroupStateTimeout.EventTimeTimeout,
+        )
+    )
+    columns = "source_file", F.timestamp_micros("micros").alias("updated_at"), "version"
+    return fetch_reports(uploads.select(F.lit(bucket.name).alias("bucket"), *columns), bucket)
 
 
 def stream_waiting(
@@ -33,5 +69,53 @@ def stream_waiting(
     prefix = bucket.zones.watch
     if inventory is not None:
         return look_up_reports(inventory, bucket, prefix)
-    triggers = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
-    return list_reports(triggers.select(F.lit(folder_of(prefix)).alias("name")), bucket, prefix)
+    top_folder = _triggers(spark).select(F.lit(folder_of(prefix)).alias("name"))
+    return list_reports(top_folder, bucket, prefix)
+
+
+def _triggers(spark: SparkSession) -> DataFrame:
+    return spark.readStream.load(
+        format="rate-micro-batch",
+        rowsPerBatch=1,
+        numPartitions=1,
+        advanceMillisPerBatch=_TICK_MILLIS,
+    )
+
+
+@dataclass(frozen=True)
+class _Memory:
+    """Keeps the version that was last delivered under each name."""
+
+    bucket: Bucket
+    patience_millis: int
+
+    def first_sightings(
+        self, key: tuple[str], sightings: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        (name,) = key
+        if not name:
+            return
+        if not state.hasTimedOut:
+            micros, version = max(max(zip(some["micros"], some["version"])) for some in sightings)
+            if state.getOption != (version,):
+                state.update((version,))
+                yield pd.DataFrame([{"source_file": name, "micros": micros, "version": version}])
+        elif self._has_left(name, *state.get):
+            state.remove()
+            return
+        state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + self.patience_millis)
+
+    def _has_left(self, name: str, version: str) -> bool:
+        """A store that fails to answer, or is not mounted, confirms nothing."""
+        try:
+            return self._client.stat(name).version != version and self._is_reachable
+        except OSError:
+            return False
+
+    @cached_property
+    def _client(self) -> BucketClient:
+        return self.bucket.connect()
+
+    @cached_property
+    def _is_reachable(self) -> bool:
+        return self._client.exists()

@@ -1,10 +1,13 @@
 """List and download report files. Executors do both; no listing is ever collected."""
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -45,8 +48,8 @@ def list_zone(
 ) -> DataFrame:
     """The reports (bucket, source_file, updated_at, version) under one of the three prefixes.
 
-    One task goes through one folder. Where a single folder has too many files for that, pass the
-    store's `inventory` table (name). All tasks look its names up instead, so it may be stale.
+    One task pages through the names in a folder, and all tasks look them up. To skip even that,
+    pass the store's `inventory` table (name). Its names are looked up too, so it may be stale.
     """
     if inventory is not None:
         return look_up_reports(inventory.select("name").distinct(), bucket, prefix)
@@ -71,24 +74,16 @@ def stat_objects(objects: DataFrame, bucket: Bucket) -> DataFrame:
 
 def list_reports(folders: DataFrame, bucket: Bucket, prefix: str) -> DataFrame:
     """The reports of the zone `prefix` below `folders` (name), which may be a stream."""
-
-    def descend(entries: DataFrame, levels: float) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            client = bucket.connect()
-            for batch in batches:
-                yield batch.filter(batch["version"].is_valid()).cast(_ENTRIES)
-                names = batch["name"].filter(batch["version"].is_null()).to_pylist()
-                found = walk(client, bucket, prefix, names, levels)
-                for some in batched(found, _ENTRIES_PER_BATCH):
-                    yield pa.record_batch(list(zip(*some)), schema=_ENTRIES)
-
-        return entries.mapInArrow(run, from_arrow_schema(_ENTRIES))
-
-    tasks = task_count(folders.sparkSession)
+    name, tasks = F.col("name"), task_count(folders.sparkSession)
+    is_folder = name.endswith("/") | (name == "")
     entries = folders.selectExpr("name", "timestamp(NULL) AS updated_at", "string(NULL) AS version")
-    for _ in range(_SHARED_LEVELS):
-        entries = descend(entries, levels=1).repartition(tasks, "name")
-    return _as_listing(descend(entries, float("inf")).where(is_csv(F.col("name"))), bucket)
+    for levels in (*[1] * _SHARED_LEVELS, math.inf):
+        descend = partial(walk, bucket=bucket, prefix=prefix, levels=levels)
+        found = _replace_entries(entries, is_folder, bucket, descend)
+        entries = found.where(is_folder | is_csv(name)).repartition(tasks, "name")
+    is_bare = F.col("version").isNull()
+    described = _replace_entries(entries, is_bare, bucket, lambda store, some: store.describe(some))
+    return _as_listing(described.where(~is_bare), bucket)
 
 
 def fetch_reports(objects: DataFrame, *buckets: Bucket) -> DataFrame:
@@ -115,7 +110,7 @@ def folder_of(prefix: str) -> str:
 
 
 def walk(
-    client: BucketClient, bucket: Bucket, prefix: str, folders: list[str], levels: float
+    client: BucketClient, folders: list[str], bucket: Bucket, prefix: str, levels: float
 ) -> Iterator[Entry]:
     """The objects of a zone down to `levels` below `folders`, and the folders not opened."""
     nested_zones = _nested_zones(bucket, prefix)
@@ -129,7 +124,26 @@ def walk(
                     deeper.append(entry.name)
                 else:
                     yield entry
-        yield from walk(client, bucket, prefix, deeper, levels - 1)
+        yield from walk(client, deeper, bucket, prefix, levels - 1)
+
+
+def _replace_entries(
+    entries: DataFrame,
+    chosen: Column,
+    bucket: Bucket,
+    ask: Callable[[BucketClient, list[str]], Iterable[Entry]],
+) -> DataFrame:
+    """Replace the chosen entries by what the store says about their names."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        client = bucket.connect()
+        for batch in batches:
+            yield batch.filter(pc.invert(batch["chosen"])).drop_columns("chosen").cast(_ENTRIES)
+            answers = ask(client, batch["name"].filter(batch["chosen"]).to_pylist())
+            for some in batched(answers, _ENTRIES_PER_BATCH):
+                yield pa.record_batch(list(zip(*some)), schema=_ENTRIES)
+
+    return entries.withColumn("chosen", chosen).mapInArrow(run, from_arrow_schema(_ENTRIES))
 
 
 def _nested_zones(bucket: Bucket, prefix: str) -> tuple[str, ...]:

@@ -1,13 +1,20 @@
-"""The Spark session and the data folders that tests share."""
+"""The Spark session, the data folders and the empty lab that tests share."""
 
+import json
 import os
 from pathlib import Path
 
 import pytest
 
+from gaugebook.plans.ingestion import Ingestion
+from gaugebook.schema import ARRIVAL_EVENTS
 from gaugebook.session import build_session
+from gaugebook.sinks.tables import ParquetTable
+from gaugebook.sources.bucket import Bucket
 from gaugebook.sources.lab import SCHEMAS
+from gaugebook.streaming.ingest import run_ingest_stream
 from tests.support import odd_lab
+from tests.support.builders import put_files
 from tests.support.lab_data import LabData
 
 
@@ -55,3 +62,27 @@ def empty_data(tmp_path_factory) -> LabData:
 @pytest.fixture(params=["sample_data", "odd_data"])
 def data(request) -> LabData:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def root(tmp_path) -> Path:
+    return tmp_path / "the bucket"
+
+
+@pytest.fixture
+def ingestion(spark, tmp_path, root) -> Ingestion:
+    results = ParquetTable(spark, str(tmp_path / "results"))
+    return Ingestion(spark, Bucket(str(root)), results, str(tmp_path / "journal"))
+
+
+@pytest.fixture
+def deliver(spark, ingestion, tmp_path):
+    """Stream one more wave of notices (bucket, name)."""
+
+    def deliver_wave(wave, *notices):
+        lines = (json.dumps({"bucket": bucket, "name": name}) for bucket, name in notices)
+        put_files(tmp_path / "notices", {f"{wave}.json": "\n".join(lines).encode()})
+        events = spark.readStream.json(str(tmp_path / "notices"), ARRIVAL_EVENTS)
+        run_ingest_stream(events, ingestion).awaitTermination()
+
+    return deliver_wave

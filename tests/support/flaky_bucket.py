@@ -1,6 +1,8 @@
 """Folders that act like an object store which is unreliable, busy or billed by the request."""
 
 import sys
+from collections.abc import Sequence
+from dataclasses import dataclass
 from pathlib import Path
 
 from pyarrow import fs
@@ -51,7 +53,14 @@ class BusyBucket(Bucket):
 
 
 class CountingClient(BucketClient):
-    """Notes each request about an object in the file "requests". A move is a copy and a delete."""
+    """Notes each request about an object in the file "requests". A move is a copy and a delete.
+
+    What the listing looks up goes into "lookups" instead, as the number of the task that did so.
+    """
+
+    def describe(self, names: Sequence[str]) -> list[Entry]:
+        self._note(f"{TaskContext.get().partitionId()} " * len(names), "lookups")
+        return super().describe(names)
 
     def stat(self, name: str) -> Entry:
         self._note("stat")
@@ -65,11 +74,49 @@ class CountingClient(BucketClient):
         self._note("copy delete")
         super().move(name, new_name)
 
-    def _note(self, requests: str) -> None:
-        with Path(self.path("requests")).open("a") as bill:
+    def _note(self, requests: str, file: str = "requests") -> None:
+        with Path(self.path(file)).open("a") as bill:
             print(requests, file=bill)
 
 
 class CountingBucket(Bucket):
     def connect(self) -> BucketClient:
         return CountingClient(self.root)
+
+
+class RacingClient(BucketClient):
+    """Files under before/ and after/ are uploaded just before and after their namesake moves."""
+
+    def __init__(self, bucket: "RacingBucket") -> None:
+        super().__init__(bucket.root)
+        self._bucket = bucket
+
+    def move(self, name: str, new_name: str) -> None:
+        if name == self._bucket.stuck:
+            raise PermissionError("stuck")
+        self._upload(f"before/{name}", name)
+        if self._bucket.copies:
+            self.filesystem.create_dir(self.path(new_name).rpartition("/")[0])
+            self.filesystem.copy_file(self.path(name), self.path(new_name))
+            self.filesystem.delete_file(self.path(name))
+        else:
+            super().move(name, new_name)
+        self._upload(f"after/{name}", name)
+        if name == self._bucket.dies_after and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    def _upload(self, prepared: str, name: str) -> None:
+        if self.stat(prepared).version:
+            super().move(prepared, name)
+
+
+@dataclass(frozen=True)
+class RacingBucket(Bucket):
+    """It `copies` or renames, cannot move the `stuck` file, and a task `dies_after` moving one."""
+
+    copies: bool = False
+    stuck: str = ""
+    dies_after: str = ""
+
+    def connect(self) -> BucketClient:
+        return RacingClient(self)
