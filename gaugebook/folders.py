@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 import secrets
 import tempfile
@@ -9,6 +10,7 @@ import time
 from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import unquote, urlsplit
 from weakref import WeakKeyDictionary
 
 from py4j.protocol import Py4JJavaError
@@ -19,6 +21,7 @@ from gaugebook.session import overridden
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_JSON_WRITER = "com.fasterxml.jackson.databind.ObjectMapper"
 
 _scratch_tables: WeakKeyDictionary[DataFrame, Workspace] = WeakKeyDictionary()
 
@@ -57,6 +60,18 @@ class Folder:
         matching = self._glob(pattern)
         return sorted(entry.getPath().getName() for entry in filesystem.listStatus(path, matching))
 
+    def data_files(self) -> list[str]:
+        """The files at any depth that Spark's readers would take, named relative to the folder."""
+        filesystem, path = self._resolved
+        if not filesystem.exists(path):
+            return []
+        reader = self.spark.read.option("recursiveFileLookup", True)
+        uris = reader.text(self.path)._jdf.inputFiles()
+        # One string crosses over from the JVM, where a list would take a call per file.
+        listing = json.loads(getattr(self.spark._jvm, _JSON_WRITER)().writeValueAsString(uris))
+        root = filesystem.makeQualified(path).toUri().getPath().rstrip("/") + "/"
+        return [unquote(urlsplit(uri).path).removeprefix(root) for uri in listing]
+
     def modified_in_subfolders(self, name: str) -> dict[str, float]:
         """For each subfolder that has a file of this name, when that was written, in seconds."""
         filesystem, _ = self._resolved

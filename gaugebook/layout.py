@@ -1,10 +1,13 @@
 """How a report is laid out, and where reports are kept in the bucket."""
 
+from __future__ import annotations
+
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from enum import StrEnum
 
-from gaugebook.schema import REPORT_COLUMNS
+from gaugebook.schema import MEASUREMENTS, REPORT_COLUMNS, SPECIMEN_RESULTS
 
 # The header that the rigs print above each report column. Headers match exactly: the repeated
 # units, the space after "Start" and the two spaces after "Number" are all part of them.
@@ -31,6 +34,35 @@ RIG_HEADERS = {
 FOOTER_LABELS = ("mean", "sd", "min", "max")
 
 
+@dataclass(frozen=True)
+class TemplateChange:
+    """How newer reports differ from the usual ones.
+
+    `added_columns` maps each further measurement to its header. `renamed_headers` maps each new
+    header to the measurement that it supplies where a report lacks the usual one.
+    """
+
+    added_columns: Mapping[str, str] = field(default_factory=dict)
+    renamed_headers: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        for name in self.added_columns:
+            if name in SPECIMEN_RESULTS.names or not re.fullmatch("[a-z][a-z0-9_]*", name):
+                raise ValueError(f"a new column needs a new name in snake case, not {name!r}")
+
+    @property
+    def columns(self) -> list[str]:
+        """The measurements that a new header supplies."""
+        return list(dict.fromkeys([*self.added_columns, *self.renamed_headers.values()]))
+
+    def joined(self, later: TemplateChange) -> TemplateChange:
+        """Both changes together. The later one must not redefine what this one says."""
+        parts = list(zip(vars(self).values(), vars(later).values()))
+        if redefined := [k for old, new in parts for k in new if old.get(k, new[k]) != new[k]]:
+            raise ValueError(f"the template already defines {redefined} otherwise")
+        return TemplateChange(*({**old, **new} for old, new in parts))
+
+
 @dataclass(frozen=True)
 class ReportLayout:
     """A CSV report: title lines, one header record, specimen records and a statistics footer."""
@@ -38,10 +70,24 @@ class ReportLayout:
     headers: Mapping[str, str] = field(default_factory=RIG_HEADERS.copy)
     title_lines: int = 1
     footer_labels: tuple[str, ...] = FOOTER_LABELS
+    changes: TemplateChange = field(default_factory=TemplateChange)
 
     def __post_init__(self) -> None:
         if mismatch := set(self.headers) ^ set(REPORT_COLUMNS):
             raise ValueError(f"headers must name exactly the report columns: {sorted(mismatch)}")
+        if unknown := set(self.changes.columns) - {*MEASUREMENTS, *self.changes.added_columns}:
+            raise ValueError(f"only headers of measurements can be renamed: {sorted(unknown)}")
+
+    @property
+    def columns(self) -> list[str]:
+        """The report columns and the added ones."""
+        return [*self.headers, *self.changes.added_columns]
+
+    def headers_of(self, column: str) -> list[str]:
+        """The headers that can supply a column, the preferred one first."""
+        usual = {**self.headers, **self.changes.added_columns}
+        renamed = [text for text, name in self.changes.renamed_headers.items() if name == column]
+        return [usual[column], *renamed] if column in usual else []
 
     @property
     def min_lines(self) -> int:

@@ -15,7 +15,7 @@ from gaugebook.functions import timestamps
 from gaugebook.functions.numbers import is_number, to_number, to_whole_number
 from gaugebook.layout import DateMode
 from gaugebook.operators.parsing import cell_of
-from gaugebook.schema import MEASUREMENTS, SPECIMEN_RESULTS, TEXT_COLUMNS
+from gaugebook.schema import MEASUREMENTS, REPORT_COLUMNS, SPECIMEN_RESULTS, TEXT_COLUMNS
 
 
 def coerce_sample(reports: DataFrame) -> DataFrame:
@@ -104,13 +104,14 @@ def drop_invalid_samples(rows: DataFrame) -> DataFrame:
 
 def map_columns(rows: DataFrame) -> DataFrame:
     """Add the measurement and text columns, as cells, wherever each file's header puts them."""
-    record = F.col("record")
-    return rows.withColumns({name: cell_of(record, name) for name in MEASUREMENTS + TEXT_COLUMNS})
+    names = (*MEASUREMENTS, *TEXT_COLUMNS, *added_columns(rows))
+    return rows.withColumns({name: cell_of(F.col("record"), name) for name in names})
 
 
 def coerce_measurements(rows: DataFrame) -> DataFrame:
     """Turn measurement cells into doubles, with null for what is no number and no range checks."""
-    return rows.withColumns({name: to_number(F.col(name)) for name in MEASUREMENTS})
+    names = (*MEASUREMENTS, *added_columns(rows))
+    return rows.withColumns({name: to_number(F.col(name)) for name in names})
 
 
 def keep_text_fields(rows: DataFrame) -> DataFrame:
@@ -125,8 +126,14 @@ def add_lineage(frame: DataFrame, processed_at: datetime | None = None) -> DataF
 
 
 def to_results_schema(rows: DataFrame) -> DataFrame:
-    """The 18 columns of the results table, in its order."""
-    return rows.select(*SPECIMEN_RESULTS.names)
+    """The 18 columns of the results table in its order, and any that the layout adds."""
+    return rows.select(*SPECIMEN_RESULTS.names, *added_columns(rows))
+
+
+def added_columns(rows: DataFrame) -> list[str]:
+    """The further measurements of the layout by which these reports or rows were read."""
+    bound = rows.schema["positions"].dataType.names if "positions" in rows.columns else []
+    return [name for name in bound if name not in REPORT_COLUMNS]
 
 
 def _cells(column: str) -> Column:

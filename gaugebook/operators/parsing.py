@@ -49,10 +49,15 @@ def parse_reports(reports: DataFrame) -> DataFrame:
 def bind_headers(reports: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Add `positions`: where each report column stands in this file's header, from 1; 0 if absent.
 
-    Of repeated headers the first counts.
+    Of repeated headers the first counts, and a renamed one only in place of the usual one.
     """
-    positions = F.struct(*(F.array_position("header", text) for text in layout.headers.values()))
-    fields = ", ".join(f"{column}: int" for column in layout.headers)
+
+    def position(column: str) -> Column:
+        *preferred, last = (F.array_position("header", text) for text in layout.headers_of(column))
+        return F.coalesce(*map(F.nullifzero, preferred), last) if preferred else last
+
+    positions = F.struct(*map(position, layout.columns))
+    fields = ", ".join(f"{column}: int" for column in layout.columns)
     return compute_once(reports, positions=positions.cast(f"struct<{fields}>"))
 
 

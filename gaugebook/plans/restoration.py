@@ -7,22 +7,53 @@ from gaugebook.distributed.joins import lookup_join
 from gaugebook.distributed.running import with_latest
 from gaugebook.folders import materialize
 from gaugebook.functions.names import base_name
-from gaugebook.layout import DEFAULT_LAYOUT, DateMode, ReportLayout
+from gaugebook.layout import DateMode, ReportLayout
+from gaugebook.lease import Lease
 from gaugebook.operators.extraction import check_reports, specimen_rows
-from gaugebook.schema import LOAD_KEY, REPORT_COLUMNS, SPECIMEN_RESULTS, UNDATED_COLUMNS
-from gaugebook.sinks.tables import ParquetTable, scratch_table
+from gaugebook.schema import LOAD_KEY, UNDATED_COLUMNS
+from gaugebook.sinks.parts import Parts
+from gaugebook.sinks.tables import ParquetTable, Snapshot, scratch_table
 from gaugebook.sources import lab
 
 
 def restore_specimens(
-    table: ParquetTable, archived: DataFrame, log: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT
+    table: ParquetTable, archived: DataFrame, log: DataFrame, layout: ReportLayout | None = None
 ) -> DataFrame:
-    """Add the lost rows to their loads in one step, and return them as read back.
+    """Append the lost rows to their loads as one version, and return them as read back.
 
     An archived row is lost if its load lacks its sample and no file of that base name has stored
     an equal row. Test times are not compared, as they may have been read in the other date mode.
+
+    Half of an append could make the other half look stored. So the rows are noted first, and the
+    next run appends what is still missing of them, unless the table has been rewritten since.
     """
-    stored = table.snapshot()
+    plans = Parts(table.folder / "_restorations")
+    with Lease(plans.folder / "_lease").held():
+        for name in plans.paths():
+            if int(name) == table.log.latest().rewritten_in:
+                planned = plans.read([name])
+                loads = planned.select(*LOAD_KEY).distinct()
+                present = lookup_join(table.read(), loads, LOAD_KEY, "left_semi")
+                table.append(planned.exceptAll(present))
+            plans.retire([name])
+        stored = table.snapshot()
+        name = str(stored.version.rewritten_in)
+        lost = plans.write(name, _lost_rows(stored, archived, log, layout or table.layout))
+        appended = table.append(lost, stored)
+        plans.retire([name])
+    return appended
+
+
+def restore_lost_specimens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived specimens that their loads have lost. The mended table goes to scratch space."""
+    table = scratch_table(spark, "restored", lab.table(spark, data_dir, "specimen_results"))
+    archived, log = lab.archived_reports(spark, data_dir), lab.ingest_log(spark, data_dir)
+    return restore_specimens(table, archived, log)
+
+
+def _lost_rows(
+    stored: Snapshot, archived: DataFrame, log: DataFrame, layout: ReportLayout
+) -> DataFrame:
     specimens = materialize(_archived_specimens(archived, layout))
     objects = specimens.select("base_name", "name", "updated_at").distinct()
     loads = _loads_of(objects, stored.rows, log)
@@ -34,14 +65,7 @@ def restore_specimens(
     for identity in ([*LOAD_KEY, "sample"], ["base_name", *UNDATED_COLUMNS]):
         present = namesakes.select(identity).distinct()
         candidates = lookup_join(candidates, present, identity, "left_anti")
-    return table.patch(stored, [], candidates.select(SPECIMEN_RESULTS.names))
-
-
-def restore_lost_specimens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived specimens that their loads have lost. The mended table goes to scratch space."""
-    table = scratch_table(spark, "restored", lab.table(spark, data_dir, "specimen_results"))
-    archived, log = lab.archived_reports(spark, data_dir), lab.ingest_log(spark, data_dir)
-    return restore_specimens(table, archived, log)
+    return candidates.select(stored.schema.names)
 
 
 def _archived_specimens(archived: DataFrame, layout: ReportLayout) -> DataFrame:
@@ -50,7 +74,7 @@ def _archived_specimens(archived: DataFrame, layout: ReportLayout) -> DataFrame:
     badly_dated = strict.where("error_code = 'BAD_TIMESTAMP'").select(archived.columns)
     columns = base_name("source_file").alias("base_name"), F.col("source_file").alias("name")
     first, second = (
-        specimen_rows(reports).select(*columns, "updated_at", *REPORT_COLUMNS)
+        specimen_rows(reports).select(*columns, "updated_at", *layout.columns)
         for reports in (strict, check_reports(badly_dated, layout, DateMode.INFERRED))
     )
     return first.union(second)

@@ -29,6 +29,10 @@ class KeyedTable:
         self._log = BatchLog(Folder(spark, path), versioned, fold_after)
         self._keys = keys
 
+    def last_batch(self) -> int | None:
+        """The id of the latest micro-batch that is stored."""
+        return max(map(int, self._log.keys()), default=None)
+
     def holds(self, batch_id: int) -> bool:
         """Whether the changes of a micro-batch are already stored."""
         return any(int(key) >= batch_id for key in self._log.keys())

@@ -2,68 +2,115 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator
-from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+import os
+import secrets
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import cached_property, partial
 from typing import Protocol
+from urllib.parse import unquote
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from gaugebook.folders import Folder, scratch_folder
-from gaugebook.frames import union_all
 from gaugebook.functions.clock import rig_month
+from gaugebook.layout import DEFAULT_LAYOUT, ReportLayout, TemplateChange
 from gaugebook.lease import Lease
 from gaugebook.schema import SPECIMEN_RESULTS
-from gaugebook.sinks.parts import Parts
+from gaugebook.sinks.table_log import Operation, TableLog, Version
 
 TEST_MONTH = "test_month"
 DATA_FILE = "data_file"
 
-_MONTH_FOLDERS = f"{TEST_MONTH}=*"
-_VERSIONS = "_versions"
-_PATCH = "_patch"
-_REPLACED_FILES = "_replaced_files"
-_APPENDED = "appended"
+# The property in which a table notes how the template of its reports has changed.
+TEMPLATE = "template"
+
+_APPENDED = "appended-"
 
 # Tasks publish their own files. So nothing is renamed when the job ends, and it cannot publish the
-# leftovers of a killed one. The name tells appended files from rewritten ones.
-_APPEND_OPTIONS = {
-    "mapreduce.fileoutputcommitter.algorithm.version": "2",
-    "mapreduce.output.basename": _APPENDED,
-}
+# leftovers of a killed one.
+_PUBLISH_FROM_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
 class Table(Protocol):
     """What ingestion needs from the place where specimens are kept."""
 
+    @property
+    def layout(self) -> ReportLayout:
+        """How reports are read for this table."""
+
     def read(self) -> DataFrame:
         """The rows stored now; none if the table does not exist yet."""
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame) -> object:
         """Add rows, and return once they are stored."""
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The `rows` of a table in one of its versions, each with the `data_file` that holds it."""
+    """A table in one of its versions. However that came about, its rows are one scan."""
+
+    folder: Folder
+    version: Version
+    declared_schema: StructType | None
+
+    @property
+    def template(self) -> TemplateChange:
+        return TemplateChange(**self.version.properties.get(TEMPLATE, {}))
+
+    @property
+    def schema(self) -> StructType | None:
+        """The declared columns and any added ones, which older files hold as null."""
+        added = (StructField(name, DoubleType()) for name in self.template.added_columns)
+        return self.declared_schema and StructType([*self.declared_schema, *added])
+
+    @cached_property
+    def is_by_month(self) -> bool:
+        return any(f"{TEST_MONTH}=" in name for name in self.version.files)
 
-    rows: DataFrame
-    version: int
+    @cached_property
+    def rows(self) -> DataFrame:
+        """All rows, each with the `data_file` that holds it."""
+        short_name = F.substring_index("_metadata.file_path", "/", -self._name_parts)
+        return self.scan(self.version.files).select("*", short_name.alias(DATA_FILE))
 
     def in_files(self, files: Collection[str]) -> DataFrame:
-        """The rows of some data files. No other file is opened."""
-        return self.rows.where(_is_one_of(files)).drop(DATA_FILE)
+        """The rows of some `data_files`. No other file is opened."""
+        return self.scan(self.full_names(files))
+
+    def full_names(self, files: Collection[str]) -> set[str]:
+        """How the version names these `data_files`."""
+        wanted, parts = set(files), self._name_parts
+        paths = ((name, self.path_of(name).split("/")) for name in self.version.files)
+        return {name for name, path in paths if "/".join(path[-parts:]) in wanted}
+
+    def scan(self, names: Iterable[str], schema: StructType | None = None) -> DataFrame:
+        """The rows of files by their full names, whether or not they are still live."""
+        reader = self.folder.spark.read.option("recursiveFileLookup", True)
+        if schema := schema or self.schema:
+            reader = reader.schema(schema)
+        return reader.parquet(*sorted(map(self.path_of, names)))
+
+    def path_of(self, name: str) -> str:
+        return name if ":/" in name else (self.folder / name).path
+
+    @property
+    def _name_parts(self) -> int:
+        return 2 if self.is_by_month else 1
 
 
 class ParquetTable:
-    """A folder of Parquet files, flat or with a subfolder per test month.
+    """A folder of Parquet files, flat or with a subfolder per test month, and a log of versions.
 
-    While rows are only appended, any tool can read the folder. Rewrites never touch stored files,
-    but publish a version below `_versions`: either all rows anew, or a patch that stands in for
-    some data files. From then on, read the table through this class.
+    Every append and rewrite makes a version, numbered from 0. While rows are only appended, any
+    tool can read the folder, and add files to it. Rewrites never touch stored files, but put new
+    ones below `_versions`: either all rows anew, or a patch that stands in for some data files.
+    From then on, read the table through this class.
 
     A table may start as another one, its `origin`, which it reads but never changes. Pass
     `schema=None` to read a derived table, such as the revision history, with its own columns.
@@ -76,39 +123,75 @@ class ParquetTable:
         schema: StructType | None = SPECIMEN_RESULTS,
         origin: ParquetTable | None = None,
     ) -> None:
-        self._folder = Folder(spark, path)
-        self._versions = Parts(self._folder / _VERSIONS)
-        self._lease = Lease(self._folder / "_lease")
+        self.folder = Folder(spark, path).qualified()
+        self.log = TableLog(self.folder / "_log")
+        self._lease = Lease(self.folder / "_lease")
         self._schema = schema
         self._origin = origin
 
     @property
     def location(self) -> Folder:
         """The folder that appends go to: that of the last full rewrite, or the table's own."""
-        full = [path for name, path in self._version_paths().items() if _PATCH not in name]
-        return Folder(self._folder.spark, full[-1]) if full else self._folder
+        return self._location_of(self._committed())
 
-    def read(self) -> DataFrame:
-        return self._read(self._schema).drop(DATA_FILE)
-
-    def snapshot(self) -> Snapshot:
-        """The table as it is now, to compute a `patch` from."""
-        version = len(self._version_paths())
-        return Snapshot(self._read(self._schema), version)
-
-    def stream(self) -> DataFrame:
-        """A stream of the rows that were and will be appended. Rewrites add nothing to it."""
-        parent, _, name = self._folder.qualified().path.rstrip("/").rpartition("/")
-        places = ("", f"{_MONTH_FOLDERS}/")
-        later = (f"{name}/{_VERSIONS}/*/{place}{_APPENDED}-*" for place in places)
-        # A file stream wants a folder or a pattern. The braces let the table be a single file too.
-        reader = self._folder.spark.readStream.schema(self._schema)
-        return reader.parquet(f"{parent}/{{{','.join([name, *later])}}}", recursiveFileLookup=True)
+    @property
+    def properties(self) -> Mapping[str, object]:
+        """What jobs have noted together with the rows."""
+        return self._committed().properties
 
-    def append(self, rows: DataFrame) -> None:
+    @property
+    def layout(self) -> ReportLayout:
+        """The usual layout of reports, with the changes that this table has adopted."""
+        return replace(DEFAULT_LAYOUT, changes=self._view(self._committed()).template)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows stored now, or those of an earlier version."""
+        if version is None and _is_plain_folder(committed := self._committed()):
+            return _read_folder(self._location_of(committed), self._view(committed).schema)
+        return self.snapshot(version).rows.drop(DATA_FILE)
+
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The table in one version, or as it is now, to compute a `patch` from."""
+        if version is not None:
+            return self._view(self.log.at(version))
+        committed = self._committed()
+        return self._view(replace(committed, files=committed.files | self._unlogged(committed)))
+
+    def stream(self, files_per_trigger: int | None = None) -> DataFrame:
+        """A stream of the current rows, and then of all that are appended.
+
+        It cannot take rows back. So once the table is rewritten it stops with an error, whether it
+        is running then or is restarted later. `streaming.changes` follows rewrites too.
+        """
+        spark, start = self.folder.spark, self._view(self._committed())
+        reader = spark.readStream.schema(start.schema).option("recursiveFileLookup", True)
+        if files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+        patches = [start.path_of(name) for name in _outside_location(start.version)]
+        rows = reader.parquet(_pattern([self._location_of(start.version).path, *patches]))
+        if self.folder.is_file():
+            return rows
+        if start.version.replaced:
+            rows = _without_files(rows, map(start.path_of, start.version.replaced))
+        rewrites = self.log.stream().where(F.col("operation") != Operation.APPEND.value)
+        refuse = partial(_refuse_rewrites, known=start.version.number)
+        return rows.union(rewrites.mapInArrow(refuse, start.schema))
+
+    def append(self, rows: DataFrame, base: Snapshot | None = None) -> DataFrame:
+        """Add rows as one version, and return them as read back.
+
+        With a `base`, nothing is added if the table has been rewritten since. The files that a
+        stopped append has published stay, and belong to the next version.
+        """
         with self._lease.held():
-            location = self.location
-            _writer(rows, _is_by_month(location)).options(**_APPEND_OPTIONS).parquet(location.path)
+            before = self.adopt_files() if self.log.latest().number < 0 else self._committed()
+            if base:
+                _check_not_rewritten(before, base.version)
+            stem = f"{_APPENDED}{secrets.token_hex(4)}"
+            writer = _writer(rows, self._view(before).is_by_month).options(**_PUBLISH_FROM_TASKS)
+            writer.option("mapreduce.output.basename", stem).parquet(self._location_of(before).path)
+            after = self._commit(before.then(Operation.APPEND, self._unlogged(before)))
+        return self._view(after).scan((name for name in after.added if stem in name), rows.schema)
 
     def replace(
         self,
@@ -121,65 +204,102 @@ class ParquetTable:
         A table that is divided by month stays so. The rows may be computed from the table itself.
         Then nothing is published if it has changed meanwhile, since the change would be lost.
         """
-        by_month = by_month or ("timestamp_start" in rows.columns and self._is_by_month())
-        with self._new_version(len(self._version_paths()), rows, by_month) as folder:
-            written = _read_folder(folder, rows.schema).drop(DATA_FILE)
-            if check:
-                check(written)
-            if _reads_only_some_files(rows, self._read(rows.schema).drop(DATA_FILE)):
-                raise RuntimeError("rows were appended during the rewrite; run it again")
+        base = self.snapshot()
+        by_month = by_month or ("timestamp_start" in rows.columns and base.is_by_month)
+        location, files = self._write_aside(rows, by_month)
+        written = _read_folder(self.folder / location, rows.schema)
+        if check:
+            check(written)
+        with self._lease.held():
+            before = self._adopt(self._unlogged(self._committed()))
+            _check_not_rewritten(before, base.version)
+            keeps_rows = False
+            if before.files:
+                stored = self.read()
+                if 0 < (shared := _shared_files(rows, stored)) < len(before.files):
+                    raise RuntimeError("rows were appended during the rewrite; run it again")
+                keeps_rows = shared and rows.sameSemantics(stored)
+            operation = Operation.COMPACT if keeps_rows else Operation.REPLACE
+            inherited = self._origin and self._origin.properties
+            self._commit(before.then(operation, files, before.files, location, inherited))
         return written
 
-    def patch(self, base: Snapshot, files: Collection[str], rows: DataFrame) -> DataFrame:
+    def patch(
+        self,
+        base: Snapshot,
+        files: Collection[str],
+        rows: DataFrame,
+        properties: Mapping[str, object] | None = None,
+    ) -> DataFrame:
         """Let `rows` take the place of some data `files` in one step, and return them as read back.
 
-        All other files stay as they are, and so do rows that have been appended since `base`.
+        All other files stay as they are, and so do rows that have been appended since `base`. The
+        `properties`, which must be JSON, are noted in the same step.
         """
-        with self._new_version(base.version, rows, self._is_by_month(), _PATCH) as folder:
-            folder.write_text(_REPLACED_FILES, "\n".join(files))
-        return _read_folder(folder, rows.schema).drop(DATA_FILE)
-
-    @contextmanager
-    def _new_version(
-        self, after: int, rows: DataFrame, by_month: bool, kind: str = ""
-    ) -> Iterator[Folder]:
-        """Write rows, and publish them after the `with` block, which other writers wait for."""
-        with ExitStack() as stack, self._versions.attempt(f"v{after + 1:08d}{kind}") as folder:
-            _writer(rows, by_month).parquet(folder.path)
-            stack.enter_context(self._lease.held())
-            yield folder
-            self._lease.check()
-            if len(self._version_paths()) != after:
-                raise RuntimeError("the table was rewritten meanwhile; run the job again")
-
-    def _version_paths(self) -> dict[str, str]:
-        return {} if self._folder.is_file() else self._versions.paths()
-
-    def _layers(self) -> tuple[list[Folder], set[str]]:
-        """The folders that hold the current rows, and the files in them that were replaced."""
-        folders, replaced = self._origin._layers() if self._origin else ([], set())
-        folders.append(self._folder)
-        for name, path in self._version_paths().items():
-            folder = Folder(self._folder.spark, path)
-            if _PATCH in name:
-                folders.append(folder)
-                replaced.update(folder.read_text(_REPLACED_FILES).splitlines())
-            else:
-                folders, replaced = [folder], set()
-        return folders, replaced
-
-    def _is_by_month(self) -> bool:
-        return any(map(_is_by_month, self._layers()[0]))
-
-    def _read(self, schema: StructType | None) -> DataFrame:
-        folders, replaced = self._layers()
-        rows = union_all(_read_folder(folder, schema) for folder in folders)
-        return rows.where(~_is_one_of(replaced)) if replaced else rows
+        location, added = self._write_aside(rows, base.is_by_month)
+        with self._lease.held():
+            before = self._adopt(self._unlogged(self._committed()))
+            _check_not_rewritten(before, base.version)
+            removed = base.full_names(files)
+            self._commit(before.then(Operation.PATCH, added, removed, properties=properties))
+        return _read_folder(self.folder / location, rows.schema)
+
+    def adopt_files(self) -> Version:
+        """Make a version of the files that other tools have put into the folder, if there are any.
+
+        Readers see such files at once, but streams of changes only after this or the next write.
+        """
+        with self._lease.held():
+            committed = self._committed()
+            found = self._unlogged(committed)
+            if committed.number >= 0:
+                found = {name for name in found if _APPENDED not in name}
+            return self._adopt(found)
+
+    def _adopt(self, found: Collection[str]) -> Version:
+        committed = self._committed()
+        if committed.number < 0:
+            committed, found = replace(committed, files=frozenset()), {*committed.files, *found}
+        return self._commit(committed.then(Operation.APPEND, found)) if found else committed
+
+    def _commit(self, version: Version) -> Version:
+        self._lease.check()
+        return self.log.commit(version)
+
+    def _committed(self) -> Version:
+        """The latest version. Before the first, that is the origin as it is now."""
+        if (version := self.log.latest()).number >= 0 or not self._origin:
+            return version
+        origin = self._origin.snapshot()
+        files = frozenset(map(origin.path_of, origin.version.files))
+        return Version(files=files, properties=origin.version.properties)
+
+    def _unlogged(self, version: Version) -> frozenset[str]:
+        """The files in the folder for appends that the version does not know."""
+        if self.folder.is_file():
+            return frozenset([self.folder.path])
+        found = (version.location + name for name in self._location_of(version).data_files())
+        return frozenset(found) - version.files - version.replaced
+
+    def _write_aside(self, rows: DataFrame, by_month: bool) -> tuple[str, list[str]]:
+        """Write rows where no reader looks yet, and return that subfolder and its files."""
+        folder = (self.folder / "_versions").make_workspace("rows")
+        _writer(rows, by_month).parquet(folder.path)
+        location = f"_versions/{folder.name}/"
+        return location, [location + name for name in folder.data_files()]
+
+    def _location_of(self, version: Version) -> Folder:
+        return self.folder / version.location.rstrip("/") if version.location else self.folder
+
+    def _view(self, version: Version) -> Snapshot:
+        return Snapshot(self.folder, version, self._schema)
 
 
 class CatalogTable:
     """A table of a Spark catalog, and so of any warehouse that has a catalog connector."""
 
+    layout = DEFAULT_LAYOUT
+
     def __init__(self, spark: SparkSession, name: str, provider: str = "parquet") -> None:
         self._spark = spark
         self._name = name
@@ -204,8 +324,8 @@ def month_of_test() -> Column:
 
 
 def data_files(rows: DataFrame) -> list[str]:
-    """The files that hold these rows of a `Snapshot`: at most those that Spark listed for it."""
-    return rows.select(DATA_FILE).distinct().toArrow()[DATA_FILE].to_pylist()
+    """The files that hold these rows of a `Snapshot`: at most those that its version lists."""
+    return list(map(unquote, rows.select(DATA_FILE).distinct().toArrow()[DATA_FILE].to_pylist()))
 
 
 def scratch_table(
@@ -222,16 +342,34 @@ def append_results(specimens: DataFrame, table: Table, retry_of: datetime | None
     rows as `retry_of`. Only the rows still missing are added, whatever kind of table it is.
     """
     if retry_of is not None:
-        specimens = specimens.exceptAll(table.read().where(F.col("processed_at") == retry_of))
+        stored = table.read().where(F.col("processed_at") == retry_of)
+        specimens = specimens.exceptAll(stored.select(specimens.columns))
     if specimens.isEmpty():
+        if retry_of is not None:
+            # The first try may have published all its files, but not yet their version.
+            table.append(specimens.limit(0))
         return 0
     appended = Observation()
     table.append(specimens.observe(appended, F.count("*").alias("rows")))
     return appended.get["rows"]
 
 
-def _is_by_month(folder: Folder) -> bool:
-    return bool(folder.names(_MONTH_FOLDERS))
+def _check_not_rewritten(current: Version, base: Version) -> None:
+    if current.rewritten_in != base.rewritten_in:
+        raise RuntimeError("the table was rewritten meanwhile; run the job again")
+
+
+def _outside_location(version: Version) -> list[str]:
+    """The live files that came from a patch or the origin."""
+    return [
+        name
+        for name in version.files
+        if ":/" in name or name.removeprefix(version.location).startswith("_versions/")
+    ]
+
+
+def _is_plain_folder(version: Version) -> bool:
+    return not version.replaced and not _outside_location(version)
 
 
 def _writer(rows: DataFrame, by_month: bool) -> DataFrameWriter:
@@ -243,20 +381,37 @@ def _writer(rows: DataFrame, by_month: bool) -> DataFrameWriter:
 
 
 def _read_folder(folder: Folder, schema: StructType | None) -> DataFrame:
-    """The rows of one folder, with their file's name in it, which is unique in the whole table."""
     reader = folder.spark.read if schema is None else folder.spark.read.schema(schema)
-    rows = reader.parquet(*([folder.path] if folder.exists() else []))
-    name = F.substring_index("_metadata.file_path", "/", -2 if _is_by_month(folder) else -1)
-    return rows.select("*", name.alias(DATA_FILE)).drop(TEST_MONTH)
+    return reader.parquet(*([folder.path] if folder.exists() else [])).drop(TEST_MONTH)
+
+
+def _pattern(paths: list[str]) -> str:
+    """One pattern for these files and folders, as a file stream takes no list and no plain file."""
+    paths = [path.rstrip("/") for path in paths]
+    parent = os.path.commonprefix(paths).rpartition("/")[0] + "/"
+    return f"{parent}{{{','.join(path.removeprefix(parent) for path in paths)}}}"
+
+
+def _without_files(rows: DataFrame, paths: Iterable[str]) -> DataFrame:
+    """A file stream without the rows of some files, which are known by their folder and name."""
+    names = pa.table({DATA_FILE: ["/".join(path.split("/")[-2:]) for path in paths]})
+    encoded = F.substring_index("_metadata.file_path", "/", -2)
+    named = rows.withColumn(DATA_FILE, F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))))
+    kept = named.join(rows.sparkSession.createDataFrame(names), DATA_FILE, "left_anti")
+    return kept.drop(DATA_FILE)
 
 
-def _is_one_of(files: Collection[str]) -> Column:
-    quoted = ", ".join("'" + name.replace("'", r"\'") + "'" for name in files)
-    return F.expr(f"{DATA_FILE} IN ({quoted})") if files else F.lit(False)
+def _refuse_rewrites(batches: Iterator[pa.RecordBatch], known: int) -> Iterator[pa.RecordBatch]:
+    """Only the first micro-batch may see rewrites: those that made the files it starts from."""
+    is_first = TaskContext.get().getLocalProperty("streaming.sql.batchId") == "0"
+    for number in (number for batch in batches for number in batch["number"].to_pylist()):
+        if number > known or not is_first:
+            raise RuntimeError(f"version {number} rewrote the table; start with a new checkpoint")
+    yield from ()
 
 
-def _reads_only_some_files(rows: DataFrame, table: DataFrame) -> bool:
-    """Whether `rows` come from some of a table's files but not all. The names stay in the JVM."""
-    frames = rows, table, rows.union(table)
+def _shared_files(rows: DataFrame, table: DataFrame) -> int:
+    """How many files both frames read. The names stay in the JVM."""
+    frames = rows, table, rows.select(F.lit(0)).union(table.select(F.lit(0)))
     used, stored, either = (len(frame._jdf.inputFiles()) for frame in frames)
-    return 0 < used + stored - either < stored
+    return used + stored - either

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugebook import schema
 from gaugebook.folders import Folder
-from gaugebook.functions.names import is_csv, is_report, is_waiting
+from gaugebook.functions.names import is_csv, is_handled, is_report, is_waiting
 from gaugebook.layout import DEFAULT_ZONES
 from gaugebook.sinks.tables import ParquetTable
 
@@ -31,7 +31,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the four tables, as a stream of the rows that are appended to it."""
+    """One of the four tables, as a stream of its current rows and those appended later."""
     return table(spark, data_dir, name).stream()
 
 
@@ -66,6 +66,12 @@ def archived_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return _files(spark, data_dir, name.startswith(DEFAULT_ZONES.processed) & is_csv(name))
 
 
+def handled_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files in the archive and the quarantine of the bucket snapshot."""
+    name = F.col("name")
+    return _files(spark, data_dir, is_handled(name, DEFAULT_ZONES) & is_csv(name))
+
+
 def unarchived_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files in the inbox and the quarantine of the bucket snapshot."""
     name = F.col("name")

@@ -1,33 +1,68 @@
 """Monitors of the strength of each material."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugebook.analytics.specimens import MATERIAL, STRENGTH, strengths
-from gaugebook.distributed.joins import Salting
-from gaugebook.folders import Folder, scratch_folder
+from gaugebook.distributed.joins import Salting, lookup_join
+from gaugebook.folders import Folder, materialize, release, scratch_folder
 from gaugebook.functions.aggregates import summary
 from gaugebook.functions.numbers import finite
 from gaugebook.layout import DEFAULT_LAYOUT, ReportLayout
 from gaugebook.operators.extraction import check_reports, specimen_rows
+from gaugebook.sinks.keyed import KeyedTable
 from gaugebook.sinks.parts import Parts
+from gaugebook.sinks.tables import ParquetTable
 from gaugebook.sources import lab
+from gaugebook.streaming.changes import DELETE, follow_changes
 from gaugebook.streaming.runner import LiveTable, keep_table, start
 
+# The statistics of two sets of values together (Chan, Golub and LeVeque, 1979).
+_MERGED = {
+    "specimens": "old.specimens + new.specimens",
+    "last_test": "greatest(old.last_test, new.last_test)",
+    "n": "old.n + new.n",
+    "mean": """CASE WHEN old.n = 0 THEN new.mean WHEN new.n = 0 THEN old.mean
+        ELSE old.mean + (new.mean - old.mean) * (new.n / (old.n + new.n)) END""",
+    "sd": """CASE WHEN old.n = 0 THEN new.sd WHEN new.n = 0 THEN old.sd ELSE sqrt((
+        (old.n - 1) * pow(nvl(old.sd, 0), 2) + (new.n - 1) * pow(nvl(new.sd, 0), 2)
+        + pow(new.mean - old.mean, 2) * old.n * (new.n / (old.n + new.n))
+    ) / (old.n + new.n - 1)) END""",
+    "min_value": "least(old.min_value, new.min_value)",
+    "max_value": "greatest(old.max_value, new.max_value)",
+}
+
 
 def track_pellet_statistics(rows: DataFrame, path: str, interval: str | None = None) -> LiveTable:
     """Keep each pellet's strength statistics current, from a stream of appended result rows."""
-    statistics = (
-        rows.where("pellet_id != ''")
-        .withColumn(STRENGTH, finite(STRENGTH))
-        .groupBy("pellet_id")
-        .agg(
-            F.count("*").alias("specimens"),
-            F.max("timestamp_start").alias("last_test"),
-            *summary(STRENGTH),
-        )
-    )
-    return keep_table(statistics, ["pellet_id"], path, interval)
+    return keep_table(_pellet_statistics(rows), ["pellet_id"], path, interval)
+
+
+def follow_pellet_statistics(
+    results: ParquetTable, path: str, interval: str | None = None
+) -> LiveTable:
+    """Like `track_pellet_statistics`, for a results table that is also changed in place.
+
+    Inserts are merged into the stored statistics. A delete cannot be taken out of a minimum, so the
+    pellets that lost a row are computed anew, from the table as it was in that version.
+    """
+    schema = _pellet_statistics(results.read()).schema
+    table = KeyedTable(results.folder.spark, path, ["pellet_id"], schema)
+
+    def apply(changes: DataFrame, version: int) -> None:
+        lost_a_row = F.bool_or(F.col("change_type") == DELETE).alias("stale")
+        changed = materialize(_pellet_statistics(changes, lost_a_row))
+        updated = _merged(table.read(), changed.where("NOT stale").drop("stale"))
+        if not (stale := changed.where("stale").select("pellet_id")).isEmpty():
+            rows = lookup_join(results.read(version), stale, ["pellet_id"], "left_semi")
+            anew = stale.join(_pellet_statistics(rows), "pellet_id", "left")
+            updated = updated.unionByName(anew.fillna(0, ["specimens", "n"]))
+        table.upsert(updated, version)
+        release(changed)
+
+    checkpoint = Folder(results.folder.spark, path) / "_checkpoint"
+    query = follow_changes(results, apply, table.last_batch, checkpoint, interval=interval)
+    return LiveTable(query, lambda: table.read().where("specimens > 0"))
 
 
 def stream_pellet_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,3 +117,26 @@ def stream_strength_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     files = lab.waiting_reports(spark, data_dir, streaming=True)
     results = lab.specimen_results(spark, data_dir)
     return raise_strength_alerts(files, results, scratch_folder(spark, "alerts").path).wait()
+
+
+def _pellet_statistics(rows: DataFrame, *more: Column) -> DataFrame:
+    return (
+        rows.where("pellet_id != ''")
+        .withColumn(STRENGTH, finite(STRENGTH))
+        .groupBy("pellet_id")
+        .agg(
+            F.count("*").alias("specimens"),
+            F.max("timestamp_start").alias("last_test"),
+            *summary(STRENGTH),
+            *more,
+        )
+    )
+
+
+def _merged(stored: DataFrame, inserted: DataFrame) -> DataFrame:
+    old, new = (
+        frame.select("pellet_id", F.struct(*_MERGED).alias(name))
+        for name, frame in (("old", stored), ("new", inserted))
+    )
+    values = (f"if(old IS NULL, new.{name}, {sql}) AS {name}" for name, sql in _MERGED.items())
+    return new.join(old, "pellet_id", "left").selectExpr("pellet_id", *values)

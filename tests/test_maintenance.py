@@ -10,7 +10,7 @@ from gaugebook.plans import maintenance
 from gaugebook.schema import SPECIMEN_RESULTS, UNDATED_COLUMNS
 from gaugebook.sinks.tables import ParquetTable, append_results, data_files
 from gaugebook.sources import lab
-from gaugebook.streaming.strength import track_pellet_statistics
+from gaugebook.streaming.strength import follow_pellet_statistics
 from tests.support.builders import files_frame, record, report, results_frame, specimen
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.lab_data import base_name, grouped
@@ -99,8 +99,7 @@ def test_readers_and_monitors_follow_maintenance_in_place(spark, tmp_path):
         table.append(results_frame(spark, rows))
 
     def monitored():
-        appended = lab.stream_table(spark, str(tmp_path), "specimen_results")
-        return track_pellet_statistics(appended, str(tmp_path / "monitor")).wait().first().specimens
+        return follow_pellet_statistics(table, str(tmp_path / "monitor")).wait().first().specimens
 
     table = ParquetTable(spark, str(tmp_path / "specimen_results.parquet"))
     append(1, 2, 3)
