@@ -1,17 +1,27 @@
-"""Drain the inbox in one batch run."""
+"""Drain the inbox in one batch run.
 
+The inbox is listed once, into the journal, and cut into slices of one batch each. The journal also
+notes which slices are done, so a run that was stopped goes on with the next without listing again.
+"""
+
+import logging
 import time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugebook.distributed.joins import lookup_join
+from gaugebook.folders import Folder
 from gaugebook.frames import union_all
 from gaugebook.layout import DateMode
 from gaugebook.operators.extraction import select_records
 from gaugebook.operators.outcomes import run_summary
-from gaugebook.plans.ingestion import OUTCOMES, Ingestion
+from gaugebook.plans.ingestion import Ingestion
 from gaugebook.sinks.parts import Parts
-from gaugebook.sources.reports import list_waiting, scan_reports
+from gaugebook.sinks.slices import Slices
+from gaugebook.sources.reports import list_waiting
+
+logger = logging.getLogger(__name__)
 
 
 def run_backfill(
@@ -19,12 +29,25 @@ def run_backfill(
 ) -> DataFrame:
     """Load every acceptable waiting report, archive or quarantine each file, and record totals.
 
-    The returned totals include a stopped run that this one finishes, but not files that were
-    counted before and only had to be moved again. `table_rows` is read back from the table.
+    If an earlier backfill is unfinished, this call finishes that one instead, and reports that have
+    come under new names since wait for the next. The totals are those of the whole backfill, and of
+    stopped batches of other jobs that it completed. Files that only had to be moved again are not
+    counted again. `table_rows` is read back from the table.
     """
-    batches = [ingestion.spark.createDataFrame([], OUTCOMES).limit(0), *ingestion.recover()]
-    waiting = list_waiting(ingestion.spark, ingestion.bucket, inventory)
-    batches += ingestion.drain(waiting, date_mode)
+    recovered, listings = ingestion.recover(), Parts(ingestion.journal / "listings")
+    own_listing, name = None, next(iter(listings.paths()), None)
+    if name is None:
+        name = str(time.time_ns())
+        with listings.attempt(name) as own_listing:
+            waiting = list_waiting(ingestion.spark, ingestion.bucket, inventory)
+            Slices.cut(waiting, ingestion.files_per_batch, own_listing)
+    else:
+        logger.warning("Resuming backfill %s; run it again for reports that came since", name)
+    while _commit_next_slice(ingestion, listings, name, date_mode, is_stale=not own_listing):
+        pass
+
+    is_own = F.col("backfill").eqNullSafe(name)
+    batches = [ingestion.outcomes().where(is_own), *(batch.where(~is_own) for batch in recovered)]
     outcomes = union_all(
         batch.where("move_attempt = 1").select("status", "rows_inserted") for batch in batches
     )
@@ -32,7 +55,12 @@ def run_backfill(
     totals = run_summary(outcomes).withColumns(
         {"table_rows": table_rows, "finished_at": F.current_timestamp()}
     )
-    return _run_log(ingestion).write(str(time.time_ns()), totals).drop("finished_at")
+    recorded = _run_log(ingestion).write(name, totals)
+    with ingestion.lease.held():
+        listings.retire([name])
+        if own_listing:
+            own_listing.discard()
+    return recorded.drop("finished_at")
 
 
 def past_backfills(ingestion: Ingestion) -> DataFrame:
@@ -45,11 +73,39 @@ def archive_without_loading(ingestion: Ingestion, inventory: DataFrame | None =
 
     Returns each file's `destination`, whether that name would `clash`, and where it is `stored_as`.
     """
+
+    def without_rows(objects: DataFrame) -> DataFrame:
+        return select_records(ingestion.read(objects), F.array().cast("array<int>"))
+
     ingestion.recover()
-    files = scan_reports(ingestion.spark, ingestion.bucket, inventory)
-    no_records = F.array().cast("array<int>")
-    outcomes = ingestion.commit(select_records(ingestion.validate(files), no_records))
-    return outcomes.select("source_file", "destination", "clash", "stored_as")
+    waiting = list_waiting(ingestion.spark, ingestion.bucket, inventory)
+    outcomes = ingestion.drain(waiting, without_rows)
+    # Namesakes in different batches clash too, although the first of them found its name free.
+    shared = outcomes.groupBy("destination").count().where("count > 1")
+    return lookup_join(outcomes, shared, ["destination"], "left").selectExpr(
+        "source_file", "destination", "clash OR count IS NOT NULL AS clash", "stored_as"
+    )
+
+
+def _commit_next_slice(
+    ingestion: Ingestion, listings: Parts, name: str, date_mode: DateMode, is_stale: bool
+) -> bool:
+    """Return False if none is left. Two jobs that work on one listing take turns."""
+    with ingestion.lease.held():
+        if (path := listings.paths().get(name)) is None:
+            return False
+        listing = Folder(ingestion.spark, path)
+        slices, number = Slices(listing), len((listing / "done").names())
+        if number == len(slices):
+            return False
+        objects = slices[number]
+        if is_stale:
+            names = objects.selectExpr("source_file AS name")
+            objects = list_waiting(ingestion.spark, ingestion.bucket, inventory=names)
+        ingestion.commit(ingestion.read(objects, date_mode), backfill=name)
+        (listing / "done").touch(str(number))
+    logger.info("Backfill %s has done %d of %d slices", name, number + 1, len(slices))
+    return number + 1 < len(slices)
 
 
 def _run_log(ingestion: Ingestion) -> Parts:

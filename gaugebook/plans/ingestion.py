@@ -13,24 +13,26 @@ Jobs on one inbox share one journal, and take turns by holding its lease for eac
 """
 
 import logging
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from gaugebook.folders import Folder, Workspace, materialize_and_measure, release
+from gaugebook.folders import Folder, Workspace, scratch_folder
 from gaugebook.frames import union_all
-from gaugebook.layout import DEFAULT_LAYOUT, DateMode, ReportLayout
+from gaugebook.layout import DateMode, ReportLayout
 from gaugebook.lease import Lease
 from gaugebook.operators.conversion import add_lineage, to_results_schema
 from gaugebook.operators.extraction import SPECIMEN_SOURCES, check_reports, specimen_rows
 from gaugebook.operators.outcomes import file_outcomes, route_files
 from gaugebook.operators.rejections import explain_rejections
-from gaugebook.sinks.archive import archive_files, resolve_clashes
+from gaugebook.sinks.archive import archive_files, resolve_clashes, retry_routes
 from gaugebook.sinks.batch_log import BatchLog
+from gaugebook.sinks.dead_letters import DeadLetters
 from gaugebook.sinks.parts import Parts
+from gaugebook.sinks.slices import Slices
 from gaugebook.sinks.tables import Table, append_results
 from gaugebook.sources.bucket import Bucket
 from gaugebook.sources.reports import fetch_reports
@@ -41,7 +43,7 @@ OUTCOMES = """
     bucket string, source_file string, version string, processed_at timestamp, status string,
     error_code string, error_detail string, read_error string, rows_inserted bigint,
     destination string, clash boolean, move_attempt int, moved_to string, stored_as string,
-    move_error string
+    move_error string, sha256 string, backfill string
 """
 BATCH_COUNTS = (
     "processed_at timestamp, bucket string, outcome string, files bigint, rows_inserted bigint"
@@ -52,12 +54,18 @@ FILES_PER_BATCH = 1_000_000
 _BATCH_TIME = "%Y%m%dT%H%M%S%fZ"
 _FILE = ["bucket", "source_file"]
 _UPLOAD = [*_FILE, "version"]
+_INVALID_NOTICES = "invalid_notices"
+
+# Up to so many names go into the scan of past outcomes as a filter, which lets it skip files.
+_NAMES_PER_FILTER = 200
 
 
 class Ingestion:
     """A bucket, the results table that its reports go to, and the journal of their batches.
 
-    Notices may also name one of the `other_buckets`, which must have the same zones.
+    Notices may also name one of the `other_buckets`, which must have the same zones. No batch has
+    more than `files_per_batch` files and invalid notices. One with any that cannot be used logs a
+    warning, and adds them to the `dead_letters`. Without a `layout`, that of the table applies.
     """
 
     def __init__(
@@ -66,9 +74,10 @@ class Ingestion:
         bucket: Bucket,
         results: Table,
         journal: str,
-        layout: ReportLayout = DEFAULT_LAYOUT,
+        layout: ReportLayout | None = None,
         other_buckets: Sequence[Bucket] = (),
         files_per_batch: int = FILES_PER_BATCH,
+        dead_letters: DeadLetters | None = None,
     ) -> None:
         if any(other.zones != bucket.zones for other in other_buckets):
             raise ValueError("all buckets must have the same zones")
@@ -77,9 +86,10 @@ class Ingestion:
         self.other_buckets = other_buckets
         self.results = results
         self.journal = Folder(spark, journal)
-        self.layout = layout
         self.files_per_batch = files_per_batch
+        self.dead_letters = dead_letters
         self.lease = Lease(self.journal / "lease")
+        self._layout = layout
         self._outcomes = BatchLog(self.journal / "outcomes", OUTCOMES)
         self._counts = BatchLog(self.journal / "counts", BATCH_COUNTS)
         self._own_batches: dict[str, Workspace] = {}
@@ -88,35 +98,51 @@ class Ingestion:
     def buckets(self) -> list[Bucket]:
         return [self.bucket, *self.other_buckets]
 
-    def drain(self, listing: DataFrame, date_mode: DateMode = DateMode.STRICT) -> list[DataFrame]:
-        """Ingest the listed files in batches of about `files_per_batch`; return their outcomes.
+    @property
+    def layout(self) -> ReportLayout:
+        return self._layout or self.results.layout
 
-        A stop thus costs the work on one batch, however long the backlog is.
-        """
-        listed, (count,) = materialize_and_measure(listing, F.count("*"))
-        batches, outcomes = math.ceil(count / self.files_per_batch), []
-        for batch in range(batches):
-            some = listed.where(F.pmod(F.xxhash64("source_file"), F.lit(batches)) == batch)
-            outcomes.append(self.ingest(fetch_reports(some, *self.buckets), date_mode))
-        release(listed)
-        return outcomes
+    def slices(self, work: DataFrame) -> Iterator[DataFrame]:
+        """Compute `work` once, and yield it in slices that each fill at most one batch."""
+        scratch = scratch_folder(self.spark, "slices")
+        yield from Slices.cut(work, self.files_per_batch, scratch)
+        scratch.discard()
 
-    def ingest(
-        self, files: DataFrame, date_mode: DateMode = DateMode.STRICT, keep: Sequence[str] = ()
+    def drain(
+        self, listing: DataFrame, prepare: Callable[[DataFrame], DataFrame], keep: str = ""
     ) -> DataFrame:
-        """Validate, load and move fetched files as one batch, and return their outcomes."""
-        return self.commit(self.validate(files, date_mode), keep)
+        """Commit the reports that `prepare` makes of each slice of a listing; return all outcomes.
 
-    def validate(self, files: DataFrame, date_mode: DateMode = DateMode.STRICT) -> DataFrame:
-        """Fetched files as the reports that `commit` takes."""
-        return explain_rejections(check_reports(files, self.layout, date_mode), self.layout)
-
-    def commit(self, reports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        A stop thus costs the work on one batch, and other jobs get their turn between batches.
+        `keep` declares further columns for the outcomes, as in "stored boolean".
+        """
+        kept = StructType.fromDDL(keep) if keep else StructType()
+        schema = StructType([*StructType.fromDDL(OUTCOMES), *kept])
+        outcomes = [self.spark.createDataFrame([], schema).limit(0)]
+        for some in self.slices(listing):
+            with self.lease.held():
+                outcomes.append(self.commit(prepare(some), kept.names))
+        return union_all(outcomes)
+
+    def read(self, objects: DataFrame, date_mode: DateMode = DateMode.STRICT) -> DataFrame:
+        """Fetch and validate objects (bucket, source_file), as the reports that `commit` takes."""
+        layout, files = self.layout, fetch_reports(objects, *self.buckets)
+        hashed = files.withColumn("sha256", F.sha2("content", 256))
+        return explain_rejections(check_reports(hashed, layout, date_mode), layout)
+
+    def commit(
+        self,
+        reports: DataFrame,
+        keep: Sequence[str] = (),
+        backfill: str | None = None,
+        invalid_notices: DataFrame | None = None,
+    ) -> DataFrame:
         """Load and move validated reports as one batch; return their outcomes, and `keep`.
 
         Uploads that belong to a batch which is still open are left to that batch. An object that is
         gone gets no new outcome if its name already has one. Reports that were read beforehand must
-        have been read under the `lease`.
+        have been read under the `lease`. The outcomes name the `backfill` that they belong to, and
+        the batch also accounts for `invalid_notices` (event_id, bucket, name).
         """
         with self.lease.held():
             # A retry finds the batch's rows by this time, and some tables keep only milliseconds.
@@ -124,9 +150,12 @@ class Ingestion:
             processed_at = now.replace(microsecond=now.microsecond // 1_000 * 1_000)
             batch = (self.journal / "batches").make_workspace(processed_at.strftime(_BATCH_TIME))
             self._own_batches[batch.name] = batch
-            columns = ("bucket", "version", "read_error", "error_detail", *SPECIMEN_SOURCES, *keep)
-            plan = add_lineage(self._unclaimed(file_outcomes(reports, *columns)), processed_at)
-            planned = Parts(batch).write("reports", plan)
+            about_file = ("bucket", "version", "sha256", "read_error", "error_detail")
+            files = self._unclaimed(file_outcomes(reports, *about_file, *SPECIMEN_SOURCES, *keep))
+            plan = files.withColumn("backfill", F.lit(backfill).cast("string"))
+            planned = Parts(batch).write("reports", add_lineage(plan, processed_at))
+            if invalid_notices is not None:
+                invalid_notices.write.parquet((batch / _INVALID_NOTICES).path)
             self.lease.check()
             (self.journal / "open").touch(batch.name)
             return self._move(batch, self._load(batch, planned), is_replay=False)
@@ -139,8 +168,7 @@ class Ingestion:
                 logger.info("Resuming batch %s", batch.name)
                 step, rows = self._latest_step(batch)
                 if step == "reports":
-                    started = datetime.strptime(batch.name.partition("-")[0], _BATCH_TIME)
-                    rows = self._load(batch, rows, retry_of=started.replace(tzinfo=UTC))
+                    rows = self._load(batch, rows, retry_of=_time_of(batch))
                 finished.append(self._move(batch, rows, is_replay=True))
         return finished
 
@@ -158,30 +186,45 @@ class Ingestion:
         rows = append_results(to_results_schema(specimen_rows(reports)), self.results, retry_of)
         logger.info("Batch %s appended %d rows", batch.name, rows)
         files = self._without_handled(reports.drop(*SPECIMEN_SOURCES))
-        return self._route(batch, route_files(files, self.bucket.zones))
+        routes = route_files(files, self.bucket.zones)
+        return self._route(batch, resolve_clashes(routes, self.buckets, self._reserved_names()))
 
-    def _route(self, batch: Folder, files: DataFrame) -> DataFrame:
+    def _route(self, batch: Folder, routes: DataFrame) -> DataFrame:
         steps = Parts(batch)
         attempt = len(steps.paths())
-        routes = resolve_clashes(files, self.buckets).withColumn("move_attempt", F.lit(attempt))
+        routes = routes.withColumn("move_attempt", F.lit(attempt))
         return steps.write(f"routes{attempt:08d}", routes)
 
     def _move(self, batch: Folder, routes: DataFrame, is_replay: bool) -> DataFrame:
         self.lease.check()
-        attempt = len(Parts(batch).paths()) - 1
-        moves = archive_files(routes, self.buckets, is_replay)
+        attempt, problems = len(Parts(batch).paths()) - 1, Observation()
+        moves = archive_files(routes, self.buckets, is_replay).observe(
+            problems,
+            F.count_if(F.col("status") == "failed").alias("failed"),
+            F.count("move_error").alias("unmoved"),
+        )
         outcomes = self._outcomes.append(f"{batch.name}.{attempt}", moves)
         if attempt == 1:
-            self._report(batch, outcomes)
-        unmoved = outcomes.where("move_error IS NOT NULL")
-        if unmoved.isEmpty():
-            self._close(batch)
+            self._count(batch, outcomes)
+            self._raise_alarm(batch, outcomes, problems.get.get("failed", 0))
+        if unmoved := problems.get.get("unmoved"):
+            logger.warning("Batch %s could not move %d files; it stays open", batch.name, unmoved)
+            self._route(batch, retry_routes(outcomes))
         else:
-            logger.warning("Batch %s could not move every file; the next run retries", batch.name)
-            self._route(batch, unmoved.drop("moved_to", "move_error"))
+            self._close(batch)
         return outcomes
 
-    def _report(self, batch: Folder, outcomes: DataFrame) -> None:
+    def _raise_alarm(self, batch: Folder, outcomes: DataFrame, failed: int) -> None:
+        stored, number = batch / _INVALID_NOTICES, round(_time_of(batch).timestamp() * 1_000)
+        notices = self.spark.read.parquet(stored.path) if stored.exists() else None
+        if self.dead_letters:
+            invalid = self.dead_letters.record(number, outcomes, notices)
+        else:
+            invalid = notices.count() if notices else 0
+        if invalid or failed:
+            logger.warning("Batch %d: %d invalid notices, %d failed files", number, invalid, failed)
+
+    def _count(self, batch: Folder, outcomes: DataFrame) -> None:
         outcome = F.coalesce("error_code", "status").alias("outcome")
         counts = outcomes.groupBy("processed_at", "bucket", outcome).agg(
             F.count("*").alias("files"), F.sum("rows_inserted").alias("rows_inserted")
@@ -200,18 +243,28 @@ class Ingestion:
             own.discard()
         # An open batch may yet be replayed, and must then find its own parts to replace.
         if not self._open_batches():
-            self._outcomes.compact()
+            self._outcomes.compact(lambda outcomes: outcomes.orderBy("source_file"))
             self._counts.compact()
+            if self.dead_letters:
+                self.dead_letters.compact()
 
     def _unclaimed(self, reports: DataFrame) -> DataFrame:
         claims = [self._latest_step(batch)[1].select(_UPLOAD) for batch in self._open_batches()]
         return reports.join(union_all(claims), _UPLOAD, "left_anti") if claims else reports
 
+    def _reserved_names(self) -> DataFrame | None:
+        steps = map(self._latest_step, self._open_batches())
+        routes = [rows.select("bucket", "stored_as") for step, rows in steps if step != "reports"]
+        return union_all(routes) if routes else None
+
     def _without_handled(self, files: DataFrame) -> DataFrame:
         gone = files.where("version IS NULL").select(_FILE)
-        if not self._outcomes.keys() or gone.isEmpty():
+        if not self._outcomes.keys() or not (some := gone.take(_NAMES_PER_FILTER + 1)):
             return files
-        return files.join(self.outcomes().join(gone, _FILE, "left_semi"), _FILE, "left_anti")
+        past = self.outcomes()
+        if len(some) <= _NAMES_PER_FILTER:
+            past = past.where(F.col("source_file").isin([file.source_file for file in some]))
+        return files.join(past.join(gone, _FILE, "left_semi"), _FILE, "left_anti")
 
     def _open_batches(self) -> list[Folder]:
         return [self.journal / "batches" / name for name in (self.journal / "open").names()]
@@ -221,3 +274,7 @@ class Ingestion:
         steps = Parts(batch)
         name = max(steps.paths())
         return name, steps.read([name])
+
+
+def _time_of(batch: Folder) -> datetime:
+    return datetime.strptime(batch.name.partition("-")[0], _BATCH_TIME).replace(tzinfo=UTC)

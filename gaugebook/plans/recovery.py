@@ -1,5 +1,7 @@
 """Pick up reports that ingestion left behind: half handled, wrongly quarantined or unannounced."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from gaugebook.operators.extraction import SPECIMEN_SOURCES, select_records, spe
 from gaugebook.operators.validation import specimen_count
 from gaugebook.plans.ingestion import Ingestion
 from gaugebook.schema import UNDATED_COLUMNS
-from gaugebook.sources.reports import fetch_reports, list_waiting, list_zone
+from gaugebook.sources.reports import list_waiting, list_zone
 
 
 def resume_interrupted(ingestion: Ingestion, inventory: DataFrame | None = None) -> DataFrame:
@@ -26,17 +28,17 @@ def resume_interrupted(ingestion: Ingestion, inventory: DataFrame | None = None)
         .groupBy("source_file")
         .agg(F.max("processed_at").alias("loaded_at"))
     )
-    waiting = materialize(
+    waiting = (
         list_waiting(ingestion.spark, ingestion.bucket, inventory)
         .join(last_loads, "source_file", "left")
         .withColumn("stored", F.expr("coalesce(loaded_at >= updated_at, false)"))
     )
-    files = fetch_reports(waiting.where("NOT stored"), ingestion.bucket)
-    reports = ingestion.validate(files).unionByName(
-        waiting.where("stored"), allowMissingColumns=True
-    )
-    outcomes = ingestion.commit(reports, keep=["stored"])
 
+    def read_unstored(objects: DataFrame) -> DataFrame:
+        reports = ingestion.read(objects.where("NOT stored"))
+        return reports.unionByName(objects.where("stored"), allowMissingColumns=True)
+
+    outcomes = ingestion.drain(waiting, read_unstored, keep="stored boolean")
     action = (
         F.when(F.col("stored"), "move_only")
         .when(F.col("status") == "processed", "load")
@@ -59,24 +61,27 @@ def retry_quarantined(ingestion: Ingestion, inventory: DataFrame | None = None)
     compared, since they may have been read in the other date mode. Rejected files stay where they
     are. Returns each file's `error_code`, `specimens`, `rows_inserted` and `location`.
     """
-    bucket = ingestion.bucket
-    quarantined = list_zone(ingestion.spark, bucket, bucket.zones.failed, inventory)
-    files = fetch_reports(quarantined, bucket)
-    with ingestion.lease.held():
-        ingestion.recover()
+    ingestion.recover()
+    bucket, started = ingestion.bucket, datetime.now(UTC)
+    # What earlier batches of this run add does not count, so the size of a batch changes nothing.
+    from_quarantine = F.col("source_file").startswith(bucket.zones.failed)
+    added_by_this_run = from_quarantine & (F.col("processed_at") >= started)
+
+    def read_unstored(objects: DataFrame) -> DataFrame:
         reports = materialize(
-            ingestion.validate(files).select(
-                *files.drop("content").columns,
+            ingestion.read(objects).select(
+                *objects.columns,
                 *SPECIMEN_SOURCES,
-                "error_code",
-                "error_detail",
+                *("sha256", "read_error", "error_code", "error_detail"),
                 specimen_count().alias("specimens"),
                 base_name("source_file").alias("base_name"),
             )
         )
-        unstored = _unstored_records(reports, ingestion.results.read())
-        trimmed = select_records(reports.join(unstored, "source_file", "left"), F.col("record_nos"))
-        outcomes = ingestion.commit(trimmed, keep=["specimens"])
+        unstored = _unstored_records(reports, ingestion.results.read().where(~added_by_this_run))
+        return select_records(reports.join(unstored, "source_file", "left"), F.col("record_nos"))
+
+    quarantined = list_zone(ingestion.spark, bucket, bucket.zones.failed, inventory)
+    outcomes = ingestion.drain(quarantined, read_unstored, keep="specimens bigint")
     return outcomes.select(
         F.col("source_file").alias("name"),
         "error_code",
@@ -105,7 +110,7 @@ def sweep_missed(
         .join(notices, "source_file", "left")
         .where("last_event_time IS NULL OR last_event_time < updated_at")
     )
-    outcomes = ingestion.ingest(fetch_reports(missed, ingestion.bucket), keep=["last_event_time"])
+    outcomes = ingestion.drain(missed, ingestion.read, keep="last_event_time timestamp")
     return outcomes.select(
         "source_file", "last_event_time", "error_code", "rows_inserted", "moved_to"
     )

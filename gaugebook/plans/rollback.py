@@ -30,7 +30,8 @@ _ACTION = """CASE
     ELSE 'requeued'
 END"""
 
-_UPLOAD = ["bucket", "source_file", "version"]
+# A store that moves by copying gives the report a new version, so it is known by its bytes.
+_REPORT = ["bucket", "source_file", "sha256"]
 
 
 def roll_back(ingestion: Ingestion, since: datetime) -> DataFrame:
@@ -46,10 +47,12 @@ def roll_back(ingestion: Ingestion, since: datetime) -> DataFrame:
     with ingestion.lease.held():
         ingestion.recover()
         for name in _unfinished(plans, outcomes):
-            outcomes.write(name, _carry_out(ingestion, plans.read([name]), int(name)))
+            _delete_rows(ingestion.results, plans.read([name]), is_replay=True)
+            outcomes.write(name, _requeue(ingestion, plans.read([name]), int(name)))
         name = str(time.time_ns())
         plan = plans.write(name, _plan(ingestion, since))
-        done = outcomes.write(name, _carry_out(ingestion, plan, int(name)))
+        _delete_rows(ingestion.results, plan, is_replay=False)
+        done = outcomes.write(name, _requeue(ingestion, plan, int(name)))
     left = ingestion.results.read().groupBy("source_file").agg(F.count("*").alias("table_rows"))
     summary = done.select("source_file", "action", "rows_removed").join(left, "source_file", "left")
     return summary.fillna(0, "table_rows")
@@ -91,8 +94,9 @@ def _plan(ingestion: Ingestion, since: datetime) -> DataFrame:
     unmatched = lookup_join(recent, archived_rows.distinct(), identity, "left_anti")
     differing = unmatched.selectExpr("source_file", "true AS differs").distinct()
     latest = F.max(F.struct("processed_at", "source_file"))["source_file"].alias("last_archived")
+    uploads = archives.selectExpr("source_file archive", "version", "sha2(content, 256) sha256")
     return (
-        files.join(archives.selectExpr("source_file AS archive", "version"), "archive", "left")
+        files.join(uploads, "archive", "left")
         .join(rows.groupBy("archive").agg(latest), "archive")
         .join(differing, "source_file", "left")
         .withColumn("action", F.expr(_ACTION))
@@ -101,28 +105,34 @@ def _plan(ingestion: Ingestion, since: datetime) -> DataFrame:
     )
 
 
-def _carry_out(ingestion: Ingestion, plan: DataFrame, planned_at_ns: int) -> DataFrame:
-    """Delete the planned rows now. The reports move when the returned outcomes are computed."""
-    requeued, stored = plan.where("action = 'requeued'"), ingestion.results.snapshot()
+def _delete_rows(table: ParquetTable, plan: DataFrame, is_replay: bool) -> None:
+    """Make one version of the table for each rollback, even for one that deletes nothing."""
+    requeued, stored = plan.where("action = 'requeued'"), table.snapshot()
     is_undone = F.expr("(processed_at BETWEEN first_load AND last_load) IS TRUE")
 
     def with_plan(rows: DataFrame) -> DataFrame:
         loads = requeued.select("source_file", "first_load", "last_load")
         return lookup_join(rows, loads, ["source_file"], "left")
 
-    if touched := data_files(with_plan(stored.rows).where(is_undone)):
+    if (touched := data_files(with_plan(stored.rows).where(is_undone))) or not is_replay:
         kept = with_plan(stored.in_files(touched)).where(~is_undone)
-        ingestion.results.patch(stored, touched, kept.drop("first_load", "last_load"))
+        table.patch(stored, touched, kept.drop("first_load", "last_load"))
 
-    # A rename keeps the version, so a report that was moved and ingested again looks unmoved.
+
+def _requeue(ingestion: Ingestion, plan: DataFrame, planned_at_ns: int) -> DataFrame:
+    """The outcomes of a plan. Its reports move when those are computed."""
+    requeued = plan.where("action = 'requeued'")
+    # A report that was moved and has been ingested again lies in the archive as if unmoved.
     planned_at, home = F.timestamp_micros(F.lit(planned_at_ns // 1_000)), F.col("source_file")
-    ingested = ingestion.outcomes().where(F.col("processed_at") > planned_at).select(_UPLOAD)
-    came_back = requeued.join(ingested, _UPLOAD, "left_semi").withColumn("moved_to", home)
+    ingested = ingestion.outcomes().where(F.col("processed_at") > planned_at).select(_REPORT)
+    came_back = requeued.join(ingested, _REPORT, "left_semi").withColumn("moved_to", home)
     staying = came_back.unionByName(plan.where("action != 'requeued'"), allowMissingColumns=True)
-    routes = requeued.join(ingested, _UPLOAD, "left_anti").withColumns(
+    routes = requeued.join(ingested, _REPORT, "left_anti").withColumns(
         {"destination": home, "stored_as": home, "source_file": F.col("archive")}
     )
-    moved = archive_files(routes, ingestion.buckets).withColumn("source_file", F.col("destination"))
+    # Whatever else is found under a name in the inbox is a new upload, and must stay there.
+    moved = archive_files(routes, ingestion.buckets, verify=False)
+    moved = moved.withColumn("source_file", F.col("destination"))
     return moved.unionByName(staying, allowMissingColumns=True).select(
         "source_file", "archive", "action", "rows_removed", "moved_to", "move_error"
     )

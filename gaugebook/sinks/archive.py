@@ -1,59 +1,73 @@
-"""Move handled reports into the archive or the quarantine, from Spark tasks."""
+"""Move handled reports into the archive or the quarantine, from Spark tasks.
 
+No store lets a client check an object and move it in one step, so a new upload may slip in between.
+Every move therefore ends by looking at what arrived, and puts it back if that is not what was read.
+"""
+
+import hashlib
 from collections.abc import Sequence
 from functools import partial
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.distributed.joins import lookup_join
 from gaugebook.functions.names import base_name
-from gaugebook.sources.bucket import Bucket, BucketClient, with_bucket
+from gaugebook.sources.bucket import Bucket, BucketClient, Entry, size_in, with_bucket
 from gaugebook.sources.reports import spread_files
 
 _CHECKS = pa.schema({"taken": pa.bool_()})
 _MOVES = pa.schema({"arrived": pa.bool_(), "move_error": pa.string()})
+_NAME_TAKEN = "another object has the new name"
 
 
-def resolve_clashes(routes: DataFrame, buckets: Sequence[Bucket]) -> DataFrame:
+def resolve_clashes(
+    routes: DataFrame, buckets: Sequence[Bucket], reserved: DataFrame | None = None
+) -> DataFrame:
     """Add `clash`, and the name `stored_as` under which each routed file will be kept.
 
     Destinations keep only the base name, so they clash when files share it or an object already has
     it. Such a file goes to `clashes/<id>/<base name>` in the same zone, and overwrites nothing.
+    Names that unfinished moves have `reserved` (bucket, stored_as) count as taken.
     """
     place = ["bucket", "destination"]
     shared = routes.groupBy(place).agg((F.count("version") > 1).alias("shared")).where("shared")
+    if reserved is not None:
+        shared = shared.union(reserved.select("bucket", "stored_as", F.lit(True))).distinct()
     flagged = spread_files(lookup_join(routes, shared, place, "left"))
     checked = with_bucket(flagged, buckets, _is_taken, ["destination"], _CHECKS)
+    clash = F.expr("destination != source_file AND (taken OR shared IS NOT NULL)")
+    return _with_new_name(checked, clash).drop("shared", "taken")
 
-    name = base_name("destination")
-    zone = F.left("destination", F.length("destination") - F.length(name))
-    upload = F.concat_ws("\n", "source_file", "version", F.unix_micros("processed_at"))
-    spare_name = F.format_string("%sclashes/%.20s/%s", zone, F.sha2(upload, 256), name)
-    return (
-        checked.withColumn(
-            "clash", F.expr("destination != source_file AND (taken OR shared IS NOT NULL)")
-        )
-        .withColumn("stored_as", F.when(F.col("clash"), spare_name).otherwise(F.col("destination")))
-        .drop("shared", "taken")
-    )
+
+def retry_routes(outcomes: DataFrame) -> DataFrame:
+    """The routes of the files whose move failed.
+
+    Each keeps its new name, where the failed move may have left something, unless that was taken.
+    """
+    unmoved = outcomes.where("move_error IS NOT NULL")
+    clash = F.col("clash") | (F.col("move_error") == _NAME_TAKEN)
+    return _with_new_name(unmoved, clash).drop("moved_to", "move_error")
 
 
 def archive_files(
-    routes: DataFrame, buckets: Sequence[Bucket], is_replay: bool = True
+    routes: DataFrame, buckets: Sequence[Bucket], is_replay: bool = True, verify: bool = True
 ) -> DataFrame:
     """Move each file to `stored_as` when the result is computed; add `moved_to` and `move_error`.
 
     Repeating a move changes nothing, so tasks may be retried. `moved_to` is the file's destination.
     It and `stored_as` are null if the move failed, if there was no such object, or if the file was
-    uploaded again since it was read, in which case it waits for the next run.
+    uploaded again since it was read. That upload then waits for its own turn, even if it landed
+    during the move.
 
-    Pass `is_replay=False` if the new names have only just been found free, which saves a request.
+    An upload is known by its `version`. A store that copies gives it a new one; then it is known by
+    its `sha256`, or by its size if it was never read. Pass `verify=False` if others may write to
+    the new names, and `is_replay=False` if those have only just been found free.
     """
-    inputs = ["source_file", "version", "stored_as"]
-    move, arrived = partial(_move, is_replay=is_replay), F.col("arrived")
+    inputs = ["source_file", "version", "sha256", "stored_as"]
+    move, arrived = partial(_move, is_replay=is_replay, verify=verify), F.col("arrived")
     return (
         with_bucket(spread_files(routes), buckets, move, inputs, _MOVES)
         .withColumns(
@@ -66,6 +80,16 @@ def archive_files(
     )
 
 
+def _with_new_name(routes: DataFrame, clash: Column) -> DataFrame:
+    name = base_name("destination")
+    zone = F.left("destination", F.length("destination") - F.length(name))
+    upload = F.concat_ws("\n", "source_file", "version", F.unix_micros("processed_at"))
+    spare_name = F.format_string("%sclashes/%.20s/%s", zone, F.sha2(upload, 256), name)
+    return routes.withColumn("clash", clash).withColumn(
+        "stored_as", F.when(F.col("clash"), spare_name).otherwise(F.col("destination"))
+    )
+
+
 def _is_taken(client: BucketClient | None, name: str) -> tuple[bool]:
     try:
         return (client is not None and client.stat(name).version is not None,)
@@ -74,7 +98,13 @@ def _is_taken(client: BucketClient | None, name: str) -> tuple[bool]:
 
 
 def _move(
-    client: BucketClient | None, name: str, version: str | None, new_name: str, is_replay: bool
+    client: BucketClient | None,
+    name: str,
+    version: str | None,
+    sha256: str | None,
+    new_name: str,
+    is_replay: bool,
+    verify: bool,
 ) -> tuple[bool, str | None]:
     if version is None:
         return False, None
@@ -82,14 +112,37 @@ def _move(
         return False, "this job was not given the file's bucket"
     is_first_try = not is_replay and TaskContext.get().attemptNumber() == 0
     try:
-        stays = name == new_name or client.stat(name).version != version
-        occupied = (stays or not is_first_try) and client.stat(new_name).version is not None
-        if stays:
-            return occupied, None
-        # Equal bytes are this file's own copy, from a move that stopped half way.
-        if occupied and client.read(new_name) != client.read(name):
-            return False, f"another object is named {new_name}"
-        client.move(name, new_name)
+        if name != new_name and client.stat(name).version == version:
+            if not is_first_try and _would_overwrite(client, name, new_name):
+                return False, _NAME_TAKEN
+            client.move(name, new_name)
+        # Even if nothing was moved now, an earlier attempt may have stopped before it could look.
+        if (moved := client.stat(new_name)).version is None:
+            return False, None
+        if verify and name != new_name and not _is_upload(client, moved, version, sha256):
+            _put_back(client, moved, name)
+            return False, None
         return True, None
     except OSError as error:
         return False, str(error)
+
+
+def _would_overwrite(client: BucketClient, name: str, new_name: str) -> bool:
+    """Equal bytes do not count. They are the file's own copy, from a move that stopped half way."""
+    return client.stat(new_name).version is not None and client.read(new_name) != client.read(name)
+
+
+def _is_upload(client: BucketClient, moved: Entry, version: str, sha256: str | None) -> bool:
+    if moved.version == version:
+        return True
+    if size_in(moved.version) != size_in(version):
+        return False
+    return sha256 is None or hashlib.sha256(client.read(moved.name)).hexdigest() == sha256
+
+
+def _put_back(client: BucketClient, stray: Entry, name: str) -> None:
+    """Return an unread upload to its name, or beside it if a third one has landed there."""
+    if _would_overwrite(client, stray.name, name):
+        upload = hashlib.sha256(stray.version.encode()).hexdigest()[:20]
+        name = f"{name}.overtaken/{upload}/{name.rpartition('/')[2]}"
+    client.move(stray.name, name)

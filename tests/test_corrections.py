@@ -73,7 +73,7 @@ def test_curation_corrects_plausible_rows_and_quarantines_the_others_unchanged(s
 
 
 def test_a_stopped_rollback_is_finished_and_its_reports_load_again(spark, tmp_path, monkeypatch):
-    def stop(*arguments):
+    def stop(*arguments, **options):
         raise KeyboardInterrupt
 
     loads = [("inbox/a.csv", -1), ("inbox/a.csv", 0), ("inbox/x/b.csv", 1), ("inbox/y/b.csv", 1)]
@@ -131,8 +131,8 @@ def test_the_next_rollback_retries_a_move_that_failed(loaded_report, tmp_path):
 def test_a_backfill_after_a_stopped_rollback_doubles_no_rows(loaded_report, monkeypatch):
     archive = rollback.archive_files
 
-    def move_and_stop(*arguments):
-        archive(*arguments).collect()
+    def move_and_stop(*arguments, **options):
+        archive(*arguments, **options).collect()
         raise KeyboardInterrupt
 
     monkeypatch.setattr(rollback, "archive_files", move_and_stop)

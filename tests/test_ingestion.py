@@ -1,6 +1,5 @@
 """The jobs that load reports and move files, on real folders, with stops and failures."""
 
-import json
 import logging
 import time
 from pathlib import Path
@@ -16,17 +15,11 @@ from gaugebook.plans.backfill import archive_without_loading, past_backfills, ru
 from gaugebook.plans.ingestion import Ingestion
 from gaugebook.plans.recovery import resume_interrupted, retry_quarantined, sweep_missed
 from gaugebook.schema import ARRIVAL_EVENTS, SPECIMEN_RESULTS
-from gaugebook.sinks.tables import CatalogTable, ParquetTable
+from gaugebook.sinks.tables import CatalogTable
 from gaugebook.sources.bucket import Bucket
 from gaugebook.sources.inbox_stream import stream_reports
 from gaugebook.sources.reports import scan_reports
-from gaugebook.streaming.ingest import (
-    bucket_totals,
-    ignored_notices,
-    latest_outcomes,
-    run_ingest_stream,
-    watch_inbox,
-)
+from gaugebook.streaming.ingest import bucket_totals, ignored_notices, latest_outcomes, watch_inbox
 from gaugebook.streaming.runner import start
 from tests.support.builders import (
     arrow_table,
@@ -41,42 +34,13 @@ from tests.support.builders import (
 )
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.flaky_bucket import BusyBucket, CountingBucket, FlakyBucket
+from tests.support.jobs import Stop, loaded, stop_in
 
 TWO_ROWS = report(record(1), record(1))
 ISO_DATES = report(record(5, timestamp_start="2025-04-03"))
 ODD_NAMES = ["_a.csv", ".b.csv", "_c/.d/e.CSV", "f g+h%20#[1]*.csv", "1/2/3/4/5/é.csv", "i:j.csv"]
 
 
-class Stop(Exception):
-    """Stands for the job being killed."""
-
-
-@pytest.fixture
-def root(tmp_path) -> Path:
-    return tmp_path / "the bucket"
-
-
-@pytest.fixture
-def ingestion(spark, tmp_path, root) -> Ingestion:
-    results = ParquetTable(spark, str(tmp_path / "results"))
-    return Ingestion(spark, Bucket(str(root)), results, str(tmp_path / "journal"))
-
-
-def loaded(ingestion) -> list[tuple[str, int]]:
-    return sorted(map(tuple, ingestion.results.read().select("source_file", "sample").collect()))
-
-
-def stop_in(monkeypatch, step, first=lambda original, *arguments: None):
-    """Make a step of ingestion do `first` and then stop."""
-    original = getattr(journal, step)
-
-    def stopping(*arguments):
-        first(original, *arguments)
-        raise Stop
-
-    monkeypatch.setattr(journal, step, stopping)
-
-
 def append_one_row(append, specimens, table, retry_of):
     append(specimens.limit(1), table)
 
@@ -85,19 +49,6 @@ def move_one_file(archive, routes, *arguments):
     archive(routes.where("source_file = 'inbox/a.csv'"), *arguments).collect()
 
 
-@pytest.fixture
-def deliver(spark, ingestion, tmp_path):
-    """Stream one more wave of notices (bucket, name)."""
-
-    def deliver_wave(wave, *notices):
-        lines = (json.dumps({"bucket": bucket, "name": name}) for bucket, name in notices)
-        put_files(tmp_path / "notices", {f"{wave}.json": "\n".join(lines).encode()})
-        events = spark.readStream.json(str(tmp_path / "notices"), ARRIVAL_EVENTS)
-        run_ingest_stream(events, ingestion).awaitTermination()
-
-    return deliver_wave
-
-
 def test_a_backfill_drains_the_inbox(spark, ingestion, root, tmp_path):
     others = dict.fromkeys(["inbox/a.txt", "Inbox/a.csv", "inbox-old/a.csv", "failed/z.csv"], b"x")
     good = {f"inbox/{name}": TWO_ROWS for name in ODD_NAMES} | {"inbox/iso.csv": ISO_DATES}
@@ -311,12 +262,12 @@ def test_an_upload_between_listing_and_reading_is_loaded_once(ingestion, root):
     assert loaded(ingestion) == [("inbox/a.csv", 8), ("inbox/a.csv", 70)]
 
 
-def test_a_backlog_is_drained_in_logged_batches_at_six_requests_a_file(ingestion, root, caplog):
+def test_a_backlog_is_drained_in_logged_batches_at_seven_requests_a_file(ingestion, root, caplog):
     put_files(root, {f"inbox/{n}.csv": report(record(n or 0.5)) for n in range(8)})
     ingestion.bucket, ingestion.files_per_batch = CountingBucket(str(root)), 4
     with caplog.at_level(logging.INFO, "gaugebook"):
         assert run_backfill(ingestion).collect() == [(8, 7, 1, 7, 7)]
-    assert len((root / "requests").read_text().split()) == 6 * 8
+    assert len((root / "requests").read_text().split()) == 7 * 8
     assert ingestion.batch_counts().select("processed_at").distinct().count() == 2
 
     detail = 'Record 1: sample "0.5" is no whole number.'
