@@ -6,25 +6,28 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from gaugebook.audits.backlog import record_rejections
 from gaugebook.catalog import find_queries
 from gaugebook.folders import Folder
-from gaugebook.layout import DEFAULT_ZONES, DateMode, Zones
+from gaugebook.layout import DEFAULT_ZONES, DateMode, TemplateChange, Zones
 from gaugebook.operators.events import filter_watch_scope
-from gaugebook.plans import maintenance, recovery
+from gaugebook.plans import maintenance, recovery, retirement
 from gaugebook.plans.backfill import archive_without_loading, run_backfill
 from gaugebook.plans.curation import curate
 from gaugebook.plans.history import write_revision_history
-from gaugebook.plans.ingestion import Ingestion
+from gaugebook.plans.ingestion import FILES_PER_BATCH, Ingestion
+from gaugebook.plans.migration import migrate_from_archive
 from gaugebook.plans.restoration import restore_specimens
 from gaugebook.plans.rollback import roll_back
 from gaugebook.schema import ARRIVAL_EVENTS, BUCKET_OBJECTS, INGEST_LOG, SPECIMEN_RESULTS
 from gaugebook.session import build_session
+from gaugebook.sinks.dead_letters import DeadLetters
 from gaugebook.sinks.tables import CatalogTable, ParquetTable, Table
 from gaugebook.sources.bucket import Bucket
 from gaugebook.sources.reports import fetch_reports, list_zone, scan_reports
-from gaugebook.streaming import arrivals, log_monitors, strength
+from gaugebook.streaming import arrivals, changes, log_monitors, strength
 from gaugebook.streaming.ingest import latest_outcomes, run_ingest_stream, watch_inbox
 
 _MONITORS = {
@@ -36,6 +39,12 @@ _MONITORS = {
     "pellet-statistics": (strength.track_pellet_statistics, SPECIMEN_RESULTS),
 }
 
+
+def _instant(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time.replace(tzinfo=time.tzinfo or UTC)
+
+
 _OPTIONS = {
     "--bucket": dict(required=True, help="the bucket's root, as a path or URI"),
     "--bucket-name": dict(default=Bucket.name, help="what storage notices call the bucket"),
@@ -47,15 +56,28 @@ _OPTIONS = {
     "--failed": dict(default=DEFAULT_ZONES.failed, help="the prefix of the quarantine"),
     "--results": dict(required=True, help="the results table: a folder, or table:NAME"),
     "--journal": dict(required=True, help="a folder that all jobs on this inbox share"),
+    "--files-per-batch": dict(type=int, default=FILES_PER_BATCH, help="the most in one commit"),
+    "--dead-letters": dict(help="the folder of a table for invalid notices and failed files"),
     "--dates": dict(choices=list(DateMode), default=DateMode.STRICT, help="how to read times"),
     "--inventory": dict(help="a Parquet table of object names, to use instead of listing"),
     "--source": dict(required=True, help="the folder in which notices or other rows arrive"),
     "--format": dict(default="parquet", help="the format of the files in that folder"),
+    "--files-per-trigger": dict(type=int, help="the most files of that folder to read at once"),
     "--every": dict(help='keep running at this interval, such as "1 minute"'),
     "--target": dict(required=True, help="the folder of the table to write"),
     "--quarantine": dict(required=True, help="the folder of the table of implausible rows"),
     "--log": dict(required=True, help="the Parquet table of past ingestion's log records"),
-    "--since": dict(required=True, type=datetime.fromisoformat, help="an ISO time; UTC by default"),
+    "--since": dict(required=True, type=_instant, help="an ISO time; UTC by default"),
+    "--before": dict(required=True, type=_instant, help="an ISO time; UTC by default"),
+    "--cold": dict(required=True, help="the folder of the table of retired reports"),
+    "--follow-changes": dict(action="store_true", help="go on when the table is changed in place"),
+    "--from-version": dict(type=int, help="replay the changes from this version of the table on"),
+    "--add-column": dict(
+        nargs=2, action="append", default=[], metavar=("COLUMN", "HEADER"), help="a new measurement"
+    ),
+    "--rename-header": dict(
+        nargs=2, action="append", default=[], metavar=("HEADER", "COLUMN"), help="a new header"
+    ),
     "--data": dict(required=True, help="the folder that holds the lab's four tables"),
     "--output": dict(help="write the result to this new Parquet folder instead of showing it"),
     "monitor": dict(choices=list(_MONITORS)),
@@ -64,6 +86,8 @@ _OPTIONS = {
 _ZONES = ("--watch", "--processed", "--failed")
 _BUCKET = ("--bucket", "--bucket-name", *_ZONES)
 _INGESTION = (*_BUCKET, "--results", "--journal")
+_BATCHES = (*_INGESTION, "--files-per-batch", "--dead-letters")
+_STREAM = ("--source", "--format", "--files-per-trigger", "--every")
 _REWRITE = ("--results", "--target")
 
 
@@ -75,7 +99,7 @@ def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
 def listen(spark: SparkSession, args: Namespace) -> DataFrame:
     """Ingest reports as their storage notices arrive."""
     ingestion = _ingestion(spark, args)
-    events = spark.readStream.load(args.source, args.format, ARRIVAL_EVENTS)
+    events = _source(spark, args, ARRIVAL_EVENTS)
     run_ingest_stream(events, ingestion, args.dates, args.every).awaitTermination()
     return latest_outcomes(ingestion)
 
@@ -131,7 +155,33 @@ def restore(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def rollback(spark: SparkSession, args: Namespace) -> DataFrame:
     """Delete the rows loaded since a time, and return their reports to the inbox."""
-    return roll_back(_ingestion(spark, args), args.since.replace(tzinfo=args.since.tzinfo or UTC))
+    return roll_back(_ingestion(spark, args), args.since)
+
+
+def migrate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Adopt a changed report template, and fill the stored rows in from the archived reports."""
+    ingestion, inventory = _ingestion(spark, args), _inventory(spark, args)
+    change = TemplateChange(dict(args.add_column), dict(args.rename_header))
+    table = _versioned_results(spark, args)
+    return migrate_from_archive(table, ingestion.bucket, change, ingestion.outcomes(), inventory)
+
+
+def retire(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Copy old archived and quarantined reports into a table for cold storage."""
+    bucket, cold = _bucket(spark, args), retirement.ColdStore(spark, args.cold)
+    results, inventory = _results(spark, args), _inventory(spark, args)
+    return retirement.retire_from_bucket(bucket, results, cold, args.before, inventory)
+
+
+def releasable(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the originals that have a verified copy in cold storage, for you to delete."""
+    return retirement.releasable(_bucket(spark, args), retirement.ColdStore(spark, args.cold))
+
+
+def replicate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Keep a copy of the results table equal to it, and list the inserts and deletes."""
+    table, copy = _versioned_results(spark, args), _target(spark, args)
+    return changes.replicate(table, copy, args.from_version, args.every).wait()
 
 
 def explain(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -148,12 +198,12 @@ def publish(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def deduplicate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the results without superseded loads and repeated specimens."""
-    return maintenance.deduplicate(_results(spark, args).read(), _target(spark, args))
+    return maintenance.deduplicate(_results(spark, args).read(), _successor(spark, args))
 
 
 def compact(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the results with one folder per test month."""
-    return maintenance.compact_by_month(_results(spark, args).read(), _target(spark, args))
+    return maintenance.compact_by_month(_results(spark, args).read(), _successor(spark, args))
 
 
 def history(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -164,16 +214,19 @@ def history(spark: SparkSession, args: Namespace) -> DataFrame:
 def monitor(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a table up to date from a stream of notices, log records or results."""
     track, schema = _MONITORS[args.monitor]
-    if args.format == "parquet":
-        stream = ParquetTable(spark, args.source, schema).stream()
-    else:
-        stream = spark.readStream.load(args.source, args.format, schema)
-    return track(stream, args.target, args.every).wait()
+    if args.format != "parquet":
+        return track(_source(spark, args, schema), args.target, args.every).wait()
+    table = ParquetTable(spark, args.source, schema)
+    if args.follow_changes:
+        if track is not strength.track_pellet_statistics:
+            raise SystemExit("only pellet-statistics can follow changes in place")
+        return strength.follow_pellet_statistics(table, args.target, args.every).wait()
+    return track(table.stream(args.files_per_trigger), args.target, args.every).wait()
 
 
 def alerts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Flag specimens far off their material's history, from a stream of bucket objects."""
-    objects = spark.readStream.load(args.source, args.format, BUCKET_OBJECTS)
+    objects = _source(spark, args, BUCKET_OBJECTS)
     waiting = filter_watch_scope(objects, Zones(args.watch, args.processed, args.failed))
     files, results = waiting.withColumnRenamed("name", "source_file"), _results(spark, args).read()
     return strength.raise_strength_alerts(files, results, args.target, args.every).wait()
@@ -187,24 +240,28 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame], tuple[str, ...]] = {
-    backfill: (*_INGESTION, "--dates", "--inventory"),
-    listen: (*_INGESTION, "--other-bucket", "--dates", "--source", "--format", "--every"),
-    watch: (*_INGESTION, "--dates", "--every", "--inventory"),
-    archive: (*_INGESTION, "--inventory"),
-    resume: (*_INGESTION, "--inventory"),
-    retry: (*_INGESTION, "--inventory"),
-    sweep: (*_INGESTION, "--source", "--format", "--inventory"),
+    backfill: (*_BATCHES, "--dates", "--inventory"),
+    listen: (*_BATCHES, *_STREAM, "--other-bucket", "--dates"),
+    watch: (*_BATCHES, "--dates", "--every", "--inventory"),
+    archive: (*_BATCHES, "--inventory"),
+    resume: (*_BATCHES, "--inventory"),
+    retry: (*_BATCHES, "--inventory"),
+    sweep: (*_BATCHES, "--source", "--format", "--inventory"),
     upsert: (*_BUCKET, *_REWRITE, "--inventory"),
     repair: (*_INGESTION, "--target", "--inventory"),
     restore: (*_BUCKET, *_REWRITE, "--log", "--inventory"),
     rollback: (*_INGESTION, "--since"),
+    migrate: (*_INGESTION, "--add-column", "--rename-header", "--inventory"),
+    retire: (*_BUCKET, "--results", "--cold", "--before", "--inventory"),
+    releasable: (*_BUCKET, "--cold"),
+    replicate: (*_REWRITE, "--from-version", "--every"),
     explain: (*_BUCKET, "--target", "--inventory"),
     publish: (*_REWRITE, "--quarantine"),
     deduplicate: _REWRITE,
     compact: _REWRITE,
     history: _REWRITE,
-    monitor: ("monitor", "--source", "--format", "--target", "--every"),
-    alerts: ("--source", "--format", *_ZONES, "--results", "--target", "--every"),
+    monitor: ("monitor", *_STREAM, "--target", "--follow-changes"),
+    alerts: (*_STREAM, *_ZONES, "--results", "--target"),
     query: ("name", "--data"),
 }
 
@@ -256,14 +313,37 @@ def _results(spark: SparkSession, args: Namespace) -> Table:
     return ParquetTable(spark, args.results)
 
 
+def _versioned_results(spark: SparkSession, args: Namespace) -> ParquetTable:
+    if not isinstance(results := _results(spark, args), ParquetTable):
+        raise SystemExit(f"{args.command} needs a results table in a folder")
+    return results
+
+
+def _source(spark: SparkSession, args: Namespace, schema: StructType) -> DataFrame:
+    limit = {"maxFilesPerTrigger": args.files_per_trigger} if args.files_per_trigger else {}
+    return spark.readStream.load(args.source, args.format, schema, **limit)
+
+
+def _is_in_place(spark: SparkSession, args: Namespace) -> bool:
+    target, results = (Folder(spark, path.rstrip("/")) for path in (args.target, args.results))
+    return not args.results.startswith("table:") and target.qualified() == results.qualified()
+
+
+def _successor(spark: SparkSession, args: Namespace) -> ParquetTable:
+    """The target, for rows of the results. It takes over the template that those have adopted."""
+    results = _results(spark, args)
+    inherits = isinstance(results, ParquetTable) and not _is_in_place(spark, args)
+    return ParquetTable(spark, args.target, origin=results if inherits else None)
+
+
 def _target(spark: SparkSession, args: Namespace) -> ParquetTable:
     return ParquetTable(spark, args.target)
 
 
 def _results_in_target(spark: SparkSession, args: Namespace) -> ParquetTable:
     """The table that a job changes in place: the results, or a copy of them."""
-    target = _target(spark, args)
-    if args.target != args.results:
+    target = _successor(spark, args)
+    if not _is_in_place(spark, args):
         target.replace(_results(spark, args).read())
     return target
 
@@ -271,7 +351,11 @@ def _results_in_target(spark: SparkSession, args: Namespace) -> ParquetTable:
 def _ingestion(spark: SparkSession, args: Namespace) -> Ingestion:
     others = [_bucket(spark, args, *named) for named in getattr(args, "other_bucket", ())]
     bucket, results = _bucket(spark, args), _results(spark, args)
-    return Ingestion(spark, bucket, results, args.journal, other_buckets=others)
+    ingestion = Ingestion(spark, bucket, results, args.journal, other_buckets=others)
+    if "files_per_batch" in args:
+        ingestion.files_per_batch = args.files_per_batch
+        ingestion.dead_letters = args.dead_letters and DeadLetters(spark, args.dead_letters)
+    return ingestion
 
 
 def _inventory(spark: SparkSession, args: Namespace) -> DataFrame | None:
