@@ -10,7 +10,7 @@ Only a role's initial matters. A turn has at most one fault, the first of these
 
 Repairs are planned on digests and symbols, once for all conversations of the same shape. The texts
 are shuffled once, turn by turn, to apply the plans. No task holds the texts of a conversation: of
-a very long one, only its signature and its plan must fit, at a few bytes a turn.
+a very long one, only its signature and its plan must fit, which have one entry per turn.
 """
 
 import hashlib
@@ -122,8 +122,8 @@ def _in_order(rows: DataFrame) -> DataFrame:
     fault = F.when(ending == "", "blank").when(~ending.isin(*".!?"), "truncated")
 
     # Only where different texts tie in all else does the sort need them.
-    hashes = F.min(F.xxhash64("text")), F.max(F.xxhash64("text"))
-    ties = materialize(rows.groupBy(key).agg((hashes[0] != hashes[1]).alias("tied")).where("tied"))
+    tied = F.expr("min(xxhash64(text)) != max(xxhash64(text)) AS tied")
+    ties = materialize(rows.groupBy(key).agg(tied).where("tied"))
     narrow = join_null_safe(rows, ties, key, "left").select(
         *key,
         "digest",
@@ -194,11 +194,12 @@ def _apply_plans(planned: DataFrame, placed: DataFrame, rows: DataFrame) -> Data
         # A repaired conversation ends with the assistant.
         "if((turns - new_turn) % 2 = 1, 'assistant', 'user') AS due_role",
     )
-    row = F.struct("conv_id", "turn", "role", "digest").alias("row")
-    located = placed.select("conv_id", "position", row)
+    # With one plain key, the join reuses the shuffle in which copies of a row are merged.
+    row = F.to_json(F.struct("conv_id", "turn", "role", "digest")).alias("row")
+    located = placed.select("conv_id", "position", "role", row)
     texts = rows.select(row, "text").dropDuplicates(["row"])
     # Inserted turns get keys of their own that no text has, so that they do not share one task.
-    no_row = F.expr("struct(conv_id, new_turn AS turn, '' AS role, binary('') AS digest)")
+    no_row = F.to_json(F.struct("conv_id", "new_turn"))
     return (
         join_null_safe(steps, located, ["conv_id", "position"], "left")
         .withColumn("row", F.coalesce("row", no_row))
@@ -206,7 +207,7 @@ def _apply_plans(planned: DataFrame, placed: DataFrame, rows: DataFrame) -> Data
         .selectExpr(
             "conv_id",
             "new_turn AS turn",
-            f"if(edit = '{KEEP}', row.role, due_role) AS role",
+            f"if(edit = '{KEEP}', role, due_role) AS role",
             "coalesce(text, '') AS text",
             "edit",
         )
