@@ -10,20 +10,22 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugebook.distributed.running import with_running
-from gaugebook.folders import materialize
-from gaugebook.llm.arrays import bounds_of, owners_of, ranges
-from gaugebook.llm.shards import ID, annotate, keeping_columns
+from gaugebook.folders import scratch_folder
+from gaugebook.functions.aggregates import total
+from gaugebook.llm.arrays import bounds_of, owners_of, ranges, run_starts
+from gaugebook.llm.shards import ID, annotate, keeping_columns, shards
 from gaugebook.llm.suffix_array import SuffixArray
 from gaugebook.llm.words import ALPHANUMERIC, Words
+from gaugebook.sources.bucket import BucketClient
 
 WINDOW_WORDS = 10
 BENCHMARK_BLOCK_BYTES = 8 << 20
@@ -55,21 +57,17 @@ def find_contamination(
     or is a whole item. n_hit counts the words inside any match. Null and wordless texts match
     nothing, on either side; repeated items count once, and a null item_id is reported as null.
 
-    The benchmark is broadcast in blocks of at most `block_bytes` plus one item, with one pass over
-    the corpus for each.
+    Long texts and items are searched whole, and a quotation costs time in step with its length.
+    An empty benchmark matches nothing, an empty corpus gives no rows, and a `keep` column gives way
+    to a result column of its name.
+
+    The corpus is read once. Each shard builds its suffix array once, and searches it for one block
+    of the benchmark after another, so a task holds only about `block_bytes` of that.
     """
     id_type = benchmark.schema["item_id"].dataType.simpleString()
-    match_list = f"array<struct<start: long, length: long, item_id: {id_type}>>"
-    carried = list(dict.fromkeys([*keep, "matches"]))
-    rows = docs.withColumn("matches", F.array().cast(match_list))
-    for items, is_last in _blocks(benchmark, block_bytes):
-        search = partial(_search_shard, items=items, window=window)
-        columns = carried if is_last else list(dict.fromkeys([*carried, "text"]))
-        rows = annotate(rows, search, f"n_words long, found {match_list}", columns, _SHARD_BYTES)
-        rows = rows.withColumn("matches", F.concat("matches", "found")).drop("found")
-        if not is_last:
-            rows = materialize(rows)
-            items.destroy()
+    fields = f"n_words long, matches array<struct<start: long, length: long, item_id: {id_type}>>"
+    search = partial(_search_shard, blocks=_StoredBlocks(benchmark, block_bytes), window=window)
+    rows = annotate(docs, search, fields, keep, _SHARD_BYTES)
 
     once_each = "filter(matches, (m, i) -> NOT m <=> get(matches, i - 1))"
     return (
@@ -91,17 +89,51 @@ def drop_contaminated(
     return keeping_columns(docs, ["text"], drop)
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[tuple[Broadcast, bool]]:
-    """The benchmark as broadcast Arrow tables of bounded size, and whether each is the last."""
-    items = benchmark.select("item_id", F.col("text").cast("string")).where("text != ''").distinct()
-    size = F.octet_length(F.concat_ws(" ", "item_id", "text"))
-    placed = with_running(items, "offset", F.sum, size, order=["item_id", "text"])
-    placed = materialize(placed.fillna({"offset": 0}))
-    count = math.ceil(((placed.agg(F.max("offset")).first()[0] or 0) + 1) / block_bytes)
-    for block in range(count):
-        inside = F.col("offset").between(block * block_bytes, (block + 1) * block_bytes - 1)
-        table = placed.where(inside).select("item_id", "text").toArrow()
-        yield benchmark.sparkSession.sparkContext.broadcast(table), block == count - 1
+class _Block(NamedTuple):
+    item_ids: pa.Array
+    words: Words
+
+
+class _StoredBlocks:
+    """The benchmark, split into words once, in a scratch table that tasks read block by block."""
+
+    def __init__(self, benchmark: DataFrame, block_bytes: int) -> None:
+        items = benchmark.select("item_id", F.col("text").cast("string")).where("text != ''")
+        (size,) = items.agg(total(F.octet_length("text"))).first()
+        id_type = items.schema["item_id"].dataType.simpleString()
+        blocks = items.distinct().repartition(max(1, math.ceil(size / block_bytes))).mapInArrow(
+            partial(_split_into_blocks, block_bytes=block_bytes),
+            f"items array<{id_type}>, vocabulary array<string>, ids array<int>, bounds array<long>",
+        )
+        folder = scratch_folder(benchmark.sparkSession, "benchmark") / "blocks"
+        blocks.write.option("maxRecordsPerFile", 1).parquet(folder.path)
+        self._root, self._files = folder.path, folder.data_files()
+        self._last_read: dict[str, list[_Block]] = {}
+
+    def __iter__(self) -> Iterator[_Block]:
+        for file in self._files:
+            if file not in self._last_read:
+                self._last_read = {file: self._read(file)}
+            yield from self._last_read[file]
+
+    def _read(self, file: str) -> list[_Block]:
+        store = BucketClient(self._root)
+        with store.filesystem.open_input_file(store.path(file)) as stored:
+            table = pq.ParquetFile(stored).read(use_threads=False)
+        item_ids, vocabulary, ids, bounds = (part.combine_chunks().flatten() for part in table)
+        return [_Block(item_ids, Words(vocabulary, ids.to_numpy(), bounds.to_numpy()))] * len(table)
+
+
+def _split_into_blocks(
+    batches: Iterator[pa.RecordBatch], block_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    for items in shards(batches, block_bytes):
+        words = Words.split(items["text"], ALPHANUMERIC)
+        parts = {"items": items["item_id"], "vocabulary": words.vocabulary.cast(pa.string())}
+        parts |= {"ids": words.ids, "bounds": words.bounds}
+        yield pa.record_batch(
+            {name: pa.ListArray.from_arrays([0, len(part)], part) for name, part in parts.items()}
+        )
 
 
 @dataclass(frozen=True)
@@ -122,28 +154,34 @@ class _Searches:
         return _Searches(self.suffix, self.depth + 1, *slots).where(slots[0] < slots[1])
 
 
-def _search_shard(texts: pa.Array, items: Broadcast, window: int) -> dict:
+def _search_shard(texts: pa.Array, blocks: _StoredBlocks, window: int) -> dict:
     words = Words.split(texts, ALPHANUMERIC)
     index = SuffixArray.build(words)
-    tests = Words.split(items.value["text"].combine_chunks(), ALPHANUMERIC)
-    in_shard = pc.index_in(tests.vocabulary, words.vocabulary).fill_null(_NO_WORD).to_numpy()
+    if not (found := [_search_block(index, words.vocabulary, block, window) for block in blocks]):
+        return {"n_words": words.counts, "matches": [[]] * len(texts)}
+    found = pa.concat_tables(found).sort_by("text")
+    bounds = bounds_of(np.bincount(found["text"].to_numpy(), minlength=len(texts)))
+    fields = found.drop_columns("text")
+    matches = pa.StructArray.from_arrays([f.combine_chunks() for f in fields], fields.column_names)
+    return {"n_words": words.counts, "matches": pa.ListArray.from_arrays(bounds, matches)}
+
+
+def _search_block(index: SuffixArray, vocabulary: pa.Array, block: _Block, window: int) -> pa.Table:
+    tests = block.words
+    in_shard = pc.index_in(tests.vocabulary, vocabulary).fill_null(_NO_WORD).to_numpy()
     patterns = np.insert(in_shard[tests.ids], tests.bounds[1:], _NO_WORD)
     item_of = owners_of(bounds_of(tests.counts + 1))
 
     hits = _find_windows(index, patterns, np.minimum(tests.counts, window)[item_of])
     item, slot, length = _longest_matches(index, patterns, item_of, hits)
-    text, start = index.locate(slot)
-
-    # Of the matches of an item that end at the same word, only the longest is maximal.
-    order = np.lexsort((start, start + length, item, text))
-    ends = np.stack([text, item, start + length])[:, order]
-    maximal = order[np.diff(ends, prepend=-1).any(axis=0)]
-    item_ids = items.value["item_id"].combine_chunks().take(item[maximal])
-    matches = pa.StructArray.from_arrays(
-        [start[maximal], length[maximal], item_ids], ["start", "length", "item_id"]
-    )
-    bounds = bounds_of(np.bincount(text[maximal], minlength=len(texts)))
-    return {"n_words": words.counts, "found": pa.ListArray.from_arrays(bounds, matches)}
+
+    # A match is maximal if it ends after all that its item has further to the left.
+    place = item * len(index.order) + index.order[slot]
+    order = np.argsort(place)
+    maximal = order[run_starts(np.maximum.accumulate((place + length)[order]))]
+    text, start = index.locate(slot[maximal])
+    item_id = block.item_ids.take(item[maximal])
+    return pa.table({"text": text, "start": start, "length": length[maximal], "item_id": item_id})
 
 
 def _find_windows(index: SuffixArray, patterns: np.ndarray, needed: np.ndarray) -> _Searches:
@@ -165,6 +203,7 @@ def _longest_matches(
     """Every (item, slot) at which a window occurs, with the length of the longest match there.
 
     A window that an item repeats is listed once, so repetitive texts do not multiply the result.
+    A match that could grow to the left lies inside a longer one, and is not followed to its end.
     """
     windows = item_of[hits.suffix] * len(index.order) + hits.low
     _, firsts, window_of = np.unique(windows, return_index=True, return_inverse=True)
@@ -178,6 +217,7 @@ def _longest_matches(
     # update once however often its index is given.
     steps = np.zeros(bounds[-1] + 1, np.int64)
     while len(hits.suffix):
+        hits = hits.where(~index.all_follow(hits.low, hits.high, patterns[hits.suffix - 1]))
         hits = hits.extended(index, patterns)
         steps[slot_to_row[hits.suffix] + hits.low] += 1
         steps[slot_to_row[hits.suffix] + hits.high] -= 1

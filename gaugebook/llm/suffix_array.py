@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -40,6 +41,15 @@ class SuffixArray:
         texts = np.searchsorted(self.starts, positions, side="right") - 1
         return texts, positions - self.starts[texts]
 
+    def all_follow(self, low: np.ndarray, high: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        """Whether every suffix in the slots [low, high) comes right after `symbol`."""
+        runs = self._runs_of_predecessors
+        return (runs[low] == runs[high - 1]) & (self.symbols[self.order[low] - 1] == symbol)
+
+    @cached_property
+    def _runs_of_predecessors(self) -> np.ndarray:
+        return np.cumsum(run_starts(self.symbols[self.order - 1]))
+
     def _first_not_below(
         self, low: np.ndarray, high: np.ndarray, depth: np.ndarray, symbol: np.ndarray
     ) -> np.ndarray:

@@ -9,10 +9,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gaugebook.llm import decontamination
 from gaugebook.llm.decontamination import drop_contaminated, find_contamination
 from gaugebook.llm.suffix_array import SuffixArray
 from gaugebook.llm.words import Words
 from tests.llm.support import LONG_TEXT, ODD_ROWS, corpus_of, prose, surviving
+from tests.support.settings import executed_plan
 
 ITEMS = "item_id long, text string"
 
@@ -69,3 +71,31 @@ def test_only_documents_with_a_whole_window_are_dropped(spark):
     kept = surviving(drop_contaminated(docs, benchmark), docs)
     assert kept == sorted([*clean, *ODD_ROWS], key=repr)
     assert drop_contaminated(docs, benchmark.limit(0)).count() == docs.count()
+
+
+def test_a_benchmark_of_many_blocks_takes_one_pass_and_no_copy_of_the_texts(spark, tmp_path):
+    items = [(i, prose(i, 20)) for i in range(30)]
+    corpus_of(spark, [*items, (30, prose(30, 20))]).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    found = find_contamination(docs, spark.createDataFrame(items, ITEMS), block_bytes=600)
+    assert sorted(found.inputFiles()) == sorted(docs.inputFiles())
+    assert executed_plan(found).count(") MapInArrow") == 1
+    expected = [[(0, 20, item_id)] for item_id, _ in items]
+    assert [row["matches"] for row in sorted(found.collect())] == [*expected, []]
+
+
+def test_a_long_quotation_takes_linearly_many_comparisons(monkeypatch):
+    narrow, searches = SuffixArray.narrow, []
+
+    def counting(index, low, *arguments):
+        searches.append(len(low))
+        return narrow(index, low, *arguments)
+
+    monkeypatch.setattr(SuffixArray, "narrow", counting)
+    item = prose(1, 20_000)
+    block = decontamination._Block(pa.array([7]), Words.split(pa.array([item])))
+    found = decontamination._search_shard(pa.array([f"so {item} ends", item]), [block], window=10)
+    assert found["matches"].to_pylist() == [
+        [{"start": start, "length": 20_000, "item_id": 7}] for start in (1, 0)
+    ]
+    assert sum(searches) < 12 * 20_000
