@@ -14,6 +14,15 @@ GRANTS = (
     "SPDX-License-Identifier: {}",
 )
 
+# Sentences that name a licence only to rule it out.
+DENIALS = (
+    "This file is not licensed under the {}.",
+    "This work isn't released under the {}.",
+    "It is no longer distributed under the terms of the {}.",
+    "The content was never available under {}.",
+    "Not covered by the {}.",
+)
+
 # Ordinary sentences that share words with licence notices.
 LOOKALIKES = (
     "She studied physics at MIT and later taught at Berkeley.",

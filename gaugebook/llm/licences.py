@@ -2,16 +2,17 @@
 
 A multinomial logistic regression over sparse word n-grams assigns each paragraph a licence family
 or "unknown". It learns the families from disturbed copies of their templates, and "unknown" from
-paragraphs of the corpus and from grants of made-up licences. A temperature and a bias for "unknown"
-are calibrated on held-out examples. A prediction is confirmed if the paragraph also resembles one
-of that family's templates.
+paragraphs of the corpus, from denials and from grants of made-up licences. A temperature and a bias
+for "unknown" are calibrated on held-out examples. A paragraph that names several families is
+classified once for each. A prediction is confirmed if the paragraph also covers one of that
+family's templates, name included.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
-from itertools import pairwise, product
+from itertools import chain, product
 from random import Random
 
 import numpy as np
@@ -21,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.llm.arrays import distinct_per_row, find, owners_of, row_sums
-from gaugebook.llm.licence_templates import FAMILIES, GRANTS, LOOKALIKES, Family
+from gaugebook.llm.licence_matching import TemplateMatcher, paragraphs_of
+from gaugebook.llm.licence_templates import DENIALS, FAMILIES, GRANTS, LOOKALIKES, Family
 from gaugebook.llm.shards import annotate
 from gaugebook.llm.training import (
     Adam,
@@ -85,11 +87,15 @@ class NgramFeatures:
 
 @dataclass(frozen=True)
 class LicenceClassifier:
-    """A fitted model. Its first class is "unknown"; `weights` has a row for each class."""
+    """A fitted model. Its first class is "unknown"; `weights` has a row for each class.
+
+    `in_name` marks the features that are pairs of words in the name of a family.
+    """
 
     classes: list[str]
-    templates: dict[str, list[set]]
+    templates: TemplateMatcher
     features: NgramFeatures
+    in_name: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
 
@@ -97,23 +103,29 @@ class LicenceClassifier:
         """For each paragraph, the probability of each class."""
         return np.exp(log_softmax(self._logits(*self.features.encode(paragraphs))))
 
-    def scan(self, texts: pa.Array, separator: str) -> dict:
-        """The number of paragraphs in each text, and those that are likely of one family."""
-        paragraphs = pc.split_pattern(texts, separator)
-        bounds = paragraphs.offsets.to_numpy()
-        owners, findings = owners_of(bounds), [[] for _ in texts]
-        for at, family, probability in self._likely_notices(paragraphs.values):
-            similarity = _similarity(paragraphs.values[at].as_py(), self.templates[family])
-            findings[owners[at]].append((at - bounds[owners[at]], family, probability, similarity))
-        filled = pc.binary_length(pc.ascii_ltrim_whitespace(paragraphs.values)).to_numpy() > 0
-        return {"n_paragraphs": row_sums(filled, bounds), "findings": findings}
-
-    def _likely_notices(self, paragraphs: pa.Array) -> Iterator[tuple[int, str, float]]:
+    def scan(self, texts: pa.Array) -> dict:
+        """The number of paragraphs in each text, and the families that they likely state."""
+        paragraphs, owners, first_lines = paragraphs_of(texts)
+        findings = [[] for _ in texts]
+        for places in self._candidates(paragraphs):
+            readings = [self.templates.readings(paragraphs[at].as_py()) for at in places]
+            places, readings = np.repeat(places, list(map(len, readings))), [*chain(*readings)]
+            chances = self.probabilities(pa.array([reading.text for reading in readings]))
+            for at, reading, row in zip(places, readings, chances):
+                family, chance = self.classes[row.argmax()], row.max()
+                if family != UNKNOWN and chance >= MIN_PROBABILITY:
+                    similarity = self.templates.similarity(reading, family)
+                    findings[owners[at]].append((first_lines[at], family, chance, similarity))
+        return {"n_paragraphs": np.bincount(owners, minlength=len(texts)), "findings": findings}
+
+    def _candidates(self, paragraphs: pa.Array) -> Iterator[np.ndarray]:
+        """In batches, the paragraphs that are likely notices as a whole, or may name a family."""
         for start in range(0, len(paragraphs), _BATCH_PARAGRAPHS):
-            probabilities = self.probabilities(paragraphs.slice(start, _BATCH_PARAGRAPHS))
-            best, probability = probabilities.argmax(axis=1), probabilities.max(axis=1)
-            for at in np.flatnonzero((best > 0) & (probability >= MIN_PROBABILITY)):
-                yield start + at, self.classes[best[at]], probability[at]
+            features, bounds = self.features.encode(paragraphs.slice(start, _BATCH_PARAGRAPHS))
+            unknown = np.exp(log_softmax(self._logits(features, bounds))[:, 0])
+            may_name = row_sums(self.in_name[features], bounds) > 0
+            if len(places := np.flatnonzero((1 - unknown >= MIN_PROBABILITY) | may_name)):
+                yield start + places
 
     def _logits(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         sums = np.column_stack([row_sums(row[features], bounds) for row in self.weights])
@@ -159,27 +171,36 @@ def fit_licence_classifier(
     prose: list[str], families: Mapping[str, Family], training: LicenceTraining
 ) -> LicenceClassifier:
     """Fit with paragraphs of `prose` as "unknown", except for any that resemble a template."""
-    templates = {name: [*map(_word_pairs, family.templates)] for name, family in families.items()}
-    every_template = [template for group in templates.values() for template in group]
-    prose = [text for text in prose if _similarity(text, every_template) < MIN_SIMILARITY]
+    templates = TemplateMatcher(families)
+
+    def is_notice(text: str) -> bool:
+        trials = product(templates.readings(text), families)
+        return any(templates.similarity(*trial) >= MIN_SIMILARITY for trial in trials)
+
+    prose = [text for text in prose if not is_notice(text)]
     wordings = [text for family in families.values() for text in family.templates]
-    features, classes = NgramFeatures.of([*wordings, *LOOKALIKES]), [UNKNOWN, *families]
+    features, classes = NgramFeatures.of([*wordings, *DENIALS, *LOOKALIKES]), [UNKNOWN, *families]
+    named, _ = features.encode(pa.array(_all_names(families), pa.string()))
+    in_name = np.isin(np.arange(len(features)), named[named >= len(features.words)])
 
     texts, names = zip(*_examples(prose or list(LOOKALIKES), families, training))
     texts, labels = pa.array(texts), np.array([classes.index(name) for name in names])
     held_out = np.arange(len(labels)) % 5 == 0
     weights, bias = np.zeros((len(classes), len(features))), np.zeros(len(classes))
-    model = LicenceClassifier(classes, templates, features, weights, bias)
+    model = LicenceClassifier(classes, templates, features, in_name, weights, bias)
     model._fit(texts.filter(~held_out), labels[~held_out], training)
     return model._calibrated(texts.filter(held_out), labels[held_out])
 
 
-def scan_licences(docs: DataFrame, model: LicenceClassifier, separator: str = "\n") -> DataFrame:
+def scan_licences(docs: DataFrame, model: LicenceClassifier) -> DataFrame:
     """One row per input row: doc_id, n_paragraphs, `findings` and the confirmed `licences`, sorted.
 
-    Paragraphs end at `separator`. A finding has the number of its paragraph (from 0), the family,
-    its probability, the similarity to the family's closest template, and whether that has it
-    `confirmed`. A null or empty text has no paragraphs, and so no findings.
+    Wrapped lines are joined into paragraphs. A finding has the line on which its `paragraph` starts
+    (from 0), the family, its probability, the similarity to the family's closest template, and
+    whether that has it `confirmed`. A tie goes to "unknown", or else to the family listed first.
+
+    A null or empty text has no paragraphs, and a very long one is scanned whole. Repeated rows get
+    equal results, an empty table gives no rows, and other columns are ignored whatever their names.
     """
     fields = f"n_paragraphs long, findings array<struct<{_FINDING}>>"
     judged = F.transform(
@@ -187,7 +208,7 @@ def scan_licences(docs: DataFrame, model: LicenceClassifier, separator: str = "\
     )
     confirmed = F.filter("findings", lambda found: found.confirmed)
     return (
-        annotate(docs, lambda texts: model.scan(texts, separator), fields)
+        annotate(docs, model.scan, fields)
         .withColumn("findings", judged)
         .withColumn("licences", F.array_sort(F.array_distinct(confirmed.family)))
     )
@@ -204,23 +225,17 @@ def _unit_scale(bounds: np.ndarray) -> np.ndarray:
     return 1 / np.sqrt(np.maximum(np.diff(bounds), 1))[:, None]
 
 
-def _word_pairs(text: str) -> set[tuple[bytes, bytes]]:
-    return set(pairwise(text.encode().translate(ALPHANUMERIC).split()))
-
-
-def _similarity(paragraph: str, templates: list[set]) -> float:
-    """The largest share of word pairs that a template has in the paragraph, or the other way."""
-    pairs = _word_pairs(paragraph)
-    return max(len(pairs & other) / max(2, min(len(pairs), len(other))) for other in templates)
+def _all_names(families: Mapping[str, Family]) -> list[str]:
+    return [name for family in families.values() for name in family.names]
 
 
 def _examples(
     prose: list[str], families: Mapping[str, Family], training: LicenceTraining
 ) -> Iterator[tuple[str, str]]:
-    """Each family's notices, and as "unknown": prose, made-up grants and stray template words."""
+    """Each family's notices, and as "unknown": prose, denials, made-up grants and stray words."""
     random = Random(training.seed)
-    names = " ".join(name for family in families.values() for name in family.names)
-    template_words = sorted(set(names.encode().translate(ALPHANUMERIC).decode().split()))
+    names = _all_names(families)
+    template_words = sorted(set(" ".join(names).encode().translate(ALPHANUMERIC).decode().split()))
     prose_words = " ".join([*prose, *LOOKALIKES]).split()
 
     def disturbed(text: str) -> str:
@@ -230,6 +245,8 @@ def _examples(
         return random.choice([text, text, f"{random.choice(prose)} {text}"])
 
     for name, family in families.items():
+        # Each template comes twice in a row, so that none is wholly held out.
+        yield from ((template, name) for template in family.templates for _ in range(2))
         # Open licences often follow a reservation of rights, which they override.
         openings = ["", "", "Copyright (c) the authors. All rights reserved. "]
         for _ in range(training.examples_per_family):
@@ -239,5 +256,6 @@ def _examples(
         ending = random.choice(["", " License", " Public License", " License, version 2.0"])
         grant = random.choice(GRANTS).format(f"x{random.choice(prose_words)}{ending}")
         strays = " ".join(random.sample(template_words, random.randint(1, 2)))
-        lookalike = random.choice([grant, strays, strays, random.choice(LOOKALIKES), ""])
+        denial = random.choice(DENIALS).format(random.choice(names))
+        lookalike = random.choice([grant, denial, strays, strays, random.choice(LOOKALIKES), ""])
         yield disturbed(lookalike or random.choice(prose)), UNKNOWN

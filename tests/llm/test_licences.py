@@ -1,5 +1,11 @@
 """The licence classifier on wordings that it was not trained on. All notices are made up."""
 
+import re
+from dataclasses import replace
+from itertools import pairwise
+from textwrap import fill, indent
+
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -21,6 +27,15 @@ NOTICES = {
     "Licensed under the Frobnitz Public License.": [],
     "I went to MIT to work on Apache Spark.": [],
     "You need a license to fish in the public lake.": [],
+    "modify it under the terms of the GNU Lesser\nGeneral Public License as published by": ["LGPL"],
+    "Released under the\nMIT License.": ["MIT"],
+    "Free Software Foundation": [],
+    "This file is not licensed under the MIT License.": [],
+    "It isn't distributed under the terms of the GPL or the Apache License.": [],
+    "Dual licensed under the MIT License and the Apache License, Version 2.0.": ["Apache", "MIT"],
+    "SPDX-License-Identifier: Apache-2.0 OR MIT": ["Apache", "MIT"],
+    "This is not licensed under the GPL, but released under the BSD License.": ["BSD"],
+    "Ein Text mit Bild\nThis work is licensed under the GNU General Public License.": ["GPL"],
 }
 
 
@@ -50,3 +65,32 @@ def test_templates_get_their_family_and_prose_is_surely_unknown(model):
     best = model.probabilities(pa.array(texts)).argmax(axis=1)
     assert (best == [model.classes.index(name) for name in names]).mean() >= 0.97
     assert model.probabilities(pa.array([prose(999, 40), ""]))[:, 0].min() > 0.95
+
+
+@pytest.mark.parametrize("width, margin", [(72, ""), (72, " * "), (30, "# ")])
+def test_wrapping_a_template_changes_nothing(model, width, margin):
+    texts, names = zip(*((text, name) for name in FAMILIES for text in FAMILIES[name].templates))
+    found = model.scan(pa.array([indent(fill(text, width), margin) for text in texts]))["findings"]
+    confirmed = [[family for _, family, _, share in some if share >= 0.75] for some in found]
+    assert [text for text, got, name in zip(texts, confirmed, names) if got != [name]] == []
+
+
+def test_probabilities_match_a_plain_logistic_regression(model):
+    words = model.features.words.to_pylist()
+    pairs = [divmod(pair, len(words)) for pair in model.features.pairs]
+    grams = [*words, *((words[first], words[second]) for first, second in pairs)]
+    for text, probabilities in zip(NOTICES, model.probabilities(pa.array(NOTICES))):
+        tokens = re.findall("[a-z0-9]+", text.lower())
+        own = {*tokens, *pairwise(tokens)}
+        present = np.array([gram in own for gram in grams])
+        odds = np.exp(model.weights @ present / np.sqrt(present.sum()) + model.bias)
+        assert probabilities == pytest.approx(odds / odds.sum())
+
+
+def test_a_tie_goes_to_unknown_or_else_to_the_first_family(model):
+    def families(*tied: str) -> list[str]:
+        bias = np.where(np.isin(model.classes, tied), 0.0, -1e3)
+        undecided = replace(model, weights=0 * model.weights, bias=bias)
+        return [found[1] for found in undecided.scan(pa.array(["MIT License"]))["findings"][0]]
+
+    assert families("MIT", "Apache") == ["Apache"] and families("MIT", "unknown") == []
