@@ -5,19 +5,26 @@ token ids. Each block sends its distinct n-grams, with their counts in its train
 tasks that own their ranges of hashes, and gets the corpus-wide counts back. From those it builds
 just the states and arcs of the backoff automaton that its texts can visit, and traverses it.
 A block mentions an n-gram once, so frequent words and copies make no task hot.
+
+Were every block to address every range, the messages would grow with the square of the corpus. So
+counts climb a tree. At each level a bounded group of senders merges its counts and cuts them into
+finer ranges, and the totals come back down the same way.
 """
 
+from __future__ import annotations
+
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from gaugebook.folders import materialize
+from gaugebook.folders import materialize, release
 from gaugebook.frames import union_all
 from gaugebook.functions.aggregates import total
 from gaugebook.llm.arrays import bounds_of, row_sums, run_starts
@@ -35,6 +42,7 @@ from gaugebook.llm.words import LOWER_CASE, Words, hash_strings
 TRIGRAM_STRENGTHS = (1000.0, 100.0)
 BLOCK_BYTES = 4 << 20
 TOKENS_PER_RANGE = 1_500_000
+SENDERS_PER_GROUP = 256
 
 # A large corpus has millions of blocks and ranges, far more than a shuffle can have partitions.
 MAX_TASKS = 100_000
@@ -47,8 +55,8 @@ _BLOCK = (
     "tokens binary, token_hashes binary"
 )
 # The hashes are sorted, so their upper halves shrink to small gaps.
-_LOCAL_COUNTS = "block long, hash_range int, high_gaps binary, low_bits array<int>, counts binary"
-_TOTALS = "block long, hash_range int, counts binary, n_seen long"
+_LOCAL_COUNTS = "sender long, hash_range int, high_gaps binary, low_bits array<int>, counts binary"
+_TOTALS = "sender long, hash_range int, counts binary, n_seen long"
 _SCORES = (
     "doc_id long, trained_on boolean, n_tokens long, n_known long, unigram_score double, "
     "score double"
@@ -62,18 +70,22 @@ def score_with_ngram_model(
     block_bytes: int = BLOCK_BYTES,
     tokens_per_range: int = TOKENS_PER_RANGE,
     max_tasks: int = MAX_TASKS,
+    senders_per_group: int = SENDERS_PER_GROUP,
 ) -> DataFrame:
     """Learn from the rows where `train_on` is true, and score every input row.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and one end token, which
     is all that a null or empty text has. Repeated rows count each time. The model's order is one
-    more than the number of `strengths`. N-grams are told apart by 64-bit hashes. The three sizes
+    more than the number of `strengths`. N-grams are told apart by 64-bit hashes. The four sizes
     only place the work: beyond `max_tasks`, a task takes several blocks or ranges, one at a time.
 
     Columns: doc_id, trained_on, n_tokens, n_known (seen in training), unigram_score and score (the
     log10 probabilities of the text under the lowest and the full order), train_tokens, perplexity.
-    With nothing to train on, every token is unknown and has probability 1.
+    With nothing to train on, every token is unknown and has probability 1. A very long text is a
+    block of its own, an empty table gives no rows, and other columns serve only `train_on`.
     """
+    if senders_per_group < 2:
+        raise ValueError("a group must have room for two senders")
     rows = docs.select(
         F.col("doc_id").cast("long"),
         F.col("text").cast("string"),
@@ -84,10 +96,9 @@ def score_with_ngram_model(
     totals = blocks.agg(F.count("*"), total("n_tokens"), total("train_tokens"))
     n_blocks, tokens, train_tokens = totals.first()
 
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    ranges = max(math.ceil(tokens / tokens_per_range), cores)
-    orders = range(1, len(strengths) + 2)
-    counts = [_corpus_counts(blocks, order, ranges, max_tasks) for order in orders]
+    level = _Level(n_blocks or 1, 1, tokens / tokens_per_range, senders_per_group, max_tasks)
+    level = level.cut(at_least=docs.sparkSession.sparkContext.defaultParallelism)
+    counts = [_corpus_counts(blocks, order, level) for order in range(1, len(strengths) + 2)]
     types = counts[0].agg(F.sum("n_seen")).first()[0] or 0
 
     def score(block: pa.Table, block_counts: pa.Table) -> pa.Table:
@@ -106,17 +117,67 @@ def score_with_ngram_model(
     )
 
 
-def _corpus_counts(blocks: DataFrame, order: int, ranges: int, max_tasks: int) -> DataFrame:
+@dataclass(frozen=True)
+class _Level:
+    """So many `senders` cut their counts into `ranges`. All tokens would fill `load` ranges."""
+
+    senders: int
+    ranges: int
+    load: float
+    senders_per_group: int
+    max_tasks: int
+
+    @property
+    def groups(self) -> int:
+        return math.ceil(self.senders / self.senders_per_group)
+
+    def cut(self, at_least: int = 1) -> _Level:
+        """The level with each range cut into as many as one group's tokens need."""
+        needed = max(self.load, at_least) / self.groups
+        return replace(self, ranges=self.ranges * math.ceil(needed / self.ranges))
+
+    def above(self) -> _Level:
+        return replace(self, senders=self.groups).cut()
+
+    def by_range(self, rows: DataFrame) -> GroupedData:
+        """Deal the ranges of all groups to tasks in turn, whatever the shuffle partitions are."""
+        tasks = min(self.groups * self.ranges, self.max_tasks)
+        task = F.expr(f"int((group * {self.ranges} + hash_range) % {tasks})")
+        dealt = rows.withColumn("task", task).repartitionById(tasks, "task")
+        return dealt.groupBy("task", "group", "hash_range")
+
+
+def _corpus_counts(blocks: DataFrame, order: int, level: _Level) -> DataFrame:
     """Per block and range of hashes: how often its n-grams occur in all training texts.
 
     Each order is stored before the next begins, so only one of them takes up shuffle space.
     """
     local = blocks.select("block", "trains", "tokens", "token_hashes").mapInArrow(
-        partial(_count_in_blocks, order=order, ranges=ranges), _LOCAL_COUNTS
+        partial(_count_in_blocks, order=order, ranges=level.ranges), _LOCAL_COUNTS
     )
-    # Ranges are dealt to tasks in turn, whatever the number of shuffle partitions is.
-    by_range = local.repartitionById(min(ranges, max_tasks), "hash_range").groupBy("hash_range")
-    return materialize(by_range.applyInArrow(_add_up, _TOTALS)).withColumn("order", F.lit(order))
+    totals = _totals(local, level)
+    return totals.withColumnRenamed("sender", "block").withColumn("order", F.lit(order))
+
+
+def _totals(local: DataFrame, level: _Level) -> DataFrame:
+    """Answer every row of local counts with the totals of its n-grams."""
+    local = local.withColumn("group", F.pmod(F.xxhash64("sender"), F.lit(level.groups)))
+    if level.groups == 1:
+        return materialize(level.by_range(local).applyInArrow(_add_up, _TOTALS))
+
+    def merge(one_range: pa.Table) -> pa.Table:
+        hashes, _, totals = _merged(one_range)
+        return pa.table(_in_ranges(one_range["group"][0].as_py(), hashes, totals, above.ranges))
+
+    local, above = materialize(local), level.above()
+    finer = _totals(level.by_range(local).applyInArrow(merge, _LOCAL_COUNTS), above)
+    answers = finer.withColumnsRenamed({"sender": "group", "hash_range": "finer_range"}).withColumn(
+        "hash_range", F.expr(f"int(finer_range DIV {above.ranges // level.ranges})")
+    )
+    pairs = level.by_range(local).cogroup(level.by_range(answers))
+    totals = materialize(pairs.applyInArrow(_hand_down, _TOTALS))
+    release(local, finer)
+    return totals
 
 
 def _to_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -147,32 +208,53 @@ def _count_in_blocks(
         positions, hashes = next(islice(ngram_hashes(tokens, token_hashes), order - 1, None))
         hashes, ngram = np.unique(hashes, return_inverse=True)
         counts = np.bincount(ngram[trains[positions]], minlength=len(hashes))
-        high = (hashes >> np.uint64(32)).astype(np.int64)
-        range_of = (high * ranges >> 32).astype(np.int32)
-        opens = run_starts(range_of)
-        bounds = np.append(np.flatnonzero(opens), len(hashes))
-        yield pa.record_batch(
-            {
-                "block": np.full(opens.sum(), block["block"]),
-                "hash_range": range_of[opens],
-                "high_gaps": to_varints(np.where(opens, high, np.diff(high, prepend=0)), bounds),
-                "low_bits": pa.ListArray.from_arrays(bounds, hashes.astype(np.int32)),
-                "counts": to_varints(counts, bounds),
-            }
-        )
+        yield _in_ranges(block["block"], hashes, counts, ranges)
+
+
+def _in_ranges(sender: int, hashes: np.ndarray, counts: np.ndarray, ranges: int) -> pa.RecordBatch:
+    """Sorted hashes and their counts, as one row for each range that has any."""
+    high = (hashes >> np.uint64(32)).astype(np.int64)
+    range_of = (high * ranges >> 32).astype(np.int32)
+    opens = run_starts(range_of)
+    bounds = np.append(np.flatnonzero(opens), len(hashes))
+    return pa.record_batch(
+        {
+            "sender": np.full(opens.sum(), sender),
+            "hash_range": range_of[opens],
+            "high_gaps": to_varints(np.where(opens, high, np.diff(high, prepend=0)), bounds),
+            "low_bits": pa.ListArray.from_arrays(bounds, hashes.astype(np.int32)),
+            "counts": to_varints(counts, bounds),
+        }
+    )
+
+
+def _merged(one_range: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes of all senders, which of them each entry is, and their summed counts."""
+    hashes, ngram = np.unique(_hashes_of(one_range), return_inverse=True)
+    counts, _ = from_varints(one_range["counts"].combine_chunks())
+    return hashes, ngram, np.bincount(ngram, counts).astype(np.int64)
 
 
 def _add_up(one_range: pa.Table) -> pa.Table:
-    """Replace every block's counts by the totals. The first row also counts the n-grams seen."""
+    _, ngram, totals = _merged(one_range)
+    return _answers(one_range, totals[ngram], np.count_nonzero(totals))
+
+
+def _hand_down(one_range: pa.Table, finer: pa.Table) -> pa.Table:
     _, ngram = np.unique(_hashes_of(one_range), return_inverse=True)
-    counts, bounds = from_varints(one_range["counts"].combine_chunks())
-    totals = np.bincount(ngram, counts).astype(np.int64)
+    totals, _ = from_varints(finer.sort_by("finer_range")["counts"].combine_chunks())
+    return _answers(one_range, totals[ngram], finer["n_seen"].to_numpy().sum())
+
+
+def _answers(one_range: pa.Table, totals: np.ndarray, n_seen: int) -> pa.Table:
+    """Every sender's row with totals for counts. The first row also counts the n-grams seen."""
+    bounds = bounds_of(one_range["low_bits"].combine_chunks().value_lengths().to_numpy())
     return pa.table(
         {
-            "block": one_range["block"],
+            "sender": one_range["sender"],
             "hash_range": one_range["hash_range"],
-            "counts": to_varints(totals[ngram], bounds),
-            "n_seen": np.count_nonzero(totals) * (np.arange(len(one_range)) == 0),
+            "counts": to_varints(totals, bounds),
+            "n_seen": n_seen * (np.arange(len(one_range)) == 0),
         }
     )
 
@@ -182,7 +264,7 @@ def _hashes_of(local_counts: pa.Table) -> np.ndarray:
     sums = bounds_of(gaps)
     high = sums[1:] - np.repeat(sums[bounds[:-1]], np.diff(bounds))
     low = local_counts["low_bits"].combine_chunks().flatten().to_numpy()
-    return high << 32 | low.view(np.uint32)
+    return (high << 32 | low.view(np.uint32)).view(np.uint64)
 
 
 def _score_block(

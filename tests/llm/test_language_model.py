@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from gaugebook.llm import language_model
 from gaugebook.llm.language_model import MAX_TASKS, score_with_ngram_model
 from tests.llm.support import ODD_ROWS, corpus_of, prose, words_of
 from tests.support.compare import assert_same_rows
@@ -33,10 +34,14 @@ class PlainModel:
 
 
 @pytest.mark.parametrize(
-    "strengths, max_tasks",
-    [((), MAX_TASKS), ((5.0, 2.0), MAX_TASKS), ((5.0, 2.0, 1.0), MAX_TASKS), ((5.0, 2.0), 2)],
+    "strengths, max_tasks, group",
+    [
+        *((strengths, MAX_TASKS, 256) for strengths in ((), (5.0, 2.0), (5.0, 2.0, 1.0))),
+        ((5.0, 2.0), 2, 256),
+        ((5.0, 2.0), 3, 3),
+    ],
 )
-def test_scores_match_the_formula_however_the_work_is_cut(spark, strengths, max_tasks):
+def test_scores_match_the_formula_however_the_work_is_cut(spark, strengths, max_tasks, group):
     rows = [*((i, prose(i, i % 50, vocabulary=4 + i % 9)) for i in range(150)), *ODD_ROWS]
     trains = [doc_id is not None and doc_id % 3 != 0 for doc_id, _ in rows]
     model, expected = PlainModel([row[1] for row, on in zip(rows, trains) if on], strengths), []
@@ -47,11 +52,31 @@ def test_scores_match_the_formula_however_the_work_is_cut(spark, strengths, max_
         score = sum(math.log10(model.probability(gram)) for gram in grams)
         expected.append((doc_id, trained_on, len(grams), known, unigram, score, model.tokens))
 
-    docs, sizes = corpus_of(spark, rows), (1_000, 9_000, max_tasks)
+    docs, sizes = corpus_of(spark, rows), (1_000, 9_000, max_tasks, group)
     scored = score_with_ngram_model(docs, F.col("doc_id") % 3 != 0, strengths, *sizes)
     assert_same_rows(scored.drop("perplexity"), expected)
 
 
+def test_shuffles_grow_in_step_with_the_corpus_and_groups_do_not(spark, monkeypatch):
+    by_range, sizes = language_model._Level.by_range, []
+
+    def measuring(level, rows):
+        if "sender" in rows.columns:
+            sizes.append([group["count"] for group in by_range(level, rows).count().collect()])
+        return by_range(level, rows)
+
+    def largest_shuffle_and_group(blocks: int) -> tuple[int, int]:
+        sizes.clear()
+        docs = corpus_of(spark, [(i, prose(i, 99, vocabulary=10**6)) for i in range(blocks)])
+        score_with_ngram_model(docs, F.lit(True), (), 1, 100, max_tasks=2, senders_per_group=16)
+        return max(map(sum, sizes)), max(map(max, sizes))
+
+    monkeypatch.setattr(language_model._Level, "by_range", measuring)
+    (rows, group), (more_rows, later_group) = map(largest_shuffle_and_group, (128, 256))
+    assert more_rows / rows == pytest.approx(2, abs=0.1)
+    assert max(group, later_group) < 2 * 16
+
+
 def test_the_formula_is_a_distribution_after_every_history():
     model = PlainModel([prose(i, i, vocabulary=5) for i in range(20)], (5.0, 2.0))
     for history in [(BOUNDARY,), (BOUNDARY, "w1"), ("w1", "w2"), ("new", "w2"), ("w2", "new")]:
