@@ -25,6 +25,7 @@ from gaugebook.frames import union_all
 from gaugebook.llm.arrays import bounds_of, owners_of, ranges
 from gaugebook.llm.shards import DOCUMENT_KEY, annotate, keeping_columns, text_hash
 from gaugebook.llm.words import LOWER_CASE, Words, text_bytes
+from gaugebook.session import task_count
 
 BITS = 64
 SHINGLE_SEED = 42
@@ -53,7 +54,9 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = DEFAULT_SIMHASH)
     """One row per input row: doc_id, `fingerprint`, `component_id` and `component_size`.
 
     `component_id` is the smallest doc_id that can be reached over links; it is null only if all
-    those ids are. Null, empty and blank texts have fingerprint zero and so form one group.
+    those ids are. Null, empty and blank texts have fingerprint zero and so form one group, as
+    repeated rows do. A very long text is fingerprinted whole. An empty table gives no rows, and
+    other columns are ignored whatever their names.
     """
     grouped = materialize(_grouped(docs, settings))
     groups = materialize(
@@ -69,7 +72,7 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = DEFAULT_SIMHASH) -
     """Exactly one row of each group, with all its columns: the one with the smallest doc_id.
 
     Null ids come last. Between equal ids the hash of the text decides, and of rows that are equal
-    in both any one stays.
+    in both any one stays. Other columns come through whatever their names.
     """
 
     def drop(rows: DataFrame) -> DataFrame:
@@ -98,7 +101,9 @@ def link_fingerprints(fingerprints: DataFrame, settings: SimHash = DEFAULT_SIMHA
     # Beyond this size, a bucket varies in enough bits to be cut again.
     limit = max(settings.bucket_limit, 2**settings.max_distance)
     distinct = materialize(fingerprints.select("fingerprint").distinct())
-    entries = distinct.withColumn("mask", F.explode(_block_masks(settings)))
+    # Spark sees only eight bytes a row, not the many buckets that each row is about to enter.
+    spread = distinct.repartition(task_count(distinct.sparkSession), "fingerprint")
+    entries = spread.withColumn("mask", F.explode(_block_masks(settings)))
     buckets = []
     while True:
         entries = entries.withColumn("masked", F.expr("fingerprint & mask"))
