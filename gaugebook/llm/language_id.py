@@ -163,7 +163,9 @@ def identify_languages(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     """One row per input row: doc_id, `lang_pred`, and its probability as `score`.
 
     A text that is null or has no letter gets "und" and score 0, and so does every text if the
-    network had nothing to learn from. A tie goes to the language that sorts first.
+    network had nothing to learn from. A tie goes to the language that sorts first. Every window of
+    a very long text has its say, and repeated rows get equal results. An empty table gives no rows,
+    and other columns are ignored whatever their names.
     """
     return annotate(docs, network.classify, "lang_pred string, score double")
 

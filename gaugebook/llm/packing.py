@@ -28,7 +28,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
     Every row is placed once, repeated rows and null ids included. Pieces of equal length are dealt
     out in the order of doc_id and piece. Columns of those two new names are replaced. A length that
-    is null or not between 1 and `capacity` is an error.
+    is null or not between 1 and `capacity` is an error. An empty table stays empty.
     """
     pieces = pieces.drop("sequence_id", "offset")
     row, whole = F.monotonically_increasing_id().alias("row"), F.struct("*").alias("whole")

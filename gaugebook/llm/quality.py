@@ -111,7 +111,8 @@ def judge_quality(
 
     A document is kept if it fails no rule and its host is not blocked. `host` names a column of
     URLs or host names; where that is null or empty, the rules alone decide. A null or empty text
-    has all signals zero and is too short. Repeated rows each count towards their host.
+    has all signals zero and is too short. Repeated rows each count towards their host. A very long
+    text is judged whole. An empty table gives no rows, and other columns are ignored.
     """
     checked = materialize(check_rules(docs, host, rules))
     return _with_host_verdicts(checked, judge_hosts(checked, rules))
@@ -120,7 +121,7 @@ def judge_quality(
 def drop_low_quality(
     docs: DataFrame, host: str = "source", rules: QualityRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The rows that `judge_quality` keeps, with all their columns.
+    """The rows that `judge_quality` keeps, with all their columns, whatever their names.
 
     The texts are read twice, which spares storing them between the two steps.
     """

@@ -90,7 +90,8 @@ def count_tokens(docs: DataFrame, log_probabilities: Mapping[str, float]) -> Dat
 
     A pre-token is a word of any length between ASCII white space, led by the word-start mark. A
     character that the pieces do not cover costs one token per UTF-8 byte. Of cuts with equal
-    scores, the shortest counts. Null and empty texts give zeros.
+    scores, the shortest counts. Null and empty texts give zeros, and repeated rows equal counts. An
+    empty table gives no rows, and other columns are ignored whatever their names.
     """
     count = partial(_count, vocabulary=UnigramVocabulary.of(log_probabilities))
     fields = "n_words long, n_tokens long, log_probability double"

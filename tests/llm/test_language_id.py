@@ -42,6 +42,26 @@ def test_gradients_match_finite_differences():
         assert change == pytest.approx((gradient * nudge).sum(), rel=1e-3)
 
 
+def test_a_text_is_judged_by_all_its_windows():
+    texts = [speak(language, 1, 30) for language in SYLLABLES]
+    network = ByteNetwork.fit(pa.array(texts), list(SYLLABLES), LanguageTraining(steps=3))
+
+    def log_probabilities(window: bytes) -> np.ndarray:
+        embedded = network.embedding[list(window.ljust(128))]
+        responses = [embedded[at : at + 5].ravel() @ network.filters for at in range(124)]
+        pooled = np.maximum(np.max(responses, axis=0) + network.filter_bias, 0)
+        logits = pooled @ network.output + network.output_bias
+        return logits - np.log(np.exp(logits).sum())
+
+    mixed = " ".join(texts * 8)
+    for text in (mixed[:length] for length in (1, 124, 125, 128, 129, len(mixed))):
+        windows = [text.encode()[at : at + 128] for at in range(0, len(text.encode()), 124)]
+        odds = np.exp(np.average([*map(log_probabilities, windows)], 0, [*map(len, windows)]))
+        verdict = network.classify(pa.array([text.upper()]))
+        assert verdict["lang_pred"] == network.languages[odds.argmax()]
+        assert verdict["score"] == pytest.approx(odds.max() / odds.sum(), abs=1e-5)
+
+
 def test_unseen_documents_and_odd_rows_get_a_language(spark):
     languages = list(SYLLABLES) * 60
     rows = [(i, speak(lang, i, 4 + i % 50), lang) for i, lang in enumerate(languages)]

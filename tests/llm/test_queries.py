@@ -1,19 +1,32 @@
 """The corpus queries on the sample tables, and on empty ones."""
 
 import inspect
+import math
 import re
 from collections import Counter
+from itertools import accumulate, combinations
 from pathlib import Path
+from statistics import fmean, variance
+from struct import pack
 from zlib import crc32
 
 import duckdb
 import pytest
+from tokenizers import Tokenizer
+from tokenizers.models import Unigram
 
 from gaugebook.catalog import sql_definition
 from gaugebook.llm import queries
-from tests.llm.support import DOCUMENTS
+from gaugebook.llm.language_model import TRIGRAM_STRENGTHS
+from gaugebook.llm.licence_templates import FAMILIES
+from gaugebook.llm.token_counts import WORD_START, read_pieces
+from gaugebook.llm.tokenization import tokenizer_file
+from tests.llm.support import DOCUMENTS, words_of
+from tests.llm.test_language_model import PlainModel
+from tests.llm.test_quality import SIGNALS, plain_signals
+from tests.llm.test_simhash import groups_from, plain_fingerprint
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.lab_data import LabData
+from tests.support.lab_data import LabData, grouped
 from tests.support.settings import executed_plan
 
 QUERIES = {
@@ -32,6 +45,22 @@ def empty_corpus(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def texts(sample_data) -> dict[int, str]:
+    """The sample's texts in the order of their ids."""
+    return dict(sorted((row["doc_id"], row["text"] or "") for row in sample_data.rows("documents")))
+
+
+@pytest.fixture(scope="module")
+def token_ids(texts) -> dict[int, list[int]]:
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(queries.TRAINING_TOKENIZER)))
+    return {i: tokenizer.encode(text, add_special_tokens=False).ids for i, text in texts.items()}
+
+
+def checksum(ids: list[int]) -> int:
+    return crc32(pack(f"<{len(ids)}I", *ids))
+
+
 def column_by_id(data, table: str, column: str) -> dict:
     return {row["doc_id"]: row[column] for row in data.rows(table) if row[column] is not None}
 
@@ -88,7 +117,91 @@ def test_held_out_texts_are_likelier_with_context_than_without(spark, sample_dat
     assert sum(row["score"] for row in rows) > sum(row["base_score"] for row in rows)
 
 
-def test_fingerprints_are_sixteen_hex_digits(spark, sample_data):
-    rows = rows_of(queries.simhash_groups(spark, sample_data.path))
-    assert len(rows) == len(sample_data.rows("documents"))
-    assert all(re.fullmatch("[0-9a-f]{16}", row["fingerprint"]) for row in rows)
+def test_groups_match_a_comparison_of_all_fingerprints(spark, sample_data, texts):
+    bits = {doc_id: plain_fingerprint(text) % 2**64 for doc_id, text in texts.items()}
+    links = [(a, b) for a, b in combinations(bits, 2) if (bits[a] ^ bits[b]).bit_count() <= 3]
+    groups = groups_from(list(bits), links)
+    expected = [(i, f"{bits[i]:016x}", min(groups[i]), len(groups[i])) for i in bits]
+    assert_same_rows(queries.simhash_groups(spark, sample_data.path), expected)
+
+
+def test_signals_and_shrunk_host_rates_match_plain_python(spark, sample_data, texts):
+    verdicts = queries.quality_verdicts(spark, sample_data.path)
+    expected = [(doc_id, *plain_signals(text)) for doc_id, text in texts.items()]
+    assert_same_rows(verdicts.select("doc_id", *SIGNALS), expected)
+
+    source = column_by_id(sample_data, "documents", "source")
+    hosts = grouped(rows_of(verdicts), lambda row: source.get(row["doc_id"]) or None)
+    hosts.pop(None, None)
+    rates = {host: fmean(bool(row["failed_rules"]) for row in hosts[host]) for host in hosts}
+    mean, chance = fmean(rates.values()), fmean(1 / len(rows) for rows in hosts.values())
+    correlation = (variance(rates.values()) / (mean * (1 - mean)) - chance) / (1 - chance)
+    strength = min(1 / max(correlation, 1e-12) - 1, sum(map(len, hosts.values())))
+    for host, rows in hosts.items():
+        shrunk = (rates[host] * len(rows) + mean * strength) / (len(rows) + strength)
+        assert [row["host_failure_rate"] for row in rows] == pytest.approx([shrunk] * len(rows))
+
+
+def test_licences_match_a_search_for_the_templates(spark, sample_data, texts):
+    def stated(text: str) -> str:
+        found = (name for name in FAMILIES if any(t in text for t in FAMILIES[name].templates))
+        return ",".join(sorted(found))
+
+    expected = {doc_id: stated(text) for doc_id, text in texts.items()}
+    assert any(expected.values())
+    findings = queries.licence_findings(spark, sample_data.path)
+    assert_same_rows(findings.select("doc_id", "all_licences"), expected.items())
+
+
+def test_language_model_scores_match_the_formula(spark, sample_data, texts):
+    training = [text for doc_id, text in texts.items() if crc32(b"%d" % doc_id) % 5 != 1]
+    model, expected = PlainModel(training, TRIGRAM_STRENGTHS), []
+    for doc_id, text in texts.items():
+        grams = model.ngrams(text)
+        scores = (sum(math.log10(model.probability(g[-order:])) for g in grams) for order in (1, 3))
+        expected.append((doc_id, *scores))
+    scored = queries.language_model_scores(spark, sample_data.path)
+    assert_same_rows(scored.select("doc_id", "base_score", "score"), expected)
+
+
+def test_token_counts_match_another_unigram_tokenizer(spark, sample_data, texts):
+    pieces = read_pieces(tokenizer_file(queries.COUNTING_VOCABULARY))
+    fallbacks = [(f"<0x{byte:02X}>", 0.0) for byte in range(256)]
+    model = Unigram([("<unk>", 0.0), *fallbacks, *pieces.items()], 0, True)
+    expected = [
+        (doc_id, sum(len(model.tokenize(WORD_START + word)) for word in words_of(text)))
+        for doc_id, text in texts.items()
+    ]
+    counted = queries.unigram_token_counts(spark, sample_data.path)
+    assert_same_rows(counted.select("doc_id", "n_tokens"), expected)
+
+
+def test_packed_pieces_have_the_ids_of_the_tokenizer(spark, sample_data, token_ids):
+    pieces = {
+        (doc_id, start // 2048, start): [*ids, 0][start : start + 2048]
+        for doc_id, ids in token_ids.items()
+        for start in range(0, len(ids) + 1, 2048)
+    }
+    packed = queries.packed_sequences(spark, sample_data.path).drop("sequence_id", "offset")
+    assert_same_rows(packed, [(*place, len(ids), checksum(ids)) for place, ids in pieces.items()])
+
+
+def test_token_files_have_the_ids_of_the_tokenizer(spark, sample_data, token_ids):
+    starts = accumulate((len(ids) + 1 for ids in token_ids.values()), initial=0)
+    expected = [
+        {"doc_id": i, "start": start, "n_tokens": len(ids) + 1, "ids_crc32": checksum([*ids, 1])}
+        for (i, ids), start in zip(token_ids.items(), starts)
+    ]
+    assert_same_rows(queries.stored_token_ids(spark, sample_data.path), expected)
+
+
+def test_only_the_first_copy_of_each_line_with_words_stays(spark, sample_data, texts):
+    def lines(text: str | None) -> list[str]:
+        return [line for line in (text or "").split("\n") if words_of(line)]
+
+    first_seen = {}
+    for doc_id, text in texts.items():
+        for line in lines(text):
+            first_seen.setdefault(line, doc_id)
+    rows = sorted(queries.deduplicated_lines(spark, sample_data.path).collect())
+    assert [(line, row.doc_id) for row in rows for line in lines(row.text)] == [*first_seen.items()]
