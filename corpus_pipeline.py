@@ -2,8 +2,8 @@
 
 Each stage takes (spark, docs, data_dir) and works on all that the stage before it kept. Its result
 is written as Parquet and read again, so a lost executor never repeats an earlier stage. All stages
-but the last return the columns that they were given, extra ones included; an empty table stays
-empty.
+but the last return the columns that they were given, extra ones included. Every stage reads texts
+whole, however long they are, and an empty table stays empty.
 
     spark-submit corpus_pipeline.py DATA_DIR OUT_DIR
 """
