@@ -64,7 +64,14 @@ TOPICS = (
 
 # A stem may double its last letter and take one of these English endings.
 _ENDING = r"(?:(?<=(\w))\1)?(?:e|e?s|ed|ing|y|age|ity|i?ness|ion|ment|ure)?"
-_NEGATION = r"(?U)\b(?:no|not|never|without|free of|\w+n['’]t)\b"
+
+# What a clause denies: a word before "free", or all from a negation up to "and". The last word of a
+# list, as in "free of gels and bubbles", is denied too.
+_DENIED = (
+    r"(?U)\b(?:(?:without|free of)\b.*?(?=\band\b(?! \w+s\s*$)|$)"
+    r"|(?:no|not|never|\w+n['’]t)\b.*?(?=\band\b|$)"
+    r"|\w++(?<!ed)[- ]free\b(?! of\b))"
+)
 _CLAUSE_END = r"(?U)[,;:!?]|\.(?!\d)|\bbut\b"
 _LONG_WORD = r"\p{L}{4,}"
 _FILLERS = ["about", "after", "again", "also", "from", "here", "that", "this", "were", "with"]
@@ -159,8 +166,11 @@ def _with_topics(notes: DataFrame, topics: Sequence[Topic]) -> DataFrame:
     def label(family: str, name: Column | str) -> Column:
         return named_struct(family=F.lit(family), topic=F.lit(name))
 
-    # Each clause is split at its first negation, into what it affirms and what it denies.
-    clauses = F.transform(F.split("note", _CLAUSE_END), lambda text: F.split(text, _NEGATION, 2))
+    def affirmed_and_denied(clause: Column) -> Column:
+        denied = F.array_join(F.regexp_extract_all(clause, F.lit(_DENIED), 0), " ")
+        return F.array(F.regexp_replace(clause, _DENIED, ""), denied)
+
+    clauses = F.transform(F.split("note", _CLAUSE_END), affirmed_and_denied)
     found = (F.when(_mentions(topic), label(topic.family, topic.name)) for topic in topics)
     affirmed = F.array_join(F.transform("clauses", lambda clause: clause[0]), " ")
     words = F.array_except(F.regexp_extract_all(affirmed, F.lit(_LONG_WORD), 0), F.lit(_FILLERS))
@@ -190,7 +200,7 @@ def _mentions(topic: Topic) -> Column:
         found = has(clause[0], topic.words)
         if topic.context:
             found &= has(clause[0], topic.context)
-        return found | has(F.get(clause, 1), topic.denied) if topic.denied else found
+        return found | has(clause[1], topic.denied) if topic.denied else found
 
     return F.exists("clauses", in_clause)
 

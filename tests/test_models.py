@@ -225,6 +225,21 @@ def test_note_topics_heed_negation_word_ends_and_order_and_learn_new_words(spark
     assert_same_rows(topics.select("topic", "specimens"), expected.items())
 
 
+def test_a_negation_ends_at_and_and_free_negates_the_word_before_it(spark):
+    phrases = {
+        "bubble-free": "unclassified",
+        "pinhole free": "unclassified",
+        "free of gels and bubbles": "unclassified",
+        "no bubbles and slipped in the grips": "slipped in the grips",
+        "slipped free": "slipped in the grips",
+        "not tacky and not aligned": "misaligned",
+    }
+    rows = [specimen(notes=note) for i, note in enumerate(phrases) for _ in range(2**i)]
+    topics = notes.relate_notes_to_strength(results_frame(spark, rows))
+    expected = Counter(phrases[row["notes"]] for row in rows)
+    assert_same_rows(topics.select("topic", "specimens"), expected.items())
+
+
 def test_every_recurring_word_can_become_a_topic(spark):
     # These words are made up for the test, so that they match no listed topic.
     words = [f"mark{a}{b}" for a in "abcde" for b in "abcdefgh"]
