@@ -67,7 +67,7 @@ def fit_groups(
         keys,
         array_values,
         small=lambda values: _fit_in_arrays(values, keys, model),
-        large=lambda values, salting: _fit_in_passes(values, salting, model),
+        large=lambda values, salting: _fit_in_passes(materialize(values), salting, model),
     )
     return states.select(*keys, F.inline(F.array("state")))
 

@@ -18,13 +18,12 @@ def by_group_size(
 ) -> DataFrame:
     """Apply `small` to the rows of groups with at most `limit` rows, and `large` to all others.
 
-    So `small` may gather a group in a window or an array, which takes a single shuffle. The rows
-    for `large` are stored first, so that it can go over them several times. Both steps must give
-    the same exact result, so the limit only bounds a task's memory. The plan is the same whether or
-    not there is a large group.
+    So `small` may gather a group in a window or an array, which takes a single shuffle. Both steps
+    must give the same exact result, so the limit only bounds a task's memory. The plan is the same
+    whether or not there is a large group; without one, Spark prunes that side as it runs.
     """
     large_groups = materialize(rows.groupBy(*keys).count().where(F.col("count") > limit))
     salting = Salting.from_counts(large_groups, keys, "count")
     return small(salting.join(rows, large_groups, "left_anti")).unionByName(
-        large(materialize(salting.join(rows, large_groups, "left_semi")), salting)
+        large(salting.join(rows, large_groups, "left_semi"), salting)
     )

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from gaugebook.distributed.groups import by_group_size
 from gaugebook.distributed.joins import Salting
 from gaugebook.distributed.sketches import for_sketching
-from gaugebook.folders import materialize
 
 # A group of up to this many rows is sorted in one task, and a larger one is spread over many.
 SORTABLE_ROWS = 100_000
@@ -78,9 +77,7 @@ def with_medians(
         middle = {"lower": Percentile("_value", 50), "upper": Percentile("_value", 50, upper=True)}
         for name, value in values.items():
             middles = _narrow_down(large.withColumn("_value", value), salting, middle, sortable)
-            medians = materialize(
-                middles.selectExpr(*keys, "n", f"lower / 2 + upper / 2 AS {name}")
-            )
+            medians = middles.selectExpr(*keys, "n", f"lower / 2 + upper / 2 AS {name}")
             large = salting.join(large.drop("n"), medians)
         return large
 
@@ -94,6 +91,7 @@ def _narrow_down(
 
     A sketch gives a narrow band that surely holds the percentile. Clamping all values to the band
     moves none inside it, and collapses the others into its two ends. What is left is easily sorted.
+    Any such band gives the same result, so it does no harm if a retried task sketches another.
     """
     keys, margin = salting.keys, 2 / _SKETCH_ACCURACY + 2 / min_size
 
@@ -102,7 +100,7 @@ def _narrow_down(
         ends = [max(0.0, fraction - margin), min(1.0, fraction + margin)]
         return F.percentile_approx(percentile.column, ends, _SKETCH_ACCURACY)
 
-    bands = materialize(
+    bands = (
         for_sketching(rows)
         .groupBy(*keys)
         .agg(F.count("*").alias("n"), *(band(wanted[name]).alias(f"_{name}") for name in wanted))
