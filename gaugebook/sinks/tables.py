@@ -123,8 +123,9 @@ class ParquetTable:
         schema: StructType | None = SPECIMEN_RESULTS,
         origin: ParquetTable | None = None,
     ) -> None:
-        self.folder = Folder(spark, path).qualified()
+        self.folder = Folder(spark, path)
         self.log = TableLog(self.folder / "_log")
+        self._root = self.folder.qualified()
         self._lease = Lease(self.folder / "_lease")
         self._schema = schema
         self._origin = origin
@@ -168,7 +169,7 @@ class ParquetTable:
         if files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)
         patches = [start.path_of(name) for name in _outside_location(start.version)]
-        rows = reader.parquet(_pattern([self._location_of(start.version).path, *patches]))
+        rows = reader.parquet(_pattern([start.path_of(start.version.location), *patches]))
         if self.folder.is_file():
             return rows
         if start.version.replaced:
@@ -277,7 +278,7 @@ class ParquetTable:
     def _unlogged(self, version: Version) -> frozenset[str]:
         """The files in the folder for appends that the version does not know."""
         if self.folder.is_file():
-            return frozenset([self.folder.path])
+            return frozenset([self._root.path])
         found = (version.location + name for name in self._location_of(version).data_files())
         return frozenset(found) - version.files - version.replaced
 
@@ -292,7 +293,7 @@ class ParquetTable:
         return self.folder / version.location.rstrip("/") if version.location else self.folder
 
     def _view(self, version: Version) -> Snapshot:
-        return Snapshot(self.folder, version, self._schema)
+        return Snapshot(self._root, version, self._schema)
 
 
 class CatalogTable:

@@ -99,7 +99,7 @@ def replicate(
     def applied() -> int | None:
         """The copy's version, once it has caught up with changes recorded just before a stop."""
         log, done = recorded(), copied()
-        if (last := max(map(int, log.keys()), default=None)) != done:
+        if (last := max(map(int, log.keys()), default=None)) not in (None, done):
             pending = log.read().where(F.col("version_no") > (-1 if done is None else done))
             _apply_to_copy(copy, pending, table.snapshot(last))
         return last
