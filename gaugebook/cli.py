@@ -178,6 +178,11 @@ def releasable(spark: SparkSession, args: Namespace) -> DataFrame:
     return retirement.releasable(_bucket(spark, args), retirement.ColdStore(spark, args.cold))
 
 
+def versions(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the versions of the results table, newest first."""
+    return _versioned_results(spark, args).log.history().orderBy("version_no", ascending=False)
+
+
 def replicate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a copy of the results table equal to it, and list the inserts and deletes."""
     table, copy = _versioned_results(spark, args), _target(spark, args)
@@ -254,6 +259,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame], tuple[str, ...]]
     migrate: (*_INGESTION, "--add-column", "--rename-header", "--inventory"),
     retire: (*_BUCKET, "--results", "--cold", "--before", "--inventory"),
     releasable: (*_BUCKET, "--cold"),
+    versions: ("--results",),
     replicate: (*_REWRITE, "--from-version", "--every"),
     explain: (*_BUCKET, "--target", "--inventory"),
     publish: (*_REWRITE, "--quarantine"),

@@ -9,7 +9,6 @@ from gaugebook.distributed.joins import lookup_join
 from gaugebook.folders import materialize_and_measure, release
 from gaugebook.functions.text import canonical
 from gaugebook.plans.maintenance import distinct_specimens
-from gaugebook.schema import SPECIMEN_RESULTS
 from gaugebook.sinks.tables import ParquetTable, scratch_table
 from gaugebook.sources import lab
 
@@ -24,7 +23,7 @@ def curate(results: DataFrame, curated: ParquetTable, quarantine: ParquetTable)
     `entered_pellet_id` keeps what was typed. `curated` is published only if the two add up.
     """
     judged = distinct_specimens(results).select(
-        *SPECIMEN_RESULTS.names,
+        *results.drop("copies").columns,
         F.col("pellet_id").alias("entered_pellet_id"),
         broken_rules().alias("broken_rules"),
     )
