@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugebook.distributed.joins import Salting
-from gaugebook.distributed.running import numbered, with_running
+from gaugebook.distributed.running import with_running
 from gaugebook.folders import materialize, release
 from gaugebook.frames import compute_once, join_null_safe
 from gaugebook.functions.text import is_blank
@@ -29,7 +29,8 @@ def deduplicate_lines(docs: DataFrame, min_chars: int = 1) -> DataFrame:
     """One row per input row: doc_id, the remaining `text`, n_lines, n_deleted_lines, deleted_runs.
 
     A null text stays null and has no lines; a text that loses every line becomes empty. Rows that
-    are equal in doc_id and text are one document, and all get its result.
+    are equal in doc_id and text are one document, and all get its result. Texts, lines and runs may
+    have any length. An empty table gives no rows, and other columns are ignored.
     """
     edited = _without_later_copies(docs.select("doc_id", "text"), min_chars)
     return edited.select("doc_id", "text", "n_lines", "n_deleted_lines", "deleted_runs")
@@ -39,7 +40,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 1) -> DataFrame:
     """The rows with all their columns and the text that `deduplicate_lines` leaves them.
 
     A row goes if its deletions leave only white space. Where there is an integer column `n_chars`,
-    it is set to the new length of each edited text.
+    it is set to the new length of each edited text. Other columns come through, whatever their
+    names.
     """
     length_type = dict(docs.dtypes).get("n_chars")
     lengths = ["n_chars"] if length_type in ("int", "bigint") else []
@@ -147,7 +149,9 @@ def _repeated_stretches(docs: DataFrame, min_chars: int) -> DataFrame:
         )
         .where("holds_run")
     )
-    stretches = materialize(numbered(placed, "position", *document_order, "line"))
+    # A document must stay in one partition for its lines to get consecutive positions.
+    in_order = placed.sortWithinPartitions(*document_order, "line")
+    stretches = materialize(in_order.withColumn("position", F.monotonically_increasing_id()))
     release(lines, symbols)
     return stretches
 
