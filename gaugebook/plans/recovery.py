@@ -12,15 +12,15 @@ from gaugebook.operators.extraction import SPECIMEN_SOURCES, select_records, spe
 from gaugebook.operators.validation import specimen_count
 from gaugebook.plans.ingestion import Ingestion
 from gaugebook.schema import UNDATED_COLUMNS
-from gaugebook.sources.reports import list_waiting, list_zone
+from gaugebook.sources.reports import hash_reports, list_waiting, list_zone
 
 
 def resume_interrupted(ingestion: Ingestion, inventory: DataFrame | None = None) -> DataFrame:
     """Drain an inbox of which some files were loaded but not moved, with no journal to say which.
 
-    A file that the table has loaded since its upload is only moved, and not even downloaded. The
-    others are loaded or quarantined as usual. Returns each file's `action` and outcome, and the
-    `table_rows` that carry its name afterwards.
+    A file that the table has loaded since its upload is not parsed, but only hashed, so that its
+    move can be verified. The others are loaded or quarantined as usual. Returns each file's
+    `action` and outcome, and the `table_rows` that carry its name afterwards.
     """
     ingestion.recover()
     last_loads = (
@@ -36,7 +36,8 @@ def resume_interrupted(ingestion: Ingestion, inventory: DataFrame | None = None)
 
     def read_unstored(objects: DataFrame) -> DataFrame:
         reports = ingestion.read(objects.where("NOT stored"))
-        return reports.unionByName(objects.where("stored"), allowMissingColumns=True)
+        stored = hash_reports(objects.where("stored"), ingestion.bucket)
+        return reports.unionByName(stored, allowMissingColumns=True)
 
     outcomes = ingestion.drain(waiting, read_unstored, keep="stored boolean")
     action = (

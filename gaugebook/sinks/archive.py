@@ -63,8 +63,9 @@ def archive_files(
     during the move.
 
     An upload is known by its `version`. A store that copies gives it a new one; then it is known by
-    its `sha256`, or by its size if it was never read. Pass `verify=False` if others may write to
-    the new names, and `is_replay=False` if those have only just been found free.
+    its `sha256`. One that has none could not be read, and must arrive unreadable and of its size.
+    Pass `verify=False` if others may write to the new names, and `is_replay=False` if those have
+    only just been found free.
     """
     inputs = ["source_file", "version", "sha256", "stored_as"]
     move, arrived = partial(_move, is_replay=is_replay, verify=verify), F.col("arrived")
@@ -137,7 +138,12 @@ def _is_upload(client: BucketClient, moved: Entry, version: str, sha256: str | N
         return True
     if size_in(moved.version) != size_in(version):
         return False
-    return sha256 is None or hashlib.sha256(client.read(moved.name)).hexdigest() == sha256
+    try:
+        return hashlib.sha256(client.read(moved.name)).hexdigest() == sha256
+    except OSError:
+        if sha256 is not None:
+            raise
+        return True
 
 
 def _put_back(client: BucketClient, stray: Entry, name: str) -> None:

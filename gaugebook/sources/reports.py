@@ -99,6 +99,12 @@ def fetch_reports(objects: DataFrame, *buckets: Bucket) -> DataFrame:
     return fetched.where("NOT overtaken").drop("listed_version", "overtaken")
 
 
+def hash_reports(objects: DataFrame, *buckets: Bucket) -> DataFrame:
+    """Like `fetch_reports`, with the `sha256` of each object in the place of its content."""
+    files = fetch_reports(objects, *buckets)
+    return files.withColumn("sha256", F.sha2("content", 256)).drop("content")
+
+
 def spread_files(files: DataFrame) -> DataFrame:
     """Deal files out to all tasks, as Spark cannot see that each stands for slow requests."""
     return files.repartition(task_count(files.sparkSession), "source_file")

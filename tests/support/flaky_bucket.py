@@ -91,6 +91,11 @@ class RacingClient(BucketClient):
         super().__init__(bucket.root)
         self._bucket = bucket
 
+    def read(self, name: str) -> bytes:
+        if (content := super().read(name)) == self._bucket.unreadable:
+            raise PermissionError("locked")
+        return content
+
     def move(self, name: str, new_name: str) -> None:
         if name == self._bucket.stuck:
             raise PermissionError("stuck")
@@ -112,11 +117,15 @@ class RacingClient(BucketClient):
 
 @dataclass(frozen=True)
 class RacingBucket(Bucket):
-    """It `copies` or renames, cannot move the `stuck` file, and a task `dies_after` moving one."""
+    """It `copies` or renames, cannot move the `stuck` file, and a task `dies_after` moving one.
+
+    An object with the `unreadable` bytes cannot be read, whatever its name.
+    """
 
     copies: bool = False
     stuck: str = ""
     dies_after: str = ""
+    unreadable: bytes | None = None
 
     def connect(self) -> BucketClient:
         return RacingClient(self)

@@ -6,7 +6,17 @@ import pytest
 
 from gaugebook.plans import rollback
 from gaugebook.plans.backfill import run_backfill
-from tests.support.builders import files_under, instant, names_under, put_files, record, report
+from gaugebook.plans.recovery import resume_interrupted
+from tests.support.builders import (
+    files_under,
+    instant,
+    names_under,
+    put_files,
+    record,
+    report,
+    results_frame,
+    specimen,
+)
 from tests.support.flaky_bucket import RacingBucket
 from tests.support.jobs import Stop, loaded, stop_in
 
@@ -39,6 +49,28 @@ def test_an_upload_during_the_move_is_loaded_once(ingestion, root, copies, dies)
     assert files_under(root) == archived
 
 
+@either_store
+def test_an_upload_of_equal_size_over_a_file_that_is_only_moved(spark, ingestion, root, copies):
+    ingestion.bucket, names = RacingBucket(str(root), copies=copies), ["inbox/a.csv", "inbox/b.csv"]
+    put_files(root, dict.fromkeys(names, FIRST), updated_at=instant())
+    put_files(root, {"before/inbox/a.csv": SECOND})
+    ingestion.results.append(results_frame(spark, [specimen(source_file=name) for name in names]))
+
+    assert {row.action for row in resume_interrupted(ingestion).collect()} == {"move_only"}
+    assert files_under(root) == {"inbox/a.csv": SECOND, "processed/b.csv": FIRST}
+    run_backfill(ingestion)
+    assert loaded(ingestion) == [("inbox/a.csv", 1), ("inbox/a.csv", 2), ("inbox/b.csv", 1)]
+
+
+@either_store
+def test_an_upload_of_equal_size_over_an_unreadable_file(ingestion, root, copies):
+    ingestion.bucket = RacingBucket(str(root), copies=copies, unreadable=FIRST)
+    put_files(root, {"inbox/a.csv": FIRST, "inbox/b.csv": FIRST}, updated_at=instant())
+    put_files(root, {"before/inbox/a.csv": SECOND})
+    run_backfill(ingestion)
+    assert files_under(root) == {"inbox/a.csv": SECOND, "failed/b.csv": FIRST}
+
+
 def test_a_third_upload_is_not_overwritten_by_putting_the_second_back(ingestion, root):
     ingestion.bucket = RacingBucket(str(root))
     put_files(root, {"inbox/a.csv": FIRST}, updated_at=instant())
