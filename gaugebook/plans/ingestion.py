@@ -59,6 +59,9 @@ _INVALID_NOTICES = "invalid_notices"
 # Up to so many names go into the scan of past outcomes as a filter, which lets it skip files.
 _NAMES_PER_FILTER = 200
 
+# So many of a batch's rejected files are named in the log. The outcomes have all of them.
+_REJECTIONS_LOGGED = 100
+
 
 class Ingestion:
     """A bucket, the results table that its reports go to, and the journal of their batches.
@@ -232,8 +235,11 @@ class Ingestion:
         counts = self._counts.append(batch.name, counts)
         if logger.isEnabledFor(logging.INFO):
             failures = outcomes.where("status = 'failed'").select(*_FILE, outcome, "error_detail")
-            for failure in failures.toLocalIterator():
+            first = failures.orderBy(_FILE).take(_REJECTIONS_LOGGED + 1)
+            for failure in first[:_REJECTIONS_LOGGED]:
                 logger.info("Rejected %s/%s with %s: %s", *failure)
+            if len(first) > _REJECTIONS_LOGGED:
+                logger.info("Batch %s rejected more files; its outcomes list them", batch.name)
             for count in counts.drop("processed_at").toLocalIterator():
                 logger.info("Batch %s, bucket %s, %s: %d files, %d rows", batch.name, *count)
 

@@ -107,3 +107,14 @@ def test_failures_are_warned_of_without_a_table_for_them(ingestion, root, delive
     deliver(2, ("lab", "inbox/bad.csv"), ("lab", None), ("", "x"))
     (warning,) = caplog.messages
     assert warning.endswith(": 2 invalid notices, 1 failed files")
+
+
+def test_the_log_names_few_rejections_and_the_journal_all(ingestion, root, monkeypatch, caplog):
+    monkeypatch.setattr("gaugebook.plans.ingestion._REJECTIONS_LOGGED", 2)
+    put_files(root, {f"inbox/{n}.csv": b"" for n in range(5)})
+    with caplog.at_level(logging.INFO, "gaugebook"):
+        run_backfill(ingestion)
+    named = [log.args[1] for log in caplog.records if log.msg.startswith("Rejected")]
+    assert named == ["inbox/0.csv", "inbox/1.csv"]
+    assert "rejected more files" in caplog.text and "TOO_SHORT: 5 files" in caplog.text
+    assert ingestion.outcomes().where("error_code = 'TOO_SHORT'").count() == 5
