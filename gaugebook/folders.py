@@ -140,6 +140,8 @@ class Workspace(Folder):
         """Remove the folder now."""
         filesystem, path = self._resolved
         filesystem.delete(path, True)
+        # Otherwise a stream would remember the scratch folders of all its triggers until it ends.
+        filesystem.cancelDeleteOnExit(path)
 
     def discard_on_exit(self) -> None:
         """Remove the folder when the application ends."""

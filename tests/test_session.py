@@ -6,7 +6,14 @@ import pytest
 
 from gaugebook.audits.backlog import validate_reports
 from gaugebook.audits.ingest_log import ingest_daily_health, ingest_failure_streaks
-from gaugebook.folders import CHECKPOINT_DIR, Folder, materialize, release, shared_folder
+from gaugebook.folders import (
+    CHECKPOINT_DIR,
+    Folder,
+    materialize,
+    release,
+    scratch_folder,
+    shared_folder,
+)
 from gaugebook.plans.extract import extract_specimens_inferred_dates
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.settings import settings
@@ -58,3 +65,11 @@ def test_results_do_not_depend_on_session_settings(spark, odd_data, query):
     usual = rows_of(query(spark, odd_data.path).drop("processed_at"))
     with settings(spark, OTHER_SESSION):
         assert_same_rows(query(spark, odd_data.path).drop("processed_at"), usual)
+
+
+def test_a_discarded_scratch_folder_is_not_remembered_until_the_end(spark):
+    kept, discarded = scratch_folder(spark, "kept"), scratch_folder(spark, "discarded")
+    discarded.discard()
+    places = kept._resolved, discarded._resolved
+    assert [filesystem.cancelDeleteOnExit(path) for filesystem, path in places] == [True, False]
+    kept.discard()
