@@ -23,6 +23,7 @@ from gaugebook.plans.restoration import restore_specimens
 from gaugebook.plans.rollback import roll_back
 from gaugebook.schema import ARRIVAL_EVENTS, BUCKET_OBJECTS, INGEST_LOG, SPECIMEN_RESULTS
 from gaugebook.session import build_session
+from gaugebook.sinks.connectors import ConnectorTable
 from gaugebook.sinks.dead_letters import DeadLetters
 from gaugebook.sinks.tables import CatalogTable, ParquetTable, Table
 from gaugebook.sources.bucket import Bucket
@@ -54,7 +55,10 @@ _OPTIONS = {
     "--watch": dict(default=DEFAULT_ZONES.watch, help="the prefix under which reports wait"),
     "--processed": dict(default=DEFAULT_ZONES.processed, help="the prefix of the archive"),
     "--failed": dict(default=DEFAULT_ZONES.failed, help="the prefix of the quarantine"),
-    "--results": dict(required=True, help="the results table: a folder, or table:NAME"),
+    "--results": dict(required=True, help="the results: a folder, table:NAME or connector:SOURCE"),
+    "--results-option": dict(
+        nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="for that connector"
+    ),
     "--journal": dict(required=True, help="a folder that all jobs on this inbox share"),
     "--files-per-batch": dict(type=int, default=FILES_PER_BATCH, help="the most in one commit"),
     "--dead-letters": dict(help="the folder of a table for invalid notices and failed files"),
@@ -85,10 +89,11 @@ _OPTIONS = {
 }
 _ZONES = ("--watch", "--processed", "--failed")
 _BUCKET = ("--bucket", "--bucket-name", *_ZONES)
-_INGESTION = (*_BUCKET, "--results", "--journal")
+_RESULTS = ("--results", "--results-option")
+_INGESTION = (*_BUCKET, *_RESULTS, "--journal")
 _BATCHES = (*_INGESTION, "--files-per-batch", "--dead-letters")
 _STREAM = ("--source", "--format", "--files-per-trigger", "--every")
-_REWRITE = ("--results", "--target")
+_REWRITE = (*_RESULTS, "--target")
 
 
 def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -257,7 +262,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame], tuple[str, ...]]
     restore: (*_BUCKET, *_REWRITE, "--log", "--inventory"),
     rollback: (*_INGESTION, "--since"),
     migrate: (*_INGESTION, "--add-column", "--rename-header", "--inventory"),
-    retire: (*_BUCKET, "--results", "--cold", "--before", "--inventory"),
+    retire: (*_BUCKET, *_RESULTS, "--cold", "--before", "--inventory"),
     releasable: (*_BUCKET, "--cold"),
     versions: ("--results",),
     replicate: (*_REWRITE, "--from-version", "--every"),
@@ -267,7 +272,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame], tuple[str, ...]]
     compact: _REWRITE,
     history: _REWRITE,
     monitor: ("monitor", *_STREAM, "--target", "--follow-changes"),
-    alerts: (*_STREAM, *_ZONES, "--results", "--target"),
+    alerts: (*_STREAM, *_ZONES, *_RESULTS, "--target"),
     query: ("name", "--data"),
 }
 
@@ -316,6 +321,9 @@ def _archived(spark: SparkSession, args: Namespace) -> DataFrame:
 def _results(spark: SparkSession, args: Namespace) -> Table:
     if args.results.startswith("table:"):
         return CatalogTable(spark, args.results.removeprefix("table:"))
+    if args.results.startswith("connector:"):
+        source = args.results.removeprefix("connector:")
+        return ConnectorTable(spark, source, dict(args.results_option))
     return ParquetTable(spark, args.results)
 
 
@@ -332,7 +340,8 @@ def _source(spark: SparkSession, args: Namespace, schema: StructType) -> DataFra
 
 def _is_in_place(spark: SparkSession, args: Namespace) -> bool:
     target, results = (Folder(spark, path.rstrip("/")) for path in (args.target, args.results))
-    return not args.results.startswith("table:") and target.qualified() == results.qualified()
+    is_folder = not args.results.startswith(("table:", "connector:"))
+    return is_folder and target.qualified() == results.qualified()
 
 
 def _successor(spark: SparkSession, args: Namespace) -> ParquetTable:
@@ -361,6 +370,8 @@ def _ingestion(spark: SparkSession, args: Namespace) -> Ingestion:
     if "files_per_batch" in args:
         ingestion.files_per_batch = args.files_per_batch
         ingestion.dead_letters = args.dead_letters and DeadLetters(spark, args.dead_letters)
+        if isinstance(results, ConnectorTable):
+            results.create()
     return ingestion
 
 
