@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gaugebook.audits.backlog import record_rejections
+from gaugebook.audits.custody import verify_archive
 from gaugebook.catalog import find_queries
 from gaugebook.folders import Folder
 from gaugebook.layout import DEFAULT_ZONES, DateMode, TemplateChange, Zones
@@ -74,6 +75,7 @@ _OPTIONS = {
     "--since": dict(required=True, type=_instant, help="an ISO time; UTC by default"),
     "--before": dict(required=True, type=_instant, help="an ISO time; UTC by default"),
     "--cold": dict(required=True, help="the folder of the table of retired reports"),
+    "--retired-to": dict(help="the folder of retired reports, which then do not count as missing"),
     "--follow-changes": dict(action="store_true", help="go on when the table is changed in place"),
     "--from-version": dict(type=int, help="replay the changes from this version of the table on"),
     "--add-column": dict(
@@ -183,6 +185,13 @@ def releasable(spark: SparkSession, args: Namespace) -> DataFrame:
     return retirement.releasable(_bucket(spark, args), retirement.ColdStore(spark, args.cold))
 
 
+def verify(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the archived and quarantined reports that are not as ingestion left them."""
+    cold = retirement.ColdStore(spark, args.retired_to) if args.retired_to else None
+    verdicts = verify_archive(_ingestion(spark, args), cold, _inventory(spark, args))
+    return verdicts.where("verdict NOT IN ('intact', 'retired')")
+
+
 def versions(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the versions of the results table, newest first."""
     return _versioned_results(spark, args).log.history().orderBy("version_no", ascending=False)
@@ -264,6 +273,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame], tuple[str, ...]]
     migrate: (*_INGESTION, "--add-column", "--rename-header", "--inventory"),
     retire: (*_BUCKET, *_RESULTS, "--cold", "--before", "--inventory"),
     releasable: (*_BUCKET, "--cold"),
+    verify: (*_INGESTION, "--other-bucket", "--retired-to", "--inventory"),
     versions: ("--results",),
     replicate: (*_REWRITE, "--from-version", "--every"),
     explain: (*_BUCKET, "--target", "--inventory"),

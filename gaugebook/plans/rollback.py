@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gaugebook.distributed.joins import lookup_join
 from gaugebook.folders import materialize
+from gaugebook.frames import union_all
 from gaugebook.functions.names import base_name
 from gaugebook.layout import DateMode
 from gaugebook.operators.extraction import extract_specimens
@@ -63,6 +64,17 @@ def past_rollbacks(ingestion: Ingestion) -> DataFrame:
     return _outcome_log(ingestion).read()
 
 
+def vacated_names(ingestion: Ingestion) -> DataFrame:
+    """Each `name` in the archive whose report a rollback took back, with its `planned_at`."""
+    outcomes = _outcome_log(ingestion)
+    vacated = [ingestion.spark.createDataFrame([], "name string, planned_at timestamp").limit(0)]
+    for plan in outcomes.paths():
+        moved = outcomes.read([plan]).where("moved_to IS NOT NULL")
+        planned_at = F.timestamp_micros(F.lit(int(plan) // 1_000)).alias("planned_at")
+        vacated.append(moved.select(F.col("archive").alias("name"), planned_at))
+    return union_all(vacated)
+
+
 def _unfinished(plans: Parts, outcomes: Parts) -> list[str]:
     """The plans without an outcome, or with a move that failed, oldest first."""
     recorded = outcomes.paths()
