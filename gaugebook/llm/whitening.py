@@ -12,6 +12,7 @@ columns are ignored whatever their names. An empty table gives no components and
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -19,16 +20,17 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from gaugebook.folders import materialize_and_measure, release
+from gaugebook.folders import Folder, materialize_and_measure, release
 from gaugebook.llm.bidiagonal import Bidiagonal
 
 FACTORS_PER_MERGE = 16
 
 _BLOCK_ROWS = 2_048
+_MODEL_FILE = "whitening.json"
 
 
 @dataclass(frozen=True)
@@ -51,6 +53,29 @@ class Whitening:
         """The whitened coordinates of each row."""
         return (vectors - self.mean) @ self.directions / self.spreads
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the transform in a folder, so that later jobs put their vectors in the same space.
+
+        It appears in one step. A folder that has one is refused, as stored vectors depend on it.
+        """
+        folder = Folder(spark, path)
+        if (folder / _MODEL_FILE).exists():
+            raise FileExistsError(f"{path} already holds a whitening")
+        fields = {name: np.asarray(value).tolist() for name, value in vars(self).items()}
+        draft = folder.make_workspace("_draft")
+        draft.write_text(_MODEL_FILE, json.dumps(fields))
+        draft.move_files([_MODEL_FILE], folder)
+        draft.discard()
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Whitening:
+        """The transform that `save` kept, to the last bit."""
+        fields = json.loads(Folder(spark, path).read_text(_MODEL_FILE))
+        count = fields.pop("count")
+        arrays = {name: np.array(values) for name, values in fields.items()}
+        shape = len(arrays["mean"]), len(arrays["spreads"])
+        return cls(count, **arrays | {"directions": arrays["directions"].reshape(shape)})
+
 
 def fit_whitening(vectors: DataFrame, components: int | None = None) -> Whitening:
     """Fit the first `components`, or all, on every usable vector, in two passes.
@@ -75,7 +100,10 @@ def fit_whitening(vectors: DataFrame, components: int | None = None) -> Whitenin
 
 
 def whiten(vectors: DataFrame, model: Whitening) -> DataFrame:
-    """The vec_id and the whitened `embedding` of every usable vector. Nothing is shuffled."""
+    """The vec_id and the whitened `embedding` of every usable vector.
+
+    Nothing is shuffled, and the vectors may be a stream.
+    """
     project = partial(_whitened, model=model)
     return _map_blocks(vectors, len(model.mean), project, "embedding array<double>")
 

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from gaugebook.llm import whitening
 from gaugebook.llm.bidiagonal import Bidiagonal
-from gaugebook.llm.whitening import fit_whitening, identity_error, whiten, whitening_report
+from gaugebook.llm.whitening import (
+    Whitening,
+    fit_whitening,
+    identity_error,
+    whiten,
+    whitening_report,
+)
 from tests.llm.support import CLASHING_NAMES
 
 
@@ -113,3 +119,26 @@ def test_a_deviation_beyond_64_bits_is_null_and_fractions_are_refused(spark):
     assert sorted(found) == [(0, None), (1, 4), (2, None)]
     with pytest.raises(TypeError, match="integers"):
         whitening_report(vectors_of(spark, []))
+
+
+@pytest.mark.parametrize("count", [0, 1, 40])
+def test_a_saved_transform_comes_back_exactly(spark, tmp_path, count):
+    matrix = np.random.default_rng(2).integers(0, 99, (count, 3)) + 10**12
+    model = fit_whitening(vectors_of(spark, enumerate(matrix), "long"), components=2)
+    model.save(spark, str(tmp_path))
+    for name, value in vars(Whitening.load(spark, str(tmp_path))).items():
+        np.testing.assert_array_equal(value, getattr(model, name), strict=True)
+    with pytest.raises(FileExistsError):
+        model.save(spark, str(tmp_path))
+
+
+def test_a_stream_is_whitened_like_a_table(spark, tmp_path):
+    matrix = with_singular_values([3.0, 2.0, 1.0], rows=20)
+    vectors = vectors_of(spark, enumerate(matrix)).select("vec_id", "embedding")
+    vectors.write.parquet(f"{tmp_path}/in")
+    model, arriving = fit_whitening(vectors), spark.readStream.schema(vectors.schema)
+    writer = whiten(arriving.parquet(f"{tmp_path}/in"), model).writeStream
+    writer = writer.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/progress")
+    writer.start(f"{tmp_path}/out").awaitTermination()
+    rows = sorted(spark.read.parquet(f"{tmp_path}/out").collect())
+    assert np.array([row.embedding for row in rows]) == pytest.approx(model.apply(matrix))
