@@ -10,13 +10,15 @@ shard has three files of little-endian integers without any header:
 The Parquet table `manifest` lists the shards. Its `first_token` and `first_document` are prefix
 sums that place each shard in the stream, so no task needs to know the sizes of the others. It is
 written last, and every attempt of a task has its own stem, so readers never meet a partial file.
+It also has the CRC-32 of every file, as ids without any header look valid whatever befalls them.
 """
 
 from __future__ import annotations
 
 import math
 import secrets
-from collections.abc import Iterable, Iterator
+import zlib
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
@@ -49,10 +51,14 @@ SHARD_TEXT_BYTES = 64 << 20
 MAX_SHARDS = 200_000
 
 _TOKENS_PER_BATCH = 1 << 20
+_BYTES_PER_READ = 8 << 20
+_ENDINGS = ("tokens", "offsets", "docs")
 _SHARDS = pa.schema(
     dict(shard=pa.int32(), stem=pa.string(), id_bytes=pa.int32())
     | dict.fromkeys(("documents", "null_ids", "tokens"), pa.int64())
+    | {f"{ending}_crc32": pa.int64() for ending in _ENDINGS}
 )
+_DAMAGE = pa.schema(dict(shard=pa.int32(), file=pa.string(), problem=pa.string()))
 _DOCUMENTS = pa.schema(
     dict(doc_id=pa.int64(), start=pa.int64(), n_tokens=pa.int64(), ids=pa.binary())
 )
@@ -112,10 +118,15 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     The ids come as little-endian 32-bit integers, whatever their width on disk. Each task maps one
     shard, and fails if its files do not have the sizes that the manifest states.
     """
-    folder = Folder(spark, path).qualified()
-    manifest = spark.read.parquet((folder / MANIFEST).path)
-    dealt = manifest.repartitionById(max(1, manifest.count()), "shard")
-    return dealt.mapInArrow(partial(_read, root=folder.path), from_arrow_schema(_DOCUMENTS))
+    return _map_shards(Folder(spark, path), _read, _DOCUMENTS)
+
+
+def damaged_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read every byte, as after a copy, and list each `file` of a `shard` that has a `problem`.
+
+    That is "missing", or "altered" if its CRC-32 is not the one taken when it was written.
+    """
+    return _map_shards(Folder(spark, path), _find_damage, _DAMAGE)
 
 
 class TokenFiles:
@@ -149,6 +160,16 @@ class TokenFiles:
             parts.append(_Shard(self._store, entry).tokens(*local.clip(0, entry["tokens"])))
         return np.concatenate(parts)
 
+    def origin(self, position: int) -> tuple[int | None, int]:
+        """The doc_id behind a position in the stream, and how many of its ids come before that."""
+        if not 0 <= position < self.tokens:
+            raise IndexError(f"there are {self.tokens} tokens")
+        entry = self._entries[np.searchsorted(self._first_tokens, position, "right") - 1]
+        shard, local = _Shard(self._store, entry), position - entry["first_token"]
+        starts = shard.offsets(0, entry["documents"])
+        number = int(np.searchsorted(starts, np.uint64(local), "right")) - 1
+        return shard.doc_ids(number, number + 1)[0].as_py(), local - int(starts[number])
+
 
 @dataclass(frozen=True)
 class _Shard:
@@ -178,6 +199,25 @@ class _Shard:
             return np.frombuffer(file.read_buffer((stop - start) * kind.itemsize), kind)
 
 
+@dataclass
+class _SummedFile:
+    """A file that is being written, with the CRC-32 of its bytes so far."""
+
+    stream: pa.NativeFile
+    crc32: int = 0
+
+    def write(self, values: np.ndarray) -> None:
+        self.stream.write(values)
+        self.crc32 = zlib.crc32(values, self.crc32)
+
+
+def _map_shards(folder: Folder, visit: Callable, schema: pa.Schema) -> DataFrame:
+    """Deal the rows of the manifest out, a task for each, and `visit` them with the root."""
+    manifest = folder.spark.read.parquet((folder / MANIFEST).path)
+    dealt = manifest.repartitionById(max(1, manifest.count()), "shard")
+    return dealt.mapInArrow(partial(visit, root=folder.qualified().path), from_arrow_schema(schema))
+
+
 def _sort_key() -> Column:
     """A string that sorts like doc_id with nulls first, and then by the hash of the text."""
     unsigned_id = F.col("doc_id").bitwiseXOR(F.lit(-(2**63)))
@@ -228,9 +268,10 @@ def _write(
         stem, documents, null_ids, tokens = f"shard-{shard:06d}-{secrets.token_hex(8)}", 0, 0, 0
         store.filesystem.create_dir(store.path(""))
         with ExitStack() as stack:
-            paths = (store.path(f"{stem}.{ending}") for ending in ("tokens", "offsets", "docs"))
+            paths = (store.path(f"{stem}.{ending}") for ending in _ENDINGS)
             streams = map(store.filesystem.open_output_stream, paths)
-            token_file, offset_file, id_file = map(stack.enter_context, streams)
+            files = [_SummedFile(stack.enter_context(stream)) for stream in streams]
+            token_file, offset_file, id_file = files
             offset_file.write(np.zeros(1, "<u8"))
             for _, rows in runs:
                 data, bounds = text_bytes(rows["ids"])
@@ -240,7 +281,8 @@ def _write(
                 documents += len(rows)
                 null_ids += rows["doc_id"].null_count
                 tokens += len(data) // id_type.itemsize
-        entry = shard, stem, id_type.itemsize, documents, null_ids, tokens
+        checksums = (file.crc32 for file in files)
+        entry = shard, stem, id_type.itemsize, documents, null_ids, tokens, *checksums
         yield pa.record_batch([[value] for value in entry], schema=_SHARDS)
 
 
@@ -264,6 +306,26 @@ def _read(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBat
             yield pa.record_batch([shard.doc_ids(start, stop), *places, ids], schema=_DOCUMENTS)
 
 
+def _find_damage(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    store = BucketClient(root)
+    for entry in (entry for batch in batches for entry in batch.to_pylist()):
+        for ending in _ENDINGS:
+            file = f"{entry['stem']}.{ending}"
+            if (found := _crc32_of(store, file)) != entry[f"{ending}_crc32"]:
+                problem = "missing" if found is None else "altered"
+                yield pa.record_batch([[entry["shard"]], [file], [problem]], schema=_DAMAGE)
+
+
+def _crc32_of(store: BucketClient, name: str) -> int | None:
+    if store.stat(name).version is None:
+        return None
+    crc32 = 0
+    with store.filesystem.open_input_stream(store.path(name), compression=None) as stream:
+        while some := stream.read(_BYTES_PER_READ):
+            crc32 = zlib.crc32(some, crc32)
+    return crc32
+
+
 def _as_binary(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The bytes of the ids between each two bounds."""
     offsets = pa.py_buffer((bounds * ids.itemsize).astype(np.int64))

@@ -8,7 +8,12 @@ import pytest
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
-from gaugebook.llm.token_files import TokenFiles, read_token_files, write_token_files
+from gaugebook.llm.token_files import (
+    TokenFiles,
+    damaged_token_files,
+    read_token_files,
+    write_token_files,
+)
 from gaugebook.llm.tokenization import tokenizer_file
 from tests.llm.support import ODD_ROWS, corpus_of, prose
 
@@ -48,6 +53,9 @@ def test_the_files_hold_every_document_in_the_order_of_ids(spark, tmp_path, name
         assert np.array_equal(files.window(start, length), stream[start : start + length])
     with pytest.raises(IndexError):
         files.window(files.tokens, 1)
+    for row in read:
+        for within in (0, row.n_tokens - 1):
+            assert files.origin(row.start + within) == (row.doc_id, within)
 
 
 def test_many_copies_of_one_row_are_spread_over_shards(spark, tmp_path):
@@ -71,6 +79,21 @@ def test_leftovers_are_ignored_but_damage_and_overwriting_are_refused(spark, tmp
         read_token_files(spark, str(tmp_path)).collect()
 
 
+def test_a_flipped_bit_and_a_lost_file_are_found(spark, tmp_path):
+    docs = corpus_of(spark, [(i, prose(i, 30)) for i in range(20)])
+    manifest = write_token_files(docs, str(tmp_path), tokenizer_file(WORDS), 1, True, 1_000)
+    assert damaged_token_files(spark, str(tmp_path)).collect() == []
+
+    # The damage is made up for the test.
+    first, *_, last = sorted(manifest.collect())
+    np.memmap(tmp_path / f"{first.stem}.tokens", np.uint8)[5] ^= 1
+    (tmp_path / f"{last.stem}.docs").unlink()
+    assert sorted(damaged_token_files(spark, str(tmp_path)).collect()) == [
+        (first.shard, f"{first.stem}.tokens", "altered"),
+        (last.shard, f"{last.stem}.docs", "missing"),
+    ]
+
+
 def test_an_empty_corpus_has_no_shards(spark, tmp_path):
     manifest = write_token_files(corpus_of(spark, []), str(tmp_path), tokenizer_file(WORDS), 1)
     assert manifest.collect() == read_token_files(spark, str(tmp_path)).collect() == []
