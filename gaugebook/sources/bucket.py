@@ -19,7 +19,8 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -185,6 +186,12 @@ def size_in(version: str) -> int:
     return int(version.rpartition(":")[2])
 
 
+def written_at(version: Column | str) -> Column:
+    """When the upload that has this version was written."""
+    nanoseconds = F.substring_index(version, ":", 1).cast("long")
+    return F.timestamp_micros(F.call_function("div", nanoseconds, F.lit(1_000)))
+
+
 def _scan(folder: str) -> Iterator[os.DirEntry]:
     with suppress(FileNotFoundError, NotADirectoryError), os.scandir(folder) as found:
         yield from found

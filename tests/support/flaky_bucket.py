@@ -85,7 +85,10 @@ class CountingBucket(Bucket):
 
 
 class RacingClient(BucketClient):
-    """Files under before/ and after/ are uploaded just before and after their namesake moves."""
+    """Files under before/ and after/ are uploaded just before and after their namesake moves.
+
+    Those under during/ land between the copy and the delete.
+    """
 
     def __init__(self, bucket: "RacingBucket") -> None:
         super().__init__(bucket.root)
@@ -103,6 +106,7 @@ class RacingClient(BucketClient):
         if self._bucket.copies:
             self.filesystem.create_dir(self.path(new_name).rpartition("/")[0])
             self.filesystem.copy_file(self.path(name), self.path(new_name))
+            self._upload(f"during/{name}", name)
             self.filesystem.delete_file(self.path(name))
         else:
             super().move(name, new_name)
