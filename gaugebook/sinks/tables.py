@@ -22,7 +22,7 @@ from gaugebook.functions.clock import rig_month
 from gaugebook.layout import DEFAULT_LAYOUT, ReportLayout, TemplateChange
 from gaugebook.lease import Lease
 from gaugebook.schema import SPECIMEN_RESULTS
-from gaugebook.sinks.table_log import Operation, TableLog, Version
+from gaugebook.sinks.table_log import REWRITES, Operation, TableLog, Version
 
 TEST_MONTH = "test_month"
 DATA_FILE = "data_file"
@@ -79,6 +79,13 @@ class Snapshot:
         short_name = F.substring_index("_metadata.file_path", "/", -self._name_parts)
         return self.scan(self.version.files).select("*", short_name.alias(DATA_FILE))
 
+    def file_sizes(self, below: int) -> dict[str, int]:
+        """The bytes of each `data_file` that has fewer than these. No file is opened."""
+        reader = self.folder.spark.read.option("recursiveFileLookup", True)
+        files = reader.load(sorted(map(self.path_of, self.version.files)), "binaryFile")
+        name, size = F.substring_index("path", "/", -self._name_parts), F.col("length")
+        return dict(files.where(size < below).select(name, size).collect())
+
     def in_files(self, files: Collection[str]) -> DataFrame:
         """The rows of some `data_files`. No other file is opened."""
         return self.scan(self.full_names(files))
@@ -162,9 +169,10 @@ class ParquetTable:
         """A stream of the current rows, and then of all that are appended.
 
         It cannot take rows back. So once the table is rewritten it stops with an error, whether it
-        is running then or is restarted later. `streaming.changes` follows rewrites too.
+        is running then or is restarted later. `streaming.changes` follows rewrites too. A `merge`
+        does not stop it, as it keeps to the files that were merged.
         """
-        spark, start = self.folder.spark, self._view(self._committed())
+        spark, start = self.folder.spark, self._start_of_stream()
         reader = spark.readStream.schema(start.schema).option("recursiveFileLookup", True)
         if files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)
@@ -174,7 +182,7 @@ class ParquetTable:
             return rows
         if start.version.replaced:
             rows = _without_files(rows, map(start.path_of, start.version.replaced))
-        rewrites = self.log.stream().where(F.col("operation") != Operation.APPEND.value)
+        rewrites = self.log.stream().where(F.col("operation").isin(*map(str, REWRITES)))
         refuse = partial(_refuse_rewrites, known=start.version.number)
         return rows.union(rewrites.mapInArrow(refuse, start.schema))
 
@@ -213,7 +221,7 @@ class ParquetTable:
             check(written)
         with self._lease.held():
             before = self._adopt(self._unlogged(self._committed()))
-            _check_not_rewritten(before, base.version)
+            _check_not_rewritten(before, base.version, base.version.files)
             keeps_rows = False
             if before.files:
                 stored = self.read()
@@ -238,13 +246,24 @@ class ParquetTable:
         `properties`, which must be JSON, are noted in the same step.
         """
         location, added = self._write_aside(rows, base.is_by_month)
-        with self._lease.held():
-            before = self._adopt(self._unlogged(self._committed()))
-            _check_not_rewritten(before, base.version)
-            removed = base.full_names(files)
-            self._commit(before.then(Operation.PATCH, added, removed, properties=properties))
+        self._swap(Operation.PATCH, base, files, added, properties)
         return _read_folder(self.folder / location, rows.schema)
 
+    def merge(
+        self,
+        base: Snapshot,
+        files: Collection[str],
+        rows: DataFrame,
+        check: Callable[[DataFrame], None],
+    ) -> Version:
+        """A `patch` with just the rows of those files, unless `check` raises on the written ones.
+
+        As no row changes, streams go on, and so do patches of other files.
+        """
+        location, added = self._write_aside(rows, base.is_by_month)
+        check(_read_folder(self.folder / location, rows.schema))
+        return self._swap(Operation.MERGE, base, files, added)
+
     def adopt_files(self) -> Version:
         """Make a version of the files that other tools have put into the folder, if there are any.
 
@@ -257,6 +276,31 @@ class ParquetTable:
                 found = {name for name in found if _APPENDED not in name}
             return self._adopt(found)
 
+    def _swap(
+        self,
+        operation: Operation,
+        base: Snapshot,
+        files: Collection[str],
+        added: Iterable[str],
+        properties: Mapping[str, object] | None = None,
+    ) -> Version:
+        with self._lease.held():
+            before, removed = self._adopt(self._unlogged(self._committed())), base.full_names(files)
+            _check_not_rewritten(before, base.version, removed)
+            return self._commit(before.then(operation, added, removed, properties=properties))
+
+    def _start_of_stream(self) -> Snapshot:
+        """The last rewrite, or else the first version. Since then rows have only been appended."""
+        latest = self._committed()
+        if latest.number < 0:
+            return self._view(latest)
+        start = self._view(self.log.at(max(latest.rewritten_in, 0)))
+        merged = replace(latest, files=latest.replaced - start.version.replaced)
+        made_by_merges = set(_outside_location(merged)) - start.version.files
+        # A file stream would pass over missing files in silence, whereas planning a scan fails.
+        start.scan(merged.files - made_by_merges)
+        return start
+
     def _adopt(self, found: Collection[str]) -> Version:
         committed = self._committed()
         if committed.number < 0:
@@ -355,8 +399,9 @@ def append_results(specimens: DataFrame, table: Table, retry_of: datetime | None
     return appended.get["rows"]
 
 
-def _check_not_rewritten(current: Version, base: Version) -> None:
-    if current.rewritten_in != base.rewritten_in:
+def _check_not_rewritten(current: Version, base: Version, files: Iterable[str] = ()) -> None:
+    """A merge matters only if it took some of these `files`."""
+    if current.rewritten_in != base.rewritten_in or not current.files.issuperset(files):
         raise RuntimeError("the table was rewritten meanwhile; run the job again")
 
 
@@ -390,7 +435,8 @@ def _pattern(paths: list[str]) -> str:
     """One pattern for these files and folders, as a file stream takes no list and no plain file."""
     paths = [path.rstrip("/") for path in paths]
     parent = os.path.commonprefix(paths).rpartition("/")[0] + "/"
-    return f"{parent}{{{','.join(path.removeprefix(parent) for path in paths)}}}"
+    choices = (path.removeprefix(parent).replace(",", r"\,") for path in paths)
+    return f"{parent}{{{','.join(choices)}}}"
 
 
 def _without_files(rows: DataFrame, paths: Iterable[str]) -> DataFrame:

@@ -36,7 +36,7 @@ def table_changes(table: ParquetTable, first: int, last: int) -> DataFrame:
     newest = table.snapshot(last)
     changes = [_labelled(newest.scan([]), last)]
     for version in map(table.log.at, range(first, last + 1)):
-        if version.operation == Operation.COMPACT:
+        if version.operation in (Operation.COMPACT, Operation.MERGE):
             continue
         gained = _labelled(newest.scan(version.added), version.number)
         lost = _labelled(newest.scan(version.removed), version.number, DELETE)
