@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from gaugebook.audits.backlog import record_rejections
 from gaugebook.audits.custody import verify_archive
+from gaugebook.audits.uploads import account_for_uploads
 from gaugebook.catalog import find_queries
 from gaugebook.folders import Folder
 from gaugebook.layout import DEFAULT_ZONES, DateMode, TemplateChange, Zones
@@ -22,6 +23,7 @@ from gaugebook.plans.ingestion import FILES_PER_BATCH, Ingestion
 from gaugebook.plans.migration import migrate_from_archive
 from gaugebook.plans.restoration import restore_specimens
 from gaugebook.plans.rollback import roll_back
+from gaugebook.plans.small_files import SMALL_FILE_BYTES, merge_small_files
 from gaugebook.schema import ARRIVAL_EVENTS, BUCKET_OBJECTS, INGEST_LOG, SPECIMEN_RESULTS
 from gaugebook.session import build_session
 from gaugebook.sinks.connectors import ConnectorTable
@@ -76,6 +78,7 @@ _OPTIONS = {
     "--before": dict(required=True, type=_instant, help="an ISO time; UTC by default"),
     "--cold": dict(required=True, help="the folder of the table of retired reports"),
     "--retired-to": dict(help="the folder of retired reports, which then do not count as missing"),
+    "--small-bytes": dict(type=int, default=SMALL_FILE_BYTES, help="merge files below this size"),
     "--follow-changes": dict(action="store_true", help="go on when the table is changed in place"),
     "--from-version": dict(type=int, help="replay the changes from this version of the table on"),
     "--add-column": dict(
@@ -192,6 +195,13 @@ def verify(spark: SparkSession, args: Namespace) -> DataFrame:
     return verdicts.where("verdict NOT IN ('intact', 'retired')")
 
 
+def unread(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the announced uploads that were replaced or removed before ingestion read them."""
+    events = spark.read.load(args.source, args.format, ARRIVAL_EVENTS)
+    fates = account_for_uploads(_ingestion(spark, args), events)
+    return fates.where("fate IN ('superseded', 'vanished')")
+
+
 def versions(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the versions of the results table, newest first."""
     return _versioned_results(spark, args).log.history().orderBy("version_no", ascending=False)
@@ -225,6 +235,11 @@ def compact(spark: SparkSession, args: Namespace) -> DataFrame:
     return maintenance.compact_by_month(_results(spark, args).read(), _successor(spark, args))
 
 
+def merge(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the small data files of the results table, while ingestion goes on."""
+    return merge_small_files(_versioned_results(spark, args), args.small_bytes)
+
+
 def history(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the versions of every specimen."""
     return write_revision_history(_results(spark, args).read(), _target(spark, args))
@@ -274,12 +289,14 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame], tuple[str, ...]]
     retire: (*_BUCKET, *_RESULTS, "--cold", "--before", "--inventory"),
     releasable: (*_BUCKET, "--cold"),
     verify: (*_INGESTION, "--other-bucket", "--retired-to", "--inventory"),
+    unread: (*_INGESTION, "--other-bucket", "--source", "--format"),
     versions: ("--results",),
     replicate: (*_REWRITE, "--from-version", "--every"),
     explain: (*_BUCKET, "--target", "--inventory"),
     publish: (*_REWRITE, "--quarantine"),
     deduplicate: _REWRITE,
     compact: _REWRITE,
+    merge: ("--results", "--small-bytes"),
     history: _REWRITE,
     monitor: ("monitor", *_STREAM, "--target", "--follow-changes"),
     alerts: (*_STREAM, *_ZONES, *_RESULTS, "--target"),
