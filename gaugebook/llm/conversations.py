@@ -10,7 +10,8 @@ Only a role's initial matters. A turn has at most one fault, the first of these
 
 Repairs are planned on digests and symbols, once for all conversations of the same shape. The texts
 are shuffled once, turn by turn, to apply the plans. No task holds the texts of a conversation: of
-a very long one, only its signature and its plan must fit, which have one entry per turn.
+a very long one, only its signature and its audit must fit, which have a letter per turn or edit.
+All tasks share the work of applying that audit.
 """
 
 import hashlib
@@ -21,7 +22,7 @@ from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
@@ -32,6 +33,7 @@ from gaugebook.frames import join_null_safe
 from gaugebook.llm.repair_automaton import (
     ASSISTANT,
     DELETE,
+    INSERT,
     KEEP,
     OTHER,
     SYSTEM,
@@ -40,14 +42,16 @@ from gaugebook.llm.repair_automaton import (
     EditCosts,
     RepairAutomaton,
 )
+from gaugebook.session import task_count
 
 FAULTS = ("blank", "duplicate", "truncated")
 
 _NO_FAULT = "-"
 _TURNS_PER_SEGMENT = 4_096
 _ROWS_PER_BATCH = 10_000
+_SEGMENT = pa.struct(dict(first_position=pa.int64(), first_turn=pa.int64(), edits=pa.string()))
 _PLANS = pa.schema(
-    dict(signature=pa.string(), cost=pa.int64(), audit=pa.string(), sources=pa.list_(pa.int64()))
+    dict(signature=pa.string(), cost=pa.int64(), turns=pa.int64(), segments=pa.list_(_SEGMENT))
 )
 
 
@@ -86,12 +90,15 @@ def repair_conversations(
     salting = Salting.from_counts(signatures, ["signature"], "count")
     planned = materialize(salting.join(shapes, plan_repairs(signatures, costs)))
     release(shapes, signatures)
-    report = planned.select("conv_id", "gaps", *FAULTS, "illegal", "cost", "audit")
+    audit = F.array_join("segments.edits", "").alias("audit")
+    report = planned.select("conv_id", "gaps", *FAULTS, "illegal", "cost", audit)
     return Repair(report, _apply_plans(planned, placed, rows))
 
 
 def plan_repairs(signatures: DataFrame, costs: EditCosts = EditCosts()) -> DataFrame:
-    """The cost, audit and sources of each distinct `signature`.
+    """For each distinct `signature`: its cost, the `turns` it ends up with, and its audit.
+
+    The audit comes in `segments` of `edits`, each with the old and new turns that lie before it.
 
     Sorting by the reversed signature gives each task one branch of the automaton. Only the nodes on
     the one path at which two branches meet are computed by both.
@@ -100,6 +107,31 @@ def plan_repairs(signatures: DataFrame, costs: EditCosts = EditCosts()) -> DataF
     return ordered.mapInArrow(partial(_plan_branch, costs=costs), from_arrow_schema(_PLANS))
 
 
+def repair_steps(plans: DataFrame) -> DataFrame:
+    """A row per `new_turn` of each conv_id, with its `edit`, `due_role` and old `position`, if any.
+
+    Segments are dealt out before they become rows, so no task unfolds a whole long conversation.
+    """
+    segment, edit = ["conv_id", "first_position", "first_turn"], F.col("edit")
+    earlier = Window.partitionBy(segment).orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+    read, written = (F.count_if(edit != skipped).over(earlier) for skipped in (INSERT, DELETE))
+    return (
+        plans.select("conv_id", "turns", F.inline("segments"))
+        .repartition(task_count(plans.sparkSession), *segment)
+        .select(*segment, "turns", F.posexplode(F.split("edits", "")).alias("step", "edit"))
+        .withColumns({"read": read, "new_turn": F.col("first_turn") + written})
+        .where(edit != DELETE)
+        .selectExpr(
+            "conv_id",
+            "new_turn",
+            f"if(edit = '{INSERT}', NULL, first_position + read) AS position",
+            "edit",
+            # A repaired conversation ends with the assistant.
+            "if((turns - new_turn) % 2 = 1, 'assistant', 'user') AS due_role",
+        )
+    )
+
+
 def with_transcript_digests(repair: Repair) -> DataFrame:
     """The report with `repaired_sha256`: the hash of the repaired "role:text" lines, joined by LF.
 
@@ -181,19 +213,6 @@ def _shapes(marked: DataFrame, expected: DataFrame | None) -> DataFrame:
 
 
 def _apply_plans(planned: DataFrame, placed: DataFrame, rows: DataFrame) -> DataFrame:
-    edits = F.regexp_extract_all("audit", F.lit(f"[^{DELETE}]"), 0).alias("edit")
-    steps = planned.select(
-        "conv_id",
-        F.size("sources").alias("turns"),
-        F.posexplode(F.arrays_zip("sources", edits)).alias("new_turn", "step"),
-    ).selectExpr(
-        "conv_id",
-        "bigint(new_turn) AS new_turn",
-        "step.sources AS position",
-        "step.edit",
-        # A repaired conversation ends with the assistant.
-        "if((turns - new_turn) % 2 = 1, 'assistant', 'user') AS due_role",
-    )
     # With one plain key, the join reuses the shuffle in which copies of a row are merged.
     row = F.to_json(F.struct("conv_id", "turn", "role", "digest")).alias("row")
     located = placed.select("conv_id", "position", "role", row)
@@ -201,7 +220,7 @@ def _apply_plans(planned: DataFrame, placed: DataFrame, rows: DataFrame) -> Data
     # Inserted turns get keys of their own that no text has, so that they do not share one task.
     no_row = F.to_json(F.struct("conv_id", "new_turn"))
     return (
-        join_null_safe(steps, located, ["conv_id", "position"], "left")
+        join_null_safe(repair_steps(planned), located, ["conv_id", "position"], "left")
         .withColumn("row", F.coalesce("row", no_row))
         .join(texts, "row", "left")
         .selectExpr(
@@ -218,7 +237,19 @@ def _plan_branch(batches: Iterator[pa.RecordBatch], costs: EditCosts) -> Iterato
     automaton = RepairAutomaton(costs)
     for batch in filter(len, batches):
         signatures = batch["signature"].to_pylist()
-        yield pa.record_batch([signatures, *zip(*map(automaton.plan, signatures))], schema=_PLANS)
+        plans = ((cost, *_in_segments(audit)) for cost, audit in map(automaton.plan, signatures))
+        yield pa.record_batch([signatures, *zip(*plans)], schema=_PLANS)
+
+
+def _in_segments(audit: str) -> tuple[int, list[tuple]]:
+    """The number of turns that an audit leaves, and its segments."""
+    read, written, segments = 0, 0, []
+    for start in range(0, len(audit), _TURNS_PER_SEGMENT):
+        edits = audit[start : start + _TURNS_PER_SEGMENT]
+        segments.append((read, written, edits))
+        read += len(edits) - edits.count(INSERT)
+        written += len(edits) - edits.count(DELETE)
+    return written, segments
 
 
 def _hash_transcripts(

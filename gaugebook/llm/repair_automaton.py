@@ -6,7 +6,7 @@ Each node holds, for every state of the grammar, the cost of repairing its suffi
 of doing so. The rest of that audit is the one at the node and state to which the edit leads.
 """
 
-from array import array
+from functools import cache
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -44,11 +44,22 @@ class EditCosts(NamedTuple):
 
 
 class RepairPlan(NamedTuple):
-    """`audit` has a letter per edit, and `sources` each new turn's old position, or None."""
+    """`audit` has a letter per edit."""
 
     cost: int
     audit: str
-    sources: list[int | None]
+
+
+class _Node(NamedTuple):
+    """Per state, the first edit and the cost to go beyond that of the start state.
+
+    `rise` is what the node's own turn adds to the cost from the start state. A few edits lead from
+    any state to any other, so these values are small, and most nodes have the same ones as another.
+    """
+
+    first_edits: str
+    costs_to_go: tuple[int, ...]
+    rise: int
 
 
 class RepairAutomaton:
@@ -62,25 +73,26 @@ class RepairAutomaton:
     def __init__(self, costs: EditCosts = EditCosts()) -> None:
         if min(costs) < 0 or costs.insert == 0:
             raise ValueError("no cost may be negative, and an insert must cost something")
-        self.nodes_built = 0
         self._costs = costs
+        self._node_before = cache(self._weigh_edits)
         self._path = ""
-        self._cost_to_go, self._first_edit = array("q"), bytearray()
-        self._add_node({state: (0, _STOP) for state in _ACCEPTING})
+        self._nodes = [self._weigh_inserts({state: (0, _STOP) for state in _ACCEPTING})]
+        self.nodes_built = 1
 
     def plan(self, signature: str) -> RepairPlan:
         """The cheapest repair of all conversations with this signature."""
-        path = signature[::-1]
+        path, nodes = signature[::-1], self._nodes
         shared = len(commonprefix([path, self._path]))
-        del self._cost_to_go[_slot(shared + 1) :], self._first_edit[_slot(shared + 1) :]
+        del nodes[shared + 1 :]
         for symbol in path[shared:]:
-            self._add_node(self._best_edits_of(symbol))
+            nodes.append(self._node_before(symbol, nodes[-1].costs_to_go))
         self._path = path
-        return self._follow(len(signature))
+        self.nodes_built += len(path) - shared
+        return RepairPlan(sum(node.rise for node in nodes), self._audit())
 
-    def _best_edits_of(self, symbol: str) -> dict[int, tuple[int, str]]:
-        """Per state, the cost and letter of the best edit of a turn before the newest node."""
-        costs, rest, best = self._costs, self._cost_to_go[-len(_STATES) :], {}
+    def _weigh_edits(self, symbol: str, rest: tuple[int, ...]) -> _Node:
+        """The node of a turn that is followed by one with the costs to go `rest`."""
+        costs, best = self._costs, {}
         penalty = costs.truncated * symbol.isupper()
         for state in _STATES:
             options = [(costs.delete + rest[state], DELETE)]
@@ -90,30 +102,25 @@ class RepairAutomaton:
                 options.append((penalty + rest[after], KEEP))
             # The options begin with different letters, so those settle a tie between whole audits.
             best[state] = min(options)
-        return best
+        return self._weigh_inserts(best)
 
-    def _add_node(self, best: dict[int, tuple[int, str]]) -> None:
-        """Store a node after weighing inserts, which change the state but stay at the node."""
+    def _weigh_inserts(self, best: dict[int, tuple[int, str]]) -> _Node:
+        """Complete a node with inserts, which change the state but stay at the node."""
         for state in (_AFTER_USER, _AFTER_ASSISTANT, _AFTER_SYSTEM, _START):
             inserted = self._costs.insert + best[_ON_DUE_ROLE[state]][0], INSERT
             best[state] = min(best.get(state, inserted), inserted)
-        self._cost_to_go.extend(best[state][0] for state in _STATES)
-        self._first_edit.extend(ord(best[state][1]) for state in _STATES)
-        self.nodes_built += 1
+        costs, edits = zip(*(best[state] for state in _STATES))
+        return _Node("".join(edits), tuple(cost - costs[_START] for cost in costs), costs[_START])
 
-    def _follow(self, turns: int) -> RepairPlan:
-        node, state, audit, sources = turns, _START, [], []
-        while (edit := chr(self._first_edit[_slot(node, state)])) != _STOP:
+    def _audit(self) -> str:
+        """Follow the first edits along the path. A node's number is the length of its suffix."""
+        node, state, audit = len(self._path), _START, []
+        while (edit := self._nodes[node].first_edits[state]) != _STOP:
             audit.append(edit)
-            if edit != DELETE:
-                sources.append(None if edit == INSERT else turns - node)
-                role = self._path[node - 1].lower() if edit == KEEP else None
-                state = _ON_ROLE[state, role] if role else _ON_DUE_ROLE[state]
+            if edit == KEEP:
+                state = _ON_ROLE[state, self._path[node - 1].lower()]
+            elif edit != DELETE:
+                state = _ON_DUE_ROLE[state]
             if edit != INSERT:
                 node -= 1
-        return RepairPlan(self._cost_to_go[_slot(turns)], "".join(audit), sources)
-
-
-def _slot(node: int, state: int = _START) -> int:
-    """Where the values of a state are held. A node's number is the length of its suffix."""
-    return node * len(_STATES) + state
+        return "".join(audit)

@@ -5,12 +5,19 @@ import re
 from collections.abc import Iterator
 from itertools import pairwise, product
 from random import Random
+from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
 
-from gaugebook.llm.conversations import repair_conversations, with_transcript_digests
+from gaugebook.llm.conversations import (
+    plan_repairs,
+    repair_conversations,
+    repair_steps,
+    with_transcript_digests,
+)
 from gaugebook.llm.repair_automaton import EditCosts, RepairAutomaton
+from gaugebook.session import task_count
 from tests.llm.support import CLASHING_NAMES, LONG_TEXT
 from tests.support.compare import assert_same_rows
 from tests.support.lab_data import grouped
@@ -66,19 +73,39 @@ def plain_repair(rows: list[tuple]) -> tuple[tuple, tuple]:
     ), repaired
 
 
+def steps_of(spark, signatures: list[str], costs: EditCosts):
+    """The steps of conversations whose id is the CRC-32 of their signature."""
+    plans = plan_repairs(spark.createDataFrame(zip(signatures), "signature string"), costs)
+    return repair_steps(plans.withColumn("conv_id", F.crc32("signature")))
+
+
 @pytest.mark.parametrize("costs", [EditCosts(), EditCosts(3, 4, insert=1, truncated=1)])
-def test_every_short_signature_gets_the_cheapest_and_first_audit(costs):
+def test_every_short_signature_gets_the_cheapest_and_first_audit(spark, costs):
     signatures = ["".join(s) for size in range(4) for s in product("suaoSUAOx", repeat=size)]
     signatures += ["".join(Random(seed).choices("suuaaUAox", k=6)) for seed in range(40)]
-    automaton = RepairAutomaton(costs)
+    automaton, sources = RepairAutomaton(costs), {}
     for signature in sorted(signatures, key=lambda symbols: symbols[::-1]):
         faults = ["blank" if s == "x" else "truncated" if s.isupper() else None for s in signature]
         turns = [(ROLES.get(s.lower(), ""), i, faults[i]) for i, s in enumerate(signature)]
         cost, audit, repaired = min(all_repairs(turns, costs))
-        sources = [None if edit == "I" else source for _, source, edit in repaired]
-        assert automaton.plan(signature) == (cost, audit, sources)
+        sources[signature] = [None if edit == "I" else source for _, source, edit in repaired]
+        assert automaton.plan(signature) == (cost, audit)
     suffixes = {signature[at:] for signature in signatures for at in range(len(signature) + 1)}
     assert automaton.nodes_built == len(suffixes)
+    assert_same_rows(
+        steps_of(spark, list(sources), costs).select("conv_id", "new_turn", "position"),
+        [(crc32(key.encode()), *step) for key, old in sources.items() for step in enumerate(old)],
+    )
+
+
+def test_all_tasks_unfold_the_audit_of_a_long_conversation(spark):
+    pairs, costs = 50_000, EditCosts(rerole=9, delete=9, insert=1)
+    steps = steps_of(spark, ["ux" * pairs], costs).withColumn("task", F.spark_partition_id())
+    steps = steps.toArrow().sort_by("new_turn").to_pydict()
+    assert steps["new_turn"] == list(range(2 * pairs))
+    assert steps["position"] == [None if turn % 2 else turn for turn in range(2 * pairs)]
+    assert steps["due_role"] == ["user", "assistant"] * pairs
+    assert len(set(steps["task"])) == task_count(spark)
 
 
 def test_free_inserts_are_refused():
