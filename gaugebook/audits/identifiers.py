@@ -1,12 +1,13 @@
 """Mistakes in hand-typed ids. Case and outer white space never count as one."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugebook.distributed.joins import salted_join
 from gaugebook.distributed.running import numbered
 from gaugebook.folders import materialize
 from gaugebook.functions.text import canonical
+from gaugebook.session import task_count
 from gaugebook.sources import lab
 
 
@@ -56,19 +57,22 @@ def suggest_pellet_ids(results: DataFrame, min_ratio: int = 3) -> DataFrame:
     # A cut holds a rank and a digest, so that a long id is not shuffled once per character.
     remains = "concat(place, ':', left(pellet_id, place), substring(pellet_id, place + skip + 1))"
     cuts = (
-        ids.withColumn("place", F.expr("explode(sequence(0, length(pellet_id)))"))
+        ids.repartition(task_count(results.sparkSession), "rank")
+        .withColumn("place", F.expr("explode(sequence(0, length(pellet_id)))"))
         .withColumn("skip", F.expr("explode(array(0, 1))"))
         .selectExpr("rank", f"unhex(sha2({remains}, 256)) AS cut")
     )
-    commonest = cuts.groupBy("cut").agg(F.min("rank").alias("best"))
+    # The ids of a cut differ in one character, so the alphabet bounds the rows of this window.
+    commonest = F.min("rank").over(Window.partitionBy("cut"))
     suggestions = ids.toDF("suggestion", "suggestion_files", "best")
+    # Spark sizes all of this by the compressed ids, and would broadcast it without the hints.
     return (
-        salted_join(cuts, commonest, ["cut"])
+        cuts.withColumn("best", commonest)
         .where("best != rank")
         .groupBy("rank")
         .agg(F.min("best").alias("best"))
-        .join(ids, "rank")
-        .join(suggestions, "best")
+        .join(ids.hint("merge"), "rank")
+        .join(suggestions.hint("merge"), "best")
         .where(F.col("suggestion_files") >= min_ratio * F.col("files"))
         .select("pellet_id", "files", "suggestion", "suggestion_files")
     )

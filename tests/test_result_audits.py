@@ -9,6 +9,7 @@ from tests.support.builders import results_frame, specimen
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.lab_data import grouped
 from tests.support.plain_report import stripped
+from tests.support.settings import executed_plan
 
 
 def one_edit_apart(a, b):
@@ -48,6 +49,14 @@ def test_a_typo_at_the_end_of_a_very_long_id(spark):
     assert [row.suggestion for row in suggested.collect()] == [long_id.upper()]
 
 
+def test_the_search_for_typos_broadcasts_nothing(spark):
+    rows = [specimen(pellet_id="P100", source_file=name) for name in "xyz"]
+    rows.append(specimen(pellet_id="P10"))
+    suggested = identifiers.suggest_pellet_ids(results_frame(spark, rows))
+    assert suggested.collect() == [("P10", 1, "P100", 3)]
+    assert "Broadcast" not in executed_plan(suggested)
+
+
 def test_overlapping_reports(spark, data):
     def readings(row):
         return row["youngs_modulus_mpa"], row["max_stress_mpa"], row["break_pct"]
