@@ -26,6 +26,7 @@ from tests.support.builders import (
 )
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.lab_data import base_name, grouped
+from tests.support.settings import executed_plan
 
 
 def lost_specimens(data) -> list[dict]:
@@ -72,6 +73,22 @@ def test_curation_corrects_plausible_rows_and_quarantines_the_others_unchanged(s
     assert [table.read().count() for table in tables] == [4, 1]
 
 
+def test_curation_broadcasts_no_corrections_before_their_size_is_known(spark, monkeypatch):
+    def noting_the_plan(rows, **options):
+        plans.append(executed_plan(rows))
+        return ParquetTable.replace(curated, rows, **options)
+
+    rows = [specimen(sample=n, pellet_id="P100", source_file=f"{n}.csv") for n in (1, 2, 3)]
+    rows.append(specimen(sample=4, pellet_id="P10"))
+    rows += [specimen(sample=5, pellet_id=f"Q{number**9}") for number in range(500)]
+    curated, plans = scratch_table(spark, "curated"), []
+    monkeypatch.setattr(curated, "replace", noting_the_plan)
+    published = curate(results_frame(spark, rows), curated, scratch_table(spark, "quarantine"))
+    assert [row.pellet_id for row in published.where("sample < 5").collect()] == ["P100"] * 4
+    (plan,) = plans
+    assert "Broadcast" not in plan
+
+
 def test_a_stopped_rollback_is_finished_and_its_reports_load_again(spark, tmp_path, monkeypatch):
     def stop(*arguments, **options):
         raise KeyboardInterrupt
