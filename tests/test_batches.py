@@ -11,11 +11,13 @@ from gaugebook.plans.backfill import archive_without_loading, past_backfills, ru
 from gaugebook.plans.recovery import resume_interrupted, retry_quarantined, sweep_missed
 from gaugebook.schema import ARRIVAL_EVENTS
 from gaugebook.sinks.dead_letters import INVALID_NOTICE, DeadLetters
+from gaugebook.sinks.parts import Parts
 from gaugebook.sinks.slices import Slices
 from gaugebook.sources import reports
 from tests.support.builders import names_under, put_files, record, report
 from tests.support.compare import assert_same_rows
 from tests.support.jobs import Stop, finish_first, loaded, stop_in
+from tests.support.settings import settings
 
 GOOD = report(record())
 
@@ -100,6 +102,30 @@ def test_a_backlog_of_notices_leaves_each_dead_letter_once(
     assert all(count + kinds[number, True] <= 3 for (number,), count in Counter(files).items())
 
 
+def test_the_batches_of_a_backlog_do_not_search_each_other(ingestion, deliver, monkeypatch):
+    def noting_the_folder(parts, *arguments):
+        folders.append(parts.folder.name)
+        return read(parts, *arguments)
+
+    read, folders = Parts.read, []
+    monkeypatch.setattr(Parts, "read", noting_the_folder)
+    ingestion.files_per_batch = 1
+    gone = [("lab", "inbox/a.csv"), ("lab", "inbox/b.csv")]
+    deliver(1, *gone)
+    assert "outcomes" not in folders
+    deliver(2, *gone)
+    assert_same_rows(ingestion.outcomes().select("bucket", "source_file"), gone)
+
+
+def test_a_small_batch_takes_one_task_per_core(spark, ingestion):
+    objects = spark.createDataFrame([("lab", "inbox/a.csv")], "bucket string, source_file string")
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        assert ingestion.read(objects).rdd.getNumPartitions() == 200
+        ingestion.files_per_batch = 100
+        tasks = ingestion.read(objects).rdd.getNumPartitions()
+    assert tasks == spark.sparkContext.defaultParallelism
+
+
 def test_failures_are_warned_of_without_a_table_for_them(ingestion, root, deliver, caplog):
     put_files(root, {"inbox/a.csv": GOOD, "inbox/bad.csv": b""})
     deliver(1, ("lab", "inbox/a.csv"))
