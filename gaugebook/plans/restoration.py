@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugebook.distributed.joins import lookup_join
 from gaugebook.distributed.running import with_latest
+from gaugebook.distributed.sieve import sieve
 from gaugebook.folders import materialize
 from gaugebook.functions.names import base_name
 from gaugebook.layout import DateMode, ReportLayout
@@ -61,7 +62,8 @@ def _lost_rows(
 
     names = materialize(specimens.select("base_name").distinct())
     rows = stored.rows.withColumn("base_name", base_name("source_file"))
-    namesakes = lookup_join(rows, names, ["base_name"], "left_semi")
+    suspects, _ = sieve(rows, names, ["base_name"])
+    namesakes = lookup_join(suspects, names, ["base_name"], "left_semi")
     for identity in ([*LOAD_KEY, "sample"], ["base_name", *UNDATED_COLUMNS]):
         present = namesakes.select(identity).distinct()
         candidates = lookup_join(candidates, present, identity, "left_anti")

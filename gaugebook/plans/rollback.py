@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.distributed.joins import lookup_join
+from gaugebook.distributed.sieve import sieve
 from gaugebook.folders import materialize
 from gaugebook.frames import union_all
 from gaugebook.functions.names import base_name
@@ -126,9 +127,12 @@ def _delete_rows(table: ParquetTable, plan: DataFrame, is_replay: bool) -> None:
         loads = requeued.select("source_file", "first_load", "last_load")
         return lookup_join(rows, loads, ["source_file"], "left")
 
-    if (touched := data_files(with_plan(stored.rows).where(is_undone))) or not is_replay:
-        kept = with_plan(stored.in_files(touched)).where(~is_undone)
-        table.patch(stored, touched, kept.drop("first_load", "last_load"))
+    namesakes, _ = sieve(stored.rows, requeued, ["source_file"])
+    if (touched := data_files(with_plan(namesakes).where(is_undone))) or not is_replay:
+        suspects, others = sieve(stored.in_files(touched), requeued, ["source_file"])
+        judged, columns = with_plan(suspects), others.columns
+        lost, spared = (judged.where(fate).select(columns) for fate in (is_undone, ~is_undone))
+        table.exchange(stored, touched, others.union(spared), lost)
 
 
 def _requeue(ingestion: Ingestion, plan: DataFrame, planned_at_ns: int) -> DataFrame:

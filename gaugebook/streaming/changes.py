@@ -2,8 +2,9 @@
 restored, rolled back, upserted or compacted in place.
 
 The stream reads the table's log, in which a version appears only once it is whole. A version's
-changes are the difference between the files that it added and those that it removed, so following
-costs as much as the change did, however large the table is.
+changes are the rows that it noted as gained and lost, or else the difference between the files that
+it added and those that it removed. So following costs as much as the change did, however large the
+table is.
 """
 
 from collections.abc import Callable
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gaugebook.distributed.sieve import sieve
 from gaugebook.folders import Folder
 from gaugebook.frames import union_all
 from gaugebook.sinks.batch_log import BatchLog
@@ -38,9 +40,14 @@ def table_changes(table: ParquetTable, first: int, last: int) -> DataFrame:
     for version in map(table.log.at, range(first, last + 1)):
         if version.operation in (Operation.COMPACT, Operation.MERGE):
             continue
-        gained = _labelled(newest.scan(version.added), version.number)
-        lost = _labelled(newest.scan(version.removed), version.number, DELETE)
-        changes.append(_net(gained.union(lost)) if version.removed else gained)
+        files = version.delta or {"gained": version.added, "lost": version.removed}
+        gained = _labelled(newest.scan(files["gained"]), version.number)
+        lost = _labelled(newest.scan(files["lost"]), version.number, DELETE)
+        if files["gained"] and files["lost"]:
+            suspects, new = sieve(gained, lost, newest.schema.names)
+            changes += [new, _net(suspects.union(lost))]
+        else:
+            changes.append(gained if files["gained"] else lost)
     return union_all(changes)
 
 
@@ -118,7 +125,8 @@ def _apply_to_copy(copy: ParquetTable, changes: DataFrame, source: Snapshot) ->
         places = stored.rows.select(row_hash, DATA_FILE)
         touched = data_files(places.join(deletes.select(row_hash).distinct(), "row_hash", "semi"))
         rows = stored.scan(stored.full_names(touched), source.schema).union(rows)
-        rows = rows.exceptAll(deletes.select(columns))
+        suspects, others = sieve(rows, deletes, columns)
+        rows = others.union(suspects.exceptAll(deletes.select(columns)))
     properties = {**source.version.properties, _COPIED_VERSION: source.version.number}
     copy.patch(stored, touched, rows, properties)
 

@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import datetime
 from random import Random
+from urllib.parse import unquote
 
 import pyarrow.parquet as pq
 import pytest
@@ -159,6 +160,28 @@ def test_a_copy_follows_inserts_and_deletes_across_stops(spark, table, tmp_path,
     assert brief(from_now) == [(4, "insert", sample) for sample in (1, 3, 3, 3)]
 
 
+def test_following_an_upsert_or_a_rollback_reads_no_row_that_stayed(
+    spark, ingestion, root, table, tmp_path
+):
+    earlier = instant(days=-1)
+    rows = [specimen(sample=n, source_file="c.csv", processed_at=earlier) for n in range(50)]
+    rows += [specimen(sample=7, source_file="b.csv", processed_at=earlier)] * 2
+    table.append(results_frame(spark, [specimen(), *rows]).coalesce(1))
+    put_files(root, {"processed/a.csv": report(record())})
+    ingestion.results = table
+    roll_back(ingestion, instant())
+    copy = ParquetTable(spark, str(tmp_path / "copy"))
+    changes.replicate(table, copy, starting_version=0).wait()
+    maintenance.upsert_reports(table, files_frame(spark, {"b.csv": report(record(8))}))
+
+    changed = changes.table_changes(ParquetTable(spark, table.folder.path), 1, 2)
+    assert brief(changed) == [(1, "delete", 1), *[(2, "delete", 7)] * 2, (2, "insert", 8)]
+    assert spark.read.parquet(*map(unquote, changed.inputFiles())).count() == 4
+    changes.replicate(table, copy, starting_version=0).wait()
+    assert table.read().count() == 51
+    assert_same_rows(copy.read(), rows_of(table.read()))
+
+
 def test_a_stopped_append_is_no_version_until_it_is_finished(spark, table, tmp_path, monkeypatch):
     def changed() -> list[tuple]:
         return brief(changes.replicate(table, ParquetTable(spark, f"{tmp_path}/copy"), 0).wait())
