@@ -5,7 +5,7 @@ lists nothing in the application's main process, and it notices hidden files, em
 upload under an old name.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -24,6 +24,10 @@ _TICK_MILLIS = 1_000
 _PATIENCE_WITH_LISTING = 1
 _PATIENCE_WITH_INVENTORY = 60
 
+# Spark spends milliseconds on each group that it hands to Python, so names share their state by
+# hash. A checkpoint depends on this number.
+_SHARDS = 8_192
+
 
 def stream_reports(
     spark: SparkSession,
@@ -46,11 +50,12 @@ def stream_reports(
     uploads = (
         seen.unionByName(ticks, allowMissingColumns=True)
         .withWatermark("tick", "0 seconds")
-        .groupBy("source_file")
+        .withColumn("shard", F.pmod(F.xxhash64("source_file"), F.lit(_SHARDS)))
+        .groupBy("shard")
         .applyInPandasWithState(
             _Memory(bucket, (patience or usual) * _TICK_MILLIS).first_sightings,
             "source_file string, micros long, version string",
-            "version string",
+            "names array<string>, versions array<string>, deadlines array<long>",
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )
@@ -82,28 +87,47 @@ def _triggers(spark: SparkSession) -> DataFrame:
     )
 
 
+def _latest(sightings: Iterable[pd.DataFrame]) -> dict[str, tuple[int, str]]:
+    """The time and version of the newest upload under each name. Ticks have no name."""
+    latest = {}
+    for some in sightings:
+        for name, upload in zip(some["source_file"], zip(some["micros"], some["version"])):
+            if name:
+                latest[name] = max(upload, latest.get(name, upload))
+    return latest
+
+
 @dataclass(frozen=True)
 class _Memory:
-    """Keeps the version that was last delivered under each name."""
+    """Keeps the version last delivered under each name of a shard, and when to look it up again."""
 
     bucket: Bucket
     patience_millis: int
 
     def first_sightings(
-        self, key: tuple[str], sightings: Iterator[pd.DataFrame], state: GroupState
+        self, shard: tuple[int], sightings: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        (name,) = key
-        if not name:
-            return
-        if not state.hasTimedOut:
-            micros, version = max(max(zip(some["micros"], some["version"])) for some in sightings)
-            if state.getOption != (version,):
-                state.update((version,))
-                yield pd.DataFrame([{"source_file": name, "micros": micros, "version": version}])
-        elif self._has_left(name, *state.get):
+        now = state.getCurrentWatermarkMs()
+        renewed = now + self.patience_millis
+        names, *remembered = state.getOption or ((), (), ())
+        versions, deadlines = (dict(zip(names, values)) for values in remembered)
+        uploads = []
+        for name, (micros, version) in _latest(() if state.hasTimedOut else sightings).items():
+            if versions.get(name) != version:
+                uploads.append((name, micros, version))
+            versions[name], deadlines[name] = version, renewed
+        for name in [name for name, deadline in deadlines.items() if deadline < now]:
+            if self._has_left(name, versions[name]):
+                del versions[name], deadlines[name]
+            else:
+                deadlines[name] = renewed
+        if versions:
+            state.update((list(versions), list(versions.values()), list(deadlines.values())))
+            state.setTimeoutTimestamp(min(deadlines.values()))
+        elif state.exists:
             state.remove()
-            return
-        state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + self.patience_millis)
+        if uploads:
+            yield pd.DataFrame(uploads, columns=["source_file", "micros", "version"])
 
     def _has_left(self, name: str, version: str) -> bool:
         """A store that fails to answer, or is not mounted, confirms nothing."""

@@ -48,3 +48,26 @@ def test_the_state_follows_the_size_of_the_inbox(spark, root, tmp_path, by_inven
     assert trigger(4, names | names_under(root)) == 1
     seen = spark.read.parquet(str(tmp_path / "seen")).select("source_file")
     assert_same_rows(seen, [(name,) for name in names])
+
+
+def test_names_that_share_their_state_come_and_go_one_by_one(spark, root, tmp_path, monkeypatch):
+    def trigger() -> int:
+        files = stream_reports(spark, Bucket(str(root)))
+        writer = files.writeStream.format("parquet").option("path", str(tmp_path / "seen"))
+        query = start(writer, Folder(spark, str(tmp_path / "checkpoint")), None)
+        query.awaitTermination()
+        return query.lastProgress.stateOperators[0].numRowsTotal
+
+    monkeypatch.setattr("gaugebook.sources.inbox_stream._SHARDS", 1)
+    first = {f"inbox/{name}.csv": b"x" for name in ("stays", "changes", "returns")}
+    put_files(root, first)
+    assert trigger() == 1
+    (root / "inbox/returns.csv").rename(root / "away.csv")
+    put_files(root, {"inbox/changes.csv": b"yy"})
+    assert [trigger(), trigger()] == [1, 1]
+    # It keeps its version, so it comes again only if it has been forgotten.
+    (root / "away.csv").rename(root / "inbox/returns.csv")
+    assert trigger() == 1
+    seen = spark.read.parquet(str(tmp_path / "seen")).select("source_file", "content")
+    again = [("inbox/changes.csv", b"yy"), ("inbox/returns.csv", b"x")]
+    assert_same_rows(seen, [*first.items(), *again])
