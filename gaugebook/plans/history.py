@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugebook.distributed.joins import lookup_join, salted_join
 from gaugebook.distributed.running import with_running
+from gaugebook.distributed.sieve import sieve
 from gaugebook.folders import materialize
 from gaugebook.functions.clock import rig_micros
 from gaugebook.schema import LOAD_KEY, MEASUREMENTS, TEXT_COLUMNS
@@ -15,27 +16,39 @@ _SPECIMEN = ("source_file", "sample")
 
 
 def reloaded_files(results: DataFrame) -> DataFrame:
-    """The few files that were loaded more than once, each with the time of its `last_load`."""
+    """The files that were loaded more than once, each with the time of its `last_load`."""
     loads = results.groupBy("source_file").agg(
         F.min("processed_at").alias("first_load"), F.max("processed_at").alias("last_load")
     )
     return materialize(loads.where("first_load < last_load").drop("first_load"))
 
 
+def with_last_load(results: DataFrame) -> DataFrame:
+    """Add `last_load` to the rows of `reloaded_files`, and null to all others.
+
+    Only a filter of bounded size is broadcast, and only the rows that pass it are shuffled.
+    """
+    reloaded, name = reloaded_files(results), ["source_file"]
+    suspects, others = sieve(results, reloaded, name)
+    # Spark sizes the names by their compressed bytes, and would broadcast them without the hint.
+    matched = lookup_join(suspects, reloaded.hint("merge"), name, "left")
+    return matched.unionByName(others, allowMissingColumns=True)
+
+
 def write_revision_history(results: DataFrame, target: ParquetTable) -> DataFrame:
     """Write one row per version of each sample of each file, and return it as read back.
 
     A version lasts through consecutive loads in which the sample has the same set of rows. It is
     valid up to the load in which the sample was changed or removed.
     """
-    reloaded = reloaded_files(results)
+    rows = with_last_load(results)
     # Most files are loaded once. Their samples have one version, and their rows are not compared.
     only_versions = (
-        lookup_join(results, reloaded, ["source_file"], "left_anti")
+        rows.where("last_load IS NULL")
         .selectExpr(*_SPECIMEN, "1L AS version_no", "processed_at AS valid_from", "1L AS loads")
         .distinct()
     )
-    versions = _versions(_states(lookup_join(results, reloaded, ["source_file"], "left_semi")))
+    versions = _versions(_states(rows.where("last_load IS NOT NULL")))
     return target.replace(versions.unionByName(only_versions, allowMissingColumns=True))
 
 
